@@ -43,7 +43,12 @@ def tag_columns(rows: DataFrame, tags: Mapping[str, str], key: str = TAG_KEY) ->
             fields.append(StructField(field.name, tagged(field.dataType, f"{path}."), True, metadata))
         return StructType(fields)
 
-    return rows.to(tagged(rows.schema, ""))
+    changed = (field for field in tagged(rows.schema, "") if any(path in tags for path, _ in _all_fields(StructType([field]))))
+    columns = {
+        field.name: F.col(quoted(field.name)).cast(field.dataType).alias(field.name, metadata=field.metadata)
+        for field in changed
+    }
+    return rows.select(*(columns.get(name, quoted(name)) for name in rows.columns))
 
 
 def column_tags(layout: StructType, key: str = TAG_KEY) -> dict[str, str]:

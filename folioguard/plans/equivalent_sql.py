@@ -4,29 +4,18 @@ import re
 from pathlib import Path
 
 _PLANS = Path(__file__).parent
-_SHARED = "shared"
 
 
-def equivalent_sql(query_name: str) -> str:
+def equivalent_sql(name: str) -> str:
     """The statement for a query, over views that are named like the input tables.
 
-    In a statement, ``$name`` stands for the subquery in ``shared/name.sql``.
+    In a statement, ``$name`` stands for another query's statement or for one from the ``shared`` folder.
     """
-    (path,) = (path for path in _statement_paths() if path.stem == query_name)
-    return _expanded(path)
+    (path,) = _PLANS.glob(f"*/{name}.sql")
+    statement = path.read_text(encoding="utf-8")
+    return re.sub(r"(?<= )\$([a-z_]+)", lambda mention: f"(\n{equivalent_sql(mention[1])})", statement)
 
 
 def stated_queries() -> list[str]:
     """The names of the queries that have a statement."""
-    return sorted(path.stem for path in _statement_paths())
-
-
-def _statement_paths() -> list[Path]:
-    return [path for path in _PLANS.glob("*/*.sql") if path.parent.name != _SHARED]
-
-
-def _expanded(path: Path) -> str:
-    def subquery(mention: re.Match) -> str:
-        return f"(\n{_expanded(_PLANS / _SHARED / f'{mention[1]}.sql')})"
-
-    return re.sub(r"(?<= )\$([a-z_]+)", subquery, path.read_text(encoding="utf-8"))
+    return sorted(path.stem for path in _PLANS.glob("*/*.sql") if path.parent.name != "shared")
