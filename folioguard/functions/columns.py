@@ -1,5 +1,6 @@
 """Small building blocks for column expressions."""
 
+import re
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column
@@ -44,3 +45,8 @@ def failed_names(conditions: Mapping[str, Column]) -> Column:
 def quoted(name: str) -> str:
     """A column, table or path name as a SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def sql_text(value: str) -> str:
+    """A string as a SQL literal. Braces are escaped too, so that nothing in it is taken for a placeholder."""
+    return "'" + re.sub(r"['\\{]", lambda special: f"\\u{ord(special[0]):04x}", value) + "'"

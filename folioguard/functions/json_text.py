@@ -62,7 +62,8 @@ def strict_variant(text: Column) -> Column:
 def json_object(text: Column) -> Column:
     """The members of one JSON object as a map; null if the text is anything else.
 
-    Strings are unchanged, JSON null is null, and other values are their compact JSON text.
+    Strings are unchanged, JSON null is null, and other values are their compact JSON text, in which
+    characters beyond U+FFFF are escaped.
     """
 
     def tidy(members: Column) -> Column:

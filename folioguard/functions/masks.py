@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from folioguard.functions.columns import quoted
+from folioguard.functions.columns import quoted, sql_text
 
 ALLOWED_JURISDICTIONS = ("UK", "EU")
 
@@ -38,7 +38,7 @@ class PolicyFunction:
 
 def jurisdiction_filter(allowed: Sequence[str] = ALLOWED_JURISDICTIONS) -> PolicyFunction:
     """A row filter that keeps exactly the listed jurisdictions; null is hidden."""
-    codes = ", ".join("'" + code.replace("\\", "\\\\").replace("'", "\\'") + "'" for code in allowed)
+    codes = ", ".join(map(sql_text, allowed))
     return PolicyFunction("filter_jurisdiction", f"{{value}} IN ({codes})" if codes else "false", "BOOLEAN")
 
 

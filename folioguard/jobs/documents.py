@@ -8,7 +8,6 @@ from folioguard.operators.expectations import review_queue
 from folioguard.operators.extraction import decode_entities, explain_missing_prompts, render_tenant_prompts
 from folioguard.operators.inference import Model
 from folioguard.operators.parsing import parse_replies
-from folioguard.operators.prompts import load_prompts
 from folioguard.sources.tenant import TenantSchema
 
 REVIEW_QUEUE = "expectation_review_queue"
@@ -25,9 +24,8 @@ def extract_replies(schema: TenantSchema, model: Model) -> DataFrame:
 
     The model's raw responses are stored, so a rerun asks only about new replies and failed calls.
     """
-    registry = PromptRegistry(schema)
     parsed = parse_replies(schema.source("service_replies", spread=True))
-    prompts = render_tenant_prompts(parsed, load_prompts(registry.versions(), registry.moves()))
+    prompts = render_tenant_prompts(parsed, PromptRegistry(schema).production_prompts())
     requests = prompts.select("reply_id", "file_path", "file_modified_at", "prompt_name", "prompt_version", "prompt_text")
     responses = answer_prompts(schema, requests, ["reply_id"], model, EXTRACTION_RESPONSES)
     return decode_entities(explain_missing_prompts(responses)).drop("response", "error_message", "called_at")

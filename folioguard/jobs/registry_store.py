@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioguard.functions.times import clock
-from folioguard.operators.prompts import ALIAS_KEY, accepted_moves, mark_accepted, release_state
+from folioguard.operators.prompts import ALIAS_KEY, accepted_moves, load_prompts, mark_accepted, release_state
 from folioguard.sources.tables import LAYOUTS
 from folioguard.sources.tenant import TenantSchema
 
@@ -44,6 +44,10 @@ class PromptRegistry:
         state = release_state(self.moves())
         return state if prompt_names is None else state.where(F.col("prompt_name").isin(list(prompt_names)))
 
+    def production_prompts(self) -> DataFrame:
+        """The version that is live, for each prompt that has one."""
+        return load_prompts(self.versions(), self.moves())
+
     def add_versions(self, numbered: DataFrame) -> None:
         """Append versions, as ``number_versions`` gives them."""
         if not self.schema.exists(VERSIONS):

@@ -56,21 +56,25 @@ def extract_by_rule(rows: DataFrame, text: str = "full_text") -> DataFrame:
     return rows.withColumns(labelled_fields(F.col(text)))
 
 
-def render_tenant_prompts(parsed: DataFrame, prompts: DataFrame) -> DataFrame:
-    """Give each document that is worth a model call its tenant's prompt, filled in, as ``prompt_text``.
+def render_tenant_prompts(parsed: DataFrame, prompts: DataFrame, prompt_name: Column | None = None) -> DataFrame:
+    """Give each document that is worth a model call its prompt, filled in, as ``prompt_text``.
 
-    ``prompts`` has one ``prompt_version`` and ``template`` per ``prompt_name``. Documents of a tenant
-    without a prompt are kept, with nulls.
+    ``prompts`` has one ``prompt_version`` and ``template`` per name. ``prompt_name`` defaults to the
+    extractor of the tenant in the file's path. Documents without a prompt are kept, with nulls.
     """
-    named = parsed.where(is_extractable()).withColumn("prompt_name", extractor_name(tenant_of(F.col("file_path"))))
+    if prompt_name is None:
+        prompt_name = extractor_name(tenant_of(F.col("file_path")))
+    named = parsed.where(is_extractable()).withColumn("prompt_name", prompt_name)
     templates = prompts.select("prompt_name", "prompt_version", "template")
     filled = render_prompt(F.col("template"), F.col("full_text"))
     return lookup_join(named, templates, ["prompt_name"], "left").withColumn("prompt_text", filled).drop("template")
 
 
-def extract_with_model(parsed: DataFrame, prompts: DataFrame, model: Model) -> DataFrame:
-    """Ask a model for the gold fields of each document that is worth a call, with its tenant's prompt."""
-    answered = call_model(render_tenant_prompts(parsed, prompts), F.col("prompt_text"), model)
+def extract_with_model(
+    parsed: DataFrame, prompts: DataFrame, model: Model, prompt_name: Column | None = None
+) -> DataFrame:
+    """Ask a model for the gold fields, with the prompts that ``render_tenant_prompts`` gives."""
+    answered = call_model(render_tenant_prompts(parsed, prompts, prompt_name), F.col("prompt_text"), model)
     return decode_entities(explain_missing_prompts(answered.drop("prompt_text")))
 
 

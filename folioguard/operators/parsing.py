@@ -117,7 +117,9 @@ def _with_parser(content: Column, parser: Parser) -> Column:
             return {"error": "empty file"}
         try:
             elements, pages = parser(data)
-            return {"elements": [text.encode() for text in elements if text is not None], "pages": pages}
+            # Converting here makes a result that cannot be stored this file's error, not the batch's.
+            texts = [text.encode() for text in elements if text is not None]
+            return {"elements": texts, "pages": pa.scalar(pages, pa.int32()).as_py()}
         except Exception as error:
             return {"error": error_text(error)}
 

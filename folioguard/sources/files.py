@@ -20,6 +20,14 @@ def stream_files(spark: SparkSession, folder: str, max_files: int = FILES_PER_BA
     return _as_documents(reader.load(folder, "binaryFile", _BINARY_FILE_LAYOUT, maxFileAge="36500d"))
 
 
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for a folder of documents. By default Spark takes a task to list each file and one to read 32."""
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.files.openCostInBytes": "128k",
+    }
+
+
 def _as_documents(files: DataFrame) -> DataFrame:
     return files.select(
         F.col("path").alias("file_path"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from folioguard.functions.columns import quoted
+from folioguard.functions.columns import quoted, sql_text
 from folioguard.session import scratch_folder
 from folioguard.sources.folders import has_entries
 from folioguard.sources.tables import LAYOUTS, read_table, stream_table, table_path
@@ -109,8 +109,7 @@ class TenantSchema:
 
     def create(self) -> None:
         """Create the schema in the SQL catalog if it is missing."""
-        location = self.location.replace("'", "\\'")
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.name)} LOCATION '{location}'")
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.name)} LOCATION {sql_text(self.location)}")
 
     def sql_name(self, table: str) -> str:
         """The name under which SQL finds a table or view of this schema."""

@@ -8,11 +8,12 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folioguard.jobs.registry_store import PromptRegistry
 from folioguard.operators.expectations import expect, expectation_counts, gold_rules, silver_rules
-from folioguard.operators.extraction import decode_replies, extract_by_rule, extract_with_model
+from folioguard.operators.extraction import decode_replies, extract_by_rule, extract_with_model, extractor_name
 from folioguard.operators.inference import Model
 from folioguard.operators.parsing import (
     FILE_KEY,
@@ -25,7 +26,7 @@ from folioguard.operators.parsing import (
 )
 from folioguard.operators.relational import broadcast_if_small
 from folioguard.session import session_settings
-from folioguard.sources.files import FILES_PER_BATCH, stream_files
+from folioguard.sources.files import FILES_PER_BATCH, small_file_settings, stream_files
 from folioguard.sources.tables import BRONZE, GOLD, PARSED, SILVER
 from folioguard.sources.tenant import TenantSchema
 from folioguard.streaming.sinks import Flow
@@ -83,11 +84,14 @@ def local_stages(parser: Parser | None = None) -> Stages:
     return Stages(parse, extract)
 
 
-def model_stages(model: Model, prompts: DataFrame, parser: Parser | None = None) -> Stages:
-    """Parse like ``local_stages``, and extract with a model and each tenant's prompt from ``load_prompts``."""
+def model_stages(
+    model: Model, prompts: DataFrame, parser: Parser | None = None, prompt_name: Column | None = None
+) -> Stages:
+    """Parse like ``local_stages``, and extract like ``extract_with_model``."""
 
     def extract(documents: DataFrame) -> DataFrame:
-        return extract_with_model(documents, prompts, model).withColumn("extracted_at", F.current_timestamp())
+        extracted = extract_with_model(documents, prompts, model, prompt_name)
+        return extracted.withColumn("extracted_at", F.current_timestamp())
 
     return Stages(local_stages(parser).parse, extract)
 
@@ -134,6 +138,29 @@ def process_text_documents(schema: TenantSchema, full_refresh: bool = False) ->
     return process_documents(schema, local_stages(), full_refresh=full_refresh)
 
 
+def process_folder(
+    schema: TenantSchema,
+    folder: str,
+    parser: Parser | None = None,
+    model: Model | None = None,
+    prompt_name: str | None = None,
+    max_files: int = FILES_PER_BATCH,
+    full_refresh: bool = False,
+) -> DataFrame:
+    """The document job for the files of a landing folder.
+
+    Without a ``model`` the fields are extracted by rule. With one, it gets the production version of
+    ``prompt_name``, by default the extractor of the tenant that the schema is named for.
+    """
+    if model is None:
+        stages = local_stages(parser)
+    else:
+        name = extractor_name(F.lit(schema.name)) if prompt_name is None else F.lit(prompt_name)
+        stages = model_stages(model, PromptRegistry(schema).production_prompts(), parser, name)
+    with session_settings(schema.spark, small_file_settings(schema.spark)):
+        return process_documents(schema, stages, stream_files(schema.spark, folder, max_files), full_refresh)
+
+
 def process_batch(schema: TenantSchema, stages: Stages, sightings: DataFrame, batch_id: int) -> None:
     """Take one batch of files through all stages. With a whole table as batch 0, this is the batch job."""
     store = partial(_store_batch, schema, batch_id)
@@ -167,14 +194,8 @@ def persist_parsed_replies(schema: TenantSchema, full_refresh: bool = False, max
 
 def ingest_folder(schema: TenantSchema, folder: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Load the folder's files that are new since the last run, whole and undecoded, and return the table."""
-    spark = schema.spark
-    # Spark's defaults suit large files: they would take one task to list each file and one to read every 32.
-    for_small_files = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism),
-        "spark.sql.files.openCostInBytes": "128k",
-    }
-    files = stream_files(spark, folder, max_files).withColumn("ingested_at", F.current_timestamp())
-    with session_settings(spark, for_small_files):
+    files = stream_files(schema.spark, folder, max_files).withColumn("ingested_at", F.current_timestamp())
+    with session_settings(schema.spark, small_file_settings(schema.spark)):
         return Flow.into(schema, LANDED_FILES).append(files)
 
 

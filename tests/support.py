@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 
 from folioguard.plans.defaults import REPORT_TIME
 from folioguard.sources.tables import LAYOUTS
+from folioguard.sources.tenant import TenantSchema
 
 NOW = REPORT_TIME
 
@@ -50,6 +51,34 @@ class Tables:
         pq.write_table(content, folder / f"part-{len(list(folder.iterdir())):04}.parquet")
 
 
+def event(number: int, at: datetime, action="getTable", user="ada@example.com", table="t", status=200, **params) -> dict:
+    """A made-up row of the access log."""
+    return {
+        "event_id": number,
+        "event_time": at,
+        "user_identity": {"email": user},
+        "action_name": action,
+        "request_params": [("full_name_arg", table), *params.items()],
+        "response": {"status_code": status},
+        "logged_at": at,
+    }
+
+
+def add_prompts(tables: Tables, aliases: dict[str, dict[str, int]]) -> None:
+    """Register prompts with the given aliases, and with versions up to the highest that one points to."""
+    versions = [(name, n + 1, "t", None, None, NOW) for name, held in aliases.items() for n in range(max(held.values()))]
+    moves = [(name, alias, version) for name, held in aliases.items() for alias, version in held.items()]
+    tables.add("prompt_versions", versions)
+    tables.add("prompt_aliases", [(number, *move, NOW, None) for number, move in enumerate(moves)])
+
+
+def forget_last_commit(schema: TenantSchema) -> None:
+    """Leave the schema's stream as if it had stopped after writing its last batch but before recording it."""
+    last = max(Path(schema.location).glob("checkpoints/*/*/commits/[0-9]*"), key=lambda path: int(path.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """A result as dicts, with times in UTC."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
