@@ -44,7 +44,9 @@ def strict_from_json(text: Column, value_type: str) -> Column:
         is_whole = F.isnull(parsed["corrupt"]) & F.isnotnull(F.get(values, 1)[END_MARK])
         return F.when(is_whole, F.get(values, 0))
 
-    return let(F.from_json(wrapped, f"{END_MARK} array<{value_type}>, corrupt string", _STRICT), sole_value)
+    parsed = F.from_json(wrapped, f"{END_MARK} array<{value_type}>, corrupt string", _STRICT)
+    # A failed parse costs an exception, so text that plainly is no object is not tried.
+    return F.when(F.contains(text, F.lit("}")) & text.rlike(rf"\A{_SPACE}\{{"), let(parsed, sole_value))
 
 
 def strict_variant(text: Column) -> Column:

@@ -5,7 +5,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from folioguard.functions.columns import let
+from folioguard.functions.columns import let, record
 from folioguard.functions.fields import ISIN, iso_date
 
 # The words in a title that name each document type, in order of precedence.
@@ -36,40 +36,39 @@ ASSET_CLASS_KEYWORDS = {
 }
 MONTHS = "january february march april may june july august september october november december"
 
-_TITLE = r"\A[ \t\n]*+([^\n]*)"
-_LINE_AFTER_TITLE = r"\A[ \t\n]*+[^\n]*+[ \t\n]*+([^\n]*)"
+# The one label that has no colon. It introduces doc_date.
 _AS_AT = r"As at (?=[ \t]*+[^\n])"
+_FIRST_TWO_LINES = r"\A[ \t\n]*+([^\n]*+[ \t\n]*+[^\n]*+)"
 # A value without its outer blanks. It has no '[', which scans put where text is illegible.
-_LEGIBLE = r"\A(?=[^\[]*+\z)[ \t]*+((?s:.*)[^ \t])"
-
-
-def labelled_fields(text: Column) -> dict[str, Column]:
-    """The nine gold fields of a document, by name. Absent, illegible or unfitting values are null."""
-    doc_type = document_type(text)
-    return {
-        "doc_type": doc_type,
-        "fund_name": let(doc_type, lambda kind: _fund_name(text, kind)),
-        "isin": _fitting(_labelled(text, "isin"), rf"({ISIN})\z"),
-        "risk_rating": _fitting(_labelled(text, "risk_rating"), "0*+([1-7])(?![0-9])").cast("int"),
-        "ongoing_charges": _fitting(_labelled(text, "ongoing_charges"), r"([0-9]++(?:\.[0-9]++)?%)"),
-        "doc_date": let(_labelled(text, "doc_date", or_after=_AS_AT), _as_iso_text),
-        "client_name": _labelled(text, "client_name"),
-        "jurisdiction": _labelled(text, "jurisdiction"),
-        "compliance_status": _labelled(text, "compliance_status"),
-    }
-
+_LEGIBLE = r"(?=[^\[]*+\z)[ \t]*+((?s:.*)[^ \t])"
+
+
+def labelled_fields(text: Column) -> Column:
+    """The nine gold fields of a document, as a struct. Absent, illegible or unfitting values are null."""
+
+    def read(parts: Column) -> Column:
+        heading, lines = parts[0], parts[1]
+        return record(
+            doc_type=_document_type(heading),
+            fund_name=_fund_name(heading),
+            isin=_opening(_labelled(lines, "isin"), rf"({ISIN})\z"),
+            risk_rating=_opening(_labelled(lines, "risk_rating"), "0*+([1-7])(?![0-9])").cast("int"),
+            ongoing_charges=_opening(_labelled(lines, "ongoing_charges"), r"([0-9]++(?:\.[0-9]++)?%)"),
+            doc_date=let(_labelled(lines, "doc_date"), _as_iso_text),
+            client_name=_labelled(lines, "client_name"),
+            jurisdiction=_labelled(lines, "jurisdiction"),
+            compliance_status=_labelled(lines, "compliance_status"),
+        )
 
-def document_type(text: Column) -> Column:
-    """The type that the first non-blank line names, or 'Other'."""
-    named = (
-        F.when(text.rlike(rf"(?i)\A[ \t\n]*+[^\n]*?{cue}"), doc_type) for doc_type, cue in TITLE_CUES.items()
-    )
-    return F.coalesce(*named, F.lit("Other"))
+    # One pass over the whole text finds every labelled line, so each field searches only those.
+    any_label = rf"\n[ \t]*+(?i:{'|'.join(map(_label_pattern, FIELD_LABELS))})[^\n]*+"
+    labelled_lines = F.array_join(F.regexp_extract_all(F.concat(F.lit("\n"), text), F.lit(any_label), 0), "")
+    return let(F.array(F.regexp_extract(text, _FIRST_TWO_LINES, 1), labelled_lines), read)
 
 
 def management_company(text: Column) -> Column:
     """The firm that manages the fund; null if the document does not say."""
-    return _labelled(text, "management_company")
+    return _labelled(F.concat(F.lit("\n"), text), "management_company")
 
 
 def asset_class(text: Column) -> Column:
@@ -91,25 +90,33 @@ def _whole_word(word: str) -> str:
     return f"{word}(?<![a-z0-9]{word})(?![a-z0-9])"
 
 
-def _labelled(text: Column, field: str, or_after: str | None = None) -> Column:
-    labels = "|".join(map(re.escape, FIELD_LABELS[field]))
-    openings = "|".join(filter(None, [rf"(?:{labels})[ \t]*+:", or_after]))
-    lines = F.concat(F.lit("\n"), text)
-    return _legible(F.regexp_extract(lines, rf"\n[ \t]*+(?i:{openings})([^\n]*)", 1))
+def _label_pattern(field: str) -> str:
+    with_colon = rf"(?:{'|'.join(map(re.escape, FIELD_LABELS[field]))})[ \t]*+:"
+    return f"{with_colon}|{_AS_AT}" if field == "doc_date" else with_colon
+
+
+def _labelled(lines: Column, field: str) -> Column:
+    """The value on the first line with one of the field's labels. Each line starts with a line feed."""
+    return _opening(F.regexp_extract(lines, rf"\n[ \t]*+(?i:{_label_pattern(field)})([^\n]*)", 1), _LEGIBLE)
+
+
+def _opening(value: Column, pattern: str) -> Column:
+    return F.get(F.regexp_extract_all(value, F.lit(rf"\A{pattern}")), 0)
 
 
-def _legible(value: Column) -> Column:
-    return F.get(F.regexp_extract_all(value, F.lit(_LEGIBLE)), 0)
+def _is_titled(heading: Column, doc_type: str) -> Column:
+    return heading.rlike(rf"(?i)\A[^\n]*?{TITLE_CUES[doc_type]}")
 
 
-def _fitting(value: Column, opening: str) -> Column:
-    return F.get(F.regexp_extract_all(value, F.lit(rf"\A{opening}")), 0)
+def _document_type(heading: Column) -> Column:
+    return F.coalesce(*(F.when(_is_titled(heading, name), name) for name in TITLE_CUES), F.lit("Other"))
 
 
-def _fund_name(text: Column, doc_type: Column) -> Column:
-    after_dash = F.regexp_extract(F.regexp_extract(text, _TITLE, 1), r" - ([^\n]*)", 1)
-    second_line = F.regexp_extract(text, _LINE_AFTER_TITLE, 1)
-    return _legible(F.when(doc_type == "KIID", second_line).when(doc_type == "Fund Factsheet", after_dash))
+def _fund_name(heading: Column) -> Column:
+    second_line = F.regexp_extract(heading, r"\n[ \t\n]*+([^\n]*)", 1)
+    after_dash = F.regexp_extract(heading, r"\A[^\n]*? - ([^\n]*)", 1)
+    name = F.when(_is_titled(heading, "KIID"), second_line).when(_is_titled(heading, "Fund Factsheet"), after_dash)
+    return _opening(name, _LEGIBLE)
 
 
 def _as_iso_text(value: Column) -> Column:

@@ -17,13 +17,18 @@ _WHOLE = "decimal(38,0)"
 
 
 def exact_score(score: Column) -> Column:
-    """A score as a decimal with nine places; null if it is null, infinite or not a number."""
-    return score.try_cast("decimal(28,9)")
+    """A score as a whole number of billionths; null if it is null, infinite or not a number."""
+    return _half_up(score * SCORE_SCALE).cast("decimal(20,0)")
 
 
 def three_places(score: Column) -> Column:
     """A score rounded half up to three decimals; null if it is not finite."""
-    return F.round(exact_score(score), 3).cast("double")
+    return _half_up(_half_up(score * SCORE_SCALE) / (SCORE_SCALE // 1000)) / 1000
+
+
+def _half_up(number: Column) -> Column:
+    # Far cheaper than Spark's own rounding or a cast to decimal, which both go by way of text.
+    return (number + F.signum(number) / 2).try_cast("long")
 
 
 @dataclass(frozen=True)
@@ -41,7 +46,7 @@ class Ratio:
     @classmethod
     def mean(cls, total: str, count: str) -> "Ratio":
         """The mean of ``exact_score`` values, from the columns that hold their sum and their count."""
-        return cls((F.col(total) * SCORE_SCALE).cast(_WHOLE), F.col(count).cast(_WHOLE) * SCORE_SCALE)
+        return cls(F.col(total).cast(_WHOLE), F.col(count).cast(_WHOLE) * SCORE_SCALE)
 
     @classmethod
     def unpack(cls, column: str) -> "Ratio":

@@ -3,22 +3,19 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# All Unicode white space; Spark's own trim removes spaces only.
-WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
 CODE_FENCE = "```"
 DOCUMENT_PLACEHOLDER = "{{doc_text}}"
 
+# All Unicode white space; Spark's own trim removes spaces only.
+_WHITE = r"\s\x1c-\x1f\x85\p{Z}"
+
 
 def strip_fences(response: Column) -> Column:
     """Drop the code-fence lines of a response that opens with one; leave any other response untouched."""
-    white_space, fence = F.lit(WHITE_SPACE), F.lit(CODE_FENCE)
-
-    def is_fenced(text: Column) -> Column:
-        return F.startswith(F.ltrim(text, white_space), fence)
-
-    lines = F.split(F.btrim(response, white_space), "\n")
-    content = F.array_join(F.filter(lines, lambda line: ~is_fenced(line)), "\n")
-    return F.when(is_fenced(response), content).otherwise(response)
+    trimmed = F.regexp_extract(response, rf"(?s)\A[{_WHITE}]*+(.*[^{_WHITE}])", 1)
+    # A fence line goes together with the line feed before it, which leaves one in front of the content.
+    content = F.regexp_replace(trimmed, rf"(?:\A|\n)[{_WHITE}&&[^\n]]*+{CODE_FENCE}[^\n]*+", "")
+    return F.when(response.rlike(rf"\A[{_WHITE}]*+{CODE_FENCE}"), F.substr(content, F.lit(2))).otherwise(response)
 
 
 def render_prompt(template: Column, document: Column) -> Column:

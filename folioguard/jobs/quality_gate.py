@@ -44,11 +44,11 @@ class QualityGateFailed(RuntimeError):
         self.result = result
 
 
-def gold_table(schema: TenantSchema) -> DataFrame:
+def gold_table(schema: TenantSchema, spread: bool = False) -> DataFrame:
     """The gold rows to gate: those of the schema's own document job if it has run, else the supplied ones."""
     if schema.exists(GOLD):
         return schema.read(GOLD, LAYOUTS["extracted_entities"])
-    return schema.source("extracted_entities")
+    return schema.source("extracted_entities", spread)
 
 
 def run_quality_gate(
@@ -82,7 +82,7 @@ def replay_daily_gates(schema: TenantSchema, day: date | None = None, thresholds
 
     Only the replayed days' rows are replaced.
     """
-    gold = gold_table(schema)
+    gold = gold_table(schema, spread=True)
     if day is None:
         results = gate_tenant_days(gold, thresholds)
         schema.replace_partitions(DAILY_HISTORY, results, "eval_day")

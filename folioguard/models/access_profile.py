@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from folioguard.operators.audit import STATUS_REFUSED, flat_events
 from folioguard.operators.sequences import Sequences
-from folioguard.session import materialize
 
 SIGNALS = ("volume", "hour", "table", "denied")
 _HABITS = ("hour", "table")
@@ -41,7 +40,7 @@ def anomaly_scores(audit_log: DataFrame) -> DataFrame:
         f"IF(anomaly_score > 0, greatest({strongest}).name, NULL) AS top_signal",
         "-anomaly_score AS _order",
     )
-    ranking = Sequences.of(materialize(scored), [], ["_order", *_USER_DAY])
+    ranking = Sequences.sliced(scored, [], ["_order", *_USER_DAY])
     return ranking.numbered("anomaly_rank").result().drop("_order")
 
 
@@ -52,12 +51,12 @@ def _user_days(audit_log: DataFrame) -> DataFrame:
         "user_email",
         "event_day AS access_day",
         "pmod(unix_seconds(event_time), 86400) div 3600 AS hour",
-        "table_accessed",
+        "IF(table_accessed IS NULL, NULL, xxhash64(table_accessed)) AS table",
         f"status_code <=> {STATUS_REFUSED} AS denied",
     )
     cells = (
         events.distinct()
-        .selectExpr(*_USER_DAY, "denied", "stack(2, 'hour', string(hour), 'table', table_accessed) AS (habit, value)")
+        .selectExpr(*_USER_DAY, "denied", "stack(2, 'hour', hour, 'table', table) AS (habit, value)")
         .where("value IS NOT NULL")
         .groupBy(*_USER_DAY, "habit", "value")
         .agg(F.count("*").alias("events"), F.count_if("denied").alias("denied"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from folioguard.functions.ratios import Ratio
 from folioguard.functions.times import DAY, HOUR, clock, micros, period_start, utc_date, within_last
 from folioguard.operators.relational import lookup_join
+from folioguard.session import materialize
 
 # The actions that read a table.
 READ_ACTIONS = ("commandSubmit", "getTable", "selectFromTable")
@@ -116,9 +117,11 @@ def recertification(grants: DataFrame, audit_log: DataFrame, namespace: str) ->
 
 def unusual_volume(audit_log: DataFrame, min_reads: int = 20, factor: int = 3, baseline_days: int = 7) -> DataFrame:
     """The days on which a user's read events exceed ``factor`` times their daily mean of the days before."""
+    known = reads(audit_log).where("user_email IS NOT NULL")
+    # A plain count of rows rules out most users, whose events then need no shuffle to remove repeats.
+    busy = known.groupBy("user_email", "event_day").count().where(F.col("count") >= min_reads).select("user_email")
     days = (
-        reads(audit_log)
-        .where("user_email IS NOT NULL")
+        lookup_join(known, materialize(busy.distinct()), ["user_email"], "left_semi")
         .groupBy("user_email", F.col("event_day").alias("access_day"), "table_accessed")
         .agg(F.count_distinct("event_id").alias("events"))
         .groupBy("user_email", "access_day")

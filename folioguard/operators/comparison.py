@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from folioguard.functions.json_text import json_object
 from folioguard.functions.text import strip_fences
 from folioguard.functions.verdicts import is_correct
-from folioguard.operators.corpus import RUN_KEY, shown_value, with_documents
+from folioguard.operators.corpus import RUN_KEY, shown_value
 from folioguard.operators.relational import lookup_join
 
 SIDES = ("production", "staging")
@@ -52,7 +52,7 @@ def diff_fields(responses: DataFrame, state: DataFrame) -> DataFrame:
 def regressions(responses: DataFrame, corpus: DataFrame, state: DataFrame) -> DataFrame:
     """The test documents on which staging 'regressed' or 'improved' against production."""
     changed = paired_runs(responses, state, is_correct()).where("production != staging")
-    return with_documents(changed, corpus).selectExpr(
+    return lookup_join(changed, _document_types(corpus), ["doc_id"]).selectExpr(
         "prompt_name",
         "doc_id",
         "doc_type",
@@ -67,7 +67,7 @@ def rank_versions(responses: DataFrame, corpus: DataFrame) -> DataFrame:
     marked = responses.withColumn("correct", is_correct())
     last_attempts = marked.groupBy(*RUN_KEY).agg(F.max_by("correct", "response_id").alias("correct"))
     tallies = (
-        with_documents(last_attempts, corpus)
+        lookup_join(last_attempts, _document_types(corpus), ["doc_id"])
         .groupBy("prompt_name", "doc_type", "prompt_version")
         .agg(F.count("*").alias("num_documents"), F.count_if("correct").alias("correct"))
     )
@@ -120,3 +120,7 @@ def chance_no_worse(draws: Column, wins: Column, losses: Column) -> Column:
         .when(losses - wins >= points, 0.0)
         .otherwise(F.least(F.greatest(F.round(inverted, 9), F.lit(0.0)), F.lit(1.0)))
     )
+
+
+def _document_types(corpus: DataFrame) -> DataFrame:
+    return corpus.select("doc_id", "doc_type").distinct()

@@ -11,6 +11,7 @@ from folioguard.functions.text import render_prompt, strip_fences
 from folioguard.functions.verdicts import CORRECTNESS, GUIDELINES, first_verdict
 from folioguard.operators.extraction import with_answer
 from folioguard.operators.relational import broadcast_if_small, latest_per_key, lookup_join
+from folioguard.session import shuffle_partitions
 
 RUN_KEY = ["prompt_name", "prompt_version", "doc_id"]
 SUMMARY_FIELDS = ("fund_name", "isin", "risk_rating", "ongoing_charges")
@@ -39,8 +40,11 @@ def load_corpus(stored: DataFrame, fallback: DataFrame | None = None) -> DataFra
 
 
 def with_documents(responses: DataFrame, corpus: DataFrame, how: str = "inner") -> DataFrame:
-    """Join responses to the loaded corpus. By default, responses to unknown documents are left out."""
-    return lookup_join(responses, corpus, ["doc_id"], how)
+    """Give responses their document's text and facts. By default those to unknown documents are left out.
+
+    Text is many times larger in memory than the planner estimates, so neither side is ever broadcast.
+    """
+    return lookup_join(responses, corpus.hint("merge"), ["doc_id"], how)
 
 
 def run_grid(corpus: DataFrame, versions: DataFrame) -> DataFrame:
@@ -49,7 +53,7 @@ def run_grid(corpus: DataFrame, versions: DataFrame) -> DataFrame:
     Documents are dealt into tiles and the versions are repeated for each tile. That spreads the rows
     evenly over the cluster, and neither side has to fit in memory.
     """
-    tiles = int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tiles = shuffle_partitions(corpus.sparkSession)
     documents = corpus.withColumn("_tile", F.pmod(F.hash("doc_id"), F.lit(tiles)))
     templates = versions.select("prompt_name", "prompt_version", "template")
     repeated = templates.withColumn("_tile", F.expr(f"explode(sequence(0, {tiles - 1}))"))

@@ -53,7 +53,7 @@ def decode_replies(replies: DataFrame) -> DataFrame:
 
 def extract_by_rule(rows: DataFrame, text: str = "full_text") -> DataFrame:
     """Add the gold fields as read from the text's title and labelled lines."""
-    return rows.withColumns(labelled_fields(F.col(text)))
+    return rows.drop(*GOLD_FIELDS).select("*", F.inline(F.array(labelled_fields(F.col(text)))))
 
 
 def render_tenant_prompts(parsed: DataFrame, prompts: DataFrame, prompt_name: Column | None = None) -> DataFrame:

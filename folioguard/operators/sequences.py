@@ -11,7 +11,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from folioguard.session import materialize
+from folioguard.session import materialize, shuffle_partitions
 
 # The session setting for the most rows of one group that a single task may scan.
 SLICE_ROWS_SETTING = "spark.folioguard.sliceRows"
@@ -34,11 +34,17 @@ class Sequences:
         """Count the groups now, and slice them if any is too large for one task."""
         slice_rows = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-        if (largest or 0) > slice_rows:
-            ranges = rows.repartitionByRange(ceil(total / slice_rows), *keys, *order)
-            # The cuts come from a sample, so they are fixed in storage before anything depends on them.
-            rows = materialize(ranges.withColumn(_SLICE, F.spark_partition_id()))
-        return cls(rows, keys, order)
+        if (largest or 0) <= slice_rows:
+            return cls(rows, keys, order)
+        return cls.sliced(rows, keys, order, ceil(total / slice_rows))
+
+    @classmethod
+    def sliced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_slices: int = 1) -> "Sequences":
+        """Cut the rows into slices of about equal size, one per shuffle partition or more."""
+        slices = max(min_slices, shuffle_partitions(rows.sparkSession))
+        ranges = rows.repartitionByRange(slices, *keys, *order)
+        # The cuts come from a sample, so they are fixed in storage before anything depends on them.
+        return cls(materialize(ranges.withColumn(_SLICE, F.spark_partition_id())), keys, order)
 
     def numbered(self, name: str) -> "Sequences":
         """Add each row's position in its group, from 1."""

@@ -17,11 +17,11 @@ from folioguard.operators.relational import union_all
 TAG_KEY = "governance_pii"
 # The personal-data columns of the client table.
 CLIENT_TAGS = {"client_email": "pii_email", "client_phone": "pii_phone", "reference_number": "pii_reference"}
-# What the values of each kind of personal data look like. The kind's tag is 'pii_<kind>'.
-PII_PATTERNS = {
-    "email": r"[^@\s]+@[^@\s]+\.[A-Za-z]{2,}",
-    "phone": r"\+[0-9][0-9 -]{6,}[0-9]",
-    "reference": r"[A-Z]{2,3}-[A-Z]{2}-[0-9]{4}-[0-9]+",
+# Per kind of personal data, a sign that is cheap to look for and the form of a whole value. Its tag is 'pii_<kind>'.
+PII_FORMS = {
+    "email": ("@", r"[^@\s]+@[^@\s]+\.[A-Za-z]{2,}"),
+    "phone": ("+", r"\+[0-9][0-9 -]{6,}[0-9]"),
+    "reference": ("-", r"[A-Z]{2,3}-[A-Z]{2}-[0-9]{4}-[0-9]+"),
 }
 
 
@@ -73,9 +73,9 @@ def classify_columns(tables: Mapping[str, DataFrame], min_share: float = 0.8) ->
     value = F.col("value")
     counts = cells.groupBy("table_name", "column_name").agg(
         F.count_if(value != "").alias("value_count"),
-        *(F.count_if(matches(value, pattern)).alias(kind) for kind, pattern in PII_PATTERNS.items()),
+        *(F.count_if(value.contains(sign) & matches(value, form)).alias(kind) for kind, (sign, form) in PII_FORMS.items()),
     )
-    shares = {kind: Ratio.of(kind, "value_count") for kind in PII_PATTERNS}
+    shares = {kind: Ratio.of(kind, "value_count") for kind in PII_FORMS}
     proposals = (F.when(~share.below(min_share), f"pii_{kind}") for kind, share in shares.items())
     return counts.select(
         "table_name",

@@ -31,7 +31,7 @@ def evaluate_prompt_versions(spark: SparkSession, folder: str, prompt_name: str
 
 def load_eval_corpus(spark: SparkSession, folder: str, fallback: DataFrame | None = None) -> DataFrame:
     """The test documents with their decoded facts, and whether each can be used."""
-    return corpus.load_corpus(read_table(spark, folder, "eval_test_corpus"), fallback)
+    return corpus.load_corpus(_corpus(spark, folder), fallback)
 
 
 def plan_prompt_runs(spark: SparkSession, folder: str, prompt_name: str = EXTRACTION_PROMPT) -> DataFrame:
@@ -86,14 +86,14 @@ def judge_rule_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_judge_scoring(spark: SparkSession, folder: str, judge: Model = Model(literal_judge)) -> DataFrame:
     """A judge model's verdict and reason per response and scorer, by default from an offline stand-in."""
-    runs = with_documents(_responses(spark, folder, spread=True), read_corpus(spark, folder))
+    runs = with_documents(_responses(spark, folder), read_corpus(spark, folder))
     cases = runs.select("response_id", *RUN_KEY, "response", "parsed_text", "facts")
     return materialize(judge_responses(cases, judge).select("response_id", *RUN_KEY, F.inline("verdicts")).drop("score"))
 
 
 def mean_judge_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The judges' mean correctness and guideline scores per prompt version."""
-    return releases.mean_scores(_responses(spark, folder), read_table(spark, folder, "eval_test_corpus"))
+    return releases.mean_scores(_responses(spark, folder), _corpus(spark, folder))
 
 
 def diff_prompt_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,12 +103,12 @@ def diff_prompt_fields(spark: SparkSession, folder: str) -> DataFrame:
 
 def prompt_regressions(spark: SparkSession, folder: str) -> DataFrame:
     """The test documents that a staging prompt breaks or repairs."""
-    return comparison.regressions(_responses(spark, folder), read_corpus(spark, folder), read_release_state(spark, folder))
+    return comparison.regressions(_responses(spark, folder), _corpus(spark, folder), read_release_state(spark, folder))
 
 
 def rank_versions_by_doc_type(spark: SparkSession, folder: str) -> DataFrame:
     """Which version of each prompt does best on each type of document."""
-    return comparison.rank_versions(_responses(spark, folder), read_corpus(spark, folder))
+    return comparison.rank_versions(_responses(spark, folder), _corpus(spark, folder))
 
 
 def bootstrap_release_confidence(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,7 +120,7 @@ def learn_judge_verdict(
     spark: SparkSession, folder: str, training_end: datetime = TRAINING_END, model_path: str | None = None
 ) -> DataFrame:
     """Learn the guidelines judge from earlier verdicts, save the model, and score the later responses."""
-    responses = _responses(spark, folder, spread=True).where("response IS NOT NULL")
+    responses = _responses(spark, folder).where("response IS NOT NULL")
     cases = with_documents(responses.withColumn("judge_verdict", yes_or_no(GUIDELINES)), read_corpus(spark, folder), "left")
     is_earlier, verdict = F.col("requested_at") < F.lit(training_end), F.col("judge_verdict")
     proxy = JudgeProxy.train(cases.where(is_earlier & F.isnotnull(verdict)), verdict == "yes")
@@ -132,6 +132,10 @@ def _responses(spark: SparkSession, folder: str, spread: bool = False) -> DataFr
     return read_table(spark, folder, "eval_responses", spread)
 
 
+def _corpus(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "eval_test_corpus")
+
+
 def _answers(spark: SparkSession, folder: str) -> DataFrame:
-    runs = with_documents(_responses(spark, folder, spread=True), read_corpus(spark, folder))
+    runs = with_documents(_responses(spark, folder), read_corpus(spark, folder))
     return with_answer(runs, F.col("response"))

@@ -60,7 +60,8 @@ GOLD = "gold_extracted_entities"
 # A backfill commits its progress after this much input, so a failure repeats one batch at most.
 MAX_BATCH_BYTES = 1 << 40
 # Between these sizes a file is worth sharing among cores, but is likely to be one unsplittable row group.
-_SPREAD_BYTES = range(256 << 10, 256 << 20)
+_SPREAD_BYTES = range(256 << 10, 128 << 20)
+_FEW_FILES = 32
 
 
 def table_path(folder: str, table: str) -> str:
@@ -69,15 +70,10 @@ def table_path(folder: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, table: str, spread: bool = False) -> DataFrame:
-    """Read an input table with its declared layout.
-
-    Ask for ``spread`` before costly work on each row. A table of fewer small files than there are cores
-    is then dealt out to all of them. A larger table is read as it lies, without a shuffle.
-    """
+    """Read an input table with its declared layout. Ask for ``spread`` before costly work on each row."""
     path = table_path(folder, table)
     rows = spark.read.schema(LAYOUTS[table]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if spread and _leaves_cores_idle(spark, path, cores) else rows
+    return spread_if_few_files(rows, path) if spread else rows
 
 
 def stream_table(spark: SparkSession, folder: str, table: str, max_files: int | None = None) -> DataFrame:
@@ -88,6 +84,14 @@ def stream_table(spark: SparkSession, folder: str, table: str, max_files: int |
     return spark.readStream.schema(LAYOUTS[table]).options(**limit).parquet(pattern)
 
 
+def spread_if_few_files(rows: DataFrame, path: str) -> DataFrame:
+    """Deal the rows of a few small files out to all cores. A larger table is left as it lies, unshuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    sizes = [size for _, size in islice(entries(rows.sparkSession, path), min(cores, _FEW_FILES))]
+    is_few = 0 < len(sizes) < min(cores, _FEW_FILES) and None not in sizes and max(sizes) in _SPREAD_BYTES
+    return rows.repartition(cores) if is_few else rows
+
+
 def conform(rows: DataFrame, table: str) -> DataFrame:
     """Cast rows to a table's declared columns. Under ANSI rules a value that does not fit fails the load."""
     layout = StructType.fromDDL(LAYOUTS[table])
@@ -107,8 +111,3 @@ def describe_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
         F.coalesce(F.sum("file_size"), F.lit(0)).alias("size_bytes"),
         F.max("file_modification_time").alias("last_modified"),
     )
-
-
-def _leaves_cores_idle(spark: SparkSession, path: str, cores: int) -> bool:
-    sizes = [size for _, size in islice(entries(spark, path), cores)]
-    return 0 < len(sizes) < cores and None not in sizes and max(sizes) in _SPREAD_BYTES

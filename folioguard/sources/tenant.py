@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from folioguard.functions.columns import quoted, sql_text
 from folioguard.session import scratch_folder
 from folioguard.sources.folders import has_entries
-from folioguard.sources.tables import LAYOUTS, read_table, stream_table, table_path
+from folioguard.sources.tables import LAYOUTS, read_table, spread_if_few_files, stream_table, table_path
 
 
 @dataclass(frozen=True)
@@ -39,9 +39,10 @@ class TenantSchema:
         """An input table."""
         return read_table(self.spark, self.inputs or self.location, table, spread)
 
-    def source_stream(self, table: str, max_files: int | None = None) -> DataFrame:
+    def source_stream(self, table: str, max_files: int | None = None, spread: bool = False) -> DataFrame:
         """An input table as a stream."""
-        return stream_table(self.spark, self.inputs or self.location, table, max_files)
+        rows = stream_table(self.spark, self.inputs or self.location, table, max_files)
+        return spread_if_few_files(rows, self.source_path(table)) if spread else rows
 
     def source_path(self, table: str) -> str:
         """Where an input table lies."""

@@ -185,7 +185,7 @@ def persist_parsed_replies(schema: TenantSchema, full_refresh: bool = False, max
 
     A full refresh reads all replies again and adds only those that the table lacks.
     """
-    parsed = parse_replies(schema.source_stream("service_replies", max_files)).where("parse_error IS NULL")
+    parsed = parse_replies(schema.source_stream("service_replies", max_files, spread=True)).where("parse_error IS NULL")
     kept = parsed.select("reply_id", *FILE_KEY, "full_text", "page_count", "parsed_at")
     flow = Flow.into(schema, PARSED_REPLIES, full_refresh)
     flow.each_batch(kept, lambda batch, _: schema.append_new(PARSED_REPLIES, batch, ["reply_id"], "reply_id"))

@@ -22,30 +22,6 @@ def strict_loads(text):
     return json.loads(text, parse_constant=refuse)
 
 
-def json_object(text):
-    try:
-        value = strict_loads(text)
-    except (ValueError, TypeError):
-        return None
-    if not isinstance(value, dict):
-        return None
-    return {as_text(key): as_text(item) for key, item in value.items()}
-
-
-def as_text(value):
-    if value is None:
-        return None
-    # Half of a surrogate pair cannot be stored as UTF-8 and becomes a question mark.
-    return (value if isinstance(value, str) else compact(value)).encode(errors="replace").decode()
-
-
-def compact(value):
-    def surrogate_pair(character):
-        return json.dumps(character[0]).strip('"').upper().replace("U", "u")
-
-    return re.sub(r"[\U00010000-\U0010ffff]", surrogate_pair, json.dumps(value, separators=",:", ensure_ascii=False))
-
-
 def text_elements(text):
     pages = text.removeprefix("\N{BYTE ORDER MARK}").replace("\r\n", "\n").split("\f")
     runs = (run for page in pages for run in groupby(page.split("\n"), lambda line: bool(line.strip(BLANKS))))

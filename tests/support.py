@@ -1,5 +1,6 @@
 """Building small input tables and comparing results."""
 
+import random
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -98,6 +99,12 @@ def keyed(result: DataFrame, key: str, column: str | None = None) -> dict:
     return {row[key]: row[column] if column else row for row in found}
 
 
+def random_texts(pieces, separator: str = "", count: int = 3000, longest: int = 14) -> list[str]:
+    """The same texts in every run, each strung together from some of the pieces."""
+    chance = random.Random(0)
+    return [separator.join(chance.choices(pieces, k=chance.randint(0, longest))) for _ in range(count)]
+
+
 def evaluate(spark: SparkSession, function, values, kind: str = "string") -> list:
     """What a column function gives for each value, computed by tasks rather than folded by the planner."""
     numbered = frame(spark, f"n int, value {kind}", list(enumerate(values))).repartition(2)

@@ -3,8 +3,6 @@
 import json
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
@@ -18,7 +16,7 @@ from folioguard.operators.parsing import is_extractable
 from folioguard.plans.documents import queries
 from folioguard.plans.equivalent_sql import equivalent_sql
 from tests import plain
-from tests.support import assert_same_rows, evaluate, frame, keyed, records, rows, run_sql
+from tests.support import assert_same_rows, evaluate, frame, keyed, random_texts, records, rows, run_sql
 
 LINES = [
     *("", " \t", "KEY INVESTOR INFORMATION", " Fund Factsheet - Alder - Birch Fund ", "Fund Factsheet - ", "Page 1"),
@@ -31,9 +29,8 @@ LINES = [
 ]
 
 
-@settings(max_examples=6, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.none() | st.lists(st.sampled_from(LINES), min_size=2, max_size=9).map("\n".join), min_size=80, max_size=80))
-def test_labelled_fields_follow_the_plain_rules(spark, texts):
+def test_labelled_fields_follow_the_plain_rules(spark):
+    texts = [None, *random_texts(LINES, "\n")]
     assert evaluate(spark, labelled_fields, texts) == [plain.labelled_fields(text) for text in texts]
 
 

@@ -1,9 +1,10 @@
 """Strict JSON decoding, code fences and parser replies. All texts are made up, many broken on purpose."""
 
 import json
+import random
 
 import pytest
-from hypothesis import given, settings
+from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -16,21 +17,36 @@ from tests.support import evaluate
 TEXTS = st.text('ab"\\/ \n\té📎[]{},:', max_size=6)
 SCALARS = st.none() | st.booleans() | st.integers() | TEXTS | st.integers(-99999, 99999).map(lambda n: n / 100)
 VALUES = st.recursive(SCALARS, lambda inner: st.lists(inner, max_size=3) | st.dictionaries(TEXTS, inner, max_size=3))
-OBJECTS = st.dictionaries(TEXTS, VALUES, max_size=4).map(json.dumps)
 
 
-@st.composite
-def spliced(draw, texts):
-    text = draw(texts)
-    cut = draw(st.integers(0, len(text)))
-    return text[:cut] + draw(st.text("{}[],:\"' \\n", max_size=2)) + text[cut + draw(st.integers(0, 2)) :]
+def random_json(chance: random.Random, depth: int = 0):
+    def word():
+        return "".join(chance.choices('ab"\\/ \n\té[]{},:', k=chance.randrange(4)))
 
+    if depth == 0 or chance.random() < 0.3 / depth:
+        members = {word(): random_json(chance, depth + 1) for _ in range(chance.randrange(4))}
+        return members if depth == 0 or chance.random() < 0.5 else list(members.values())
+    return chance.choice([None, True, word(), word(), chance.randint(-(10**25), 10**25), chance.randint(-999, 999) / 100])
 
-@settings(max_examples=8, deadline=None, derandomize=True, database=None)
-@given(st.lists(OBJECTS | spliced(OBJECTS), min_size=40, max_size=40))
-def test_objects_are_decoded_like_a_strict_parser(spark, texts):
-    decoded = [None if members is None else dict(members) for members in evaluate(spark, json_object, texts)]
-    assert decoded == [plain.json_object(text) for text in texts]
+
+def spliced(text: str, chance: random.Random) -> str:
+    cut, filler = chance.randint(0, len(text)), chance.choices("{}[],:\"' \\n", k=chance.randrange(3))
+    return text[:cut] + "".join(filler) + text[cut + chance.randrange(3) :]
+
+
+def test_objects_are_decoded_like_a_strict_parser(spark):
+    chance = random.Random(1)
+    whole = [json.dumps(random_json(chance), indent=chance.choice([None, 1])) for _ in range(1000)]
+    texts = whole + [spliced(text, chance) for text in whole * 4]
+    for text, members in zip(texts, evaluate(spark, json_object, texts), strict=True):
+        try:
+            expected = {**plain.strict_loads(text)}
+        except (ValueError, TypeError):
+            assert members is None, text
+            continue
+        assert [key for key, _ in members] == list(expected), text
+        for key, value in members:
+            assert (value if isinstance(expected[key], str | None) else json.loads(value)) == expected[key], text
 
 
 def test_anything_but_exactly_one_object_is_refused(spark):

@@ -4,8 +4,6 @@ import zlib
 from html.entities import html5
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from folioguard.functions.markup import html_elements, text_elements
 from folioguard.models.pdf_text import read_pdf_text
@@ -13,7 +11,7 @@ from folioguard.operators.parsing import parse_documents, unparsed_files
 from folioguard.plans.documents import queries
 from folioguard.plans.equivalent_sql import equivalent_sql
 from tests import plain
-from tests.support import NOW, ago, assert_same_rows, evaluate, frame, keyed, records, rows, run_sql
+from tests.support import NOW, ago, assert_same_rows, evaluate, frame, keyed, random_texts, records, rows, run_sql
 
 HTML_PIECES = [
     *("a", "b c", " ", "\n", "\t\f", "1 < 2", "> ", "é\N{NO-BREAK SPACE}", "<p>", "</P>", "<div id=x>", "<h2\n>"),
@@ -37,15 +35,13 @@ def uploads(folder: str, pattern: str) -> list[dict]:
     return records(run_sql(folder, f"SELECT DISTINCT * FROM raw_documents WHERE file_path ILIKE '{pattern}'"))
 
 
-@settings(max_examples=5, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.text("ab \t\n\n\r\f\N{BYTE ORDER MARK}\N{LINE SEPARATOR}", max_size=20), min_size=60, max_size=60))
-def test_text_elements_are_runs_of_non_blank_lines(spark, texts):
+def test_text_elements_are_runs_of_non_blank_lines(spark):
+    texts = random_texts("ab \t\n\n\r\f\N{BYTE ORDER MARK}\N{LINE SEPARATOR}")
     assert evaluate(spark, text_elements, texts) == [plain.text_elements(text) for text in texts]
 
 
-@settings(max_examples=6, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.lists(st.sampled_from(HTML_PIECES), min_size=4, max_size=14).map("".join), min_size=50, max_size=50))
-def test_html_elements_agree_with_a_real_parser(spark, pages):
+def test_html_elements_agree_with_a_real_parser(spark):
+    pages = random_texts(HTML_PIECES)
     assert evaluate(spark, html_elements, pages) == [plain.html_elements(page) for page in pages]
 
 
