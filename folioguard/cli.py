@@ -36,11 +36,13 @@ JOBS = (
     gold.upsert_current_extractions,
     evaluation.evaluate_prompt,
     evaluation.score_responses,
+    evaluation.judge_logged_responses,
     quality_gate.run_quality_gate,
     quality_gate.replay_daily_gates,
     releases.review_releases,
     releases.gate_then_promote,
     registry.register_versions,
+    registry.set_alias,
     registry.register_and_promote,
     registry.roll_back,
     aliases.apply_alias_moves,
@@ -60,6 +62,7 @@ def _model(name: str) -> Model:
 # The parameters of jobs and queries that can be given as options.
 OPTIONS = {
     "actor": {"help": "who is recorded as moving aliases"},
+    "alias": {"help": "the alias to move, such as staging"},
     "as_of": {"type": datetime.fromisoformat, "help": "the moment to take as now; UTC if it has no zone"},
     "day": {"type": date.fromisoformat, "help": "the one UTC day to replay"},
     "folder": {"help": "the landing folder"},
@@ -78,6 +81,7 @@ OPTIONS = {
     "run_name": {"help": "the name under which verdicts are stored"},
     "tag_key": {"help": "the key of the personal-data tags"},
     "user": {"help": "the reader's email"},
+    "version": {"type": int, "help": "a prompt's version number"},
 }
 
 

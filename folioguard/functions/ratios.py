@@ -67,10 +67,6 @@ class Ratio:
         thousandths = F.signum(self.numerator).cast("long") * half_up
         return F.when(self.denominator > 0, thousandths / 1000.0)
 
-    def text(self) -> Column:
-        """The rounded ratio, printed with three decimals."""
-        return F.format_string("%.3f", self.rounded())
-
     def below(self, bound: "Ratio | float") -> Column:
         """Whether the ratio is less than another, or than a threshold as it is written."""
         other = bound if isinstance(bound, Ratio) else Fraction(str(bound))

@@ -7,7 +7,8 @@ from folioguard.jobs.registry_store import PromptRegistry
 from folioguard.operators.expectations import review_queue
 from folioguard.operators.extraction import decode_entities, explain_missing_prompts, render_tenant_prompts
 from folioguard.operators.inference import Model
-from folioguard.operators.parsing import parse_replies
+from folioguard.operators.parsing import FILE_KEY, parse_replies
+from folioguard.operators.prompts import VERSION_KEY
 from folioguard.sources.tenant import TenantSchema
 
 REVIEW_QUEUE = "expectation_review_queue"
@@ -26,6 +27,6 @@ def extract_replies(schema: TenantSchema, model: Model) -> DataFrame:
     """
     parsed = parse_replies(schema.source("service_replies", spread=True))
     prompts = render_tenant_prompts(parsed, PromptRegistry(schema).production_prompts())
-    requests = prompts.select("reply_id", "file_path", "file_modified_at", "prompt_name", "prompt_version", "prompt_text")
+    requests = prompts.select("reply_id", *FILE_KEY, *VERSION_KEY, "prompt_text")
     responses = answer_prompts(schema, requests, ["reply_id"], model, EXTRACTION_RESPONSES)
     return decode_entities(explain_missing_prompts(responses)).drop("response", "error_message", "called_at")

@@ -13,7 +13,8 @@ from folioguard.operators.extraction import with_answer
 from folioguard.operators.inference import Model
 from folioguard.operators.judging import judge_responses
 from folioguard.operators.prompts import VERSION_KEY
-from folioguard.operators.scoring import Scorer, evaluate, pass_rates, rule_verdicts
+from folioguard.operators.relational import ids_after
+from folioguard.operators.scoring import EVALUATION_GUIDELINES, Scorer, evaluate, pass_rates, rule_verdicts
 from folioguard.sources.tables import conform
 from folioguard.sources.tenant import TenantSchema
 
@@ -22,21 +23,33 @@ RAW_RESPONSES = "eval_model_responses"
 REVIEW = "prompt_eval_review"
 RESULTS = "prompt_eval_results"
 VERDICTS = "rule_verdicts"
+JUDGE_VERDICTS = "judge_verdicts"
 
 
-def run_versions(schema: TenantSchema, versions: DataFrame, model: Model, judge: Model | None = None) -> None:
+def run_versions(
+    schema: TenantSchema,
+    versions: DataFrame,
+    model: Model,
+    judge: Model | None = None,
+    guidelines: Sequence[str] = EVALUATION_GUIDELINES,
+) -> None:
     """Run prompt versions on the test documents they have not answered yet, and log the judged responses.
 
     Without a ``judge``, the rule-based scorers give the verdicts. Responses are stored before they are
-    judged, so a stopped evaluation resumes without repeating a call.
+    judged, so an evaluation that stops while judging resumes without calling the model again.
     """
-    corpus, earlier = load_corpus(schema.source("eval_test_corpus")), schema.log(RESPONSES)
-    wanted = plan_runs(corpus, versions, earlier).where("needs_call").select(*RUN_KEY, "prompt_text")
-    stored = answer_prompts(schema, wanted, RUN_KEY, model, RAW_RESPONSES).withColumnRenamed("called_at", "requested_at")
-    runs = with_documents(stored.join(earlier, [*RUN_KEY, "requested_at"], "left_anti"), corpus)
-    judged = judge_responses(runs, judge) if judge else rule_verdicts(with_answer(runs, F.col("response")))
-    next_id = earlier.agg(F.expr("coalesce(max(response_id), 0) + 1")).scalar()
-    schema.append(RESPONSES, conform(judged.withColumn("response_id", next_id + F.monotonically_increasing_id()), RESPONSES))
+    corpus, logged = _corpus(schema), schema.log(RESPONSES)
+    wanted = plan_runs(corpus, versions, logged).where("needs_call").select(*RUN_KEY, "prompt_text")
+    stored = answer_prompts(schema, wanted, RUN_KEY, model, RAW_RESPONSES)
+
+    attempt = [*RUN_KEY, "requested_at"]
+    attempts = stored.withColumnRenamed("called_at", "requested_at")
+    runs = with_documents(attempts.join(logged.select(*attempt).distinct(), attempt, "left_anti"), corpus)
+    if judge is None:
+        judged = rule_verdicts(with_answer(runs, F.col("response")), guidelines)
+    else:
+        judged = judge_responses(runs, judge, guidelines)
+    schema.append(RESPONSES, conform(judged.withColumn("response_id", ids_after(logged, "response_id")), RESPONSES))
 
 
 def evaluate_prompt(
@@ -51,14 +64,25 @@ def evaluate_prompt(
     versions = PromptRegistry(schema).versions().where(is_chosen)
     if model is not None:
         run_versions(schema, versions, model, judge)
-    corpus = load_corpus(schema.source("eval_test_corpus"))
-    review = schema.replace(REVIEW, review_runs(corpus, versions, schema.log(RESPONSES).where(is_chosen)))
+    review = schema.replace(REVIEW, review_runs(_corpus(schema), versions, schema.log(RESPONSES).where(is_chosen)))
     summary = review.select("doc_id", "prompt_version", "doc_type", *SUMMARY_FIELDS, CORRECTNESS, GUIDELINES)
     return schema.replace(RESULTS, summary)
 
 
 def score_responses(schema: TenantSchema, run_name: str, extra_scorers: Sequence[Scorer] = ()) -> DataFrame:
     """Store every scorer's verdict on every response under a run name, and return the pass rates per version."""
-    responses = with_documents(schema.log(RESPONSES), load_corpus(schema.source("eval_test_corpus")))
+    responses = with_documents(schema.log(RESPONSES), _corpus(schema))
     verdicts = evaluate(with_answer(responses, F.col("response")), ["response_id", *VERSION_KEY], extra_scorers)
     return pass_rates(schema.replace_partition(VERDICTS, "run_name", run_name, verdicts), VERSION_KEY)
+
+
+def judge_logged_responses(schema: TenantSchema, run_name: str, judge: Model) -> DataFrame:
+    """Store a judge model's two verdicts on every response, with reasons, under a run name, and return them."""
+    keys = ["response_id", *RUN_KEY]
+    cases = with_documents(schema.log(RESPONSES), _corpus(schema)).select(*keys, "response", "parsed_text", "facts")
+    verdicts = judge_responses(cases, judge).select(*keys, F.inline("verdicts")).drop("score")
+    return schema.replace_partition(JUDGE_VERDICTS, "run_name", run_name, verdicts)
+
+
+def _corpus(schema: TenantSchema) -> DataFrame:
+    return load_corpus(schema.source("eval_test_corpus"))

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from folioguard.functions.times import DAY, clock
 from folioguard.operators.gates import GATE_ROWS, Thresholds, gate_newest, gate_tenant_days, recent_extractions
+from folioguard.operators.inference import Model
 from folioguard.sources.tables import GOLD, LAYOUTS
 from folioguard.sources.tenant import TenantSchema
 
@@ -56,14 +57,15 @@ def run_quality_gate(
     as_of: datetime | None = None,
     limit: int | None = GATE_ROWS,
     thresholds: Thresholds = Thresholds(),
+    judge: Model | None = None,
     raise_on_failure: bool = True,
 ) -> GateResult:
     """Score the newest ``limit`` extractions of the last day, log the result, and only then signal a failure.
 
-    A day without extractions passes and logs nothing.
+    Rows are scored by rule unless a ``judge`` is given. A day without extractions passes and logs nothing.
     """
     now = clock(as_of)
-    decision = gate_newest(recent_extractions(gold_table(schema), now), limit, thresholds).first()
+    decision = gate_newest(recent_extractions(gold_table(schema), now), limit, thresholds, judge).first()
     result = GateResult(
         eval_timestamp=now,
         correctness_threshold=thresholds.correctness,
@@ -77,7 +79,9 @@ def run_quality_gate(
     return result
 
 
-def replay_daily_gates(schema: TenantSchema, day: date | None = None, thresholds: Thresholds = Thresholds()) -> DataFrame:
+def replay_daily_gates(
+    schema: TenantSchema, day: date | None = None, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
     """Gate every tenant on all rows of one UTC day, or of each day, and return the stored history.
 
     Only the replayed days' rows are replaced.

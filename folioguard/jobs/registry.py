@@ -1,4 +1,4 @@
-"""Changing the prompt registry: registering templates, promoting them and rolling back.
+"""Changing the prompt registry: registering templates, moving aliases, promoting and rolling back.
 
 Each job works out what is left to do from what is stored, so it can be rerun or resumed at any point.
 """
@@ -14,10 +14,12 @@ from folioguard.jobs.registry_store import DEFAULT_ACTOR, PromptRegistry
 from folioguard.operators.prompts import (
     PREVIEW_LENGTH,
     VERSION_KEY,
+    current_aliases,
     number_versions,
     promotion_moves,
     rollback_plan,
     submissions,
+    validate_submissions,
 )
 from folioguard.session import materialize
 from folioguard.sources.tenant import TenantSchema
@@ -25,46 +27,59 @@ from folioguard.sources.tenant import TenantSchema
 REJECTED_SUBMISSIONS = "rejected_prompt_submissions"
 
 
-def register_versions(schema: TenantSchema) -> DataFrame:
-    """Register the templates submitted through the access log, and return all versions that came that way.
+def register_versions(schema: TenantSchema, submitted: DataFrame | None = None) -> DataFrame:
+    """Register submitted templates, and return all versions that came by submission.
 
-    Invalid submissions go to a reject table with the reason.
+    ``submitted`` is laid out like the access log's ``submissions``, which are the default. Invalid ones go
+    to a reject table with the reason.
     """
+    if submitted is None:
+        submitted = submissions(schema.source("access_audit"))
+    checked = materialize(validate_submissions(submitted))
+    schema.append_new(REJECTED_SUBMISSIONS, checked.where("rejection IS NOT NULL"), ["event_id"], "event_id")
+
     registry = PromptRegistry(schema)
-    submitted = materialize(submissions(schema.source("access_audit")))
-    schema.append_new(REJECTED_SUBMISSIONS, submitted.where("rejection IS NOT NULL"), ["event_id"], "event_id")
     versions = registry.versions()
-    new = submitted.where("rejection IS NULL").join(versions, "event_id", "left_anti")
+    new = checked.where("rejection IS NULL").join(versions, "event_id", "left_anti")
     registry.add_versions(number_versions(versions, new))
     registered = registry.versions().where("event_id IS NOT NULL")
     return registered.select(*VERSION_KEY, "event_id", "template", "commit_message", "tags.author", "created_at")
 
 
+def set_alias(
+    schema: TenantSchema, prompt_name: str, alias: str, version: int, actor: str = DEFAULT_ACTOR
+) -> DataFrame:
+    """Point one alias at an existing version, and return the prompt's current aliases."""
+    registry, is_chosen = PromptRegistry(schema), F.col("prompt_name") == prompt_name
+    target = registry.versions().where(is_chosen & (F.col("prompt_version") == version))
+    if target.isEmpty():
+        raise ValueError(f"{prompt_name} has no version {version}")
+    move = target.select(*VERSION_KEY, F.lit(alias).alias("alias_name"))
+    registry.add_moves(move.join(current_aliases(registry.moves().where(is_chosen)), move.columns, "left_anti"), actor)
+    return current_aliases(registry.moves().where(is_chosen))
+
+
 def register_and_promote(schema: TenantSchema, actor: str = DEFAULT_ACTOR, as_of: datetime | None = None) -> DataFrame:
     """Register submitted templates, stage each prompt's newest, promote it, and read the aliases back.
 
     A version that has been live is not promoted again, so a rerun neither loses the rollback target nor
     undoes a rollback.
     """
+    newest = register_versions(schema).groupBy("prompt_name").agg(F.max("prompt_version").alias("staging_version"))
     registry = PromptRegistry(schema)
-    newest = register_versions(schema).groupBy("prompt_name").agg(F.max("prompt_version").alias("prompt_version"))
-    pending = newest.join(registry.moves().where("alias_name = 'production'"), VERSION_KEY, "left_anti")
-    staged = pending.withColumnRenamed("prompt_version", "staging_version")
-    promoted = staged.join(registry.state().drop("staging_version"), "prompt_name", "left")
-    registry.add_moves(pending.withColumn("alias_name", F.lit("staging")).unionByName(promotion_moves(promoted)), actor, as_of)
-
-    versions = registry.versions()
-    counts = versions.groupBy("prompt_name").agg(
-        F.count("event_id").alias("versions_added"), F.count("*").alias("total_versions")
-    )
-    live_templates = versions.select(
-        "prompt_name",
-        F.col("prompt_version").alias("production_version"),
-        preview(F.col("template"), PREVIEW_LENGTH).alias("production_preview"),
+    releases = (
+        registry.moves()
+        .where("alias_name = 'production'")
+        .groupBy("prompt_name")
+        .agg(
+            F.expr("max_by(prompt_version, (changed_at, move_id)) AS production_version"),
+            F.max("prompt_version").alias("highest_released"),
+        )
     )
-    aliases = counts.where("versions_added > 0").join(registry.state(), "prompt_name", "left")
-    loaded = aliases.join(live_templates, ["prompt_name", "production_version"], "left")
-    return loaded.select(*aliases.columns, "production_preview")
+    pending = newest.join(releases, "prompt_name", "left").where("staging_version IS DISTINCT FROM highest_released")
+    staging_moves = pending.selectExpr("prompt_name", "'staging' AS alias_name", "staging_version AS prompt_version")
+    registry.add_moves(staging_moves.unionByName(promotion_moves(pending)), actor, as_of)
+    return _submitted_prompts(registry)
 
 
 def roll_back(
@@ -84,3 +99,19 @@ def roll_back(
     return plan.join(afterwards, "prompt_name").selectExpr(
         "prompt_name", "production_version AS from_version", "to_version", "outcome"
     )
+
+
+def _submitted_prompts(registry: PromptRegistry) -> DataFrame:
+    """Each prompt that has a submitted version, as stored, with the template that its production alias loads."""
+    versions = registry.versions()
+    counts = versions.groupBy("prompt_name").agg(
+        F.count("event_id").alias("versions_added"), F.count("*").alias("total_versions")
+    )
+    templates = versions.select(
+        "prompt_name",
+        F.col("prompt_version").alias("production_version"),
+        preview(F.col("template"), PREVIEW_LENGTH).alias("production_preview"),
+    )
+    aliases = counts.where("versions_added > 0").join(registry.state(), "prompt_name", "left")
+    loaded = aliases.join(templates, ["prompt_name", "production_version"], "left")
+    return loaded.select(*aliases.columns, "production_preview")

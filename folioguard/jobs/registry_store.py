@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from folioguard.functions.times import clock
 from folioguard.operators.prompts import ALIAS_KEY, accepted_moves, load_prompts, mark_accepted, release_state
+from folioguard.operators.relational import ids_after
 from folioguard.sources.tables import LAYOUTS
 from folioguard.sources.tenant import TenantSchema
 
@@ -62,11 +63,10 @@ class PromptRegistry:
         is_copied = self.schema.exists(MOVES)
         log = self._stored_moves() if is_copied else self.schema.source("prompt_aliases")
         last_moved = log.groupBy(*ALIAS_KEY).agg(F.max("changed_at").alias("last_moved"))
-        next_id = log.agg(F.expr("coalesce(max(move_id), 0) + 1")).scalar()
         # A prompt's few new moves go into one file, so a reader sees all of them or none.
         together = wanted.join(last_moved, ALIAS_KEY, "left").repartition("prompt_name")
         moves = together.select(
-            (next_id + F.monotonically_increasing_id()).alias("move_id"),
+            ids_after(log, "move_id").alias("move_id"),
             *ALIAS_KEY,
             "prompt_version",
             F.greatest("last_moved", F.lit(clock(as_of))).alias("changed_at"),

@@ -19,6 +19,7 @@ from folioguard.operators.gates import GATE_ROWS, NO_DATA, Thresholds, gate_tena
 from folioguard.operators.inference import Model
 from folioguard.operators.prompts import VERSION_KEY, promotion_moves
 from folioguard.operators.releases import BLOCK, MIN_CORRECTNESS, PROMOTE, release_decisions, version_scores
+from folioguard.operators.scoring import RELEASE_GUIDELINES
 from folioguard.session import materialize
 from folioguard.sources.tenant import TenantSchema
 
@@ -54,12 +55,15 @@ def review_releases(
     state = registry.state(prompt_names).where("staging_version IS NOT NULL")
     if model is not None:
         contenders = state.selectExpr("prompt_name", "stack(2, staging_version, production_version) AS prompt_version")
-        run_versions(schema, registry.versions().join(contenders, VERSION_KEY, "left_semi"), model, judge)
+        versions = registry.versions().join(contenders, VERSION_KEY, "left_semi")
+        run_versions(schema, versions, model, judge, RELEASE_GUIDELINES)
     responses = schema.log(RESPONSES)
     if prompt_names is not None:
         responses = responses.where(F.col("prompt_name").isin(list(prompt_names)))
     scores = version_scores(responses, schema.source("eval_test_corpus"))
-    decisions = materialize(release_decisions(state, scores, min_correctness).select(F.lit(now).alias("decided_at"), "*"))
+    decided = release_decisions(state, scores, min_correctness)
+    decisions = materialize(decided.select(F.lit(now).alias("decided_at"), "*"))
+
     schema.append(AUDIT, decisions)
     registry.add_moves(promotion_moves(decisions.where(F.col("decision") == PROMOTE)), actor, now)
     if raise_on_block:
@@ -97,7 +101,8 @@ def gate_then_promote(
         )
     )
     schema.append(TENANT_GATES, results)
-    alerts = results.where("outcome = 'blocked'").select("eval_timestamp", "tenant", "prompt_name", "staging_version", "reason")
+    blocked = results.where("outcome = 'blocked'")
+    alerts = blocked.select("eval_timestamp", "tenant", "prompt_name", "staging_version", "reason")
     schema.append_new(GATE_ALERTS, alerts, ["eval_timestamp", "tenant"], "eval_timestamp")
     registry.add_moves(promotion_moves(results.where("outcome = 'promoted'")), actor, now)
     return results.select("prompt_name", "num_records", "gate_passed", "outcome").join(registry.state(), "prompt_name")

@@ -87,7 +87,8 @@ def _signals() -> dict[str, Column]:
     expected_denied = events * F.try_divide(_other_days(denied), _other_days(events))
     return {
         "volume": _standardized(F.lit(1), pace, pace * pace),
-        **{habit: -_standardized(*(F.col(f"{habit}_{part}") for part in ("events", "sum", "squares"))) for habit in _HABITS},
+        "hour": -_standardized(F.col("hour_events"), F.col("hour_sum"), F.col("hour_squares")),
+        "table": -_standardized(F.col("table_events"), F.col("table_sum"), F.col("table_squares")),
         "denied": (denied - expected_denied) / F.sqrt(expected_denied + 1),
     }
 

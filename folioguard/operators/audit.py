@@ -67,7 +67,7 @@ def access_summary(audit_log: DataFrame, namespace: str, as_of: datetime | None
             F.min("event_time").alias("first_access"),
             F.max("event_time").alias("last_access"),
         )
-        .orderBy(F.desc("access_count"))
+        .orderBy(F.desc("access_count"), "user_email", "action_name", "table_accessed")
     )
 
 
@@ -200,7 +200,8 @@ def heavy_hitters(audit_log: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     Each task adds up its own rows before the shuffle, which costs no more than a sketch and is exact.
     """
-    mentions = flat_events(audit_log).selectExpr("stack(2, 'user', user_email, 'table', table_accessed) AS (dimension, item)")
+    named = flat_events(audit_log).selectExpr("user_email AS user", "table_accessed AS table")
+    mentions = named.unpivot([], named.columns, "dimension", "item")
     counts = mentions.dropna().groupBy("dimension", "item").agg(F.count("*").alias("estimated_count"))
     # The totals have one row per dimension.
     totals = F.broadcast(counts.groupBy("dimension").agg(F.sum("estimated_count").alias("total_rows")))

@@ -10,10 +10,11 @@ from folioguard.functions.json_text import indented_json, json_string_array
 from folioguard.functions.text import render_prompt, strip_fences
 from folioguard.functions.verdicts import CORRECTNESS, GUIDELINES, first_verdict
 from folioguard.operators.extraction import with_answer
+from folioguard.operators.prompts import VERSION_KEY
 from folioguard.operators.relational import broadcast_if_small, latest_per_key, lookup_join
 from folioguard.session import shuffle_partitions
 
-RUN_KEY = ["prompt_name", "prompt_version", "doc_id"]
+RUN_KEY = [*VERSION_KEY, "doc_id"]
 SUMMARY_FIELDS = ("fund_name", "isin", "risk_rating", "ongoing_charges")
 NOT_AVAILABLE = "N/A"
 
@@ -55,8 +56,7 @@ def run_grid(corpus: DataFrame, versions: DataFrame) -> DataFrame:
     """
     tiles = shuffle_partitions(corpus.sparkSession)
     documents = corpus.withColumn("_tile", F.pmod(F.hash("doc_id"), F.lit(tiles)))
-    templates = versions.select("prompt_name", "prompt_version", "template")
-    repeated = templates.withColumn("_tile", F.expr(f"explode(sequence(0, {tiles - 1}))"))
+    repeated = versions.select(*VERSION_KEY).withColumn("_tile", F.expr(f"explode(sequence(0, {tiles - 1}))"))
     return documents.join(broadcast_if_small(repeated), "_tile").drop("_tile")
 
 
@@ -66,17 +66,14 @@ def plan_runs(corpus: DataFrame, versions: DataFrame, responses: DataFrame) -> D
         F.count("*").alias("attempts"),
         F.expr("bool_or(response IS NOT NULL AND error_message IS NULL) AS answered"),
     )
-    return (
-        run_grid(corpus, versions)
-        .join(history, RUN_KEY, "left")
-        .withColumn("prompt_text", render_prompt(F.col("template"), F.col("parsed_text")))
-        .withColumns(
-            {
-                "attempts": F.zeroifnull("attempts"),
-                "needs_call": F.expr("parsed_text IS NOT NULL AND answered IS NOT TRUE"),
-            }
-        )
-        .drop("template", "answered")
+    # Texts and templates are attached last, so that no shuffle carries a copy of them for every run.
+    runs = with_documents(run_grid(corpus.select("doc_id"), versions).join(history, RUN_KEY, "left"), corpus)
+    templates = broadcast_if_small(versions.select(*VERSION_KEY, "template"))
+    return lookup_join(runs, templates, VERSION_KEY).select(
+        *RUN_KEY,
+        render_prompt(F.col("template"), F.col("parsed_text")).alias("prompt_text"),
+        F.expr("coalesce(attempts, 0) AS attempts"),
+        F.expr("parsed_text IS NOT NULL AND answered IS NOT TRUE AS needs_call"),
     )
 
 

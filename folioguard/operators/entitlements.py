@@ -19,7 +19,7 @@ from folioguard.operators.relational import broadcast_if_small, lookup_join
 def filter_entitled(documents: DataFrame, grants: DataFrame, user: str | None = None) -> DataFrame:
     """The documents of the jurisdictions granted to a user, by default the session's."""
     own_grants = grants.where(F.col("user_email") == (F.current_user() if user is None else user))
-    granted = broadcast_if_small(own_grants.select("jurisdiction"))
+    granted = broadcast_if_small(own_grants.select("jurisdiction").distinct())
     return documents.join(granted, "jurisdiction", "left_semi").select(*documents.columns)
 
 

@@ -20,6 +20,9 @@ from folioguard.functions.fields import (
 from folioguard.functions.ratios import Ratio
 from folioguard.functions.text import preview, tenant_of
 from folioguard.functions.times import DAY, utc_date, within_last
+from folioguard.functions.verdicts import CORRECTNESS, GUIDELINES, yes_or_no
+from folioguard.operators.inference import Model
+from folioguard.operators.judging import judge_responses
 
 GATE_ROWS = 100
 NO_DATA = "no_data"
@@ -27,7 +30,7 @@ GUIDELINE_RULES = ("grounded", "no_empty_strings", "isin_shape", "bare_rating",
 CORRECTNESS_RULES = ("iso_date", "known_type", "isin_found", "known_jurisdiction")
 # The wording of the gate's expectations and of its query, as an outside judge gets them.
 GATE_EXPECTATIONS = (
-    f"doc_type should be one of: {', '.join(DOCUMENT_TYPES)}",
+    "doc_type should be one of: KIID, Fund Factsheet, Trade Confirmation, Compliance Report, Other",
     "If ISIN is present in the text, it should be extracted",
     "Dates should be in YYYY-MM-DD format",
     "jurisdiction should be a valid country or region",
@@ -50,12 +53,11 @@ def recent_extractions(gold: DataFrame, as_of: datetime | None = None) -> DataFr
 
 
 def gate_records(gold: DataFrame) -> DataFrame:
-    """Gold rows as the ``query``, ``response`` and ``expected_facts`` that an outside judge takes."""
+    """Add the ``query``, ``response`` and ``expected_facts`` that an outside judge takes."""
     fields = F.struct(*(F.expr(f"string({name}) AS {name}") for name in GOLD_FIELDS))
     opening = preview(F.coalesce("full_text", F.lit("")), GATE_QUERY_LENGTH)
     return gold.select(
-        "file_path",
-        "extracted_at",
+        "*",
         F.concat(F.lit(GATE_QUERY), opening).alias("query"),
         F.to_json(fields, {"ignoreNullFields": "false"}).alias("response"),
         text_array(GATE_EXPECTATIONS).alias("expected_facts"),
@@ -76,8 +78,27 @@ def score_gold(gold: DataFrame) -> DataFrame:
     )
 
 
-def gate_newest(recent: DataFrame, limit: int | None = GATE_ROWS, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """One gate decision on the newest ``limit`` rows, or on all of them if that is None."""
+def judge_gold(gold: DataFrame, judge: Model) -> DataFrame:
+    """Ask a judge model for each row's ``correctness`` and ``guidelines``. A missing verdict counts as no."""
+    cases = gate_records(gold).selectExpr(
+        "file_path", "extracted_at", "response", "full_text AS parsed_text", "expected_facts AS facts"
+    )
+    return judge_responses(cases, judge).select(
+        "file_path",
+        "extracted_at",
+        yes_or_no(CORRECTNESS).eqNullSafe("yes").alias("correctness"),
+        yes_or_no(GUIDELINES).eqNullSafe("yes").alias("guidelines"),
+    )
+
+
+def gate_newest(
+    recent: DataFrame, limit: int | None = GATE_ROWS, thresholds: Thresholds = Thresholds(), judge: Model | None = None
+) -> DataFrame:
+    """One gate decision on the newest ``limit`` rows, or on all if that is None; by rule unless given a judge."""
+    if judge is not None:
+        if limit is not None:
+            recent = recent.orderBy(F.desc("extracted_at"), *map(F.asc_nulls_last, recent.columns)).limit(limit)
+        return gate_decisions(judge_gold(recent, judge), [], thresholds)
     if limit is None:
         return gate_decisions(score_gold(recent), [], thresholds)
     # Times alone give the cut-off, so the text of older rows is never scored.

@@ -21,7 +21,8 @@ _MAX_HOPS = 2**31
 def derivations(audit_log: DataFrame) -> DataFrame:
     """One row per successful derivation of a ``target`` table from another ``source``, with its time."""
     derived = flat_events(audit_log).where(succeeded() & (F.col("action_name") == "deriveTable"))
-    return derived.selectExpr("source_table AS source", "table_accessed AS target", "event_time").where("source != target")
+    edges = derived.selectExpr("source_table AS source", "table_accessed AS target", "event_time")
+    return edges.where("source != target")
 
 
 def tagged_tables(audit_log: DataFrame) -> DataFrame:

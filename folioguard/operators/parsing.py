@@ -57,8 +57,8 @@ def parse_documents(
 
 
 def parse_replies(replies: DataFrame) -> DataFrame:
-    """Flatten the hosted parser's JSON in ``parsed_result``. Failed parses are kept."""
-    return _with_document(replies, read_reply(F.col("parsed_result"))).drop("parsed_result")
+    """Flatten the hosted parser's ``parsed_result``, as JSON text or a variant. Failed parses are kept."""
+    return _with_document(replies, read_reply(F.col("parsed_result").cast("string"))).drop("parsed_result")
 
 
 def latest_replies(replies: DataFrame) -> DataFrame:

@@ -24,7 +24,7 @@ from folioguard.functions.masks import (
     mask_reference_strict,
 )
 from folioguard.operators.relational import union_all
-from folioguard.operators.tags import CLIENT_TAGS, TAG_KEY, column_tags, require_columns, tag_columns
+from folioguard.operators.tags import CLIENT_TAGS, TAG_KEY, column_tags, reaches_into, require_columns, tag_columns
 
 MASKS_BY_TAG = {"pii_email": mask_email, "pii_phone": mask_phone, "pii_reference": mask_reference}
 CLIENT_MASKS = {column: MASKS_BY_TAG[tag] for column, tag in CLIENT_TAGS.items()}
@@ -182,7 +182,7 @@ def govern_extractions(
 
 def _masked(value: str, data_type: DataType, path: str, masks: Mapping[str, PolicyFunction]) -> str:
     """SQL for ``value`` with the masks at or under its path applied. A container's mask covers all in it."""
-    if not any(masked == path or masked.startswith(f"{path}.") for masked in masks):
+    if not reaches_into(masks, path):
         return value
     if isinstance(data_type, ArrayType):
         return f"transform({value}, item -> {_masked('item', data_type.elementType, path, masks)})"

@@ -56,7 +56,7 @@ def release_state(moves: DataFrame) -> DataFrame:
 
 def load_prompts(versions: DataFrame, moves: DataFrame, alias: str = "production") -> DataFrame:
     """The version that an alias points to, for each prompt that has the alias."""
-    targets = current_aliases(moves.where(F.col("alias_name") == alias).select(*ALIAS_KEY, "prompt_version", *MOVE_ORDER))
+    targets = current_aliases(moves.where(F.col("alias_name") == alias))
     return versions.join(targets, VERSION_KEY, "left_semi")
 
 
@@ -107,7 +107,7 @@ def resolve_uris(rows: DataFrame, versions: DataFrame, moves: DataFrame, uri: st
 
 def list_versions(versions: DataFrame, moves: DataFrame, namespace: str | None = None) -> DataFrame:
     """Every version with a preview, its author and its aliases; only those of ``catalog.schema`` if given."""
-    targets = current_aliases(moves.select(*ALIAS_KEY, "prompt_version", *MOVE_ORDER))
+    targets = current_aliases(moves)
     aliases = targets.groupBy(*VERSION_KEY).agg(F.sort_array(F.collect_list("alias_name")).alias("aliases"))
     name = F.col("prompt_name")
     listed = versions.join(aliases, VERSION_KEY, "left").select(
@@ -126,7 +126,7 @@ def list_versions(versions: DataFrame, moves: DataFrame, namespace: str | None =
 
 
 def submissions(audit_log: DataFrame) -> DataFrame:
-    """The templates submitted through the access log, once each. ``rejection`` is null for a valid one."""
+    """The templates submitted through the access log, once each."""
     events = audit_log.where("action_name = 'submitPrompt' AND response.status_code = 200").selectExpr(
         "event_id",
         "request_params.prompt_name",
@@ -135,7 +135,12 @@ def submissions(audit_log: DataFrame) -> DataFrame:
         "user_identity.email AS author",
         "event_time AS created_at",
     )
-    return events.dropDuplicates(["event_id"]).selectExpr(
+    return events.dropDuplicates(["event_id"])
+
+
+def validate_submissions(submitted: DataFrame) -> DataFrame:
+    """Add the reason for a submission's ``rejection``; null if it is valid."""
+    return submitted.selectExpr(
         "*",
         f"""CASE WHEN coalesce(prompt_name, '') = '' THEN 'no prompt name'
                  WHEN coalesce(template, '') = '' THEN 'no template'

@@ -3,7 +3,7 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 << 20
@@ -36,6 +36,11 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop("_key_hash")
 
 
+def ids_after(log: DataFrame, column: str) -> Column:
+    """Distinct ids for new rows, higher than any in the log's column. They have gaps, so they need no shuffle."""
+    return log.agg(F.coalesce(F.max(column), F.lit(0)) + 1).scalar() + F.monotonically_increasing_id()
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Measure the rows now, and mark them for broadcast only if they fit.
 

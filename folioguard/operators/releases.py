@@ -34,7 +34,7 @@ def version_scores(responses: DataFrame, corpus: DataFrame) -> DataFrame:
         *(F.max_by(mark, "response_id").alias(name) for name, mark in marks.items())
     )
     totals = (
-        lookup_join(last_attempts, corpus.select("doc_id"), ["doc_id"], "left_semi")
+        lookup_join(last_attempts, corpus.select("doc_id").distinct(), ["doc_id"], "left_semi")
         .groupBy(*VERSION_KEY)
         .agg(
             F.count("*").alias("num_records"),
@@ -91,6 +91,7 @@ def release_decisions(state: DataFrame, scores: DataFrame, min_correctness: floa
         .when(regressed, "Staging v%s (%.3f) < Production v%s (%.3f). Regression detected.")
         .otherwise("Staging v%s (%.3f) >= Production v%s (%.3f)")
     )
+    reason = F.printf(wording, "staging_version", staging.rounded(), "production_version", production.rounded())
     return candidates.select(
         "prompt_name",
         "staging_version",
@@ -99,17 +100,20 @@ def release_decisions(state: DataFrame, scores: DataFrame, min_correctness: floa
         Ratio.unpack("guidelines").value().alias("staging_guidelines"),
         F.when(~is_first, production.value()).alias("production_correctness"),
         F.when(too_low | regressed, BLOCK).otherwise(PROMOTE).alias("decision"),
-        F.printf(wording, "staging_version", staging.rounded(), "production_version", production.rounded()).alias("reason"),
+        reason.alias("reason"),
     )
 
 
 def unapproved_moves(moves: DataFrame, audit: DataFrame) -> DataFrame:
     """The moves into production that no passing review preceded, as 'blocked' or 'not_reviewed'."""
     reviews = audit.selectExpr("prompt_name", "staging_version AS prompt_version", "decided_at", "decision").dropna()
-    approvals = reviews.where(F.col("decision") == PROMOTE).groupBy(*VERSION_KEY).agg(F.min("decided_at").alias("approved_at"))
+    approvals = reviews.where(F.col("decision") == PROMOTE)
+    blocks = reviews.where(F.col("decision") == BLOCK).withColumn("last_blocked_at", F.col("decided_at"))
     releases = moves.where("alias_name = 'production'").withColumn("deadline", F.col("changed_at") + F.lit(AUDIT_DELAY))
-    unapproved = lookup_join(releases, approvals, VERSION_KEY, "left").where("(approved_at <= deadline) IS NOT TRUE")
-    blocks = reviews.where(F.col("decision") == BLOCK).selectExpr(*VERSION_KEY, "decided_at", "decided_at AS last_blocked_at")
+
+    first_approvals = approvals.groupBy(*VERSION_KEY).agg(F.min("decided_at").alias("approved_at"))
+    checked = lookup_join(releases, first_approvals, VERSION_KEY, "left")
+    unapproved = checked.where("approved_at IS NULL OR approved_at > deadline")
     return as_of_join(unapproved, blocks, VERSION_KEY, "deadline", ["decided_at"], "last_blocked_at").selectExpr(
         "move_id",
         *VERSION_KEY,

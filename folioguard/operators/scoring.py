@@ -27,6 +27,10 @@ FORMAT_RULES = {
     "isin_shape": "isin is not two letters and ten letters or digits",
     "bare_rating": "risk_rating is not a single digit from 1 to 7",
 }
+# The guidelines that count in a release review, in an evaluation of all versions, and at the quality gate.
+RELEASE_GUIDELINES = ("valid_json", "grounded", "iso_date", "keys_present")
+EVALUATION_GUIDELINES = (*RELEASE_GUIDELINES, "bare_rating")
+ALL_GUIDELINES = (*EVALUATION_GUIDELINES, "no_empty_strings", "isin_shape")
 # The keys that every prompt asks for.
 REQUIRED_KEYS = ("fund_name", "isin", "risk_rating", "ongoing_charges", "doc_date")
 # Fields that are judgements about a document, not quotations from it.
@@ -154,10 +158,10 @@ def evaluate(answered: DataFrame, keys: Sequence[str], extra_scorers: Sequence[S
     )
 
 
-def rule_verdicts(answered: DataFrame) -> DataFrame:
-    """Set ``verdicts`` as the two judges would, from the fact check and from the other scorers."""
+def rule_verdicts(answered: DataFrame, guidelines: Sequence[str] = ALL_GUIDELINES) -> DataFrame:
+    """Set ``verdicts`` as the two judges would, from the fact check and from the chosen guidelines."""
     scored = score_facts(score_grounding(answered.withColumns(format_checks())))
-    broken = failed_names({name: F.col(name) for name in (*FORMAT_RULES, "grounded")})
+    broken = failed_names({name: F.col(name) for name in guidelines})
 
     def entry(scorer: str, passed: Column, faults: Column) -> Column:
         return record(

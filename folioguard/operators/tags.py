@@ -3,7 +3,7 @@
 A tag is column metadata, so it is stored in Parquet files and follows a copy of the table.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,10 +43,11 @@ def tag_columns(rows: DataFrame, tags: Mapping[str, str], key: str = TAG_KEY) ->
             fields.append(StructField(field.name, tagged(field.dataType, f"{path}."), True, metadata))
         return StructType(fields)
 
-    changed = (field for field in tagged(rows.schema, "") if any(path in tags for path, _ in _all_fields(StructType([field]))))
+    # A cast carries the tags of nested fields, and an alias that of the column itself.
     columns = {
         field.name: F.col(quoted(field.name)).cast(field.dataType).alias(field.name, metadata=field.metadata)
-        for field in changed
+        for field in tagged(rows.schema, "")
+        if reaches_into(tags, field.name)
     }
     return rows.select(*(columns.get(name, quoted(name)) for name in rows.columns))
 
@@ -56,9 +57,14 @@ def column_tags(layout: StructType, key: str = TAG_KEY) -> dict[str, str]:
     return {path: field.metadata[key] for path, field in _all_fields(layout) if key in field.metadata}
 
 
-def require_columns(layout: StructType, paths: Mapping[str, object]) -> None:
+def reaches_into(paths: Iterable[str], column: str) -> bool:
+    """Whether any of the dotted paths is the column's own or lies under it."""
+    return any(f"{path}.".startswith(f"{column}.") for path in paths)
+
+
+def require_columns(layout: StructType, paths: Iterable[str]) -> None:
     """Fail on a path that names no column, since a misspelt name would leave personal data readable."""
-    unknown = paths.keys() - dict(_all_fields(layout)).keys()
+    unknown = set(paths) - dict(_all_fields(layout)).keys()
     if unknown:
         raise ValueError(f"No such columns: {', '.join(sorted(unknown))}")
 
@@ -71,9 +77,9 @@ def classify_columns(tables: Mapping[str, DataFrame], min_share: float = 0.8) ->
     """
     cells = union_all(_text_cells(name, rows) for name, rows in tables.items())
     value = F.col("value")
+    fits = {kind: value.contains(sign) & matches(value, form) for kind, (sign, form) in PII_FORMS.items()}
     counts = cells.groupBy("table_name", "column_name").agg(
-        F.count_if(value != "").alias("value_count"),
-        *(F.count_if(value.contains(sign) & matches(value, form)).alias(kind) for kind, (sign, form) in PII_FORMS.items()),
+        F.count_if(value != "").alias("value_count"), *(F.count_if(fit).alias(kind) for kind, fit in fits.items())
     )
     shares = {kind: Ratio.of(kind, "value_count") for kind in PII_FORMS}
     proposals = (F.when(~share.below(min_share), f"pii_{kind}") for kind, share in shares.items())

@@ -1,5 +1,6 @@
 SELECT
-    CASE grouping(jurisdiction, doc_type) WHEN 0 THEN 'detail' WHEN 1 THEN 'jurisdiction' ELSE 'total' END AS summary_level,
+    CASE grouping(jurisdiction, doc_type) WHEN 0 THEN 'detail' WHEN 1 THEN 'jurisdiction' ELSE 'total' END
+        AS summary_level,
     jurisdiction,
     doc_type,
     count(*) AS document_count,

@@ -1,5 +1,7 @@
 WITH refused AS (
-    SELECT *, event_time - lag(event_time) OVER (PARTITION BY user_email ORDER BY event_time) > INTERVAL 10 MINUTE AS opens
+    SELECT
+        *,
+        event_time - lag(event_time) OVER (PARTITION BY user_email ORDER BY event_time) > INTERVAL 10 MINUTE AS opens
     FROM (SELECT DISTINCT * FROM $log_rows WHERE status_code = 403 AND user_email IS NOT NULL)
 )
 SELECT user_email, min(event_time) AS burst_start, max(event_time) AS burst_end, count(*) AS denied_count,

@@ -146,7 +146,8 @@ def learn_document_type(spark: SparkSession, folder: str, model_path: str | None
     classifier = DocumentTypeClassifier.train(read_corpus(spark, folder))
     classifier.save(model_path or scratch_folder(spark))
     texts = read_table(spark, folder, "extracted_entities", spread=True).where("full_text IS NOT NULL")
-    return classifier.classify(texts).selectExpr("file_path", "extracted_at", "doc_type AS recorded_type", "predicted_type")
+    classified = classifier.classify(texts)
+    return classified.selectExpr("file_path", "extracted_at", "doc_type AS recorded_type", "predicted_type")
 
 
 def _replies(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 WITH documents AS (
-    SELECT *, 'main.' || nullif(regexp_extract(file_path, '^/landing/([^/]+)/', 1), '') || '.doc_extractor' AS prompt_name
+    SELECT
+        *,
+        'main.' || nullif(regexp_extract(file_path, '^/landing/([^/]+)/', 1), '') || '.doc_extractor' AS prompt_name
     FROM $replies WHERE extractable
 ), live AS (
     SELECT * FROM prompt_versions JOIN $release_state USING (prompt_name) WHERE prompt_version = production_version

@@ -3,6 +3,8 @@
 import re
 from pathlib import Path
 
+from folioguard.plans.catalog import named_queries
+
 _PLANS = Path(__file__).parent
 
 
@@ -17,5 +19,5 @@ def equivalent_sql(name: str) -> str:
 
 
 def stated_queries() -> list[str]:
-    """The names of the queries that have a statement."""
-    return sorted(path.stem for path in _PLANS.glob("*/*.sql") if path.parent.name != "shared")
+    """The names of the queries whose whole result a statement of the same name gives."""
+    return sorted(named_queries().keys() & {path.stem for path in _PLANS.glob("*/*.sql")})

@@ -3,7 +3,9 @@ SELECT
     prompt_name,
     doc_id,
     parsed_text AS source_text,
-    {'query': format('Extract structured data from this {} document (prompt: {})', coalesce(doc_type, 'unknown'), prompt_version)} AS inputs,
+    {'query': format(
+        'Extract structured data from this {} document (prompt: {})', coalesce(doc_type, 'unknown'), prompt_version
+    )} AS inputs,
     {'response': unfenced} AS outputs,
     {'expected_facts': facts} AS expectations
 FROM eval_responses

@@ -1,5 +1,8 @@
 WITH verdicts AS (
-    SELECT doc_type, facts.verdict AS rule, list_filter(verdicts, lambda entry: entry.scorer = 'correctness')[1].verdict AS judge
+    SELECT
+        doc_type,
+        facts.verdict AS rule,
+        list_filter(verdicts, lambda entry: entry.scorer = 'correctness')[1].verdict AS judge
     FROM eval_responses
     JOIN $score_expected_facts AS facts USING (response_id)
     JOIN $load_eval_corpus AS corpus USING (doc_id)

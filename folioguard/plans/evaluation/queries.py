@@ -7,17 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioguard.functions.verdicts import GUIDELINES, as_verdict, yes_or_no
-from folioguard.jobs.evaluation import evaluate_prompt, score_responses
+from folioguard.jobs.evaluation import evaluate_prompt, judge_logged_responses, score_responses
 from folioguard.models.judge_proxy import JudgeProxy
-from folioguard.models.offline import literal_judge
+from folioguard.models.offline import literal_judge, scan_reader
 from folioguard.operators import comparison, corpus, releases, scoring
-from folioguard.operators.corpus import RUN_KEY, with_documents
+from folioguard.operators.corpus import with_documents
 from folioguard.operators.extraction import with_answer
 from folioguard.operators.inference import Model
-from folioguard.operators.judging import judge_responses
 from folioguard.plans.defaults import EXTRACTION_PROMPT
 from folioguard.plans.inputs import read_corpus, read_release_state
-from folioguard.session import materialize, scratch_folder
+from folioguard.session import scratch_folder
 from folioguard.sources.tables import read_table
 from folioguard.sources.tenant import TenantSchema
 
@@ -29,6 +28,17 @@ def evaluate_prompt_versions(spark: SparkSession, folder: str, prompt_name: str
     return evaluate_prompt(TenantSchema.scratch(spark, folder), prompt_name)
 
 
+def complete_prompt_evaluation(
+    spark: SparkSession,
+    folder: str,
+    prompt_name: str = EXTRACTION_PROMPT,
+    model: Model = Model(scan_reader),
+    judge: Model | None = None,
+) -> DataFrame:
+    """The same summary, after a model has made the runs that are missing or failed and they have been judged."""
+    return evaluate_prompt(TenantSchema.scratch(spark, folder), prompt_name, model, judge)
+
+
 def load_eval_corpus(spark: SparkSession, folder: str, fallback: DataFrame | None = None) -> DataFrame:
     """The test documents with their decoded facts, and whether each can be used."""
     return corpus.load_corpus(_corpus(spark, folder), fallback)
@@ -55,9 +65,8 @@ def eval_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_expected_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each response supports its document's expected facts, and which are missing."""
-    return scoring.score_facts(_answers(spark, folder)).select(
-        "response_id", "fact_count", "supported_share", "missing_facts", as_verdict(F.col("facts_hold")).alias("verdict")
-    )
+    scored = scoring.score_facts(_answers(spark, folder)).withColumn("verdict", as_verdict(F.col("facts_hold")))
+    return scored.select("response_id", "fact_count", "supported_share", "missing_facts", "verdict")
 
 
 def score_format_guidelines(
@@ -86,9 +95,7 @@ def judge_rule_agreement(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_judge_scoring(spark: SparkSession, folder: str, judge: Model = Model(literal_judge)) -> DataFrame:
     """A judge model's verdict and reason per response and scorer, by default from an offline stand-in."""
-    runs = with_documents(_responses(spark, folder), read_corpus(spark, folder))
-    cases = runs.select("response_id", *RUN_KEY, "response", "parsed_text", "facts")
-    return materialize(judge_responses(cases, judge).select("response_id", *RUN_KEY, F.inline("verdicts")).drop("score"))
+    return judge_logged_responses(TenantSchema.scratch(spark, folder), "model_judge_scoring", judge)
 
 
 def mean_judge_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +128,8 @@ def learn_judge_verdict(
 ) -> DataFrame:
     """Learn the guidelines judge from earlier verdicts, save the model, and score the later responses."""
     responses = _responses(spark, folder).where("response IS NOT NULL")
-    cases = with_documents(responses.withColumn("judge_verdict", yes_or_no(GUIDELINES)), read_corpus(spark, folder), "left")
+    judged = responses.withColumn("judge_verdict", yes_or_no(GUIDELINES))
+    cases = with_documents(judged, read_corpus(spark, folder), "left")
     is_earlier, verdict = F.col("requested_at") < F.lit(training_end), F.col("judge_verdict")
     proxy = JudgeProxy.train(cases.where(is_earlier & F.isnotnull(verdict)), verdict == "yes")
     proxy.save(spark, model_path or scratch_folder(spark))

@@ -1,5 +1,6 @@
 WITH runs AS (
-    SELECT response_id, answer, answer['doc_date'].text AS day, answer['isin'].text AS isin, answer['risk_rating'].text AS rating
+    SELECT response_id, answer, answer['doc_date'].text AS day, answer['isin'].text AS isin,
+        answer['risk_rating'].text AS rating
     FROM eval_responses LEFT JOIN $model_answers AS answers USING (response)
 )
 SELECT

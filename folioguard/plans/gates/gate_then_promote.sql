@@ -2,7 +2,9 @@ WITH newest AS (
     SELECT *, 'main.' || regexp_extract(file_path, '^/landing/([^/]+)/', 1) || '.doc_extractor' AS prompt_name
     FROM $score_gate_rules
     WHERE extracted_at > TIMESTAMPTZ '2025-09-29 12:00:00Z' AND extracted_at <= TIMESTAMPTZ '2025-09-30 12:00:00Z'
-    QUALIFY row_number() OVER (PARTITION BY prompt_name ORDER BY extracted_at DESC, file_path, correctness, guidelines) <= 100
+    QUALIFY row_number() OVER (
+        PARTITION BY prompt_name ORDER BY extracted_at DESC, file_path, correctness, guidelines
+    ) <= 100
 ), gated AS (
     SELECT
         state.*,

@@ -24,7 +24,8 @@ def gate_then_promote(spark: SparkSession, folder: str, as_of: datetime = REPORT
 
 def gate_records(spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """The last day's gold rows as records for an outside judge."""
-    return gates.gate_records(gates.recent_extractions(_gold(spark, folder), as_of))
+    records = gates.gate_records(gates.recent_extractions(_gold(spark, folder), as_of))
+    return records.select("file_path", "extracted_at", "query", "response", "expected_facts")
 
 
 def score_gate_rules(spark: SparkSession, folder: str) -> DataFrame:

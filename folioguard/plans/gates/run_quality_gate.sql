@@ -4,7 +4,8 @@ WITH newest AS (
     ORDER BY extracted_at DESC, file_path NULLS LAST, correctness, guidelines
     LIMIT 100
 ), counts AS (
-    SELECT count(*) AS n, count(*) FILTER (correctness) AS correct, count(*) FILTER (guidelines) AS compliant FROM newest
+    SELECT count(*) AS n, count(*) FILTER (correctness) AS correct, count(*) FILTER (guidelines) AS compliant
+    FROM newest
 )
 SELECT
     TIMESTAMPTZ '2025-09-30 12:00:00Z' AS eval_timestamp,

@@ -53,4 +53,5 @@ def parse_failure_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_stage_latency(spark: SparkSession, folder: str) -> DataFrame:
     """Daily percentiles of the delays of parsing, extraction and audit-log delivery."""
-    return monitoring.stage_latency(read_table(spark, folder, "service_replies"), read_table(spark, folder, "access_audit"))
+    replies, audit_log = read_table(spark, folder, "service_replies"), read_table(spark, folder, "access_audit")
+    return monitoring.stage_latency(replies, audit_log)

@@ -1,5 +1,6 @@
 WITH pointing AS (
-    SELECT prompt_name, prompt_version, list(alias_name ORDER BY alias_name) AS names FROM $apply_alias_moves GROUP BY ALL
+    SELECT prompt_name, prompt_version, list(alias_name ORDER BY alias_name) AS names
+    FROM $apply_alias_moves GROUP BY ALL
 )
 SELECT
     CASE WHEN len(parts) = 3 THEN parts[1] END AS catalog_name,

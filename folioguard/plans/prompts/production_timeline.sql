@@ -1,7 +1,8 @@
 WITH starts AS (
     SELECT * FROM prompt_aliases JOIN prompt_versions USING (prompt_name, prompt_version)
     WHERE alias_name = 'production'
-    QUALIFY prompt_version IS DISTINCT FROM lag(prompt_version) OVER (PARTITION BY prompt_name ORDER BY changed_at, move_id)
+    QUALIFY prompt_version
+        IS DISTINCT FROM lag(prompt_version) OVER (PARTITION BY prompt_name ORDER BY changed_at, move_id)
 )
 SELECT
     prompt_name,

@@ -16,9 +16,9 @@ from folioguard.sources.tenant import TenantSchema
 from folioguard.streaming import aliases
 
 
-def review_prompt_releases(spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME) -> DataFrame:
+def review_prompt_releases(spark: SparkSession, folder: str, prompt_names: Sequence[str] | None = None) -> DataFrame:
     """The decision to promote or block each prompt's staging version, with scores and reason."""
-    return review_releases(TenantSchema.scratch(spark, folder), as_of=as_of, raise_on_block=False)
+    return review_releases(TenantSchema.scratch(spark, folder), prompt_names, raise_on_block=False)
 
 
 def register_stage_promote(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,10 +43,10 @@ def resolve_prompt_aliases(spark: SparkSession, folder: str, as_of: datetime = R
 
 def resolve_prompt_uris(spark: SparkSession, folder: str) -> DataFrame:
     """The prompt version that produced each extraction, as of the time of the call."""
-    calls = read_table(spark, folder, "service_replies").select("reply_id", "prompt_uri", "extracted_at")
+    replies = read_table(spark, folder, "service_replies").where("prompt_uri IS NOT NULL")
+    calls = replies.select("reply_id", "prompt_uri", "extracted_at")
     versions, moves = read_registry(spark, folder)
-    resolved = prompts.resolve_uris(calls.where("prompt_uri IS NOT NULL"), versions, moves, "prompt_uri", "extracted_at")
-    return resolved.drop("extracted_at")
+    return prompts.resolve_uris(calls, versions, moves, "prompt_uri", "extracted_at").drop("extracted_at")
 
 
 def list_prompt_versions(spark: SparkSession, folder: str, namespace: str | None = None) -> DataFrame:
@@ -54,7 +54,9 @@ def list_prompt_versions(spark: SparkSession, folder: str, namespace: str | None
     return prompts.list_versions(*read_registry(spark, folder), namespace)
 
 
-def rollback_production_prompts(spark: SparkSession, folder: str, prompt_names: Sequence[str] | None = None) -> DataFrame:
+def rollback_production_prompts(
+    spark: SparkSession, folder: str, prompt_names: Sequence[str] | None = None
+) -> DataFrame:
     """Point production back at the saved previous version, for the named prompts or for all."""
     return registry.roll_back(TenantSchema.scratch(spark, folder), prompt_names)
 

@@ -1,3 +1,4 @@
+-- What review_prompt_releases returns, apart from the time of the run.
 WITH scores AS $version_scores, contest AS (
     SELECT
         state.*,
@@ -16,7 +17,6 @@ WITH scores AS $version_scores, contest AS (
     WHERE staging_version IS NOT NULL
 )
 SELECT
-    TIMESTAMPTZ '2025-09-30 12:00:00Z' AS decided_at,
     prompt_name,
     staging_version,
     production_version,
@@ -27,10 +27,12 @@ SELECT
     CASE WHEN 10 * s < 7 * s_of
             THEN format('Staging v{} correctness ({}) below threshold (0.7)', staging_version, s_text)
          WHEN production_version IS NULL
-            THEN format('No existing production prompt. Staging v{} meets threshold ({} >= 0.7)', staging_version, s_text)
+            THEN format('No existing production prompt. Staging v{} meets threshold ({} >= 0.7)',
+                staging_version, s_text)
          WHEN decision = 'PROMOTE'
             THEN format('Staging v{} ({}) >= Production v{} ({})', staging_version, s_text, production_version, p_text)
          ELSE format(
-            'Staging v{} ({}) < Production v{} ({}). Regression detected.', staging_version, s_text, production_version, p_text
+            'Staging v{} ({}) < Production v{} ({}). Regression detected.',
+            staging_version, s_text, production_version, p_text
          ) END AS reason
 FROM contest

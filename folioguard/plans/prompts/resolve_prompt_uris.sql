@@ -3,7 +3,9 @@ WITH calls AS (
         reply_id,
         prompt_uri,
         extracted_at,
-        unnest(regexp_extract(prompt_uri, '^prompts:/([^/@]+)(?:/([0-9]{1,18})|@([^/@]+))$', ['name', 'number', 'alias']))
+        unnest(regexp_extract(
+            prompt_uri, '^prompts:/([^/@]+)(?:/([0-9]{1,18})|@([^/@]+))$', ['name', 'number', 'alias']
+        ))
     FROM service_replies
     WHERE prompt_uri IS NOT NULL
 ), targets AS (

@@ -1,7 +1,8 @@
 -- The last attempt of each version on each document, with the first entry of either judge.
 SELECT
     *,
-    coalesce(correctness.verdict = 'yes' OR (correctness.score >= 0.5 AND NOT isnan(correctness.score)), false) AS correct
+    coalesce(correctness.verdict = 'yes' OR (correctness.score >= 0.5 AND NOT isnan(correctness.score)), false)
+        AS correct
 FROM (
     SELECT
         *,

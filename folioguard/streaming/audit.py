@@ -39,19 +39,22 @@ def track_denied_bursts(
     """
     flow = Flow.into(schema, BURSTS)
 
+    def stored() -> DataFrame:
+        return schema.read(BURSTS, BURST_LAYOUT).drop("bucket")
+
+    def in_buckets(found: DataFrame) -> DataFrame:
+        return found.withColumn("bucket", bucket_of("user_email"))
+
     def update(refused: DataFrame, batch_id: int) -> None:
         schema.append_new(REFUSALS, refused.distinct(), ["event_id"], "event_time")
-        events, bucket = schema.read(REFUSALS, refused.schema), bucket_of("user_email")
+        events = schema.read(REFUSALS, refused.schema)
         if flow.is_new(batch_id):
-            schema.replace_partitions(BURSTS, bursts(events, gap, min_events).withColumn("bucket", bucket), "bucket")
+            schema.replace_partitions(BURSTS, in_buckets(bursts(events, gap, min_events)), "bucket")
         elif not refused.isEmpty():
-            stored = schema.read(BURSTS, BURST_LAYOUT).drop("bucket")
-            flow.rewrite(
-                lambda: _revised(stored, events, refused, gap, min_events).withColumn("bucket", bucket), batch_id, "bucket"
-            )
+            flow.rewrite(lambda: in_buckets(_revised(stored(), events, refused, gap, min_events)), batch_id, "bucket")
 
     flow.each_batch(refusals(schema.source_stream("access_audit", max_files)), update)
-    return schema.read(BURSTS, BURST_LAYOUT).drop("bucket")
+    return stored()
 
 
 def export_audit_trail(schema: TenantSchema, max_files: int | None = None) -> DataFrame:

@@ -24,7 +24,7 @@ from folioguard.operators.parsing import (
     parse_documents,
     parse_replies,
 )
-from folioguard.operators.relational import broadcast_if_small
+from folioguard.operators.relational import broadcast_if_small, lookup_join
 from folioguard.session import session_settings
 from folioguard.sources.files import FILES_PER_BATCH, small_file_settings, stream_files
 from folioguard.sources.tables import BRONZE, GOLD, PARSED, SILVER
@@ -103,7 +103,8 @@ def hosted_stages(replies: DataFrame) -> Stages:
     """
 
     def parse(files: DataFrame) -> DataFrame:
-        attempts = replies.select(*FILE_KEY, "reply_id", "parsed_at", "parsed_result").join(files, FILE_KEY, "left_semi")
+        parses = replies.select(*FILE_KEY, "reply_id", "parsed_at", "parsed_result")
+        attempts = lookup_join(parses, files, FILE_KEY, "left_semi")
         parsed = parse_replies(files.drop("content").join(latest_replies(attempts), FILE_KEY, "left"))
         return parsed.withColumn("parse_error", F.expr("IF(reply_id IS NULL, 'no reply from parser', parse_error)"))
 

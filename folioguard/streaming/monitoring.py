@@ -4,12 +4,13 @@ The state is one row per hour or half hour, whatever the volume. It needs no wat
 its own period however late it comes.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioguard.functions.times import utc_date
 from folioguard.operators.monitoring import AlertThresholds, hourly_quality, parse_failure_checks
-from folioguard.session import session_settings
 from folioguard.sources.tenant import TenantSchema
 from folioguard.streaming.sinks import Flow
 
@@ -37,13 +38,12 @@ def track_parse_failures(
 
 
 def _keep_periods(schema: TenantSchema, table: str, totals: DataFrame, period: str, count: str) -> DataFrame:
-    flow = Flow.into(schema, table)
+    flow = replace(Flow.into(schema, table), settings=_SMALL_STATE)
 
     def update(changed: DataFrame, batch_id: int) -> None:
         by_month = changed.withColumn("month", F.trunc(utc_date(F.col(period)), "month"))
         # A period's count only grows, so its greatest count marks its latest figures.
         flow.upsert(by_month, batch_id, [period], [count], "month")
 
-    with session_settings(schema.spark, _SMALL_STATE):
-        flow.each_batch(totals, update, mode="update")
+    flow.each_batch(totals, update, mode="update")
     return schema.read(table, totals.schema).select(*totals.columns)

@@ -1,13 +1,14 @@
 """Running a stream into a tenant's tables."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from folioguard.operators.relational import latest_per_key
+from folioguard.session import session_settings
 from folioguard.sources.folders import entries, path_exists
 from folioguard.sources.tenant import TenantSchema
 
@@ -21,11 +22,17 @@ def bucket_of(*keys: str) -> Column:
 
 @dataclass(frozen=True)
 class Flow:
-    """A stream's way into one table, with the checkpoint that records how far it has come."""
+    """A stream's way into one table.
+
+    Attributes:
+        checkpoint: The folder that records how far the stream has come.
+        settings: Spark settings for this stream alone.
+    """
 
     schema: TenantSchema
     table: str
     checkpoint: str
+    settings: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def into(cls, schema: TenantSchema, table: str, full_refresh: bool = False) -> "Flow":
@@ -86,7 +93,9 @@ class Flow:
             self.schema.replace_partitions(self.table, spark.read.parquet(batch_folder), partition)
 
     def _run(self, writer: DataStreamWriter) -> None:
-        query = writer.option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start()
+        # A stream keeps a copy of the settings that it was started with.
+        with session_settings(self.schema.spark, self.settings):
+            query = writer.option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start()
         try:
             query.awaitTermination()
         finally:

@@ -52,7 +52,9 @@ class Tables:
         pq.write_table(content, folder / f"part-{len(list(folder.iterdir())):04}.parquet")
 
 
-def event(number: int, at: datetime, action="getTable", user="ada@example.com", table="t", status=200, **params) -> dict:
+def event(
+    number: int, at: datetime, action="getTable", user="ada@example.com", table="t", status=200, **params
+) -> dict:
     """A made-up row of the access log."""
     return {
         "event_id": number,
@@ -67,7 +69,9 @@ def event(number: int, at: datetime, action="getTable", user="ada@example.com",
 
 def add_prompts(tables: Tables, aliases: dict[str, dict[str, int]]) -> None:
     """Register prompts with the given aliases, and with versions up to the highest that one points to."""
-    versions = [(name, n + 1, "t", None, None, NOW) for name, held in aliases.items() for n in range(max(held.values()))]
+    versions = [
+        (name, n + 1, "t", None, None, NOW) for name, held in aliases.items() for n in range(max(held.values()))
+    ]
     moves = [(name, alias, version) for name, held in aliases.items() for alias, version in held.items()]
     tables.add("prompt_versions", versions)
     tables.add("prompt_aliases", [(number, *move, NOW, None) for number, move in enumerate(moves)])
@@ -126,7 +130,9 @@ def run_sql(folder: str, statement: str) -> pa.Table:
 
 def assert_same_rows(actual, expected) -> None:
     """Both have the same columns and the same rows, in any order. Doubles must agree to eleven decimals."""
-    found, wanted = (Counter(map(_comparable, side if isinstance(side, list) else records(side))) for side in (actual, expected))
+    found, wanted = (
+        Counter(map(_comparable, side if isinstance(side, list) else records(side))) for side in (actual, expected)
+    )
     extra, missing = (sorted((repr(row)[:900] for row in side)) for side in (found - wanted, wanted - found))
     assert not extra and not missing, f"{len(extra)} unexpected: {extra[:2]}\n{len(missing)} missing: {missing[:2]}"
 

@@ -7,7 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from folioguard.functions.masks import jurisdiction_filter, mask_email, mask_phone, mask_reference
-from folioguard.jobs.client_tables import GOVERNED_VIEW, MASKED_VIEW, copy_table, publish_client_views, setup_client_tables
+from folioguard.jobs.client_tables import (
+    GOVERNED_VIEW,
+    MASKED_VIEW,
+    copy_table,
+    publish_client_views,
+    setup_client_tables,
+)
 from folioguard.operators.entitlements import filter_entitled, persona_views, visibility_report
 from folioguard.operators.policies import MASKED, MASKED_BY_TAG, STRICTLY_MASKED, Policy, govern, mask_leaks
 from folioguard.operators.tags import CLIENT_TAGS, column_tags, tag_columns
@@ -126,8 +132,12 @@ def test_the_sessions_user_sees_a_new_grant_on_the_next_read(spark, tables, sche
 
 def test_personas_and_the_visibility_report_agree(spark):
     clients = frame(spark, "client_documents", CLIENTS)
-    held = [("all", "compliance", None), ("both", "analyst", "US"), ("both", "regional", "UK"), ("both", "regional", "UK")]
-    grants = frame(spark, "entitlements", [*held, ("us", "regional", "US"), ("us", "regional", None), ("odd", "Analyst", "UK")])
+    held = [
+        ("all", "compliance", None), ("both", "analyst", "US"), ("both", "regional", "UK"), ("both", "regional", "UK")
+    ]
+    grants = frame(
+        spark, "entitlements", [*held, ("us", "regional", "US"), ("us", "regional", None), ("odd", "Analyst", "UK")]
+    )
     shown = persona_views(clients, grants, ["all", "both", "us", "odd", "unknown"])
     assert rows(shown.groupBy("viewer", "is_masked").count()) == [
         ("all", False, 4),
@@ -135,7 +145,9 @@ def test_personas_and_the_visibility_report_agree(spark):
         ("both", True, 3),
         ("us", False, 1),
     ]
-    assert rows(visibility_report(clients, grants)) == [("all", 4, 0, 0), ("both", 1, 3, 0), ("odd", 0, 0, 4), ("us", 1, 0, 3)]
+    assert rows(visibility_report(clients, grants)) == [
+        ("all", 4, 0, 0), ("both", 1, 3, 0), ("odd", 0, 0, 4), ("us", 1, 0, 3)
+    ]
 
 
 def test_table_detail_counts_only_files_that_hold_rows(spark, tables):

@@ -43,7 +43,8 @@ def reply(number, path, text=REPORT, error=None, response='{"client_name": "Alde
 
 def test_text_documents_of_the_sample_tables(spark, sample_folder):
     expected = []
-    for file in records(run_sql(sample_folder, "SELECT DISTINCT file_path, file_modified_at, content FROM raw_documents")):
+    files = run_sql(sample_folder, "SELECT DISTINCT file_path, file_modified_at, content FROM raw_documents")
+    for file in records(files):
         parsed = plain.parse_file(file["file_path"], file.pop("content"))
         if len(parsed["full_text"]) > 50:
             text = {"full_text": parsed["full_text"], "page_count": parsed["page_count"]}
@@ -53,11 +54,15 @@ def test_text_documents_of_the_sample_tables(spark, sample_folder):
 
 
 def test_the_job_with_a_parser_and_a_model_takes_every_readable_file(spark, sample_folder):
-    parts = [query(spark, sample_folder) for query in (queries.parse_text_files, queries.parse_html_files, queries.decode_pdf_files)]
+    parts = [
+        query(spark, sample_folder)
+        for query in (queries.parse_text_files, queries.parse_html_files, queries.decode_pdf_files)
+    ]
     readable = [row for part in parts for row in rows(part.where("length(full_text) > 50"), "file_path", "full_text")]
     gold = queries.process_documents_with_model(spark, sample_folder)
     assert rows(gold, "file_path", "full_text") == sorted(readable)
-    assert gold.where("doc_type IS NOT NULL").count() == gold.where("extraction_error IS NULL").count() > len(readable) / 2
+    answered = gold.where("extraction_error IS NULL").count()
+    assert gold.where("doc_type IS NOT NULL").count() == answered > len(readable) / 2
 
 
 def test_repeats_across_runs_count_once_and_a_new_upload_is_a_new_file(spark, tables, schema):
@@ -114,13 +119,15 @@ def test_no_file_is_parsed_twice_after_a_crash_or_a_full_refresh(tables, schema,
 
 
 def test_a_pdf_takes_its_last_reply_and_a_refresh_finds_a_late_one(tables, schema):
-    tables.add("raw_documents", [upload(name) for name in ("retried.PDF", "spoilt.pdf", "late.pdf", "uncalled.pdf", "a.txt")])
+    tables.add(
+        "raw_documents", [upload(name) for name in ("retried.PDF", "spoilt.pdf", "late.pdf", "uncalled.pdf", "a.txt")]
+    )
     tables.add(
         "service_replies",
         [
-            *(reply(1, "retried.PDF", error="busy"), reply(2, "retried.PDF", response="not json")),
-            *(reply(3, "spoilt.pdf"), reply(4, "spoilt.pdf", error="locked")),
-            *(reply(5, "uncalled.pdf", response=None), reply(6, "a.txt"), reply(7, "unknown.pdf")),
+            reply(1, "retried.PDF", error="busy"), reply(2, "retried.PDF", response="not json"),
+            reply(3, "spoilt.pdf"), reply(4, "spoilt.pdf", error="locked"),
+            reply(5, "uncalled.pdf", response=None), reply(6, "a.txt"), reply(7, "unknown.pdf"),
         ],
     )
     assert keyed(process_pdf_documents(schema), "file_path", "extraction_error") == {"retried.PDF": "invalid JSON"}

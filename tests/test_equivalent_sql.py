@@ -54,7 +54,10 @@ def damaged_folder(sample_folder, tmp_path_factory) -> str:
     for table in LAYOUTS:
         fixed = FIXED_COLUMNS.get(table, set())
         rows = [
-            {name: cell if name in fixed or chance.randrange(12) else damaged(cell, chance) for name, cell in row.items()}
+            {
+                name: cell if name in fixed or chance.randrange(12) else damaged(cell, chance)
+                for name, cell in row.items()
+            }
             for row in pq.read_table(f"{sample_folder}/{table}.parquet").to_pylist()
         ]
         if table not in UNIQUE_TABLES:
@@ -76,3 +79,10 @@ def test_on_the_sample_tables(spark, sample_folder, name):
 def test_on_damaged_tables_with_the_plans_for_large_input(spark, damaged_folder, name):
     with session_settings(spark, AS_IF_LARGE):
         assert_same_rows(named_queries()[name](spark, damaged_folder), run_sql(damaged_folder, equivalent_sql(name)))
+
+
+@pytest.mark.parametrize("tables_fixture", ["sample_folder", "damaged_folder"])
+def test_release_decisions_apart_from_their_time(spark, request, tables_fixture):
+    folder = request.getfixturevalue(tables_fixture)
+    decisions = named_queries()["review_prompt_releases"](spark, folder).where("decided_at > now() - INTERVAL 1 HOUR")
+    assert_same_rows(decisions.drop("decided_at"), run_sql(folder, equivalent_sql("release_decisions")))

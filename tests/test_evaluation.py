@@ -41,7 +41,9 @@ def test_cleaned_responses_of_the_sample_tables(spark, sample_folder):
     for row in records(run_sql(sample_folder, "SELECT response_id, response FROM eval_responses")):
         text = plain.unfence(row.pop("response"))
         try:
-            expected.append(row | {"unfenced": text, "is_json": True, "normalized": json.dumps(plain.strict_loads(text), indent=2)})
+            expected.append(
+                row | {"unfenced": text, "is_json": True, "normalized": json.dumps(plain.strict_loads(text), indent=2)}
+            )
         except (ValueError, TypeError):
             expected.append(row | {"unfenced": text, "is_json": False, "normalized": text})
     assert_same_rows(queries.clean_model_responses(spark, sample_folder), expected)
@@ -55,7 +57,14 @@ def test_the_fallback_corpus_replaces_only_an_empty_table(spark):
 
 
 def test_a_fact_must_hold_under_its_own_key(spark):
-    answer = {"fund_name": " Alder is Best ", "risk_rating": 5, "doc_date": "2025-03-07", "flag": True, "note": "true", "list": [1]}
+    answer = {
+        "fund_name": " Alder is Best ",
+        "risk_rating": 5,
+        "doc_date": "2025-03-07",
+        "flag": True,
+        "note": "true",
+        "list": [1],
+    }
     holding = ["Fund name is ALDER is best", "Risk rating are 4 or 5", "Trade date is 2025-03-07", "Note is true"]
     failing = ["ISIN is 5", "Flag is true", "List is [1]", "risk_rating", "", "ISIN is 5"]
     (scored,) = records(score_facts(answered(spark, answer, facts=holding + failing)))
@@ -103,7 +112,9 @@ def test_verdicts_are_stored_per_run_with_the_callers_scorers(tables, schema):
 def test_an_evaluation_with_a_model_makes_only_the_missing_runs(tables, schema, judge):
     templates = {1: "No placeholder", 2: "Read:\n{{doc_text}}"}
     tables.add("prompt_versions", [("p", version, text, None, None, NOW) for version, text in templates.items()])
-    tables.add("eval_test_corpus", [("a", None, "Client Name: Alder", '["Client name is Alder"]'), ("b", None, None, None)])
+    tables.add(
+        "eval_test_corpus", [("a", None, "Client Name: Alder", '["Client name is Alder"]'), ("b", None, None, None)]
+    )
     schema.replace(RESULTS, schema.spark.range(1))
     for _ in range(2):
         summary = evaluate_prompt(schema, "p", Model(scan_reader), judge)
@@ -118,6 +129,16 @@ def test_an_evaluation_with_a_model_makes_only_the_missing_runs(tables, schema,
     assert schema.read(REVIEW).where("correctness_rationale LIKE '%Client name is Alder%'").count() == 1
 
 
+def test_completing_an_evaluation_changes_only_the_runs_that_needed_a_call(spark, sample_folder):
+    summary, plan = (equivalent_sql(name) for name in ("evaluate_prompt_versions", "plan_prompt_runs"))
+    answered = f"FROM ({summary}) SEMI JOIN (FROM ({plan}) WHERE NOT needs_call) USING (doc_id, prompt_version)"
+    missing = spark.createDataFrame(run_sql(sample_folder, f"FROM ({plan}) WHERE needs_call"))
+    completed, run = queries.complete_prompt_evaluation(spark, sample_folder), ["doc_id", "prompt_version"]
+    assert_same_rows(completed.join(missing, run, "left_anti"), run_sql(sample_folder, answered))
+    made = completed.join(missing, run).where("isin IS DISTINCT FROM 'N/A' AND extraction_quality IS NOT NULL")
+    assert made.count() == missing.count() > 0
+
+
 def test_a_judge_that_fails_or_rambles_gives_no_verdict(spark):
     def judge(prompt, **settings):
         response = json.loads(prompt.rpartition("\n")[2])["response"]
@@ -125,9 +146,13 @@ def test_a_judge_that_fails_or_rambles_gives_no_verdict(spark):
             raise RuntimeError("overloaded")
         return '```\n{"correctness": " Yes", "correctness_rationale": "Fine."}\n```' if response == "good" else "Hmm."
 
-    runs = frame(spark, "response string, parsed_text string, facts array<string>", [{"response": text} for text in ("good", "fail", "odd", None)])
-    verdicts = judge_responses(runs, Model(judge)).select("response", F.inline("verdicts")).where("scorer = 'correctness'")
-    assert rows(verdicts, "response", "verdict", "rationale") == [
+    runs = frame(
+        spark,
+        "response string, parsed_text string, facts array<string>",
+        [{"response": text} for text in ("good", "fail", "odd", None)],
+    )
+    verdicts = judge_responses(runs, Model(judge)).select("response", F.inline("verdicts"))
+    assert rows(verdicts.where("scorer = 'correctness'"), "response", "verdict", "rationale") == [
         (None, None, "There is no response to judge."),
         ("fail", None, "The judge failed: overloaded"),
         ("good", "yes", "Fine."),
@@ -137,14 +162,22 @@ def test_a_judge_that_fails_or_rambles_gives_no_verdict(spark):
 
 def test_the_offline_judge_agrees_with_the_fact_check(spark, sample_folder):
     verdicts = queries.model_judge_scoring(spark, sample_folder)
-    by_rule = {row["response_id"]: row["verdict"] for row in records(run_sql(sample_folder, equivalent_sql("score_expected_facts")))}
+    by_rule = {
+        row["response_id"]: row["verdict"]
+        for row in records(run_sql(sample_folder, equivalent_sql("score_expected_facts")))
+    }
     by_judge = keyed(verdicts.where("scorer = 'correctness'"), "response_id", "verdict")
     assert verdicts.where("rationale != ''").count() == 2 * len(by_rule)
     assert sum(by_judge[key] == verdict for key, verdict in by_rule.items()) >= 0.98 * len(by_rule)
 
 
 def test_the_bootstrap_chance_is_exact(spark):
-    games = [[draws, wins, losses] for draws in (1, 2, 3, 7, 12) for wins in range(draws + 1) for losses in range(draws - wins + 1)]
+    games = [
+        [draws, wins, losses]
+        for draws in (1, 2, 3, 7, 12)
+        for wins in range(draws + 1)
+        for losses in range(draws - wins + 1)
+    ]
     games += [[300, 0, 1], [300, 150, 150], [300, 40, 55], [300, 290, 1], [300, 1, 290], [300, 0, 75], [300, 90, 5]]
     found = evaluate(spark, lambda game: chance_no_worse(game[0], game[1], game[2]), games, "array<long>")
     assert found == pytest.approx([true_chance(*game) for game in games], abs=1e-6)

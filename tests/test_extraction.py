@@ -19,13 +19,13 @@ from tests import plain
 from tests.support import assert_same_rows, evaluate, frame, keyed, random_texts, records, rows, run_sql
 
 LINES = [
-    *("", " \t", "KEY INVESTOR INFORMATION", " Fund Factsheet - Alder - Birch Fund ", "Fund Factsheet - ", "Page 1"),
-    *("Compliance Report on a trade confirmation", "Alder [blot] Fund", "ISIN: XA0000000001", " isin\t: xa0000000001"),
-    *("ISIN: XA00000000012", "ISIN: XA0000000001\r", "The ISIN: XA0000000002", "Risk Rating: 05/7", "Risk Indicator: 12"),
-    *("Risk Rating: 4 [torn]", "RISK RATING:", "Ongoing charges (OCF): 1.5% a year", "Ongoing charges: 2%"),
-    *("Ongoing charges: about 1%", "Published: 7 MARCH 2025", "Trade Date: 2024-02-29", "Published: 31 April 2025"),
-    *("As at \t07 March 2025 ", "As at ", "Published: 7 Smarch 2025", "Published: 2025-3-7", "Trade Date: 0000-01-01"),
-    *("Client Name: a: b", "Client Name", "Jurisdiction:\tUK\t", "Country of Registration: ", "Compliance Status: x"),
+    "", " \t", "KEY INVESTOR INFORMATION", " Fund Factsheet - Alder - Birch Fund ", "Fund Factsheet - ", "Page 1",
+    "Compliance Report on a trade confirmation", "Alder [blot] Fund", "ISIN: XA0000000001", " isin\t: xa0000000001",
+    "ISIN: XA00000000012", "ISIN: XA0000000001\r", "The ISIN: XA0000000002", "Risk Rating: 05/7", "Risk Indicator: 12",
+    "Risk Rating: 4 [torn]", "RISK RATING:", "Ongoing charges (OCF): 1.5% a year", "Ongoing charges: 2%",
+    "Ongoing charges: about 1%", "Published: 7 MARCH 2025", "Trade Date: 2024-02-29", "Published: 31 April 2025",
+    "As at \t07 March 2025 ", "As at ", "Published: 7 Smarch 2025", "Published: 2025-3-7", "Trade Date: 0000-01-01",
+    "Client Name: a: b", "Client Name", "Jurisdiction:\tUK\t", "Country of Registration: ", "Compliance Status: x",
 ]
 
 
@@ -82,7 +82,9 @@ def test_expectations_keep_rows_and_count_a_null_outcome_as_a_failure(spark):
         -1: ["positive"],
         None: ["positive", "present"],
     }
-    assert rows(expectation_counts(checked)) == [("clean", "large", 0, 1), ("raw", "positive", 1, 2), ("raw", "present", 2, 1)]
+    assert rows(expectation_counts(checked)) == [
+        ("clean", "large", 0, 1), ("raw", "positive", 1, 2), ("raw", "present", 2, 1)
+    ]
 
 
 def picky_model(prompt, **settings):
@@ -134,7 +136,8 @@ def test_a_rerun_calls_only_for_what_is_unanswered(spark, schema, tmp_path):
 def test_model_extraction_recovers_the_labelled_values(spark, sample_folder):
     extracted = keyed(queries.model_field_extraction(spark, sample_folder), "reply_id")
     prompts = records(run_sql(sample_folder, equivalent_sql("render_extraction_prompts")))
-    assert {key: row["prompt_version"] for key, row in extracted.items()} == {row["reply_id"]: row["prompt_version"] for row in prompts}
+    versions_used = {key: row["prompt_version"] for key, row in extracted.items()}
+    assert versions_used == {row["reply_id"]: row["prompt_version"] for row in prompts}
     assert all((row["extraction_error"] is None) == (row["prompt_version"] is not None) for row in extracted.values())
     agreements = [
         extracted[reply["reply_id"]][name] == value

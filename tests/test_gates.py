@@ -1,11 +1,14 @@
 """The quality gate and the workflow behind it. All extractions are made up."""
 
+import json
+
 import pytest
 
 from folioguard.jobs.quality_gate import HISTORY, QualityGateFailed, replay_daily_gates, run_quality_gate
 from folioguard.jobs.registry_store import MOVES
 from folioguard.jobs.releases import GATE_ALERTS, TENANT_GATES, gate_then_promote
 from folioguard.operators.gates import Thresholds, score_gold
+from folioguard.operators.inference import Model
 from folioguard.streaming.documents import process_text_documents
 from tests.support import NOW, add_prompts, ago, frame, keyed, rows
 
@@ -29,7 +32,9 @@ def test_each_rule_can_fail(spark):
         "isin_found": {"full_text": "line\nXA0000000001."},
         "known_jurisdiction": {"full_text": "UK", "jurisdiction": "uk"},
     }
-    gold = frame(spark, "extracted_entities", [{"file_path": name, "doc_type": "KIID"} | row for name, row in cases.items()])
+    gold = frame(
+        spark, "extracted_entities", [{"file_path": name, "doc_type": "KIID"} | row for name, row in cases.items()]
+    )
     expected = {name: [] if name in ("none", "not a code") else [name] for name in cases}
     assert keyed(score_gold(gold), "file_path", "failed_rules") == expected
 
@@ -62,6 +67,21 @@ def test_the_limit_takes_the_newest_rows_and_among_ties_the_failing_ones(tables,
     assert schema.read(HISTORY).count() == 2
 
 
+def test_a_judge_model_is_asked_once_about_each_of_the_newest_rows(tables, schema, tmp_path):
+    log = tmp_path / "cases"
+
+    def judge(prompt, **settings):
+        case = prompt.rpartition("\n")[2]
+        with log.open("a") as cases:
+            cases.write(json.loads(case)["document"])
+        return '{"correctness": "yes"}'
+
+    tables.add("extracted_entities", [{"full_text": str(n), "extracted_at": ago(hours=n)} for n in range(3)])
+    result = run_quality_gate(schema, NOW, limit=2, judge=Model(judge), raise_on_failure=False)
+    assert (result.num_records, result.avg_correctness, result.reason) == (2, 1.0, "Guidelines 0.000 < 0.8")
+    assert sorted(log.read_text()) == ["0", "1"]
+
+
 def test_the_gate_reads_the_schemas_own_gold_table(tables, schema):
     tables.add("raw_documents", [("a.txt", NOW, 60, b"Compliance Report\n" + b"x" * 42)])
     process_text_documents(schema)
@@ -82,7 +102,9 @@ def test_one_tenants_failure_does_not_stop_the_others_and_a_rerun_moves_nothing(
     tables.add("extracted_entities", extractions(good=1, tenant="good") + extractions(wrong=1, tenant="bad"))
 
     first = [row[1:] for row in rows(gate_then_promote(schema, NOW))]
-    assert first == [(1, False, "blocked", 2, 1, None), (1, True, "promoted", 2, 2, 1), (0, True, "promoted", 1, 1, None)]
+    assert first == [
+        (1, False, "blocked", 2, 1, None), (1, True, "promoted", 2, 2, 1), (0, True, "promoted", 1, 1, None)
+    ]
     assert rows(schema.read(TENANT_GATES), "tenant", "gate_passed") == [("bad", False), ("good", True), ("idle", True)]
     moves = rows(schema.read(MOVES))
 

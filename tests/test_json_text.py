@@ -26,7 +26,9 @@ def random_json(chance: random.Random, depth: int = 0):
     if depth == 0 or chance.random() < 0.3 / depth:
         members = {word(): random_json(chance, depth + 1) for _ in range(chance.randrange(4))}
         return members if depth == 0 or chance.random() < 0.5 else list(members.values())
-    return chance.choice([None, True, word(), word(), chance.randint(-(10**25), 10**25), chance.randint(-999, 999) / 100])
+    return chance.choice(
+        [None, True, word(), word(), chance.randint(-(10**25), 10**25), chance.randint(-999, 999) / 100]
+    )
 
 
 def spliced(text: str, chance: random.Random) -> str:
@@ -51,9 +53,9 @@ def test_objects_are_decoded_like_a_strict_parser(spark):
 
 def test_anything_but_exactly_one_object_is_refused(spark):
     texts = [
-        *(None, "", " ", "null", "5", '"a"', "[]", '[{"a": 1}]', "{", '{"a": 1', '{"a": 1,}', "{'a': 1}", "{a: 1}"),
-        *('{"a": NaN}', '{"a": 01}', '{"a": +1}', '{"a": "\t"}', '{"a": "\\x"}', '{"a": 1} // note', '{"a": 1}}'),
-        *('{"a": 1} thanks', '{"a": 1}{"b": 2}', '{"a": 1},{"b": 2}', '{"a": 1}]}', '{"a": 1}],"b":[{"c": 2}'),
+        None, "", " ", "null", "5", '"a"', "[]", '[{"a": 1}]', "{", '{"a": 1', '{"a": 1,}', "{'a': 1}", "{a: 1}",
+        '{"a": NaN}', '{"a": 01}', '{"a": +1}', '{"a": "\t"}', '{"a": "\\x"}', '{"a": 1} // note', '{"a": 1}}',
+        '{"a": 1} thanks', '{"a": 1}{"b": 2}', '{"a": 1},{"b": 2}', '{"a": 1}]}', '{"a": 1}],"b":[{"c": 2}',
     ]
     assert evaluate(spark, json_object, texts) == [None] * len(texts)
 
@@ -63,8 +65,8 @@ def test_values_keep_their_meaning_as_text(spark):
         "big": 12345678.5, "whole": 20000000.0, "small": 0.0005, "code": "1.5E7", "A": true} """
     (members,) = evaluate(spark, json_object, [text])
     assert members == [
-        *(("a", "last"), ("n", None), ("", ""), ("deep", '{"z":[1,"é"],"y":null}'), ("big", "12345678.5")),
-        *(("whole", "20000000.0"), ("small", "0.0005"), ("code", "1.5E7"), ("A", "true")),
+        ("a", "last"), ("n", None), ("", ""), ("deep", '{"z":[1,"é"],"y":null}'), ("big", "12345678.5"),
+        ("whole", "20000000.0"), ("small", "0.0005"), ("code", "1.5E7"), ("A", "true"),
     ]
 
 
@@ -92,20 +94,30 @@ def test_reindenting_agrees_with_the_standard_library(value):
 
 def test_reindented_numbers_are_plain_decimals(spark):
     cases = {"1.50": "1.5", "1e2": "100.0", "1e-7": "0.0000001", "1e22": "1" + "0" * 22 + ".0", "9" * 30: "9" * 30}
-    cases |= {"NaN": None, "1 2": None, "[" * 5000: None, None: None, '{"a":1,"b":{},"a":2}': '{\n  "a": 2,\n  "b": {}\n}'}
+    cases |= {
+        "NaN": None, "1 2": None, "[" * 5000: None, None: None, '{"a":1,"b":{},"a":2}': '{\n  "a": 2,\n  "b": {}\n}'
+    }
     assert evaluate(spark, indented_json, list(cases)) == list(cases.values())
 
 
 def test_a_document_is_inserted_literally_and_not_searched_again(spark):
     document = "it's $1 \\ {{doc_text}}"
-    filled = evaluate(spark, lambda template: render_prompt(template, F.lit(document)), ["{{doc_text}}|{{doc_text}}", "{doc}"])
+    filled = evaluate(
+        spark, lambda template: render_prompt(template, F.lit(document)), ["{{doc_text}}|{{doc_text}}", "{doc}"]
+    )
     assert filled == [f"{document}|{document}", "{doc}"]
 
 
 @pytest.mark.parametrize(
     ("reply", "well_formed", "full_text", "page_count", "parse_error"),
     [
-        ('{"document": {"elements": [{"content": "a"}, null, {}, {"content": ""}, {"content": " b"}]}}', True, "a\n\n\n\n b", None, None),
+        (
+            '{"document": {"elements": [{"content": "a"}, null, {}, {"content": ""}, {"content": " b"}]}}',
+            True,
+            "a\n\n\n\n b",
+            None,
+            None,
+        ),
         ('{"document": {"elements": [{"content": "a"}], "page_count": 2}, "error": {"message": ""}}', True, "a", 2, ""),
         ('{"document": {"elements": [{"content": "a"}], "page_count": "2"}, "error": "odd"}', True, "a", None, None),
         ('{"document": {"elements": [7, {"content": "a"}], "page_count": 3}}', True, "a", 3, None),

@@ -63,7 +63,9 @@ def test_planted_odd_days_rank_first_and_name_their_signal(spark):
         return [{"at": ago(days=number, hours=hour + n % 2), "user": user, **details} for n in range(count)]
 
     odd_days = {"volume": {"count": 80}, "hour": {"hour": 9}, "table": {"table": "payroll"}, "denied": {"status": 403}}
-    planned = [row for user in (*odd_days, "steady") for number in range(1, 15) for row in day(user, number, 9 + number % 3)]
+    planned = [
+        row for user in (*odd_days, "steady") for number in range(1, 15) for row in day(user, number, 9 + number % 3)
+    ]
     planned += [row for user, change in odd_days.items() for row in day(user, 0, **change)]
     planned += day("newcomer", 0, table=None) + day(None, 0)
     events = [event(number, **row) for number, row in enumerate(planned)]

@@ -16,7 +16,9 @@ LOG_ROWS = f"({equivalent_sql('log_rows')})"
 
 def test_the_status_uses_the_exact_unrounded_mean(spark):
     hours = {1: [0.7, 0.7, 0.7], 2: [0.6996], 3: [float("nan"), None, float("inf")], 4: [0.8, 0.801], 24: [0.0]}
-    history = [{"eval_timestamp": ago(hours=n), "avg_correctness": score} for n, scores in hours.items() for score in scores]
+    history = [
+        {"eval_timestamp": ago(hours=n), "avg_correctness": score} for n, scores in hours.items() for score in scores
+    ]
     drift = quality_drift(frame(spark, "quality_gate_history", history), NOW)
     assert rows(drift, "eval_hour", "num_evaluations", "avg_correctness", "status") == [
         (ago(hours=4), 2, 0.801, "OK"),
@@ -29,7 +31,12 @@ def test_the_status_uses_the_exact_unrounded_mean(spark):
 def test_alerts_fire_only_beyond_their_thresholds_and_are_logged_once_per_clock(tables, schema):
     results = ['{"error": {"message": "locked"}}'] + ["{}"] * 9
     tables.add("service_replies", [{"parsed_at": NOW, "parsed_result": result} for result in results])
-    reads = [("new", NOW, "main.a_b.t"), ("old", NOW, "main.a_b.t"), ("old", ago(days=1), "main.a_b.u"), ("other", NOW, "main.axb.t")]
+    reads = [
+        ("new", NOW, "main.a_b.t"),
+        ("old", NOW, "main.a_b.t"),
+        ("old", ago(days=1), "main.a_b.u"),
+        ("other", NOW, "main.axb.t"),
+    ]
     tables.add("access_audit", [event(n, at, user=user, table=table) for n, (user, at, table) in enumerate(reads)])
     for _ in range(2):
         assert rows(run_alerts(schema, "main.a_b", NOW)) == [
@@ -81,7 +88,8 @@ def test_latency_percentiles_lie_within_half_a_percent_of_their_rank(spark, samp
 def test_reader_estimates_are_close_to_the_exact_counts(spark, sample_folder):
     exact = f"""
         WITH seen AS (
-            SELECT DISTINCT table_accessed, event_day, user_email FROM {LOG_ROWS} WHERE is_read AND user_email IS NOT NULL
+            SELECT DISTINCT table_accessed, event_day, user_email FROM {LOG_ROWS}
+            WHERE is_read AND user_email IS NOT NULL
         )
         SELECT table_accessed, day, count(*) FILTER (event_day = day), count(DISTINCT user_email)
         FROM (SELECT DISTINCT table_accessed, event_day AS day FROM seen) JOIN seen USING (table_accessed)

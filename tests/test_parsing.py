@@ -7,18 +7,18 @@ import pytest
 
 from folioguard.functions.markup import html_elements, text_elements
 from folioguard.models.pdf_text import read_pdf_text
-from folioguard.operators.parsing import parse_documents, unparsed_files
+from folioguard.operators.parsing import parse_documents, parse_replies, unparsed_files
 from folioguard.plans.documents import queries
 from folioguard.plans.equivalent_sql import equivalent_sql
 from tests import plain
 from tests.support import NOW, ago, assert_same_rows, evaluate, frame, keyed, random_texts, records, rows, run_sql
 
 HTML_PIECES = [
-    *("a", "b c", " ", "\n", "\t\f", "1 < 2", "> ", "é\N{NO-BREAK SPACE}", "<p>", "</P>", "<div id=x>", "<h2\n>"),
-    *("<li title='a > b'>", '<a href="<p>">', "<br>", "<BR />", "<b>", "<pre>", "<header>", "<h7>", "<!DOCTYPE html>"),
-    *("<!-- <p>x</p> -->", "<script>if (a<b) w('</p><!--x-->')</script>", "<STYLE media=x>p{}</STYLE>"),
-    *("<head><title>t</title></head>", "&amp;", "&amp;lt;", "&lt;p&gt;", "&#8364;", "&#x1F4CE;", "&#10;", "&#32;"),
-    *("&nbsp;", "&#150;", "&#0;", "&#xD800;", "&#99999999999;", "&unknown;", "& ", "&amp ", "&#65 "),
+    "a", "b c", " ", "\n", "\t\f", "1 < 2", "> ", "é\N{NO-BREAK SPACE}", "<p>", "</P>", "<div id=x>", "<h2\n>",
+    "<li title='a > b'>", '<a href="<p>">', "<br>", "<BR />", "<b>", "<pre>", "<header>", "<h7>", "<!DOCTYPE html>",
+    "<!-- <p>x</p> -->", "<script>if (a<b) w('</p><!--x-->')</script>", "<STYLE media=x>p{}</STYLE>",
+    "<head><title>t</title></head>", "&amp;", "&amp;lt;", "&lt;p&gt;", "&#8364;", "&#x1F4CE;", "&#10;", "&#32;",
+    "&nbsp;", "&#150;", "&#0;", "&#xD800;", "&#99999999999;", "&unknown;", "& ", "&amp ", "&#65 ",
 ]
 
 
@@ -67,7 +67,9 @@ def test_html_files_of_the_sample_tables(spark, sample_folder):
 
 
 def test_a_bad_file_gives_an_error_value(spark):
-    contents = {"a.TXT": b"one\ftwo", "b.txt": b"", "c.html": b"\xff\xfe", "d.html": b"<p>x", "e.pdf": b"x", "txt": b"x"}
+    contents = {
+        "a.TXT": b"one\ftwo", "b.txt": b"", "c.html": b"\xff\xfe", "d.html": b"<p>x", "e.pdf": b"x", "txt": b"x"
+    }
     files = frame(spark, "file_path string, content binary", contents.items())
     expected = [{"file_path": path} | plain.parse_file(path, content) for path, content in contents.items()]
     assert_same_rows(parse_documents(files).drop("well_formed"), expected)
@@ -116,16 +118,28 @@ def test_unreadable_pdfs_say_why(content, message):
 
 
 def test_decoded_pdfs_agree_with_the_hosted_parser(spark, sample_folder):
-    decoded = {(row["file_path"], row["file_modified_at"]): row for row in records(queries.decode_pdf_files(spark, sample_folder))}
+    decoded = {
+        (row["file_path"], row["file_modified_at"]): row
+        for row in records(queries.decode_pdf_files(spark, sample_folder))
+    }
     assert len(decoded) == len(uploads(sample_folder, "%.pdf") + uploads(sample_folder, "%.tiff"))
     hosted = records(run_sql(sample_folder, equivalent_sql("process_pdf_documents")))
     pairs = [(decoded[row["file_path"], row["file_modified_at"]], row) for row in hosted]
     # The PDFs' fonts have only the Windows-1252 characters.
-    same_words = [ours["full_text"].split() == theirs["full_text"].encode("cp1252", "replace").decode("cp1252").split() for ours, theirs in pairs]
+    same_words = [
+        ours["full_text"].split() == theirs["full_text"].encode("cp1252", "replace").decode("cp1252").split()
+        for ours, theirs in pairs
+    ]
     assert sum(same_words) >= 0.95 * len(pairs) > 0
     assert all(ours["page_count"] == theirs["page_count"] for ours, theirs in pairs if theirs["page_count"])
 
 
+def test_a_reply_may_be_a_variant(spark):
+    reply = '{"document": {"elements": [{"content": "a"}, {"content": "b"}], "page_count": 2}}'
+    replies = spark.range(1).selectExpr(f"parse_json('{reply}') AS parsed_result")
+    assert rows(parse_replies(replies), "full_text", "page_count") == [("a\n\nb", 2)]
+
+
 def test_only_files_without_a_stored_parse_are_parsed_again(spark):
     failed, parsed = '{"error": {"message": "locked"}}', "{}"
     attempts = [("done", NOW, failed), ("done", NOW, None), ("bad", NOW, failed), ("bad", NOW, failed)]

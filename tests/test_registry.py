@@ -2,13 +2,13 @@
 
 import pytest
 
-from folioguard.jobs.registry import REJECTED_SUBMISSIONS, register_and_promote, register_versions, roll_back
+from folioguard.jobs.registry import REJECTED_SUBMISSIONS, register_and_promote, register_versions, roll_back, set_alias
 from folioguard.jobs.registry_store import MOVES, VERSIONS, PromptRegistry
 from folioguard.jobs.releases import AUDIT, ReleaseBlocked, review_releases
 from folioguard.models.offline import scan_reader
 from folioguard.operators.inference import Model
 from folioguard.plans.prompts import queries
-from tests.support import NOW, add_prompts, ago, event, keyed, rows
+from tests.support import NOW, add_prompts, ago, event, frame, keyed, rows
 
 
 def submission(number, name, template="t", at=NOW, status=200):
@@ -17,7 +17,9 @@ def submission(number, name, template="t", at=NOW, status=200):
 
 def add_scores(tables, scores):
     """Give each prompt version one judged response per listed score."""
-    runs = [(name, version, f"d{n}", score) for (name, version), listed in scores.items() for n, score in enumerate(listed)]
+    runs = [
+        (name, version, f"d{n}", score) for (name, version), listed in scores.items() for n, score in enumerate(listed)
+    ]
     responses = [
         (number, name, version, document, NOW, "{}", None, [{"scorer": "correctness", "score": score}])
         for number, (name, version, document, score) in enumerate(runs)
@@ -30,7 +32,9 @@ def test_submissions_are_numbered_in_order_and_registered_once(tables, schema):
     add_prompts(tables, {"old": {"dev": 3}})
     first = [submission(2, "old", at=ago(hours=1)), submission(1, "old"), submission(1, "old")]
     refused = [submission(4, ""), submission(5, "old", None), submission(6, "old", "x" * 100_001)]
-    tables.add("access_audit", [*first, submission(3, "new", "📎" * 100_000), *refused, submission(7, "old", status=403)])
+    tables.add(
+        "access_audit", [*first, submission(3, "new", "📎" * 100_000), *refused, submission(7, "old", status=403)]
+    )
     expected = [("new", 1, 3), ("old", 4, 2), ("old", 5, 1)]
     assert rows(register_versions(schema), "prompt_name", "prompt_version", "event_id") == expected
 
@@ -58,6 +62,17 @@ def test_promotion_and_rollback_can_both_be_rerun(tables, schema):
     assert [move[5] for move in moves[2:]] == ["desk"] * 4
 
 
+def test_an_alias_moves_only_to_a_version_that_exists(spark, tables, schema):
+    layout = "event_id long, prompt_name string, template string, commit_message string, author string"
+    register_versions(schema, frame(spark, f"{layout}, created_at timestamp", [(1, "p", "t", None, None, NOW)]))
+    with pytest.raises(ValueError, match="no version 2"):
+        set_alias(schema, "p", "staging", 2)
+    for _ in range(2):
+        aliases = set_alias(schema, "p", "staging", 1, "desk")
+        assert rows(aliases, "alias_name", "prompt_version", "actor") == [("staging", 1, "desk")]
+    assert schema.read(MOVES).count() == 1
+
+
 def test_only_the_named_prompts_are_rolled_back(tables, schema):
     held = {"production": 2, "production_previous": 1}
     add_prompts(tables, {"a": held, "b": held, "c": {"production": 1}})
@@ -67,10 +82,18 @@ def test_only_the_named_prompts_are_rolled_back(tables, schema):
 
 def test_each_release_decision_and_its_moves(tables, schema):
     both = {"production": 1, "staging": 2}
-    add_prompts(tables, {"first": {"staging": 1}, "tie": both, "worse": both, "untested": both, "unstaged": {"production": 1}})
+    add_prompts(
+        tables, {"first": {"staging": 1}, "tie": both, "worse": both, "untested": both, "unstaged": {"production": 1}}
+    )
     add_scores(
         tables,
-        {("first", 1): [0.7] * 3, ("tie", 1): [0.8], ("tie", 2): [0.7, 0.9], ("worse", 1): [0.9], ("worse", 2): [0.8995]},
+        {
+            ("first", 1): [0.7] * 3,
+            ("tie", 1): [0.8],
+            ("tie", 2): [0.7, 0.9],
+            ("worse", 1): [0.9],
+            ("worse", 2): [0.8995],
+        },
     )
     with pytest.raises(ReleaseBlocked, match="2 release") as blocked:
         review_releases(schema)
@@ -112,9 +135,15 @@ def test_a_uri_is_resolved_as_of_its_call(spark, tables):
         ("prompts:/p@live", None, None, "alias_not_set"),
         ("prompts:/p/002", None, 2, "resolved"),
         ("prompts:/p/9", NOW, None, "unknown_version"),
-        *((uri, NOW, None, "invalid_uri") for uri in ("prompts:/p", "prompts:/p/1\n", "prompts:/a/p/1", "prompts:/p/" + "1" * 19)),
+        *(
+            (uri, NOW, None, "invalid_uri")
+            for uri in ("prompts:/p", "prompts:/p/1\n", "prompts:/a/p/1", "prompts:/p/" + "1" * 19)
+        ),
     ]
-    tables.add("service_replies", [{"reply_id": n, "prompt_uri": case[0], "extracted_at": case[1]} for n, case in enumerate(cases)])
+    tables.add(
+        "service_replies",
+        [{"reply_id": n, "prompt_uri": case[0], "extracted_at": case[1]} for n, case in enumerate(cases)],
+    )
     found = rows(queries.resolve_prompt_uris(spark, tables.folder), "reply_id", "prompt_version", "status")
     assert [row[1:] for row in found] == [case[2:] for case in cases]
 
@@ -127,7 +156,9 @@ def test_the_list_can_be_narrowed_to_one_namespace(spark, tables):
 
 def test_a_review_counts_until_one_minute_after_the_move(spark, tables):
     add_prompts(tables, {name: {"production": 1} for name in ("in time", "too late", "blocked")})
-    reviews = [("in time", "PROMOTE", 60), ("too late", "PROMOTE", 61), ("blocked", "BLOCK", -5), ("blocked", "BLOCK", 61)]
+    reviews = [
+        ("in time", "PROMOTE", 60), ("too late", "PROMOTE", 61), ("blocked", "BLOCK", -5), ("blocked", "BLOCK", 61)
+    ]
     tables.add(
         "prompt_cicd_audit",
         [

@@ -24,7 +24,9 @@ def test_sequences_are_the_same_sliced_or_not(spark, slice_rows):
     for key in "abcd":
         group = [row for row in data if row[0] == key and row[1] % 5]
         for position, row in enumerate(group):
-            before, after = ([value for *_, value in part if value is not None] for part in (group[:position], group[position + 1 :]))
+            before, after = (
+                [value for *_, value in part if value is not None] for part in (group[:position], group[position + 1 :])
+            )
             expected.append((*row, position + 1, before[-1] if before else None, after[0] if after else None))
     with session_settings(spark, {SLICE_ROWS_SETTING: str(slice_rows)}):
         sequences = Sequences.of(frame(spark, "key string, n int, value int", data), ["key"], ["n"])
@@ -49,7 +51,8 @@ def test_the_as_of_join_takes_the_latest_event_that_is_not_later(spark, slice_ro
         earlier = [event for event in events if event[0] == key and time is not None and event[1] <= time]
         return max(earlier)[3] if earlier else None
 
-    left, right = frame(spark, "key string, at int", asking), frame(spark, "key string, time int, n int, value string", events)
+    left = frame(spark, "key string, at int", asking)
+    right = frame(spark, "key string, time int, n int, value string", events)
     with session_settings(spark, {SLICE_ROWS_SETTING: str(slice_rows)}):
         joined = as_of_join(left, right, ["key"], "at", ["time", "n"], "value")
     assert rows(joined) == [(*row, latest(*row)) for row in rows(left)]
@@ -89,8 +92,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 @pytest.mark.parametrize(
     "name",
     [
-        *("governed_client_view", "mask_leak_audit", "silver_parsed_documents", "decode_gold_entities"),
-        *("extract_fund_profile", "score_format_guidelines", "score_gate_rules", "gate_records"),
+        "governed_client_view", "mask_leak_audit", "silver_parsed_documents", "decode_gold_entities",
+        "extract_fund_profile", "score_format_guidelines", "score_gate_rules", "gate_records",
     ],
 )
 def test_row_wise_queries_need_neither_a_shuffle_nor_python(spark, tables, name):

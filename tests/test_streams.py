@@ -86,7 +86,9 @@ def test_a_move_to_an_unknown_version_is_rejected_once(tables, schema):
 
 def test_late_events_complete_and_join_bursts(tables, schema):
     def after(*minutes):
-        tables.add("access_audit", [event(n, NOW + timedelta(minutes=n), status=403, table=f"t{n % 3}") for n in minutes])
+        tables.add(
+            "access_audit", [event(n, NOW + timedelta(minutes=n), status=403, table=f"t{n % 3}") for n in minutes]
+        )
         found = rows(audit.track_denied_bursts(schema), "burst_start", "denied_count")
         return [((start - NOW) // timedelta(minutes=1), count) for start, count in found]
 
