@@ -14,7 +14,7 @@ def strip_fences(response: Column) -> Column:
     """Drop the code-fence lines of a response that opens with one; leave any other response untouched."""
     trimmed = F.regexp_extract(response, rf"(?s)\A[{_WHITE}]*+(.*[^{_WHITE}])", 1)
     # A fence line goes together with the line feed before it, which leaves one in front of the content.
-    content = F.regexp_replace(trimmed, rf"(?:\A|\n)[{_WHITE}&&[^\n]]*+{CODE_FENCE}[^\n]*+", "")
+    content = F.regexp_replace(F.concat(F.lit("\n"), trimmed), rf"\n[{_WHITE}&&[^\n]]*+{CODE_FENCE}[^\n]*+", "")
     return F.when(response.rlike(rf"\A[{_WHITE}]*+{CODE_FENCE}"), F.substr(content, F.lit(2))).otherwise(response)
 
 

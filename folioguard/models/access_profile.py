@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioguard.operators.audit import STATUS_REFUSED, flat_events
-from folioguard.operators.sequences import Sequences
+from folioguard.operators.sequences import ranked
 
 SIGNALS = ("volume", "hour", "table", "denied")
 _HABITS = ("hour", "table")
@@ -38,10 +38,8 @@ def anomaly_scores(audit_log: DataFrame) -> DataFrame:
         "*",
         f"round(sqrt({' + '.join(f'pow({name}_signal, 2)' for name in SIGNALS)}), 4) AS anomaly_score",
         f"IF(anomaly_score > 0, greatest({strongest}).name, NULL) AS top_signal",
-        "-anomaly_score AS _order",
     )
-    ranking = Sequences.sliced(scored, [], ["_order", *_USER_DAY])
-    return ranking.numbered("anomaly_rank").result().drop("_order")
+    return ranked(scored, [F.desc("anomaly_score"), *_USER_DAY], "anomaly_rank")
 
 
 def _user_days(audit_log: DataFrame) -> DataFrame:

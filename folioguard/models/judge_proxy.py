@@ -17,7 +17,7 @@ _NEWTON_STEPS = 100
 
 @dataclass(frozen=True)
 class JudgeProxy:
-    """Logistic regression on the outcomes of the rule-based checks of a ``response`` and its ``parsed_text``."""
+    """Logistic regression on the outcomes of the rule-based checks, for rows from ``with_documents``."""
 
     weights: dict[str, float]
 
@@ -53,8 +53,8 @@ class JudgeProxy:
 
 def _with_features(responses: DataFrame) -> DataFrame:
     checked = score_grounding(with_answer(responses, F.col("response")).withColumns(format_checks()))
-    return checked.selectExpr(
-        "*", "unfenced IS DISTINCT FROM response AS is_fenced", "coalesce(parsed_text, '') != '' AS has_document"
+    return checked.withColumns(
+        {"is_fenced": F.expr("unfenced IS DISTINCT FROM response"), "has_document": F.col("lower_text") != ""}
     )
 
 

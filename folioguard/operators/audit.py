@@ -3,7 +3,6 @@
 The log delivers some events twice. Reports that count events, not rows, say so.
 """
 
-from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -71,28 +70,32 @@ def access_summary(audit_log: DataFrame, namespace: str, as_of: datetime | None
     )
 
 
-def first_accesses(audit_log: DataFrame, namespace: str, keys: Sequence[str], as_of: datetime) -> DataFrame:
-    """Per key, the ``first_access`` by a known user up to ``as_of``; it ``is_new`` if in the last day."""
-    known = reads(audit_log, namespace).where(F.isnotnull("user_email") & (F.col("event_time") <= F.lit(as_of)))
-    firsts = known.groupBy(*keys).agg(F.min("event_time").alias("first_access"))
-    return firsts.withColumn("is_new", F.col("first_access") > F.lit(as_of - DAY))
+def new_users(audit_log: DataFrame, namespace: str, as_of: datetime | None = None) -> DataFrame:
+    """The users whose first read in a namespace was in the last day, with that ``first_access``."""
+    now = clock(as_of)
+    firsts = _reads_until(audit_log, namespace, now).groupBy("user_email").agg(_first_access())
+    return firsts.where(F.col("first_access") > F.lit(now - DAY))
 
 
 def new_access_patterns(audit_log: DataFrame, namespace: str, as_of: datetime | None = None) -> DataFrame:
-    """The combinations of user, action and table first seen in the last day, with their count of events."""
+    """The combinations of user, action and table first seen in the last day, with their count of events.
+
+    One scan of the log finds the first access of each combination and of each user. Only the new ones,
+    which are few, are kept for the join of the two.
+    """
     now = clock(as_of)
-    keys = ["user_email", "action_name", "table_accessed"]
-    patterns = first_accesses(audit_log, namespace, keys, now)
-    users = patterns.groupBy("user_email").agg(F.bool_and("is_new").alias("is_new_user"))
-    # Only the last day's events need their repeats removed; history is reduced to one time per pattern.
-    counts = (
-        reads(audit_log, namespace)
-        .where(within_last(F.col("event_time"), DAY, now))
-        .groupBy(*keys)
-        .agg(F.count_distinct("event_id").alias("access_count"))
+    keys, since = ["user_email", "action_name", "table_accessed"], F.lit(now - DAY)
+    # Only the last day's events need their repeats removed; history is reduced to one time per combination.
+    recent_event = F.when(F.col("event_time") > since, F.col("event_id"))
+    firsts = (
+        _reads_until(audit_log, namespace, now)
+        .groupingSets([keys, ["user_email"]], *keys)
+        .agg(_first_access(), F.count_distinct(recent_event).alias("access_count"))
     )
-    new = lookup_join(patterns.where("is_new").join(counts, keys), users, ["user_email"])
-    return new.select(*keys, "first_access", "access_count", "is_new_user")
+    new = materialize(firsts.where(F.col("first_access") > since))
+    users = new.where("action_name IS NULL").select("user_email", F.lit(True).alias("is_new_user"))
+    patterns = lookup_join(new.where("action_name IS NOT NULL"), users, ["user_email"], "left")
+    return patterns.fillna(False, "is_new_user")
 
 
 def recertification(grants: DataFrame, audit_log: DataFrame, namespace: str) -> DataFrame:
@@ -208,5 +211,13 @@ def heavy_hitters(audit_log: DataFrame, min_share: float = 0.01) -> DataFrame:
     return counts.join(totals, "dimension").where(~Ratio.of("estimated_count", "total_rows").below(min_share))
 
 
+def _reads_until(audit_log: DataFrame, namespace: str, end: datetime) -> DataFrame:
+    return reads(audit_log, namespace).where(F.isnotnull("user_email") & (F.col("event_time") <= F.lit(end)))
+
+
+def _first_access() -> Column:
+    return F.min("event_time").alias("first_access")
+
+
 def _in_namespace(namespace: str) -> Column:
     return F.col("table_accessed").startswith(f"{namespace}.")

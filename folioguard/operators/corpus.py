@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from folioguard.functions.columns import record
+from folioguard.functions.facts import claims
 from folioguard.functions.json_text import indented_json, json_string_array
 from folioguard.functions.text import render_prompt, strip_fences
 from folioguard.functions.verdicts import CORRECTNESS, GUIDELINES, first_verdict
@@ -40,12 +41,20 @@ def load_corpus(stored: DataFrame, fallback: DataFrame | None = None) -> DataFra
     )
 
 
+def prepare_documents(documents: DataFrame) -> DataFrame:
+    """Add what the scorers compare answers with: the ``lower_text``, and the ``facts`` read as ``claims``."""
+    lower_text = F.lower(F.coalesce("parsed_text", F.lit("")))
+    return documents.withColumns({"lower_text": lower_text, "claims": claims(F.col("facts"))})
+
+
 def with_documents(responses: DataFrame, corpus: DataFrame, how: str = "inner") -> DataFrame:
     """Give responses their document's text and facts. By default those to unknown documents are left out.
 
-    Text is many times larger in memory than the planner estimates, so neither side is ever broadcast.
+    A document is prepared once, however many responses it has. Text is many times larger in memory than
+    the planner estimates, so neither side is ever broadcast.
     """
-    return lookup_join(responses, corpus.hint("merge"), ["doc_id"], how)
+    joined = lookup_join(responses, prepare_documents(corpus).hint("merge"), ["doc_id"], how)
+    return joined.fillna("", "lower_text")
 
 
 def run_grid(corpus: DataFrame, versions: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from folioguard.functions.columns import record
 from folioguard.functions.ratios import Ratio, exact_score, three_places
 from folioguard.functions.replies import reply_error
 from folioguard.functions.times import DAY, HOUR, clock, micros, period_start, seconds_between, utc_date, within_last
-from folioguard.operators.audit import first_accesses
+from folioguard.operators.audit import new_users
 from folioguard.operators.relational import union_all
 from folioguard.operators.releases import BLOCK
 
@@ -72,15 +72,27 @@ def parse_failure_rate(replies: DataFrame, as_of: datetime | None = None) -> Dat
     return totals.select("total_docs", "failed_docs", _failure_rate(), "error_types")
 
 
-def parse_failure_checks(replies: DataFrame, thresholds: AlertThresholds = AlertThresholds()) -> DataFrame:
-    """The failure rate of the 24 hours up to every half hour that covers a reply. This works on a stream too."""
-    # Windows hold their start but not their end. One tick back gives the opposite, which is what a check covers.
-    just_before = F.timestamp_micros(F.unix_micros("parsed_at") - 1)
-    window = F.window("time", f"{micros(DAY)} microseconds", f"{micros(CHECK_INTERVAL)} microseconds")
-    attempts = replies.select(just_before.alias("time"), F.isnotnull(_parse_error(replies)).alias("failed"))
-    totals = attempts.groupBy(window).agg(F.count("*").alias("total_docs"), F.count_if("failed").alias("failed_docs"))
-    checks = totals.select(F.col("window.end").alias("check_time"), "total_docs", "failed_docs", _failure_rate())
-    return checks.withColumn("fired", F.col("failure_rate") > thresholds.parse_failures)
+def parse_failure_slots(replies: DataFrame) -> DataFrame:
+    """The attempts and failures of each half hour, up to and with its ``slot_end``. This works on a stream too."""
+    rounded_up = F.timestamp_micros(F.unix_micros("parsed_at") + (micros(CHECK_INTERVAL) - 1))
+    return replies.groupBy(period_start(rounded_up, CHECK_INTERVAL).alias("slot_end")).agg(
+        F.count("*").alias("total_docs"), F.count(_parse_error(replies)).alias("failed_docs")
+    )
+
+
+def parse_failure_checks(slots: DataFrame, thresholds: AlertThresholds = AlertThresholds()) -> DataFrame:
+    """The failure rate of the 24 hours up to every half hour that covers a reply, from ``parse_failure_slots``.
+
+    Each slot is dealt to the 48 checks that cover it. A sliding window would do that to every reply.
+    """
+    end, step = F.unix_micros("slot_end"), micros(CHECK_INTERVAL)
+    covering = F.explode(F.sequence(end, end + (micros(DAY) - step), F.lit(step)))
+    totals = (
+        slots.withColumn("check", covering)
+        .groupBy(F.timestamp_micros("check").alias("check_time"))
+        .agg(*(F.sum(name).alias(name) for name in ("total_docs", "failed_docs")))
+    )
+    return totals.select("*", _failure_rate()).withColumn("fired", F.col("failure_rate") > thresholds.parse_failures)
 
 
 def blocked_promotions(audit: DataFrame, as_of: datetime | None = None) -> DataFrame:
@@ -141,7 +153,6 @@ def evaluate_alerts(
 ) -> DataFrame:
     """One row per production alert, with its value over the last 24 hours and whether it fired."""
     now = clock(as_of)
-    newcomers = first_accesses(audit_log, namespace, ["user_email"], now).where("is_new")
 
     def alert(name: str, rows: DataFrame, metric: Column, fires_when: str) -> DataFrame:
         threshold = F.lit(float(getattr(thresholds, name)))
@@ -155,7 +166,7 @@ def evaluate_alerts(
             alert("quality_drift", quality_drift(gate_history, now), F.min("avg_correctness"), "<"),
             alert("parse_failures", parse_failure_rate(replies, now), F.max("failure_rate"), ">"),
             alert("blocked_promotions", blocked_promotions(release_audit, now), F.max("blocked_count"), ">"),
-            alert("new_users", newcomers, F.count("*"), ">"),
+            alert("new_users", new_users(audit_log, namespace, now), F.count("*"), ">"),
         ]
     )
 

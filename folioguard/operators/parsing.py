@@ -16,6 +16,7 @@ from folioguard.functions.replies import parsed_document, read_reply, reply_erro
 from folioguard.functions.text import has_extension
 from folioguard.operators.inference import error_text
 from folioguard.operators.relational import latest_per_key, lookup_join
+from folioguard.session import materialize
 
 # Path and modification time together identify a file, so a new upload to a path is a new file.
 FILE_KEY = ["file_path", "file_modified_at"]
@@ -78,11 +79,11 @@ def is_extractable() -> Column:
 
 def unparsed_files(files: DataFrame, replies: DataFrame) -> DataFrame:
     """The files that have no stored parse, each with the reason: 'failed', 'changed' or 'new'."""
-    attempts = (
-        replies.groupBy(*FILE_KEY)
-        .agg(F.count("*").alias("attempts"), F.count(reply_error(F.col("parsed_result"))).alias("failures"))
-        .withColumn("is_stored", F.expr("attempts > failures"))
+    counts = replies.groupBy(*FILE_KEY).agg(
+        F.count("*").alias("attempts"), F.count(reply_error(F.col("parsed_result"))).alias("failures")
     )
+    # The counts are used twice. Storing them spares a second pass over the replies' text.
+    attempts = materialize(counts).withColumn("is_stored", F.expr("attempts > failures"))
     stored_paths = attempts.groupBy("file_path").agg(F.bool_or("is_stored").alias("path_is_stored"))
     waiting = files.join(attempts, FILE_KEY, "left").where("is_stored IS NOT TRUE")
     return lookup_join(waiting, stored_paths, ["file_path"], "left").selectExpr(

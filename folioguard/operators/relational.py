@@ -36,6 +36,15 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop("_key_hash")
 
 
+def within_span(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
+    """The rows of ``history`` that lie within the range that a batch has in a time or id column.
+
+    A batch is compared with these alone, and Parquet statistics skip the rest of the history.
+    """
+    least, greatest = (batch.agg(bound(column)).scalar() for bound in (F.min, F.max))
+    return history.where((F.col(column) >= least) & (F.col(column) <= greatest))
+
+
 def ids_after(log: DataFrame, column: str) -> Column:
     """Distinct ids for new rows, higher than any in the log's column. They have gaps, so they need no shuffle."""
     return log.agg(F.coalesce(F.max(column), F.lit(0)) + 1).scalar() + F.monotonically_increasing_id()

@@ -1,7 +1,7 @@
 """Rule-based scorers for model responses: format, grounding in the source, and expected facts.
 
-They cost no model call and add no shuffle. All of them work on rows from ``with_answer``; grounding also
-needs the document's ``parsed_text``, and the fact check its ``facts``.
+They cost no model call and add no shuffle. All of them work on rows from ``with_answer``; grounding and
+the fact check also need the columns that ``with_documents`` adds.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,8 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folioguard.functions.columns import failed_names, is_true, let, lookup, record, text_array
+from folioguard.functions.columns import failed_names, is_true, record, text_array
+from folioguard.functions.facts import comparable
 from folioguard.functions.fields import is_isin, iso_date, occurs_in, spelled_out_in
 from folioguard.functions.json_text import holds_string
 from folioguard.functions.text import matches
@@ -35,13 +36,6 @@ ALL_GUIDELINES = (*EVALUATION_GUIDELINES, "no_empty_strings", "isin_shape")
 REQUIRED_KEYS = ("fund_name", "isin", "risk_rating", "ongoing_charges", "doc_date")
 # Fields that are judgements about a document, not quotations from it.
 INFERRED_FIELDS = ("doc_type", "asset_class")
-# Labels that facts use for a field of another name.
-FACT_SYNONYMS = {
-    "publication_date": "doc_date",
-    "trade_date": "doc_date",
-    "fund_manager": "management_company",
-    "country_of_registration": "jurisdiction",
-}
 
 
 @dataclass(frozen=True)
@@ -85,19 +79,20 @@ def score_grounding(answered: DataFrame) -> DataFrame:
 
     Case is ignored, a date may be spelled out, and arrays and objects are never grounded.
     """
+    text = F.col("lower_text")
 
-    def ungrounded_keys(text: Column) -> Column:
-        def is_missing(key: Column, value: Column) -> Column:
-            found = occurs_in(text, value) | ((key == "doc_date") & spelled_out_in(text, value))
-            return ~found | _is_not_a_string(key, value, r"[\[{].*")
+    def is_quoted(entry: Column) -> Column:
+        return F.isnotnull(entry["value"]) & ~entry["key"].isin(*INFERRED_FIELDS)
 
-        return F.sort_array(F.map_keys(F.map_filter("_quoted", is_missing)))
+    def is_missing(entry: Column) -> Column:
+        key, value = entry["key"], entry["value"]
+        found = occurs_in(text, value) | ((key == "doc_date") & spelled_out_in(text, value))
+        return ~found | (_looks_nested(value) & _is_no_string(key))
 
-    quoted = F.map_filter("answer", lambda key, value: F.isnotnull(value) & ~key.isin(*INFERRED_FIELDS))
-    ungrounded = let(F.lower(F.coalesce("parsed_text", F.lit(""))), ungrounded_keys)
+    ungrounded = F.sort_array(F.filter("_quoted", is_missing)["key"])
     return (
-        answered.withColumn("_quoted", quoted)
-        .withColumns({"checked_values": F.array_size(F.map_keys("_quoted")), "ungrounded_fields": ungrounded})
+        answered.withColumn("_quoted", F.filter(F.map_entries("answer"), is_quoted))
+        .withColumns({"checked_values": F.array_size("_quoted"), "ungrounded_fields": ungrounded})
         .withColumn("grounded", F.expr("array_size(ungrounded_fields) <=> 0"))
         .drop("_quoted")
     )
@@ -106,23 +101,18 @@ def score_grounding(answered: DataFrame) -> DataFrame:
 def score_facts(answered: DataFrame) -> DataFrame:
     """Add ``fact_count``, ``missing_facts``, ``supported_share`` and ``facts_hold``, null without facts.
 
-    A fact reads '<label> is <value>' or '<label> are <value>', with alternatives after 'or'. It holds if
-    the key that the label names has one of the values, ignoring case and outer spaces.
+    A fact holds if the key that it names has a string or number that reads as one of its values, ignoring
+    case and outer spaces.
     """
-    answer = F.col("answer")
-
-    def states(key: Column, values: Column) -> Column:
-        stated = F.lower(F.trim(answer[key]))
-        is_expected = F.exists(F.split(values, " or "), lambda value: F.lower(F.trim(value)) == stated)
-        return is_true(is_expected) & ~_is_not_a_string(key, answer[key], r"[\[{].*|true|false")
 
-    def holds(parts: Column) -> Column:
-        label = F.replace(F.lower(parts[0]), F.lit(" "), F.lit("_"))
-        return let(F.coalesce(lookup(FACT_SYNONYMS, label), label), lambda key: states(key, F.get(parts, 1)))
+    def is_missing(claim: Column) -> Column:
+        stated = F.col("answer")[claim["key"]]
+        is_expected = is_true(F.array_contains(claim["values"], comparable(stated)))
+        return ~is_expected | ((_looks_nested(stated) | stated.isin("true", "false")) & _is_no_string(claim["key"]))
 
-    facts = F.coalesce("facts", F.array())
-    missing = F.filter(facts, lambda fact: ~let(F.split(fact, " (?:is|are) ", 2), holds))
-    return answered.withColumns({"fact_count": F.size(facts), "missing_facts": missing}).selectExpr(
+    claims = F.col("claims")
+    missing = F.filter(claims, is_missing)["fact"]
+    return answered.withColumns({"fact_count": F.size(claims), "missing_facts": missing}).selectExpr(
         "*",
         "try_divide(fact_count - size(missing_facts), fact_count) AS supported_share",
         "supported_share = 1 AS facts_hold",
@@ -203,6 +193,10 @@ def judge_agreement(answered: DataFrame, by: str) -> DataFrame:
     )
 
 
-def _is_not_a_string(key: Column, value: Column, doubtful_form: str) -> Column:
-    """Whether a value that has the doubtful form really is what it looks like, rather than a string."""
-    return matches(value, f"(?s:{doubtful_form})") & ~holds_string(F.col("unfenced"), key)
+def _looks_nested(value: Column) -> Column:
+    return value.startswith("[") | value.startswith("{")
+
+
+def _is_no_string(key: Column) -> Column:
+    """Whether a value that reads like another JSON type really is one. This parses the response again."""
+    return ~holds_string(F.col("unfenced"), key)

@@ -36,12 +36,7 @@ class Sequences:
         largest, total = rows.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
         if (largest or 0) <= slice_rows:
             return cls(rows, keys, order)
-        return cls.sliced(rows, keys, order, ceil(total / slice_rows))
-
-    @classmethod
-    def sliced(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_slices: int = 1) -> "Sequences":
-        """Cut the rows into slices of about equal size, one per shuffle partition or more."""
-        slices = max(min_slices, shuffle_partitions(rows.sparkSession))
+        slices = max(ceil(total / slice_rows), shuffle_partitions(rows.sparkSession))
         ranges = rows.repartitionByRange(slices, *keys, *order)
         # The cuts come from a sample, so they are fixed in storage before anything depends on them.
         return cls(materialize(ranges.withColumn(_SLICE, F.spark_partition_id())), keys, order)
@@ -102,6 +97,20 @@ class Sequences:
         return self.rows.join(F.broadcast(carried), [*self.keys, _SLICE], "left")
 
 
+def ranked(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add each row's position among all rows, from 1, with one distributed sort.
+
+    Each slice of the sorted rows numbers its own, and is then shifted by the rows of the slices before it.
+    """
+    numbers = {_SLICE: F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    stored = materialize(rows.orderBy(*order).withColumns(numbers))
+    slices = stored.groupBy(_SLICE).agg(F.count("*").alias("size"), F.max(name).alias("last"))
+    # The window and the broadcast see one row per slice.
+    shifts = slices.select(_SLICE, (F.sum("size").over(Window.orderBy(_SLICE)) - F.col("last")).alias(_CARRIED))
+    shifted = stored.join(F.broadcast(shifts), _SLICE)
+    return shifted.select(*rows.columns, (F.col(name) + F.col(_CARRIED)).alias(name))
+
+
 def as_of_join(
     rows: DataFrame, events: DataFrame, keys: Sequence[str], time: str, event_order: Sequence[str], value: str
 ) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 FILES_PER_BATCH = 100
+# By default a stream skips a file dated a week before the newest, as a copy that keeps its time may be.
+MAX_FILE_AGE = "36500d"
 
 _BINARY_FILE_LAYOUT = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -16,8 +18,7 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 def stream_files(spark: SparkSession, folder: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Like ``read_files``, as a stream of the files already there and those that arrive later."""
     reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files)
-    # By default Spark skips a file dated a week before the newest, as a copy that keeps its time may be.
-    return _as_documents(reader.load(folder, "binaryFile", _BINARY_FILE_LAYOUT, maxFileAge="36500d"))
+    return _as_documents(reader.load(folder, "binaryFile", _BINARY_FILE_LAYOUT, maxFileAge=MAX_FILE_AGE))
 
 
 def small_file_settings(spark: SparkSession) -> dict[str, str]:

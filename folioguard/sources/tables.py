@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from folioguard.sources.files import MAX_FILE_AGE
 from folioguard.sources.folders import entries
 
 LAYOUTS = {
@@ -81,7 +82,7 @@ def stream_table(spark: SparkSession, folder: str, table: str, max_files: int |
     limit = {"maxFilesPerTrigger": max_files} if max_files else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
     # The file source takes a single file only if it is named by a pattern.
     pattern = table_path(folder, f"{{{table}}}")
-    return spark.readStream.schema(LAYOUTS[table]).options(**limit).parquet(pattern)
+    return spark.readStream.schema(LAYOUTS[table]).options(maxFileAge=MAX_FILE_AGE, **limit).parquet(pattern)
 
 
 def spread_if_few_files(rows: DataFrame, path: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from folioguard.functions.columns import quoted, sql_text
+from folioguard.operators.relational import within_span
 from folioguard.session import scratch_folder
 from folioguard.sources.folders import has_entries
 from folioguard.sources.tables import LAYOUTS, read_table, spread_if_few_files, stream_table, table_path
@@ -64,12 +65,14 @@ class TenantSchema:
         return self.spark.read.schema(layout).parquet(*paths)
 
     def read_span(self, table: str, rows: DataFrame, column: str) -> DataFrame:
-        """The stored rows that lie within the range that ``rows`` have in a time or id column.
+        """The stored rows that lie within the range that ``rows`` have in a time or id column."""
+        return within_span(self.read(table), rows, column)
 
-        A batch compares itself with these alone, and Parquet statistics skip the rest of the history.
-        """
-        least, greatest = (rows.agg(bound(column)).scalar() for bound in (F.min, F.max))
-        return self.read(table).where((F.col(column) >= least) & (F.col(column) <= greatest))
+    def unstored(self, table: str, rows: DataFrame, keys: Sequence[str], span: str) -> DataFrame:
+        """The rows whose key the table lacks. ``span`` is a time or id column on which equal keys agree."""
+        if not self.exists(table):
+            return rows
+        return rows.join(self.read_span(table, rows, span), list(keys), "left_anti").select(*rows.columns)
 
     def log(self, table: str) -> DataFrame:
         """A log that is an input and that jobs add to: the supplied rows, if any, and the appended ones."""
@@ -87,13 +90,8 @@ class TenantSchema:
         rows.write.parquet(self.path(table), mode="append")
 
     def append_new(self, table: str, rows: DataFrame, keys: Sequence[str], span: str) -> None:
-        """Add the rows whose key the table lacks, so that repeating the call changes nothing.
-
-        ``span`` is a time or id column on which rows with equal keys agree.
-        """
-        if self.exists(table):
-            rows = rows.join(self.read_span(table, rows, span), list(keys), "left_anti").select(*rows.columns)
-        self.append(table, rows)
+        """Add the ``unstored`` rows, so that repeating the call changes nothing."""
+        self.append(table, self.unstored(table, rows, keys, span))
 
     def replace_partition(self, table: str, column: str, value: str | int, rows: DataFrame) -> DataFrame:
         """Store rows as one partition of the table, and return that partition as stored."""

@@ -71,8 +71,8 @@ def export_audit_trail(schema: TenantSchema, max_files: int | None = None) -> Da
         if has_entries(schema.spark, folder):
             days = [row.event_day for row in batch.select("event_day").distinct().collect()]
             new = new.join(read_back().where(F.col("event_day").isin(days)), "event_id", "left_anti")
-        writer = new.hint("rebalance", "event_day").write.options(**_JSON_LINES)
-        writer.partitionBy("event_day").json(folder, mode="append")
+        # A batch spans few days, so each task writes its own share of them and the rows are not shuffled again.
+        new.write.options(**_JSON_LINES).partitionBy("event_day").json(folder, mode="append")
 
     Flow.into(schema, EXPORT).each_batch(events, export)
     return read_back()

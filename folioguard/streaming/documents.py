@@ -24,7 +24,7 @@ from folioguard.operators.parsing import (
     parse_documents,
     parse_replies,
 )
-from folioguard.operators.relational import broadcast_if_small, lookup_join
+from folioguard.operators.relational import broadcast_if_small, within_span
 from folioguard.session import session_settings
 from folioguard.sources.files import FILES_PER_BATCH, small_file_settings, stream_files
 from folioguard.sources.tables import BRONZE, GOLD, PARSED, SILVER
@@ -99,18 +99,17 @@ def model_stages(
 def hosted_stages(replies: DataFrame) -> Stages:
     """Take in PDFs only, and let each file's last reply stand for the hosted parser and model.
 
-    A file without a reply stays in silver with an error, and a full refresh looks for its reply again.
+    The model's answer is kept beside the text in silver, so texts are shuffled once. A file without a reply
+    stays in silver with an error, and a full refresh looks for its reply again.
     """
 
     def parse(files: DataFrame) -> DataFrame:
-        parses = replies.select(*FILE_KEY, "reply_id", "parsed_at", "parsed_result")
-        attempts = lookup_join(parses, files, FILE_KEY, "left_semi")
-        parsed = parse_replies(files.drop("content").join(latest_replies(attempts), FILE_KEY, "left"))
+        attempts = within_span(replies.drop("prompt_uri"), files, "file_modified_at")
+        parsed = parse_replies(files.drop("content").join(latest_replies(attempts).hint("merge"), FILE_KEY, "left"))
         return parsed.withColumn("parse_error", F.expr("IF(reply_id IS NULL, 'no reply from parser', parse_error)"))
 
     def extract(documents: DataFrame) -> DataFrame:
-        results = replies.where("extraction_result IS NOT NULL").select("reply_id", "extracted_at", "extraction_result")
-        return decode_replies(documents.join(results, "reply_id"))
+        return decode_replies(documents.where("extraction_result IS NOT NULL"))
 
     return Stages(parse, extract, ["pdf"])
 
@@ -184,13 +183,20 @@ def process_batch(schema: TenantSchema, stages: Stages, sightings: DataFrame, ba
 def persist_parsed_replies(schema: TenantSchema, full_refresh: bool = False, max_files: int | None = None) -> DataFrame:
     """Append the hosted parser's new successful replies to a durable table, and return that table.
 
-    A full refresh reads all replies again and adds only those that the table lacks.
+    A full refresh reads all replies again, but decodes and adds only those that the table lacks.
     """
-    parsed = parse_replies(schema.source_stream("service_replies", max_files, spread=True)).where("parse_error IS NULL")
-    kept = parsed.select("reply_id", *FILE_KEY, "full_text", "page_count", "parsed_at")
-    flow = Flow.into(schema, PARSED_REPLIES, full_refresh)
-    flow.each_batch(kept, lambda batch, _: schema.append_new(PARSED_REPLIES, batch, ["reply_id"], "reply_id"))
-    return schema.read(PARSED_REPLIES, kept.schema)
+
+    def successes(replies: DataFrame) -> DataFrame:
+        parsed = parse_replies(replies).where("parse_error IS NULL")
+        return parsed.select("reply_id", *FILE_KEY, "full_text", "page_count", "parsed_at")
+
+    def persist(batch: DataFrame, _: int) -> None:
+        schema.append(PARSED_REPLIES, successes(schema.unstored(PARSED_REPLIES, batch, ["reply_id"], "reply_id")))
+
+    stream = schema.source_stream("service_replies", max_files, spread=True)
+    parses = stream.select("reply_id", *FILE_KEY, "parsed_at", "parsed_result")
+    Flow.into(schema, PARSED_REPLIES, full_refresh).each_batch(parses, persist)
+    return schema.read(PARSED_REPLIES, successes(parses).schema)
 
 
 def ingest_folder(schema: TenantSchema, folder: str, max_files: int = FILES_PER_BATCH) -> DataFrame:

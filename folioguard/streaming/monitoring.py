@@ -1,16 +1,19 @@
 """Monitoring figures kept up to date from streams, in place of polling.
 
 The state is one row per hour or half hour, whatever the volume. It needs no watermark, so a row counts in
-its own period however late it comes.
+its own period however late it comes. Each batch writes the figures from the whole state, so repeating a
+batch changes nothing.
 """
 
+from collections.abc import Callable
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioguard.functions.times import utc_date
-from folioguard.operators.monitoring import AlertThresholds, hourly_quality, parse_failure_checks
+from folioguard.operators.monitoring import AlertThresholds, hourly_quality, parse_failure_checks, parse_failure_slots
 from folioguard.sources.tenant import TenantSchema
 from folioguard.streaming.sinks import Flow
 
@@ -26,24 +29,31 @@ def track_quality_drift(
 ) -> DataFrame:
     """Update the hourly quality table from new gate results, and return it."""
     hours = hourly_quality(schema.source_stream("quality_gate_history", max_files), thresholds)
-    return _keep_periods(schema, HOURLY_QUALITY, hours, period="eval_hour", count="num_evaluations")
+    return _keep_periods(schema, HOURLY_QUALITY, hours, "eval_hour")
 
 
 def track_parse_failures(
     schema: TenantSchema, thresholds: AlertThresholds = AlertThresholds(), max_files: int | None = None
 ) -> DataFrame:
     """Update the half-hourly checks of the trailing failure rate from new parser replies, and return them."""
-    checks = parse_failure_checks(schema.source_stream("service_replies", max_files), thresholds)
-    return _keep_periods(schema, PARSE_FAILURE_CHECKS, checks, period="check_time", count="total_docs")
+    slots = parse_failure_slots(schema.source_stream("service_replies", max_files))
+    checks = partial(parse_failure_checks, thresholds=thresholds)
+    return _keep_periods(schema, PARSE_FAILURE_CHECKS, slots, "check_time", checks)
 
 
-def _keep_periods(schema: TenantSchema, table: str, totals: DataFrame, period: str, count: str) -> DataFrame:
-    flow = replace(Flow.into(schema, table), settings=_SMALL_STATE)
+def _keep_periods(
+    schema: TenantSchema,
+    table: str,
+    totals: DataFrame,
+    period: str,
+    report: Callable[[DataFrame], DataFrame] = lambda state: state,
+) -> DataFrame:
+    """Keep ``report`` of a stream's running totals in a table that is partitioned by the month of ``period``."""
 
-    def update(changed: DataFrame, batch_id: int) -> None:
-        by_month = changed.withColumn("month", F.trunc(utc_date(F.col(period)), "month"))
-        # A period's count only grows, so its greatest count marks its latest figures.
-        flow.upsert(by_month, batch_id, [period], [count], "month")
+    def publish(state: DataFrame, _: int) -> None:
+        by_month = report(state).withColumn("month", F.trunc(utc_date(F.col(period)), "month"))
+        schema.replace_partitions(table, by_month, "month")
 
-    flow.each_batch(totals, update, mode="update")
-    return schema.read(table, totals.schema).select(*totals.columns)
+    replace(Flow.into(schema, table), settings=_SMALL_STATE).each_batch(totals, publish, mode="complete")
+    layout = report(totals).schema
+    return schema.read(table, layout).select(*layout.names)

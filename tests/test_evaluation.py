@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from folioguard.jobs.evaluation import RESPONSES, RESULTS, REVIEW, VERDICTS, evaluate_prompt, score_responses
 from folioguard.models.offline import literal_judge, scan_reader
 from folioguard.operators.comparison import chance_no_worse
-from folioguard.operators.corpus import load_corpus
+from folioguard.operators.corpus import load_corpus, prepare_documents
 from folioguard.operators.extraction import with_answer
 from folioguard.operators.inference import Model
 from folioguard.operators.judging import judge_responses
@@ -23,7 +23,7 @@ from tests.support import NOW, assert_same_rows, evaluate, frame, keyed, records
 def answered(spark, answer, text=None, facts=None):
     response = answer if answer is None or isinstance(answer, str) else json.dumps(answer)
     run = frame(spark, "response string, parsed_text string, facts array<string>", [(response, text, facts)])
-    return with_answer(run, F.col("response"))
+    return with_answer(prepare_documents(run), F.col("response"))
 
 
 def true_chance(draws, wins, losses):

@@ -7,6 +7,7 @@ from folioguard.functions.fields import DOCUMENT_TYPES
 from folioguard.models.access_profile import anomaly_scores
 from folioguard.models.document_type import DocumentTypeClassifier
 from folioguard.models.judge_proxy import JudgeProxy
+from folioguard.operators.corpus import prepare_documents
 from folioguard.plans.audit.queries import access_anomaly_scores
 from folioguard.plans.documents.queries import learn_document_type
 from folioguard.plans.evaluation.queries import learn_judge_verdict
@@ -48,7 +49,8 @@ def test_the_judge_proxy_ranks_later_verdicts_and_is_repeatable(spark, sample_fo
 
 
 def test_the_judge_proxy_copes_with_little_to_learn_from_and_can_be_saved(spark, tmp_path):
-    responses = frame(spark, "response string, parsed_text string", [("{}", None), ("", "text")] * 50)
+    layout = "response string, parsed_text string, facts array<string>"
+    responses = prepare_documents(frame(spark, layout, [("{}", None, None), ("", "text", None)] * 50))
     untrained = JudgeProxy.train(responses.limit(0), F.lit(True))
     assert set(rows(untrained.score(responses), "yes_probability")) == {(0.5,)}
     proxy = JudgeProxy.train(responses, F.col("response") == "{}")

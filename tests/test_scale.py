@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from folioguard.operators.relational import broadcast_if_small, lookup_join
-from folioguard.operators.sequences import SLICE_ROWS_SETTING, Sequences, as_of_join
+from folioguard.operators.sequences import SLICE_ROWS_SETTING, Sequences, as_of_join, ranked
 from folioguard.plans.catalog import named_queries
 from folioguard.session import materialize, session_settings, shared_folder
 from tests.support import frame, plan_of, rows
@@ -41,6 +41,15 @@ def test_a_group_at_a_single_instant_is_still_cut_into_even_slices(spark):
     assert max(count for _, count in rows(sliced.groupBy("_slice").count())) < 4000
 
 
+def test_overall_ranks_run_on_across_slices(spark):
+    scores = spark.range(5000).selectExpr("id", "IF(id % 3 = 0, 0, hash(id) % 50) AS score")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = ranked(scores, [F.desc("score"), "id"], "rank")
+    in_order = sorted(rows(scores), key=lambda row: (-row[1], row[0]))
+    assert rows(found) == sorted((*row, rank) for rank, row in enumerate(in_order, start=1))
+    assert len(found.inputFiles()) == 8
+
+
 @pytest.mark.parametrize("slice_rows", [5, 10_000])
 def test_the_as_of_join_takes_the_latest_event_that_is_not_later(spark, slice_rows):
     chance = random.Random(6)

@@ -1,5 +1,6 @@
 """Streaming tables end up the same for any batching and row order, and a repeated batch changes nothing."""
 
+import os
 import random
 from datetime import timedelta
 
@@ -75,6 +76,14 @@ def test_the_governed_table_takes_its_lookup_from_the_caller_and_holds_no_text(t
     assert "full_text" not in schema.read(gold.GOVERNED).columns
 
 
+def test_a_file_that_arrives_with_an_old_date_is_still_read(tables, schema):
+    tables.add("extracted_entities", [{"jurisdiction": "UK"}])
+    gold.publish_extractions(schema)
+    tables.add("extracted_entities", [{"jurisdiction": "EU"}])
+    os.utime(max(tables.root.glob("extracted_entities.parquet/*")), (0, ago(days=900).timestamp()))
+    assert rows(gold.publish_extractions(schema), "jurisdiction") == [("EU",), ("UK",)]
+
+
 def test_a_move_to_an_unknown_version_is_rejected_once(tables, schema):
     tables.add("prompt_versions", [("p", 1, "t", None, None, NOW)])
     tables.add("prompt_aliases", [(1, "p", "dev", 1, ago(hours=1), None), (2, "p", "dev", 7, NOW, None)])
