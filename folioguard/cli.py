@@ -10,11 +10,12 @@ import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, replace
 from datetime import date, datetime
+from pathlib import Path
 from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from folioguard.jobs import alerts, client_tables, documents, evaluation, quality_gate, registry, releases
+from folioguard.jobs import alerts, client_tables, documents, evaluation, lineage, quality_gate, registry, releases
 from folioguard.operators.inference import Model
 from folioguard.plans.catalog import named_queries
 from folioguard.session import build_session
@@ -25,6 +26,7 @@ from folioguard.streaming import documents as document_streams
 JOBS = (
     client_tables.setup_client_tables,
     client_tables.publish_client_views,
+    client_tables.copy_table,
     document_streams.ingest_folder,
     document_streams.process_folder,
     document_streams.process_pdf_documents,
@@ -32,6 +34,7 @@ JOBS = (
     document_streams.persist_parsed_replies,
     documents.write_review_queue,
     documents.extract_replies,
+    documents.publish_gold,
     gold.publish_extractions,
     gold.upsert_current_extractions,
     evaluation.evaluate_prompt,
@@ -41,7 +44,9 @@ JOBS = (
     quality_gate.replay_daily_gates,
     releases.review_releases,
     releases.gate_then_promote,
+    registry.register_prompt,
     registry.register_versions,
+    registry.load_prompt,
     registry.set_alias,
     registry.register_and_promote,
     registry.roll_back,
@@ -51,6 +56,7 @@ JOBS = (
     monitoring.track_parse_failures,
     audit.track_denied_bursts,
     audit.export_audit_trail,
+    lineage.trace_table,
 )
 
 
@@ -59,11 +65,17 @@ def _model(name: str) -> Model:
     return found if isinstance(found, Model) else Model(found)
 
 
+def _file_text(path: str) -> str:
+    return Path(path).read_text(encoding="utf-8")
+
+
 # The parameters of jobs and queries that can be given as options.
 OPTIONS = {
     "actor": {"help": "who is recorded as moving aliases"},
     "alias": {"help": "the alias to move, such as staging"},
+    "allowed": {"nargs": "+", "help": "the jurisdiction codes that analysts may see"},
     "as_of": {"type": datetime.fromisoformat, "help": "the moment to take as now; UTC if it has no zone"},
+    "commit_message": {"help": "why the version was made"},
     "day": {"type": date.fromisoformat, "help": "the one UTC day to replay"},
     "folder": {"help": "the landing folder"},
     "full_refresh": {"action": "store_true", "help": "read the stream again from its start"},
@@ -79,7 +91,13 @@ OPTIONS = {
     "prompt_name": {"help": "a prompt's full name"},
     "prompt_names": {"nargs": "+", "help": "the prompts' full names; all by default"},
     "run_name": {"help": "the name under which verdicts are stored"},
+    "source": {"help": "the table to copy"},
+    "table": {"help": "a table of the schema"},
     "tag_key": {"help": "the key of the personal-data tags"},
+    "tags": {"type": json.loads, "help": "the version's tags, as a JSON object"},
+    "target": {"help": "the name of the copy"},
+    "template": {"type": _file_text, "help": "a file with the template; by default one that asks for the gold fields"},
+    "uri": {"help": "prompts:/<name>/<version> or prompts:/<name>@<alias>"},
     "user": {"help": "the reader's email"},
     "version": {"type": int, "help": "a prompt's version number"},
 }

@@ -22,8 +22,12 @@ def record(**fields: Column) -> Column:
 
 def lookup(table: Mapping[str, str], key: Column) -> Column:
     """The value of ``key`` in a short fixed table; null if it is not listed."""
-    entries = F.map_from_arrays(text_array(table.keys()), text_array(table.values()))
-    return F.try_element_at(entries, key)
+    return F.try_element_at(text_map(table), key)
+
+
+def text_map(entries: Mapping[str, str]) -> Column:
+    """A constant map of strings."""
+    return F.map_from_arrays(text_array(entries.keys()), text_array(entries.values()))
 
 
 def text_array(values: Iterable[str]) -> Column:

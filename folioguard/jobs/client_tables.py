@@ -6,6 +6,7 @@ A published view is a convenience, not a security boundary: whoever can read the
 from pyspark.sql import DataFrame
 
 from folioguard.functions.columns import quoted
+from folioguard.jobs.lineage import record_lineage
 from folioguard.operators.policies import FILTERED, GOVERNED, MASKED, Policy, govern
 from folioguard.operators.tags import CLIENT_TAGS, TAG_KEY, column_inventory, tag_columns
 from folioguard.sources.tables import conform
@@ -31,6 +32,7 @@ def setup_client_tables(schema: TenantSchema, tag_key: str = TAG_KEY, rows: Data
         loaded = schema.replace(CLIENT_TABLE, schema.source(CLIENT_TABLE))
     else:
         loaded = schema.source(CLIENT_TABLE)
+    record_lineage(schema, dict.fromkeys(POLICY_COPIES, CLIENT_TABLE))
     for table, policy in POLICY_COPIES.items():
         schema.replace(table, tag_columns(loaded, CLIENT_TAGS, tag_key) if policy.masks else loaded)
     tables = [CLIENT_TABLE, *POLICY_COPIES]
@@ -43,7 +45,9 @@ def copy_table(schema: TenantSchema, source: str, target: str) -> DataFrame:
     """Copy a stored table. Its tags go with it, so masks that are bound to tags cover the copy too."""
     if source == target:
         raise ValueError("A table cannot be copied onto itself.")
-    return schema.replace(target, schema.read(source))
+    rows = schema.read(source)
+    record_lineage(schema, {target: source})
+    return schema.replace(target, rows)
 
 
 def publish_view(schema: TenantSchema, view: str, path: str, policy: Policy) -> DataFrame:

@@ -1,18 +1,26 @@
 """Batch jobs on parsed documents."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 
+from folioguard.functions.fields import JURISDICTION_CODES
+from folioguard.functions.masks import ALLOWED_JURISDICTIONS
+from folioguard.jobs.lineage import record_lineage
 from folioguard.jobs.model_calls import answer_prompts
 from folioguard.jobs.registry_store import PromptRegistry
 from folioguard.operators.expectations import review_queue
 from folioguard.operators.extraction import decode_entities, explain_missing_prompts, render_tenant_prompts
 from folioguard.operators.inference import Model
 from folioguard.operators.parsing import FILE_KEY, parse_replies
+from folioguard.operators.policies import govern_extractions
 from folioguard.operators.prompts import VERSION_KEY
+from folioguard.sources.tables import GOLD
 from folioguard.sources.tenant import TenantSchema
 
 REVIEW_QUEUE = "expectation_review_queue"
 EXTRACTION_RESPONSES = "extraction_responses"
+GOVERNED_GOLD = "gold_governed_entities"
 
 
 def write_review_queue(schema: TenantSchema) -> DataFrame:
@@ -30,3 +38,18 @@ def extract_replies(schema: TenantSchema, model: Model) -> DataFrame:
     requests = prompts.select("reply_id", *FILE_KEY, *VERSION_KEY, "prompt_text")
     responses = answer_prompts(schema, requests, ["reply_id"], model, EXTRACTION_RESPONSES)
     return decode_entities(explain_missing_prompts(responses)).drop("response", "error_message", "called_at")
+
+
+def publish_gold(
+    schema: TenantSchema, codes: Mapping[str, str] = JURISDICTION_CODES, allowed: Sequence[str] = ALLOWED_JURISDICTIONS
+) -> DataFrame:
+    """Replace the analysts' copy of the document job's gold table, and return it.
+
+    The copy holds neither the source text nor other jurisdictions, so analysts can be given its files.
+    """
+    governed = govern_extractions(schema.read(GOLD), codes, allowed)
+    record_lineage(schema, {GOVERNED_GOLD: GOLD})
+    published = schema.replace(GOVERNED_GOLD, governed)
+    schema.create()
+    schema.register(GOVERNED_GOLD)
+    return published

@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from folioguard.functions.times import DAY, clock
 from folioguard.operators.gates import GATE_ROWS, Thresholds, gate_newest, gate_tenant_days, recent_extractions
 from folioguard.operators.inference import Model
+from folioguard.operators.relational import one_row
 from folioguard.sources.tables import GOLD, LAYOUTS
 from folioguard.sources.tenant import TenantSchema
 
@@ -34,7 +35,7 @@ class GateResult:
         """The result as one row: the columns of the gate history, then ``reason``."""
         layout, values = StructType.fromDDL(f"{LAYOUTS[HISTORY]}, reason string"), asdict(self)
         columns = (F.lit(values[field.name]).cast(field.dataType).alias(field.name) for field in layout)
-        return spark.range(0, 1, 1, 1).select(*columns)
+        return one_row(spark).select(*columns)
 
 
 class QualityGateFailed(RuntimeError):

@@ -3,13 +3,16 @@
 Each job works out what is left to do from what is stored, so it can be rerun or resumed at any point.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folioguard.functions.columns import text_map
+from folioguard.functions.templates import extraction_template
 from folioguard.functions.text import preview
+from folioguard.functions.times import clock
 from folioguard.jobs.registry_store import DEFAULT_ACTOR, PromptRegistry
 from folioguard.operators.prompts import (
     PREVIEW_LENGTH,
@@ -17,10 +20,12 @@ from folioguard.operators.prompts import (
     current_aliases,
     number_versions,
     promotion_moves,
+    resolve_uris,
     rollback_plan,
     submissions,
     validate_submissions,
 )
+from folioguard.operators.relational import one_row
 from folioguard.session import materialize
 from folioguard.sources.tenant import TenantSchema
 
@@ -46,6 +51,41 @@ def register_versions(schema: TenantSchema, submitted: DataFrame | None = None)
     return registered.select(*VERSION_KEY, "event_id", "template", "commit_message", "tags.author", "created_at")
 
 
+def register_prompt(
+    schema: TenantSchema,
+    prompt_name: str,
+    template: str = extraction_template(),
+    commit_message: str | None = None,
+    tags: Mapping[str, str] | None = None,
+    actor: str = DEFAULT_ACTOR,
+) -> DataFrame:
+    """Register one template as the prompt's next version, and return that version. Each call adds one."""
+    texts = {"prompt_name": prompt_name, "template": template, "commit_message": commit_message, "author": actor}
+    submitted = one_row(schema.spark).select(
+        *(F.lit(text).cast("string").alias(name) for name, text in texts.items()),
+        F.lit(clock()).alias("created_at"),
+        F.lit(None).cast("long").alias("event_id"),
+    )
+    if rejection := validate_submissions(submitted).first().rejection:
+        raise ValueError(f"The prompt was not registered: {rejection}")
+    registry = PromptRegistry(schema)
+    numbered = number_versions(registry.versions().where(F.col("prompt_name") == prompt_name), submitted)
+    version = materialize(numbered.withColumn("tags", text_map({"author": actor, **(tags or {})})))
+    registry.add_versions(version)
+    return version.drop("event_id")
+
+
+def load_prompt(schema: TenantSchema, uri: str, as_of: datetime | None = None) -> DataFrame:
+    """The version behind ``prompts:/<name>/<version>`` or ``prompts:/<name>@<alias>``, now or at a past moment."""
+    registry = PromptRegistry(schema)
+    request = one_row(schema.spark).select(F.lit(uri).alias("uri"), F.lit(clock(as_of)).alias("asked_at"))
+    found = resolve_uris(request, registry.versions(), registry.moves(), "uri", "asked_at").first()
+    if found.status != "resolved":
+        raise LookupError(f"{uri} names no prompt version: {found.status}")
+    is_found = (F.col("prompt_name") == found.prompt_name) & (F.col("prompt_version") == found.prompt_version)
+    return registry.versions().where(is_found).drop("event_id")
+
+
 def set_alias(
     schema: TenantSchema, prompt_name: str, alias: str, version: int, actor: str = DEFAULT_ACTOR
 ) -> DataFrame:
@@ -62,8 +102,8 @@ def set_alias(
 def register_and_promote(schema: TenantSchema, actor: str = DEFAULT_ACTOR, as_of: datetime | None = None) -> DataFrame:
     """Register submitted templates, stage each prompt's newest, promote it, and read the aliases back.
 
-    A version that has been live is not promoted again, so a rerun neither loses the rollback target nor
-    undoes a rollback.
+    A version is not promoted once it or a later one has been live, so a rerun neither loses the rollback
+    target nor undoes a rollback or a later release.
     """
     newest = register_versions(schema).groupBy("prompt_name").agg(F.max("prompt_version").alias("staging_version"))
     registry = PromptRegistry(schema)
@@ -76,7 +116,7 @@ def register_and_promote(schema: TenantSchema, actor: str = DEFAULT_ACTOR, as_of
             F.max("prompt_version").alias("highest_released"),
         )
     )
-    pending = newest.join(releases, "prompt_name", "left").where("staging_version IS DISTINCT FROM highest_released")
+    pending = newest.join(releases, "prompt_name", "left").where("(staging_version <= highest_released) IS NOT TRUE")
     staging_moves = pending.selectExpr("prompt_name", "'staging' AS alias_name", "staging_version AS prompt_version")
     registry.add_moves(staging_moves.unionByName(promotion_moves(pending)), actor, as_of)
     return _submitted_prompts(registry)

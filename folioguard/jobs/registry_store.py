@@ -20,7 +20,7 @@ DEFAULT_ACTOR = "folioguard"
 
 @dataclass(frozen=True)
 class PromptRegistry:
-    """The registry of a schema. It reads as the input tables until its first change copies them.
+    """The registry of a schema. It reads as the input tables, if any, until its first change copies them.
 
     A version keeps the ``event_id`` of its submission. A move keeps whether it was ``accepted`` when it was
     stored, so that a rejected move does not come to life once its version number is given out.
@@ -32,13 +32,13 @@ class PromptRegistry:
         """All versions."""
         if self.schema.exists(VERSIONS):
             return self.schema.read(VERSIONS, f"{LAYOUTS['prompt_versions']}, event_id bigint")
-        return self.schema.source("prompt_versions").selectExpr("*", "bigint(NULL) AS event_id")
+        return self.schema.optional_source("prompt_versions").selectExpr("*", "bigint(NULL) AS event_id")
 
     def moves(self) -> DataFrame:
         """The accepted alias moves."""
         if self.schema.exists(MOVES):
             return self._stored_moves().where("accepted").drop("accepted")
-        return accepted_moves(self.schema.source("prompt_aliases"), self.schema.source("prompt_versions"))
+        return accepted_moves(*map(self.schema.optional_source, ("prompt_aliases", "prompt_versions")))
 
     def state(self, prompt_names: Sequence[str] | None = None) -> DataFrame:
         """The staging, production and previous version of the named prompts, or of all."""
@@ -61,7 +61,7 @@ class PromptRegistry:
         A move is dated no earlier than its alias's last one, so it takes effect even if clocks disagree.
         """
         is_copied = self.schema.exists(MOVES)
-        log = self._stored_moves() if is_copied else self.schema.source("prompt_aliases")
+        log = self._stored_moves() if is_copied else self.schema.optional_source("prompt_aliases")
         last_moved = log.groupBy(*ALIAS_KEY).agg(F.max("changed_at").alias("last_moved"))
         # A prompt's few new moves go into one file, so a reader sees all of them or none.
         together = wanted.join(last_moved, ALIAS_KEY, "left").repartition("prompt_name")
@@ -74,7 +74,7 @@ class PromptRegistry:
             F.lit(True).alias("accepted"),
         )
         if not is_copied:
-            moves = mark_accepted(log, self.schema.source("prompt_versions")).unionByName(moves)
+            moves = mark_accepted(log, self.schema.optional_source("prompt_versions")).unionByName(moves)
         self.schema.append(MOVES, moves)
 
     def _stored_moves(self) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioguard.operators.extraction import with_answer
+from folioguard.operators.relational import one_row
 from folioguard.operators.scoring import FORMAT_RULES, format_checks, score_grounding
 
 FEATURES = (*FORMAT_RULES, "grounded", "is_fenced", "has_document")
@@ -41,8 +42,7 @@ class JudgeProxy:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the weights, as one row, in a new folder."""
-        row = spark.range(0, 1, 1, 1).select(*(F.lit(weight).alias(name) for name, weight in self.weights.items()))
-        row.write.parquet(path)
+        one_row(spark).withColumns({name: F.lit(weight) for name, weight in self.weights.items()}).write.parquet(path)
 
     def score(self, responses: DataFrame) -> DataFrame:
         """Add ``yes_probability``. Responses near one half are the ones worth a call to the judge."""

@@ -21,8 +21,12 @@ from folioguard.functions.ratios import Ratio
 from folioguard.functions.text import preview, tenant_of
 from folioguard.functions.times import DAY, utc_date, within_last
 from folioguard.functions.verdicts import CORRECTNESS, GUIDELINES, yes_or_no
+from folioguard.operators.extraction import decode_replies
 from folioguard.operators.inference import Model
 from folioguard.operators.judging import judge_responses
+from folioguard.operators.parsing import parse_replies
+from folioguard.operators.prompts import VERSION_KEY, resolve_uris
+from folioguard.session import materialize
 
 GATE_ROWS = 100
 NO_DATA = "no_data"
@@ -64,14 +68,13 @@ def gate_records(gold: DataFrame) -> DataFrame:
     )
 
 
-def score_gold(gold: DataFrame) -> DataFrame:
+def score_gold(gold: DataFrame, keep: Sequence[str] = ("file_path", "extracted_at")) -> DataFrame:
     """Check each row against its whole text, giving ``failed_rules``, ``correctness`` and ``guidelines``."""
     lowered = gold.withColumn("_text", F.expr("lower(coalesce(full_text, ''))"))
     rules = _gate_rules()
-    checked = lowered.select("file_path", "extracted_at", *(rule.alias(name) for name, rule in rules.items()))
+    checked = lowered.select(*keep, *(rule.alias(name) for name, rule in rules.items()))
     return checked.select(
-        "file_path",
-        "extracted_at",
+        *keep,
         failed_names({name: F.col(name) for name in rules}).alias("failed_rules"),
         F.expr(" AND ".join(CORRECTNESS_RULES)).alias("correctness"),
         F.expr(" AND ".join(GUIDELINE_RULES)).alias("guidelines"),
@@ -125,6 +128,20 @@ def gate_tenant_days(gold: DataFrame, thresholds: Thresholds = Thresholds()) ->
     return gate_decisions(scored, ["tenant", "eval_day"], thresholds)
 
 
+def gate_prompt_versions(
+    replies: DataFrame, versions: DataFrame, moves: DataFrame, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
+    """One gate decision per prompt version, on all the live model calls that it made, failed ones included.
+
+    A version that passed its review but fails here is the one to roll back. Calls whose prompt cannot be
+    resolved are gated together, per name, under a null version.
+    """
+    calls = decode_replies(parse_replies(replies.where("extraction_result IS NOT NULL")))
+    # Each call is reduced to two flags before its prompt is looked up, so no text is read twice or shuffled.
+    scored = materialize(score_gold(calls, ["reply_id", "prompt_uri", "extracted_at"]).drop("failed_rules"))
+    return gate_decisions(resolve_uris(scored, versions, moves, "prompt_uri", "extracted_at"), VERSION_KEY, thresholds)
+
+
 def gate_decisions(scored: DataFrame, by: Sequence[str], thresholds: Thresholds) -> DataFrame:
     """Per group, both shares, whether they reach the thresholds, and the ``reason`` if not.
 

@@ -1,5 +1,7 @@
 """Calling a caller's language model from the executors, one call per row."""
 
+import random
+import time
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -20,6 +22,8 @@ class Model:
         call: Takes the prompt and the keywords ``system``, ``temperature`` and ``max_tokens``, and returns
             the answer or raises. It is sent to the executors, so it must be picklable.
         concurrency: Calls in flight in each task. The endpoint gets this times the number of running tasks.
+        retries: How often a call is made again after one of the ``transient`` errors.
+        backoff: The longest wait before the first retry, in seconds. It doubles with each further one.
         stop_on_error: Fail the job at the first failed call, instead of recording the error on its row.
     """
 
@@ -28,6 +32,9 @@ class Model:
     temperature: float = 0.0
     max_tokens: int = 1000
     concurrency: int = 1
+    retries: int = 0
+    backoff: float = 1.0
+    transient: tuple[type[Exception], ...] = (OSError,)
     stop_on_error: bool = False
 
     def answer(self, prompt: str | None) -> tuple[bytes | None, str | None]:
@@ -35,7 +42,7 @@ class Model:
         if prompt is None:
             return None, NO_TEXT
         try:
-            response = self.call(prompt, system=self.system, temperature=self.temperature, max_tokens=self.max_tokens)
+            response = self._call_patiently(prompt)
             if not isinstance(response, str):
                 raise TypeError(f"the model returned {type(response).__name__}, not text")
             return response.encode(), None
@@ -44,6 +51,16 @@ class Model:
                 raise
             return None, error_text(error)
 
+    def _call_patiently(self, prompt: str) -> str:
+        settings = {"system": self.system, "temperature": self.temperature, "max_tokens": self.max_tokens}
+        for retry in range(self.retries):
+            try:
+                return self.call(prompt, **settings)
+            except self.transient:
+                # A random wait keeps thousands of tasks from coming back at the same moment.
+                time.sleep(random.uniform(0, self.backoff * 2**retry))
+        return self.call(prompt, **settings)
+
 
 def call_model(rows: DataFrame, prompt: Column, model: Model) -> DataFrame:
     """Add ``response`` and ``error_message``, from one call per row. A null prompt makes no call.

@@ -11,23 +11,30 @@ from pyspark.sql import functions as F
 
 from folioguard.functions.columns import record
 from folioguard.operators.audit import flat_events, reads, succeeded
-from folioguard.operators.relational import lookup_join, union_all
+from folioguard.operators.relational import lookup_join, one_row, union_all
 from folioguard.session import materialize
 
+_DERIVE = "deriveTable"
+_TAG = "setColumnTag"
 _BEFORE_ALL_TIME = -(2**63)
 _MAX_HOPS = 2**31
 
 
+def catalog_changes(audit_log: DataFrame) -> DataFrame:
+    """The small part of the log that derives or tags tables, stored so that one scan serves all its readers."""
+    return materialize(audit_log.where(F.col("action_name").isin(_DERIVE, _TAG)))
+
+
 def derivations(audit_log: DataFrame) -> DataFrame:
     """One row per successful derivation of a ``target`` table from another ``source``, with its time."""
-    derived = flat_events(audit_log).where(succeeded() & (F.col("action_name") == "deriveTable"))
+    derived = flat_events(audit_log).where(succeeded() & (F.col("action_name") == _DERIVE))
     edges = derived.selectExpr("source_table AS source", "table_accessed AS target", "event_time")
     return edges.where("source != target")
 
 
 def tagged_tables(audit_log: DataFrame) -> DataFrame:
     """The ``table_name`` of each successful tagging of a column."""
-    tagged = flat_events(audit_log).where(succeeded() & (F.col("action_name") == "setColumnTag"))
+    tagged = flat_events(audit_log).where(succeeded() & (F.col("action_name") == _TAG))
     return tagged.selectExpr("table_accessed AS table_name").dropna()
 
 
@@ -53,13 +60,35 @@ def upstream_tables(edges: DataFrame) -> DataFrame:
     )
 
 
+def related_tables(edges: DataFrame, table: str) -> DataFrame:
+    """The tables in each ``direction`` from one table, 'upstream' or 'downstream', at their shortest ``depth``.
+
+    This keeps one row per table and direction, where ``upstream_tables`` lists every related pair.
+    """
+
+    def place(direction: str, name: Column) -> Column:
+        return record(direction=F.lit(direction), table_name=name)
+
+    source, target = F.col("source"), F.col("target")
+    ways = {"downstream": (source, target), "upstream": (target, source)}
+    steps = (record(source=place(way, start), target=place(way, end)) for way, (start, end) in ways.items())
+    starts = F.explode(F.array(*(place(way, F.lit(table)) for way in ways)))
+    nearest = _spread_least(
+        seeds=one_row(edges.sparkSession).select(starts.alias("table_name"), F.expr("0L AS label")),
+        links=edges.select(F.inline(F.array(*steps)), "event_time", F.expr("1L AS link")),
+        cross=_add_hops,
+        chain=_add_hops,
+    )
+    return nearest.where("label > 0").selectExpr("table_name.*", "int(label) AS depth")
+
+
 def untagged_copies(edges: DataFrame, tagged: DataFrame) -> DataFrame:
     """The untagged tables derived from a tagged one, with the nearest ``tagged_source`` and its ``hops``."""
     nearest = _spread_least(
         seeds=tagged.selectExpr("table_name", "named_struct('hops', 0L, 'source', table_name) AS label"),
         links=edges.withColumn("link", F.lit(1).cast("long")),
         cross=lambda label, hops: label.withField("hops", label["hops"] + hops),
-        chain=lambda first, second: F.when(first + second < _MAX_HOPS, first + second),
+        chain=_add_hops,
     )
     return nearest.where("label.hops > 0").selectExpr(
         "table_name", "label.source AS tagged_source", "int(label.hops) AS hops"
@@ -71,7 +100,7 @@ def exposed_tables(edges: DataFrame, origin: str) -> DataFrame:
 
     A derivation passes data on only if its source had been reached by then.
     """
-    start = edges.sparkSession.range(0, 1, 1, 1)
+    start = one_row(edges.sparkSession)
     instant = F.unix_micros("event_time")
     earliest = _spread_least(
         seeds=start.select(F.lit(origin).alias("table_name"), F.lit(_BEFORE_ALL_TIME).alias("label")),
@@ -101,6 +130,11 @@ def derived_data_readers(audit_log: DataFrame, origin: str) -> DataFrame:
     )
 
 
+def _add_hops(first: Column, second: Column) -> Column:
+    # A shortcut round a cycle would go on doubling until it overflows.
+    return F.when(first + second < _MAX_HOPS, first + second)
+
+
 def _spread_least(
     seeds: DataFrame,
     links: DataFrame,

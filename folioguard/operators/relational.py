@@ -3,12 +3,17 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 << 20
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """One row without columns, to select constants from. Unlike a local list, it starts no Python worker."""
+    return spark.range(0, 1, 1, 1).select()
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name."""
     return reduce(DataFrame.unionByName, frames)

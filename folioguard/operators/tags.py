@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 from folioguard.functions.columns import quoted
 from folioguard.functions.ratios import Ratio
 from folioguard.functions.text import matches
-from folioguard.operators.relational import union_all
+from folioguard.operators.relational import one_row, union_all
 
 TAG_KEY = "governance_pii"
 # The personal-data columns of the client table.
@@ -118,8 +118,7 @@ def _text_cells(name: str, rows: DataFrame) -> DataFrame:
     if not columns:
         return rows.limit(0).selectExpr("'' AS table_name", "'' AS column_name", "'' AS value")
     # One row of nulls counts for nothing, but keeps the columns of an empty table in the report.
-    blank_row = rows.sparkSession.range(0, 1, 1, 1).select()
-    padded = rows.select(*columns).unionByName(blank_row, allowMissingColumns=True)
+    padded = rows.select(*columns).unionByName(one_row(rows.sparkSession), allowMissingColumns=True)
     cells = padded.unpivot([], columns, "column_name", "value")
     return cells.select(F.lit(name).alias("table_name"), "column_name", F.trim("value").alias("value"))
 

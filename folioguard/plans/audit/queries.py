@@ -63,10 +63,15 @@ def trace_upstream_lineage(spark: SparkSession, folder: str) -> DataFrame:
     return lineage.upstream_tables(lineage.derivations(_log(spark, folder)))
 
 
+def trace_table_lineage(spark: SparkSession, folder: str, origin: str = CLIENT_TABLE) -> DataFrame:
+    """Everything upstream and downstream of one table, by default the client table, and how far away it is."""
+    return lineage.related_tables(lineage.derivations(_log(spark, folder)), origin)
+
+
 def untagged_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The tables derived from tagged personal data that carry no tag, and so escape the masks."""
-    log = _log(spark, folder)
-    return lineage.untagged_copies(lineage.derivations(log), lineage.tagged_tables(log))
+    changes = lineage.catalog_changes(_log(spark, folder))
+    return lineage.untagged_copies(lineage.derivations(changes), lineage.tagged_tables(changes))
 
 
 def derived_data_readers(spark: SparkSession, folder: str, origin: str = CLIENT_TABLE) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from folioguard.jobs import quality_gate, releases
 from folioguard.operators import gates, gold_checks
 from folioguard.plans.defaults import REPORT_TIME
+from folioguard.plans.inputs import read_registry
 from folioguard.sources.tables import read_table
 from folioguard.sources.tenant import TenantSchema
 
@@ -38,6 +39,12 @@ def daily_tenant_gates(spark: SparkSession, folder: str) -> DataFrame:
     return quality_gate.replay_daily_gates(TenantSchema.scratch(spark, folder))
 
 
+def gate_prompt_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The gate for every prompt version, on the live extractions that it made."""
+    replies = read_table(spark, folder, "service_replies", spread=True)
+    return gates.gate_prompt_versions(replies, *read_registry(spark, folder))
+
+
 def field_completeness(spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """How often each field is extracted per document type, on the last day and before."""
     return gold_checks.field_completeness(_gold(spark, folder), as_of)

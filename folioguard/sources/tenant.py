@@ -15,6 +15,8 @@ from folioguard.session import scratch_folder
 from folioguard.sources.folders import has_entries
 from folioguard.sources.tables import LAYOUTS, read_table, spread_if_few_files, stream_table, table_path
 
+CATALOG = "main"
+
 
 @dataclass(frozen=True)
 class TenantSchema:
@@ -40,6 +42,12 @@ class TenantSchema:
         """An input table."""
         return read_table(self.spark, self.inputs or self.location, table, spread)
 
+    def optional_source(self, table: str) -> DataFrame:
+        """An input table that a new tenant starts without. Where an ``inputs`` folder is named, it must be there."""
+        if self.inputs is None:
+            return self.read(table, LAYOUTS[table])
+        return self.source(table)
+
     def source_stream(self, table: str, max_files: int | None = None, spread: bool = False) -> DataFrame:
         """An input table as a stream."""
         rows = stream_table(self.spark, self.inputs or self.location, table, max_files)
@@ -110,6 +118,10 @@ class TenantSchema:
         """Create the schema in the SQL catalog if it is missing."""
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(self.name)} LOCATION {sql_text(self.location)}")
 
+    def full_name(self, table: str) -> str:
+        """The name by which the access log and the lineage know a table of this schema."""
+        return f"{CATALOG}.{self.name}.{table}"
+
     def sql_name(self, table: str) -> str:
         """The name under which SQL finds a table or view of this schema."""
         return f"{quoted(self.name)}.{quoted(table)}"

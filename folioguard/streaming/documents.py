@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from folioguard.jobs.lineage import record_lineage
 from folioguard.jobs.registry_store import PromptRegistry
 from folioguard.operators.expectations import expect, expectation_counts, gold_rules, silver_rules
 from folioguard.operators.extraction import decode_replies, extract_by_rule, extract_with_model, extractor_name
@@ -164,6 +165,8 @@ def process_folder(
 def process_batch(schema: TenantSchema, stages: Stages, sightings: DataFrame, batch_id: int) -> None:
     """Take one batch of files through all stages. With a whole table as batch 0, this is the batch job."""
     store = partial(_store_batch, schema, batch_id)
+    if batch_id == 0:
+        record_lineage(schema, {SILVER: BRONZE, PARSED: SILVER, GOLD: SILVER})
 
     files = distinct_files(sightings, *stages.extensions)
     if batch_id > 0 and schema.exists(BRONZE):

@@ -125,7 +125,7 @@ def run_sql(folder: str, statement: str) -> pa.Table:
         for table in LAYOUTS:
             path = Path(folder) / f"{table}.parquet"
             connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
-        return connection.execute(statement).to_arrow_table()
+        return connection.sql(statement).to_arrow_table()
 
 
 def assert_same_rows(actual, expected) -> None:

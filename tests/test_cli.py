@@ -37,3 +37,32 @@ def test_the_gate_hands_on_its_result_and_fails_the_task_on_poor_quality(tables,
     assert json.loads(capsys.readouterr().out)["avg_correctness"] == 0.5
     assert main(command) == 1
     assert "Correctness 0.500 < 0.7" in capsys.readouterr().err
+
+
+def test_a_new_tenant_goes_from_an_empty_schema_to_published_extractions(spark, schema, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for country in ("Ireland", "Japan"):
+        text = f"Trade Confirmation\nClient Name: Alder\nJurisdiction: {country}\nContact: alder@example.com"
+        (landing / f"{country}.txt").write_text(text)
+
+    def run(job, *options):
+        assert main(["run", job, "--schema", schema.name, "--location", schema.location, *options]) == 0
+
+    prompt = ["--prompt-name", f"main.{schema.name}.doc_extractor"]
+    run("register_prompt", *prompt, "--tags", '{"use_case": "trades"}')
+    run("set_alias", *prompt, "--alias", "production", "--version", "1")
+    run("process_folder", "--folder", str(landing), "--model", "folioguard.models.offline:scan_reader")
+    run("run_quality_gate")
+    run("publish_gold")
+    run("trace_table", "--table", "gold_extracted_entities", "--output", str(tmp_path / "lineage"))
+
+    published = spark.table(schema.sql_name("gold_governed_entities"))
+    assert rows(published, "doc_type", "client_name", "jurisdiction_code") == [("Trade Confirmation", "Alder", "EU")]
+    assert "full_text" not in published.columns
+    assert rows(schema.read("quality_gate_history"), "num_records", "gate_passed") == [(2, True)]
+    assert rows(spark.read.parquet(str(tmp_path / "lineage"))) == [
+        ("downstream", schema.full_name("gold_governed_entities"), 1),
+        ("upstream", schema.full_name("bronze_raw_documents"), 2),
+        ("upstream", schema.full_name("silver_parsed_documents"), 1),
+    ]

@@ -104,6 +104,25 @@ def test_one_rows_failure_does_not_affect_another(spark, concurrency):
     assert all((row["response"] is None) != (row["error_message"] is None) for row in answers.values())
 
 
+@pytest.mark.parametrize(
+    ("errors", "expected"),
+    [
+        ([TimeoutError("busy")] * 2, (b"{}", None)),
+        ([TimeoutError("busy")] * 3, (None, "busy")),
+        ([ValueError("input too long")], (None, "input too long")),
+    ],
+)
+def test_only_transient_errors_are_retried_and_only_so_often(errors, expected):
+    waiting = list(errors)
+
+    def endpoint(prompt, **settings):
+        if waiting:
+            raise waiting.pop()
+        return "{}"
+
+    assert Model(endpoint, retries=2, backoff=0).answer("prompt") == expected
+
+
 def test_the_strict_mode_stops_at_an_error(spark):
     prompts = frame(spark, "prompt string", [("good",), ("bad",)])
     with pytest.raises(PythonException, match="took too long"):

@@ -85,3 +85,15 @@ def test_exposure_only_travels_forward_in_time(spark, stored_passes, edges):
 def test_a_copy_made_before_its_source_was_exposed_is_clean(spark):
     edges = [("origin", "a", 5), ("a", "early", 4), ("a", "same time", 5), ("early", "below", 9)]
     assert rows(lineage.exposed_tables(edge_frame(spark, edges), "origin"), "table_name") == [("a",), ("same time",)]
+
+
+@pytest.mark.parametrize("edges", [GRAPHS["ring"], GRAPHS["sparse"]], ids=["ring", "sparse"])
+def test_one_table_is_traced_in_both_directions(spark, edges):
+    start, backwards = edges[0][1], [(target, source, hour) for source, target, hour in edges]
+    expected = [
+        (direction, table, depth)
+        for direction, graph in {"downstream": edges, "upstream": backwards}.items()
+        for table, depth in distances_from(start, graph).items()
+        if depth
+    ]
+    assert rows(lineage.related_tables(edge_frame(spark, edges), start)) == sorted(expected)

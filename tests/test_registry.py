@@ -2,7 +2,15 @@
 
 import pytest
 
-from folioguard.jobs.registry import REJECTED_SUBMISSIONS, register_and_promote, register_versions, roll_back, set_alias
+from folioguard.jobs.registry import (
+    REJECTED_SUBMISSIONS,
+    load_prompt,
+    register_and_promote,
+    register_prompt,
+    register_versions,
+    roll_back,
+    set_alias,
+)
 from folioguard.jobs.registry_store import MOVES, VERSIONS, PromptRegistry
 from folioguard.jobs.releases import AUDIT, ReleaseBlocked, review_releases
 from folioguard.models.offline import scan_reader
@@ -73,6 +81,22 @@ def test_an_alias_moves_only_to_a_version_that_exists(spark, tables, schema):
     assert schema.read(MOVES).count() == 1
 
 
+def test_a_prompt_registered_by_hand_keeps_its_tags_and_outlives_a_rerun_of_the_job(tables, schema):
+    tables.add("access_audit", [submission(1, "p")])
+    register_and_promote(schema, as_of=NOW)
+    added = register_prompt(schema, "p", "it's ${x} {{doc_text}}", "by hand", {"use_case": "kiid"}, "desk")
+    assert rows(added, "prompt_version", "tags") == [(2, [("author", "desk"), ("use_case", "kiid")])]
+    set_alias(schema, "p", "production", 2)
+    assert rows(register_and_promote(schema), "production_version") == [(2,)]
+
+    assert rows(load_prompt(schema, "prompts:/p@production"), "template") == [("it's ${x} {{doc_text}}",)]
+    assert rows(load_prompt(schema, "prompts:/p@production", NOW), "prompt_version") == [(1,)]
+    with pytest.raises(LookupError, match="unknown_version"):
+        load_prompt(schema, "prompts:/p/3")
+    with pytest.raises(ValueError, match="template too long"):
+        register_prompt(schema, "p", "x" * 100_001)
+
+
 def test_only_the_named_prompts_are_rolled_back(tables, schema):
     held = {"production": 2, "production_previous": 1}
     add_prompts(tables, {"a": held, "b": held, "c": {"production": 1}})
