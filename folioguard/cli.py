@@ -1,4 +1,4 @@
-"""The command line: list the named queries, run one, or run a job on a tenant's schema.
+"""The command line: list the named queries, run one, or run a job or a SQL statement on a tenant's schema.
 
 A failed quality gate or a blocked release ends with exit status 1, so that a scheduler skips later tasks.
 """
@@ -90,8 +90,10 @@ OPTIONS = {
     "parser": {"type": resolve_name, "help": "the parser for PDFs and scans, as module:name"},
     "prompt_name": {"help": "a prompt's full name"},
     "prompt_names": {"nargs": "+", "help": "the prompts' full names; all by default"},
+    "retry_failed": {"action": "store_true", "help": "also try again the files that could not be parsed"},
     "run_name": {"help": "the name under which verdicts are stored"},
     "source": {"help": "the table to copy"},
+    "statement": {"help": "a Spark SQL statement"},
     "table": {"help": "a table of the schema"},
     "tag_key": {"help": "the key of the personal-data tags"},
     "tags": {"type": json.loads, "help": "the version's tags, as a JSON object"},
@@ -131,6 +133,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
+def sql(schema: TenantSchema, statement: str) -> DataFrame:
+    """Run a SQL statement in which the schema's tables and policy views are ``<schema>.<table>``."""
+    client_tables.open_for_sql(schema)
+    return schema.spark.sql(statement)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="folioguard", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -143,13 +151,18 @@ def _parser() -> argparse.ArgumentParser:
 
     jobs = commands.add_parser("run", help="run a job on a schema").add_subparsers(metavar="JOB", required=True)
     for job in JOBS:
-        command = _add_command(jobs, job, leading=1)
-        command.add_argument("--schema", required=True, help="the schema's name in the SQL catalog")
-        command.add_argument("--location", required=True, help="the shared folder of the schema's tables")
-        command.add_argument("--inputs", help="the folder of the input tables, if it is another")
+        _add_schema_command(jobs, job)
+    _add_schema_command(commands, sql)
     return parser
 
 
+def _add_schema_command(commands, function: Callable) -> None:
+    command = _add_command(commands, function, leading=1)
+    command.add_argument("--schema", required=True, help="the schema's name in the SQL catalog")
+    command.add_argument("--location", required=True, help="the shared folder of the schema's tables")
+    command.add_argument("--inputs", help="the folder of the input tables, if it is another")
+
+
 def _add_command(commands, function: Callable, leading: int) -> argparse.ArgumentParser:
     """A command with an option for each known parameter of the function, after the ``leading`` ones."""
     command = commands.add_parser(function.__name__, help=_summary(function), description=function.__doc__)

@@ -73,6 +73,16 @@ def publish_client_views(schema: TenantSchema) -> DataFrame:
     return schema.spark.table(schema.sql_name(GOVERNED_VIEW))
 
 
+def open_for_sql(schema: TenantSchema) -> None:
+    """Make all the schema's stored tables readable from SQL, the policy copies through their policies only."""
+    schema.create()
+    for table in schema.tables():
+        if table in POLICY_COPIES:
+            publish_view(schema, table, schema.path(table), POLICY_COPIES[table])
+        else:
+            schema.register(table)
+
+
 def publish_in_session(rows: DataFrame, view: str, policy: Policy) -> DataFrame:
     """Like ``publish_view``, for any DataFrame and for this session only."""
     spark = rows.sparkSession

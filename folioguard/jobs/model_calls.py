@@ -17,14 +17,14 @@ def answer_prompts(
 ) -> DataFrame:
     """Send each row's ``prompt_text`` to the model, and append the response or the error to ``table``.
 
-    ``prompts`` has one row per key. Keys that were answered in an earlier run make no call, and failed
-    ones are tried again. Returns each key's last stored attempt.
+    ``prompts`` has one row per key. Keys that were answered in an earlier run, even one that died, make
+    no call, and failed ones are tried again. Returns each key's last stored attempt.
     """
     is_rerun = schema.exists(table)
     if is_rerun:
         prompts = prompts.join(schema.read(table).where("response IS NOT NULL"), list(keys), "left_anti")
     attempts = call_model(prompts, F.col("prompt_text"), model).drop("prompt_text")
     attempts = attempts.withColumn("called_at", F.current_timestamp())
-    schema.append(table, attempts)
+    schema.append(table, attempts, keep_partial=True)
     stored = schema.read(table, attempts.schema)
     return latest_per_key(stored, keys, ["called_at"]) if is_rerun else stored

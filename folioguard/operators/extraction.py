@@ -10,17 +10,19 @@ from folioguard.functions.text import matches, render_prompt, strip_fences, tena
 from folioguard.operators.inference import Model, call_model
 from folioguard.operators.parsing import FILE_KEY, is_extractable, parse_replies
 from folioguard.operators.relational import lookup_join
+from folioguard.sources.tables import CATALOG
 
 INVALID_JSON = "invalid JSON"
-# The registry name of a tenant's extraction prompt, with the tenant as its group.
-EXTRACTOR_NAME_PATTERN = r"\Amain\.([^.]+)\.doc_extractor\z"
+# A tenant's extraction prompt, and its full name in the registry with the tenant as its group.
+EXTRACTOR = "doc_extractor"
+EXTRACTOR_NAME_PATTERN = rf"\A{CATALOG}\.([^.]+)\.{EXTRACTOR}\z"
 # The stages that a file can reach, in order.
 FUNNEL_STAGES = ("uploaded", "answered", "parsed", "extractable", "extracted")
 
 
 def extractor_name(tenant: Column) -> Column:
     """The registry name of a tenant's extraction prompt."""
-    return F.concat(F.lit("main."), tenant, F.lit(".doc_extractor"))
+    return F.concat(F.lit(f"{CATALOG}."), tenant, F.lit(f".{EXTRACTOR}"))
 
 
 def with_answer(rows: DataFrame, response: Column) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from folioguard.functions.fields import GOLD_FIELDS
 from folioguard.functions.labels import asset_class, management_company
 from folioguard.functions.times import utc_date
+from folioguard.jobs.document_stages import model_stages
 from folioguard.jobs.documents import extract_replies, write_review_queue
 from folioguard.jobs.model_calls import answer_prompts
 from folioguard.models.document_type import DocumentTypeClassifier
@@ -38,7 +39,7 @@ def process_documents_with_model(
     spark: SparkSession, folder: str, model: Model = Model(scan_reader), parser: Parser = read_pdf_text
 ) -> DataFrame:
     """Stream uploads of every format to gold, with a caller's parser and model and the production prompts."""
-    stages = documents.model_stages(model, read_production_prompts(spark, folder), parser)
+    stages = model_stages(model, read_production_prompts(spark, folder), parser)
     return documents.process_documents(TenantSchema.scratch(spark, folder), stages)
 
 

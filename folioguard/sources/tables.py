@@ -52,6 +52,8 @@ LAYOUTS = {
         correctness_threshold double, guidelines_threshold double, gate_passed boolean""",
 }
 
+# The catalog that holds every tenant's schema.
+CATALOG = "main"
 # The tables that the document job writes and that other jobs read.
 BRONZE = "bronze_raw_documents"
 SILVER = "silver_parsed_documents"

@@ -6,16 +6,13 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from folioguard.functions.columns import quoted, sql_text
-from folioguard.operators.relational import within_span
+from folioguard.operators.relational import broadcast_if_small, within_span
 from folioguard.session import scratch_folder
-from folioguard.sources.folders import has_entries
-from folioguard.sources.tables import LAYOUTS, read_table, spread_if_few_files, stream_table, table_path
-
-CATALOG = "main"
+from folioguard.sources.folders import entries, has_entries
+from folioguard.sources.tables import CATALOG, LAYOUTS, read_table, spread_if_few_files, stream_table, table_path
 
 
 @dataclass(frozen=True)
@@ -65,6 +62,11 @@ class TenantSchema:
         """Whether the table has been written."""
         return has_entries(self.spark, self.path(table))
 
+    def tables(self) -> list[str]:
+        """The names of the stored tables."""
+        stored = {name.removesuffix(".parquet") for name, _ in entries(self.spark, self.location)}
+        return sorted(filter(self.exists, stored))
+
     def read(self, table: str, layout: StructType | str | None = None) -> DataFrame:
         """A stored table. Given its layout, no file is opened for it and a missing table reads as empty."""
         if layout is None:
@@ -76,11 +78,17 @@ class TenantSchema:
         """The stored rows that lie within the range that ``rows`` have in a time or id column."""
         return within_span(self.read(table), rows, column)
 
-    def unstored(self, table: str, rows: DataFrame, keys: Sequence[str], span: str) -> DataFrame:
-        """The rows whose key the table lacks. ``span`` is a time or id column on which equal keys agree."""
+    def unstored(self, table: str, rows: DataFrame, keys: Sequence[str], span: str, wide: bool = False) -> DataFrame:
+        """The rows whose key the table lacks. ``span`` is a time or id column on which equal keys agree.
+
+        For ``wide`` rows the keys are matched first. Usually few are stored, and the rows then need no shuffle.
+        """
         if not self.exists(table):
             return rows
-        return rows.join(self.read_span(table, rows, span), list(keys), "left_anti").select(*rows.columns)
+        stored = self.read_span(table, rows, span).select(*keys)
+        if wide:
+            stored = broadcast_if_small(stored.join(rows, list(keys), "left_semi"))
+        return rows.join(stored, list(keys), "left_anti").select(*rows.columns)
 
     def log(self, table: str) -> DataFrame:
         """A log that is an input and that jobs add to: the supplied rows, if any, and the appended ones."""
@@ -93,9 +101,13 @@ class TenantSchema:
         writer.parquet(self.path(table), mode="overwrite", partitionBy=partition_by)
         return self.spark.read.schema(rows.schema).parquet(self.path(table))
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows to the table, creating it on first use."""
-        rows.write.parquet(self.path(table), mode="append")
+    def append(self, table: str, rows: DataFrame, keep_partial: bool = False) -> None:
+        """Add rows to the table, creating it on first use.
+
+        With ``keep_partial``, the rows of each finished task stay even if the write as a whole fails.
+        """
+        options = {"mapreduce.fileoutputcommitter.algorithm.version": "2"} if keep_partial else {}
+        rows.write.options(**options).parquet(self.path(table), mode="append")
 
     def append_new(self, table: str, rows: DataFrame, keys: Sequence[str], span: str) -> None:
         """Add the ``unstored`` rows, so that repeating the call changes nothing."""

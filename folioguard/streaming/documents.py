@@ -1,142 +1,57 @@
-"""The document job: arriving files go through bronze, silver and a durable parsed table to gold.
+"""The document job on a stream of arriving files, and the durable tables that follow files and parser replies."""
 
-Each stage of a batch is stored under the batch's id, and the next stage reads it from there. So a file is
-parsed and sent to the model once, and a repeated batch replaces its own earlier output.
-"""
-
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioguard.jobs.lineage import record_lineage
+from folioguard.jobs.document_stages import (
+    GOLD_COLUMNS,
+    GOLD_LAYOUT,
+    Stages,
+    hosted_stages,
+    local_stages,
+    model_stages,
+    process_batch,
+    process_new_files,
+    retry_failed_files,
+)
 from folioguard.jobs.registry_store import PromptRegistry
-from folioguard.operators.expectations import expect, expectation_counts, gold_rules, silver_rules
-from folioguard.operators.extraction import decode_replies, extract_by_rule, extract_with_model, extractor_name
+from folioguard.operators.extraction import EXTRACTOR
 from folioguard.operators.inference import Model
-from folioguard.operators.parsing import (
-    FILE_KEY,
-    Parser,
-    distinct_files,
-    is_extractable,
-    latest_replies,
-    parse_documents,
-    parse_replies,
-)
-from folioguard.operators.relational import broadcast_if_small, within_span
-from folioguard.session import session_settings
+from folioguard.operators.parsing import FILE_KEY, Parser, parse_replies
+from folioguard.operators.relational import broadcast_if_small
+from folioguard.session import materialize, session_settings
 from folioguard.sources.files import FILES_PER_BATCH, small_file_settings, stream_files
-from folioguard.sources.tables import BRONZE, GOLD, PARSED, SILVER
+from folioguard.sources.tables import GOLD
 from folioguard.sources.tenant import TenantSchema
 from folioguard.streaming.sinks import Flow
 
-EXPECTATION_COUNTS = "expectation_counts"
 LANDED_FILES = "bronze_landed_files"
 PARSED_REPLIES = "parsed_replies"
 
-GOLD_COLUMNS = {
-    "file_path": "string",
-    "file_modified_at": "timestamp",
-    "full_text": "string",
-    "doc_type": "string",
-    "fund_name": "string",
-    "isin": "string",
-    "risk_rating": "int",
-    "ongoing_charges": "string",
-    "doc_date": "string",
-    "client_name": "string",
-    "jurisdiction": "string",
-    "compliance_status": "string",
-    "extraction_error": "string",
-    "page_count": "int",
-    "parsed_at": "timestamp",
-    "extracted_at": "timestamp",
-}
-
-
-@dataclass(frozen=True)
-class Stages:
-    """The two costly steps of the job.
-
-    Attributes:
-        parse: Takes bronze rows and gives parsed documents, with ``parsed_at`` and without the bytes.
-        extract: Takes silver rows and adds the gold fields, the errors and ``extracted_at``.
-        extensions: The kinds of file to take in; all if empty.
-    """
-
-    parse: Callable[[DataFrame], DataFrame]
-    extract: Callable[[DataFrame], DataFrame]
-    extensions: Sequence[str] = ()
-
-
-def local_stages(parser: Parser | None = None) -> Stages:
-    """Parse text and HTML in Spark and other formats with ``parser``, if given; extract by rule."""
-
-    def parse(files: DataFrame) -> DataFrame:
-        return parse_documents(files, parser).withColumn("parsed_at", F.current_timestamp())
-
-    def extract(documents: DataFrame) -> DataFrame:
-        return extract_by_rule(documents).selectExpr(
-            "*", "string(NULL) AS error_message", "string(NULL) AS extraction_error", "now() AS extracted_at"
-        )
-
-    return Stages(parse, extract)
-
-
-def model_stages(
-    model: Model, prompts: DataFrame, parser: Parser | None = None, prompt_name: Column | None = None
-) -> Stages:
-    """Parse like ``local_stages``, and extract like ``extract_with_model``."""
-
-    def extract(documents: DataFrame) -> DataFrame:
-        extracted = extract_with_model(documents, prompts, model, prompt_name)
-        return extracted.withColumn("extracted_at", F.current_timestamp())
-
-    return Stages(local_stages(parser).parse, extract)
-
-
-def hosted_stages(replies: DataFrame) -> Stages:
-    """Take in PDFs only, and let each file's last reply stand for the hosted parser and model.
-
-    The model's answer is kept beside the text in silver, so texts are shuffled once. A file without a reply
-    stays in silver with an error, and a full refresh looks for its reply again.
-    """
-
-    def parse(files: DataFrame) -> DataFrame:
-        attempts = within_span(replies.drop("prompt_uri"), files, "file_modified_at")
-        parsed = parse_replies(files.drop("content").join(latest_replies(attempts).hint("merge"), FILE_KEY, "left"))
-        return parsed.withColumn("parse_error", F.expr("IF(reply_id IS NULL, 'no reply from parser', parse_error)"))
-
-    def extract(documents: DataFrame) -> DataFrame:
-        return decode_replies(documents.where("extraction_result IS NOT NULL"))
-
-    return Stages(parse, extract, ["pdf"])
-
 
 def process_documents(
-    schema: TenantSchema, stages: Stages, files: DataFrame | None = None, full_refresh: bool = False
+    schema: TenantSchema, stages: Stages, full_refresh: bool = False, retry_failed: bool = False
 ) -> DataFrame:
-    """Take the new files of a stream, by default ``raw_documents``, through to gold, and return gold.
+    """Take the new files of the ``raw_documents`` stream through to gold, and return gold.
 
     A full refresh rebuilds bronze, silver and gold from the start of the stream. The durable parsed table
-    outlives it, and files that are in there are not parsed again. A schema has one document job.
+    outlives it, and files that are in there are not parsed again. With ``retry_failed``, the files that
+    no run could parse then get another attempt. A schema has one document job.
     """
-    stream = schema.source_stream("raw_documents") if files is None else files
-    Flow.into(schema, GOLD, full_refresh).each_batch(stream, partial(process_batch, schema, stages))
-    layout = ", ".join(f"{name} {kind}" for name, kind in GOLD_COLUMNS.items())
-    return schema.read(GOLD, layout).select(*GOLD_COLUMNS)
+    return _run(schema, stages, schema.source_stream("raw_documents"), process_batch, full_refresh, retry_failed)
 
 
-def process_pdf_documents(schema: TenantSchema, full_refresh: bool = False) -> DataFrame:
+def process_pdf_documents(schema: TenantSchema, full_refresh: bool = False, retry_failed: bool = False) -> DataFrame:
     """The document job for PDFs that a hosted parser and model have answered in ``service_replies``."""
-    return process_documents(schema, hosted_stages(schema.source("service_replies")), full_refresh=full_refresh)
+    return process_documents(schema, hosted_stages(schema.source("service_replies")), full_refresh, retry_failed)
 
 
 def process_text_documents(schema: TenantSchema, full_refresh: bool = False) -> DataFrame:
     """The document job without outside services. Files other than text and HTML stop in silver."""
-    return process_documents(schema, local_stages(), full_refresh=full_refresh)
+    return process_documents(schema, local_stages(), full_refresh)
 
 
 def process_folder(
@@ -147,6 +62,7 @@ def process_folder(
     prompt_name: str | None = None,
     max_files: int = FILES_PER_BATCH,
     full_refresh: bool = False,
+    retry_failed: bool = False,
 ) -> DataFrame:
     """The document job for the files of a landing folder.
 
@@ -156,31 +72,11 @@ def process_folder(
     if model is None:
         stages = local_stages(parser)
     else:
-        name = extractor_name(F.lit(schema.name)) if prompt_name is None else F.lit(prompt_name)
-        stages = model_stages(model, PromptRegistry(schema).production_prompts(), parser, name)
+        name = prompt_name or schema.full_name(EXTRACTOR)
+        stages = model_stages(model, _production_prompt(schema, name), parser, F.lit(name))
     with session_settings(schema.spark, small_file_settings(schema.spark)):
-        return process_documents(schema, stages, stream_files(schema.spark, folder, max_files), full_refresh)
-
-
-def process_batch(schema: TenantSchema, stages: Stages, sightings: DataFrame, batch_id: int) -> None:
-    """Take one batch of files through all stages. With a whole table as batch 0, this is the batch job."""
-    store = partial(_store_batch, schema, batch_id)
-    if batch_id == 0:
-        record_lineage(schema, {SILVER: BRONZE, PARSED: SILVER, GOLD: SILVER})
-
-    files = distinct_files(sightings, *stages.extensions)
-    if batch_id > 0 and schema.exists(BRONZE):
-        earlier = schema.read_span(BRONZE, sightings, "file_modified_at").where(F.col("batch_id") < batch_id)
-        files = files.join(earlier, FILE_KEY, "left_anti")
-    bronze = store(BRONZE, files.withColumn("ingested_at", F.current_timestamp()))
-
-    silver = store(SILVER, expect(_parse_or_recall(schema, stages, bronze), "silver", silver_rules()))
-    documents = silver.drop("expectations")
-    schema.append_new(PARSED, documents.where("parse_error IS NULL"), FILE_KEY, "file_modified_at")
-
-    extracted = expect(stages.extract(documents.where(is_extractable())), "gold", gold_rules())
-    gold = store(GOLD, extracted.select(*GOLD_COLUMNS, "expectations"))
-    store(EXPECTATION_COUNTS, expectation_counts(silver.select("expectations").union(gold.select("expectations"))))
+        files = stream_files(schema.spark, folder, max_files)
+        return _run(schema, stages, files, process_new_files, full_refresh, retry_failed)
 
 
 def persist_parsed_replies(schema: TenantSchema, full_refresh: bool = False, max_files: int | None = None) -> DataFrame:
@@ -194,7 +90,8 @@ def persist_parsed_replies(schema: TenantSchema, full_refresh: bool = False, max
         return parsed.select("reply_id", *FILE_KEY, "full_text", "page_count", "parsed_at")
 
     def persist(batch: DataFrame, _: int) -> None:
-        schema.append(PARSED_REPLIES, successes(schema.unstored(PARSED_REPLIES, batch, ["reply_id"], "reply_id")))
+        new = schema.unstored(PARSED_REPLIES, batch, ["reply_id"], "reply_id", wide=True)
+        schema.append(PARSED_REPLIES, successes(new))
 
     stream = schema.source_stream("service_replies", max_files, spread=True)
     parses = stream.select("reply_id", *FILE_KEY, "parsed_at", "parsed_result")
@@ -209,16 +106,18 @@ def ingest_folder(schema: TenantSchema, folder: str, max_files: int = FILES_PER_
         return Flow.into(schema, LANDED_FILES).append(files)
 
 
-def _parse_or_recall(schema: TenantSchema, stages: Stages, bronze: DataFrame) -> DataFrame:
-    files = bronze.drop("file_size_bytes")
-    if not schema.exists(PARSED):
-        return stages.parse(files)
-    recalled = schema.read_span(PARSED, files, "file_modified_at").join(files, FILE_KEY, "left_semi")
-    unparsed = files.join(broadcast_if_small(recalled.select(*FILE_KEY)), FILE_KEY, "left_anti")
-    return stages.parse(unparsed).unionByName(recalled, allowMissingColumns=True)
-
-
-def _store_batch(schema: TenantSchema, batch_id: int, table: str, rows: DataFrame) -> DataFrame:
-    if batch_id == 0 and schema.exists(table):
-        return schema.replace(table, rows.withColumn("batch_id", F.lit(0)), "batch_id").drop("batch_id")
-    return schema.replace_partition(table, "batch_id", batch_id, rows)
+def _run(
+    schema: TenantSchema, stages: Stages, files: DataFrame, process: Callable, full_refresh: bool, retry_failed: bool
+) -> DataFrame:
+    Flow.into(schema, GOLD, full_refresh).each_batch(files, partial(process, schema, stages))
+    if retry_failed:
+        retry_failed_files(schema, stages)
+    return schema.read(GOLD, GOLD_LAYOUT).select(*GOLD_COLUMNS)
+
+
+def _production_prompt(schema: TenantSchema, name: str) -> DataFrame:
+    """The prompt's live version, looked up once for all batches. Without one, no file should be taken in."""
+    prompt = materialize(PromptRegistry(schema).production_prompts().where(F.col("prompt_name") == name))
+    if prompt.isEmpty():
+        raise LookupError(f"{name} has no production version")
+    return broadcast_if_small(prompt)

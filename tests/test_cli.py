@@ -66,3 +66,15 @@ def test_a_new_tenant_goes_from_an_empty_schema_to_published_extractions(spark,
         ("upstream", schema.full_name("bronze_raw_documents"), 2),
         ("upstream", schema.full_name("silver_parsed_documents"), 1),
     ]
+
+
+def test_sql_reads_stored_tables_by_name_and_policy_copies_through_their_policy(spark, tables, schema, capsys):
+    clients = [{"client_email": "ada@example.com", "jurisdiction": code} for code in ("UK", "US")]
+    tables.add("client_documents", clients)
+    place = ["--schema", schema.name, "--location", schema.location, "--inputs", tables.folder]
+    assert main(["run", "setup_client_tables", *place]) == 0
+    capsys.readouterr()
+    total = f"SELECT count(*) FROM {schema.name}.client_documents"
+    statement = f"SELECT client_email || ' of ' || ({total}) AS shown FROM {schema.name}.client_documents_governed"
+    assert main(["sql", *place, "--statement", statement]) == 0
+    assert capsys.readouterr().out.count("a***@***.com of 2") == 1

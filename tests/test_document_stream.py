@@ -5,8 +5,10 @@ import os
 from dataclasses import replace
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
+from folioguard.jobs.document_stages import EXPECTATION_COUNTS, hosted_stages, local_stages, process_batch
 from folioguard.models.offline import scan_reader
 from folioguard.operators.inference import Model
 from folioguard.plans.documents import queries
@@ -14,11 +16,8 @@ from folioguard.sources.files import read_files
 from folioguard.sources.tables import BRONZE, GOLD, PARSED, SILVER
 from folioguard.sources.tenant import TenantSchema
 from folioguard.streaming.documents import (
-    EXPECTATION_COUNTS,
     ingest_folder,
-    local_stages,
     persist_parsed_replies,
-    process_batch,
     process_documents,
     process_folder,
     process_pdf_documents,
@@ -41,6 +40,10 @@ def reply(number, path, text=REPORT, error=None, response='{"client_name": "Alde
     return number, path, NOW, NOW, json.dumps(parsed), None, NOW, result
 
 
+def crash(documents):
+    raise ConnectionError("stopped before gold")
+
+
 def test_text_documents_of_the_sample_tables(spark, sample_folder):
     expected = []
     files = run_sql(sample_folder, "SELECT DISTINCT file_path, file_modified_at, content FROM raw_documents")
@@ -100,9 +103,6 @@ def test_no_file_is_parsed_twice_after_a_crash_or_a_full_refresh(tables, schema,
             parsed.write(plain.labelled_fields(data.decode())["client_name"])
         return [data.decode()], 1
 
-    def crash(documents):
-        raise ConnectionError("stopped before gold")
-
     stages = local_stages(parser)
     tables.add("raw_documents", [upload("a.pdf", "A")])
     process_documents(schema, stages)
@@ -139,6 +139,34 @@ def test_a_pdf_takes_its_last_reply_and_a_refresh_finds_a_late_one(tables, schem
     assert keyed(refreshed, "file_path", "client_name") == {"retried.PDF": None, "late.pdf": "Alder"}
 
 
+def test_a_retry_takes_up_late_replies_once_even_if_it_stops_halfway(tables, schema):
+    tables.add("raw_documents", [upload(name) for name in ("prompt.pdf", "late.pdf", "busy.pdf", "never.pdf")])
+    tables.add("service_replies", [reply(1, "prompt.pdf"), reply(2, "busy.pdf", error="busy")])
+    assert rows(process_pdf_documents(schema), "file_path") == [("prompt.pdf",)]
+
+    tables.add("service_replies", [reply(3, "late.pdf"), reply(4, "busy.pdf")])
+    with pytest.raises(ConnectionError, match="stopped before gold"):
+        stages = replace(hosted_stages(schema.source("service_replies")), extract=crash)
+        process_documents(schema, stages, retry_failed=True)
+    for _ in range(2):
+        gold = process_pdf_documents(schema, retry_failed=True)
+        assert rows(gold, "file_path") == [("busy.pdf",), ("late.pdf",), ("prompt.pdf",)]
+    attempts = keyed(schema.read(SILVER).groupBy("file_path").count(), "file_path", "count")
+    assert attempts == {"prompt.pdf": 1, "late.pdf": 2, "busy.pdf": 2, "never.pdf": 3}
+    assert schema.read(PARSED).count() == 3
+
+
+def test_a_worker_that_dies_in_the_middle_of_a_stage_neither_loses_nor_repeats_a_file(tables, schema):
+    def parser(data):
+        if b"Birch" in data and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return [data.decode()], 1
+
+    tables.add("raw_documents", [upload("a.pdf"), upload("b.pdf", "Birch"), upload("c.txt", "Cedar")])
+    assert rows(process_documents(schema, local_stages(parser)), "client_name") == [("Alder",), ("Birch",), ("Cedar",)]
+    assert set(rows(schema.read(EXPECTATION_COUNTS), "passed_rows", "failed_rows")) == {(3, 0)}
+
+
 def test_the_durable_table_outlives_replays_and_refreshes(tables, schema):
     tables.add("service_replies", [reply(5, "a.pdf", text=""), reply(6, "a.pdf", error="locked")])
     tables.add("service_replies", [reply(9, "a.pdf")])
@@ -170,6 +198,8 @@ def test_a_landing_folder_goes_to_gold_with_the_schemas_production_prompt(tables
     (tmp_path / "landing" / "scan.txt").write_text(REPORT.format("A1d3r").replace("Client", "C1i3nt"))
     name = f"main.{schema.name}.doc_extractor"
     tables.add("prompt_versions", [(name, 1, "Read this.\n{{doc_text}}", None, None, NOW)])
+    with pytest.raises(LookupError, match="no production version"):
+        process_folder(schema, str(tmp_path / "landing"), model=Model(scan_reader))
     tables.add("prompt_aliases", [(1, name, "production", 1, NOW, None)])
     gold = process_folder(schema, str(tmp_path / "landing"), model=Model(scan_reader))
     assert rows(gold, "doc_type", "client_name") == [("Compliance Report", "Alder")]

@@ -1,6 +1,8 @@
 """Text to typed fields, by rule and by model. All documents and responses are made up."""
 
 import json
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
@@ -152,6 +154,24 @@ def test_a_rerun_calls_only_for_what_is_unanswered(spark, schema, tmp_path):
     assert sorted(log.read_text()) == list("abbc")
 
 
+def test_the_answers_of_finished_tasks_outlive_a_failed_run(spark, schema):
+    prompts = spark.range(0, 2, 1, 2).selectExpr("id", "string(id) AS prompt_text")
+    folder = Path(schema.path("answers"))
+
+    def dying(prompt, **settings):
+        if prompt == "0":
+            return "first run"
+        for _ in range(100):
+            if not any(folder.glob("part-*")):
+                time.sleep(0.1)
+        raise ConnectionError("endpoint gone")
+
+    with pytest.raises(Exception, match="endpoint gone"):
+        answer_prompts(schema, prompts, ["id"], Model(dying, stop_on_error=True), "answers")
+    resumed = answer_prompts(schema, prompts, ["id"], Model(lambda prompt, **settings: "second run"), "answers")
+    assert rows(resumed, "id", "response") == [(0, "first run"), (1, "second run")]
+
+
 def test_model_extraction_recovers_the_labelled_values(spark, sample_folder):
     extracted = keyed(queries.model_field_extraction(spark, sample_folder), "reply_id")
     prompts = records(run_sql(sample_folder, equivalent_sql("render_extraction_prompts")))
