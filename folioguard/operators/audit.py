@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from folioguard.functions.ratios import Ratio
 from folioguard.functions.times import DAY, HOUR, clock, micros, period_start, utc_date, within_last
-from folioguard.operators.relational import lookup_join
+from folioguard.operators.relational import join_repeated, lookup_join
 from folioguard.session import materialize
 
 # The actions that read a table.
@@ -123,8 +123,9 @@ def unusual_volume(audit_log: DataFrame, min_reads: int = 20, factor: int = 3, b
     known = reads(audit_log).where("user_email IS NOT NULL")
     # A plain count of rows rules out most users, whose events then need no shuffle to remove repeats.
     busy = known.groupBy("user_email", "event_day").count().where(F.col("count") >= min_reads).select("user_email")
+    events = known.select("event_id", "event_day", "user_email", "table_accessed")
     days = (
-        lookup_join(known, materialize(busy.distinct()), ["user_email"], "left_semi")
+        join_repeated(events, materialize(busy.distinct()), ["user_email"])
         .groupBy("user_email", F.col("event_day").alias("access_day"), "table_accessed")
         .agg(F.count_distinct("event_id").alias("events"))
         .groupBy("user_email", "access_day")

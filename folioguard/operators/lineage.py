@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from folioguard.functions.columns import record
 from folioguard.operators.audit import flat_events, reads, succeeded
-from folioguard.operators.relational import lookup_join, one_row, union_all
+from folioguard.operators.relational import join_repeated, lookup_join, one_row, union_all
 from folioguard.session import materialize
 
 _DERIVE = "deriveTable"
@@ -117,9 +117,10 @@ def exposed_tables(edges: DataFrame, origin: str) -> DataFrame:
 def derived_data_readers(audit_log: DataFrame, origin: str) -> DataFrame:
     """Per exposed table and user, the successful read events since data of ``origin`` reached the table."""
     exposed = exposed_tables(derivations(audit_log), origin)
-    done = reads(audit_log).where(succeeded()).withColumnRenamed("table_accessed", "table_name")
+    done = reads(audit_log).where(succeeded())
+    events = done.selectExpr("event_id", "event_time", "user_email", "table_accessed AS table_name")
     return (
-        lookup_join(done, exposed, ["table_name"])
+        join_repeated(events, exposed, ["table_name"])
         .where("event_time >= exposed_at")
         .groupBy("table_name", "user_email", "exposed_at")
         .agg(

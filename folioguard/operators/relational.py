@@ -60,5 +60,21 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
 
     This is for a few rows picked from a large table, which the planner would take to be large too.
     """
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return F.broadcast(rows) if (size or 0) <= max_bytes else rows
+    return F.broadcast(rows) if _measured_bytes(rows) <= max_bytes else rows
+
+
+def join_repeated(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Join rows whose repeats don't count to a lookup table. Some repeats may be left in the result.
+
+    A lookup that is measured as small is broadcast. Otherwise repeats are removed first: copies of one row
+    compress so well that Spark would not see their partition as oversized, and so would not split it.
+    """
+    if _measured_bytes(lookup) <= max_bytes:
+        return rows.join(F.broadcast(lookup), list(keys))
+    return lookup_join(rows.distinct(), lookup, keys)
+
+
+def _measured_bytes(rows: DataFrame) -> int:
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

@@ -2,6 +2,8 @@
 
 import random
 from collections import Counter
+from collections.abc import Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -13,7 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from folioguard.plans.catalog import named_queries
 from folioguard.plans.defaults import REPORT_TIME
+from folioguard.session import session_settings
 from folioguard.sources.tables import LAYOUTS
 from folioguard.sources.tenant import TenantSchema
 
@@ -118,6 +122,22 @@ def evaluate(spark: SparkSession, function, values, kind: str = "string") -> lis
     return [by_number[n] for n in range(len(values))]
 
 
+def query_results(
+    request, spark: SparkSession, folder: str, settings: Mapping[str, str] | None = None
+) -> Iterator[dict[str, Future]]:
+    """The body of a fixture: runs the query of each test that uses it, a few at a time, each in its own session."""
+
+    def run(name: str) -> pa.Table:
+        session = spark.newSession()
+        with session_settings(session, settings or {}):
+            return named_queries()[name](session, folder).toArrow()
+
+    names = [test.callspec.params["name"] for test in request.session.items if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 def run_sql(folder: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over a folder of tables."""
     with duckdb.connect() as connection:

@@ -4,7 +4,7 @@ import pytest
 
 from folioguard.plans.catalog import named_queries
 from folioguard.sources.tables import LAYOUTS
-from tests.support import Tables, records
+from tests.support import Tables, query_results
 
 # The reports whose number of rows does not depend on the data.
 FIXED_ROW_COUNTS = {
@@ -19,13 +19,13 @@ FIXED_ROW_COUNTS = {
 
 
 @pytest.fixture(scope="module")
-def empty_folder(tmp_path_factory) -> str:
+def on_empty_tables(request, spark, tmp_path_factory):
     tables = Tables(tmp_path_factory.mktemp("empty"))
     for table in LAYOUTS:
         tables.add(table, [])
-    return tables.folder
+    yield from query_results(request, spark, tables.folder)
 
 
 @pytest.mark.parametrize("name", named_queries())
-def test_row_count(spark, empty_folder, name):
-    assert len(records(named_queries()[name](spark, empty_folder))) == FIXED_ROW_COUNTS.get(name, 0)
+def test_row_count(on_empty_tables, name):
+    assert len(on_empty_tables[name].result()) == FIXED_ROW_COUNTS.get(name, 0)

@@ -9,9 +9,8 @@ import pytest
 from folioguard.operators.sequences import SLICE_ROWS_SETTING
 from folioguard.plans.catalog import named_queries
 from folioguard.plans.equivalent_sql import equivalent_sql, stated_queries
-from folioguard.session import session_settings
 from folioguard.sources.tables import LAYOUTS
-from tests.support import NOW, Tables, ago, assert_same_rows, run_sql
+from tests.support import NOW, Tables, ago, assert_same_rows, query_results, run_sql
 
 # The columns that identify a row, or that are never null. Damage leaves them alone.
 FIXED_COLUMNS = {
@@ -68,17 +67,26 @@ def damaged_folder(sample_folder, tmp_path_factory) -> str:
     return tables.folder
 
 
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, sample_folder):
+    yield from query_results(request, spark, sample_folder)
+
+
+@pytest.fixture(scope="module")
+def on_damaged_tables(request, spark, damaged_folder):
+    yield from query_results(request, spark, damaged_folder, AS_IF_LARGE)
+
+
 @pytest.mark.parametrize("name", stated_queries())
-def test_on_the_sample_tables(spark, sample_folder, name):
+def test_on_the_sample_tables(on_sample_tables, sample_folder, name):
     expected = run_sql(sample_folder, equivalent_sql(name))
     assert len(expected) > 0
-    assert_same_rows(named_queries()[name](spark, sample_folder), expected)
+    assert_same_rows(on_sample_tables[name].result(), expected)
 
 
 @pytest.mark.parametrize("name", stated_queries())
-def test_on_damaged_tables_with_the_plans_for_large_input(spark, damaged_folder, name):
-    with session_settings(spark, AS_IF_LARGE):
-        assert_same_rows(named_queries()[name](spark, damaged_folder), run_sql(damaged_folder, equivalent_sql(name)))
+def test_on_damaged_tables_with_the_plans_for_large_input(on_damaged_tables, damaged_folder, name):
+    assert_same_rows(on_damaged_tables[name].result(), run_sql(damaged_folder, equivalent_sql(name)))
 
 
 @pytest.mark.parametrize("tables_fixture", ["sample_folder", "damaged_folder"])

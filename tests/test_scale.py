@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from folioguard.operators.relational import broadcast_if_small, lookup_join
+from folioguard.operators.relational import broadcast_if_small, join_repeated, lookup_join
 from folioguard.operators.sequences import SLICE_ROWS_SETTING, Sequences, as_of_join, ranked
 from folioguard.plans.catalog import named_queries
 from folioguard.session import materialize, session_settings, shared_folder
@@ -87,6 +87,14 @@ def test_only_rows_that_were_measured_as_small_are_broadcast(spark):
     assert ["BroadcastHashJoin" in plan for plan in plans] == [True, False]
 
 
+def test_copies_of_a_row_are_never_shuffled_into_a_join(spark):
+    crowd, lookup = spark.range(900).selectExpr("IF(id < 5, id, 0) AS key"), spark.range(3).toDF("key")
+    with session_settings(spark, NO_BROADCAST):
+        small, large = (join_repeated(crowd, lookup, ["key"], max_bytes) for max_bytes in (1000, 0))
+        assert "Exchange hashpartitioning" not in plan_of(small)
+        assert rows(large) == rows(small.distinct()) == [(0,), (1,), (2,)]
+
+
 def test_intermediate_results_go_to_the_clusters_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
