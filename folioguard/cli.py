@@ -15,7 +15,17 @@ from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
-from folioguard.jobs import alerts, client_tables, documents, evaluation, lineage, quality_gate, registry, releases
+from folioguard.jobs import (
+    alerts,
+    client_tables,
+    documents,
+    evaluation,
+    lineage,
+    quality_gate,
+    registry,
+    registry_reports,
+    releases,
+)
 from folioguard.operators.inference import Model
 from folioguard.plans.catalog import named_queries
 from folioguard.session import build_session
@@ -50,6 +60,10 @@ JOBS = (
     registry.set_alias,
     registry.register_and_promote,
     registry.roll_back,
+    registry_reports.list_prompts,
+    registry_reports.compare_staging,
+    registry_reports.release_history,
+    registry_reports.unapproved_releases,
     aliases.apply_alias_moves,
     alerts.run_alerts,
     monitoring.track_quality_drift,

@@ -3,12 +3,15 @@
 A published view is a convenience, not a security boundary: whoever can read the files can get round it.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from folioguard.functions.columns import quoted
 from folioguard.jobs.lineage import record_lineage
 from folioguard.operators.policies import FILTERED, GOVERNED, MASKED, Policy, govern
 from folioguard.operators.tags import CLIENT_TAGS, TAG_KEY, column_inventory, tag_columns
+from folioguard.session import run_together
 from folioguard.sources.tables import conform
 from folioguard.sources.tenant import TenantSchema
 
@@ -33,8 +36,9 @@ def setup_client_tables(schema: TenantSchema, tag_key: str = TAG_KEY, rows: Data
     else:
         loaded = schema.source(CLIENT_TABLE)
     record_lineage(schema, dict.fromkeys(POLICY_COPIES, CLIENT_TABLE))
-    for table, policy in POLICY_COPIES.items():
-        schema.replace(table, tag_columns(loaded, CLIENT_TAGS, tag_key) if policy.masks else loaded)
+    tagged = tag_columns(loaded, CLIENT_TAGS, tag_key)
+    copies = {table: tagged if policy.masks else loaded for table, policy in POLICY_COPIES.items()}
+    run_together(schema.spark, *(partial(schema.replace, table, copy) for table, copy in copies.items()))
     tables = [CLIENT_TABLE, *POLICY_COPIES]
     for table in tables:
         schema.register(table)

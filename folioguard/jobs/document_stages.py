@@ -26,6 +26,7 @@ from folioguard.operators.parsing import (
     parse_replies,
 )
 from folioguard.operators.relational import broadcast_if_small, within_span
+from folioguard.session import materialize, run_together
 from folioguard.sources.folders import entries
 from folioguard.sources.tables import BRONZE, GOLD, PARSED, SILVER
 from folioguard.sources.tenant import TenantSchema
@@ -131,7 +132,7 @@ def retry_failed_files(schema: TenantSchema, stages: Stages) -> None:
     outcomes = attempts.groupBy(*FILE_KEY).agg(
         F.max("batch_id").alias("batch_id"), F.expr("bool_and(parse_error IS NOT NULL) AS has_failed")
     )
-    failed = broadcast_if_small(outcomes.where("has_failed").drop("has_failed"))
+    failed = broadcast_if_small(materialize(outcomes.where("has_failed").drop("has_failed")))
     bronze = schema.read(BRONZE).join(failed, failed.columns, "left_semi").drop("batch_id")
     _parse_and_extract(schema, stages, bronze, retry_id)
 
@@ -140,11 +141,16 @@ def _parse_and_extract(schema: TenantSchema, stages: Stages, bronze: DataFrame,
     store = partial(_store_batch, schema, batch_id)
     silver = store(SILVER, expect(_parse_or_recall(schema, stages, bronze), "silver", silver_rules()))
     documents = silver.drop("expectations")
-    successes = documents.where("parse_error IS NULL")
-    schema.append(PARSED, schema.unstored(PARSED, successes, FILE_KEY, "file_modified_at", wide=True))
 
-    extracted = expect(stages.extract(documents.where(is_extractable())), "gold", gold_rules())
-    gold = store(GOLD, extracted.select(*GOLD_COLUMNS, "expectations"))
+    def keep_parses() -> None:
+        successes = documents.where("parse_error IS NULL")
+        schema.append(PARSED, schema.unstored(PARSED, successes, FILE_KEY, "file_modified_at", wide=True))
+
+    def store_gold() -> DataFrame:
+        extracted = expect(stages.extract(documents.where(is_extractable())), "gold", gold_rules())
+        return store(GOLD, extracted.select(*GOLD_COLUMNS, "expectations"))
+
+    _, gold = run_together(silver.sparkSession, keep_parses, store_gold)
     store(EXPECTATION_COUNTS, expectation_counts(silver.select("expectations").union(gold.select("expectations"))))
 
 
@@ -152,9 +158,14 @@ def _parse_or_recall(schema: TenantSchema, stages: Stages, bronze: DataFrame) ->
     files = bronze.drop("file_size_bytes")
     if not schema.exists(PARSED):
         return stages.parse(files)
-    recalled = schema.read_span(PARSED, files, "file_modified_at").join(files, FILE_KEY, "left_semi")
-    unparsed = files.join(broadcast_if_small(recalled.select(*FILE_KEY)), FILE_KEY, "left_anti")
-    return stages.parse(unparsed).unionByName(recalled, allowMissingColumns=True)
+    stored = schema.read_span(PARSED, files, "file_modified_at")
+    known = stored.select(*FILE_KEY).join(files, FILE_KEY, "left_semi")
+    # Only a refresh or a repeated batch finds any, so an ordinary batch reads no stored text.
+    if known.isEmpty():
+        return stages.parse(files)
+    known = broadcast_if_small(known)
+    parsed = stages.parse(files.join(known, FILE_KEY, "left_anti"))
+    return parsed.unionByName(stored.join(known, FILE_KEY, "left_semi"), allowMissingColumns=True)
 
 
 def _store_batch(schema: TenantSchema, batch_id: int, table: str, rows: DataFrame) -> DataFrame:

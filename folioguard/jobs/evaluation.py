@@ -26,8 +26,15 @@ VERDICTS = "rule_verdicts"
 JUDGE_VERDICTS = "judge_verdicts"
 
 
+def stored_corpus(schema: TenantSchema, fallback: DataFrame | None = None) -> DataFrame:
+    """The schema's test documents, or those of ``fallback`` if it has none."""
+    read = schema.source if fallback is None else schema.optional_source
+    return load_corpus(read("eval_test_corpus"), fallback)
+
+
 def run_versions(
     schema: TenantSchema,
+    corpus: DataFrame,
     versions: DataFrame,
     model: Model,
     judge: Model | None = None,
@@ -38,7 +45,7 @@ def run_versions(
     Without a ``judge``, the rule-based scorers give the verdicts. Responses are stored before they are
     judged, so an evaluation that stops while judging resumes without calling the model again.
     """
-    corpus, logged = _corpus(schema), schema.log(RESPONSES)
+    logged = schema.log(RESPONSES)
     wanted = plan_runs(corpus, versions, logged).where("needs_call").select(*RUN_KEY, "prompt_text")
     stored = answer_prompts(schema, wanted, RUN_KEY, model, RAW_RESPONSES)
 
@@ -61,17 +68,17 @@ def evaluate_prompt(
     responses, expected facts and judges' reasons are saved beside the summary.
     """
     is_chosen = F.col("prompt_name") == prompt_name
-    versions = PromptRegistry(schema).versions().where(is_chosen)
+    corpus, versions = stored_corpus(schema), PromptRegistry(schema).versions().where(is_chosen)
     if model is not None:
-        run_versions(schema, versions, model, judge)
-    review = schema.replace(REVIEW, review_runs(_corpus(schema), versions, schema.log(RESPONSES).where(is_chosen)))
+        run_versions(schema, corpus, versions, model, judge)
+    review = schema.replace(REVIEW, review_runs(corpus, versions, schema.log(RESPONSES).where(is_chosen)))
     summary = review.select("doc_id", "prompt_version", "doc_type", *SUMMARY_FIELDS, CORRECTNESS, GUIDELINES)
     return schema.replace(RESULTS, summary)
 
 
 def score_responses(schema: TenantSchema, run_name: str, extra_scorers: Sequence[Scorer] = ()) -> DataFrame:
     """Store every scorer's verdict on every response under a run name, and return the pass rates per version."""
-    responses = with_documents(schema.log(RESPONSES), _corpus(schema))
+    responses = with_documents(schema.log(RESPONSES), stored_corpus(schema))
     verdicts = evaluate(with_answer(responses, F.col("response")), ["response_id", *VERSION_KEY], extra_scorers)
     return pass_rates(schema.replace_partition(VERDICTS, "run_name", run_name, verdicts), VERSION_KEY)
 
@@ -79,10 +86,7 @@ def score_responses(schema: TenantSchema, run_name: str, extra_scorers: Sequence
 def judge_logged_responses(schema: TenantSchema, run_name: str, judge: Model) -> DataFrame:
     """Store a judge model's two verdicts on every response, with reasons, under a run name, and return them."""
     keys = ["response_id", *RUN_KEY]
-    cases = with_documents(schema.log(RESPONSES), _corpus(schema)).select(*keys, "response", "parsed_text", "facts")
+    runs = with_documents(schema.log(RESPONSES), stored_corpus(schema))
+    cases = runs.select(*keys, "response", "parsed_text", "facts")
     verdicts = judge_responses(cases, judge).select(*keys, F.inline("verdicts")).drop("score")
     return schema.replace_partition(JUDGE_VERDICTS, "run_name", run_name, verdicts)
-
-
-def _corpus(schema: TenantSchema) -> DataFrame:
-    return load_corpus(schema.source("eval_test_corpus"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from folioguard.functions.text import first_group
 from folioguard.functions.times import clock
-from folioguard.jobs.evaluation import RESPONSES, run_versions
+from folioguard.jobs.evaluation import RESPONSES, run_versions, stored_corpus
 from folioguard.jobs.quality_gate import gold_table
 from folioguard.jobs.registry_store import DEFAULT_ACTOR, PromptRegistry
 from folioguard.operators.extraction import EXTRACTOR_NAME_PATTERN
@@ -45,22 +45,23 @@ def review_releases(
     actor: str = DEFAULT_ACTOR,
     as_of: datetime | None = None,
     raise_on_block: bool = True,
+    fallback_corpus: DataFrame | None = None,
 ) -> DataFrame:
     """Score staging against production for the named prompts, or all, and promote or block each.
 
     Scores come from the logged responses; given a ``model``, the missing runs are made first. Returns the
     decisions. A block is signalled only after they are logged and the other prompts are promoted.
     """
-    now, registry = clock(as_of), PromptRegistry(schema)
+    now, registry, corpus = clock(as_of), PromptRegistry(schema), stored_corpus(schema, fallback_corpus)
     state = registry.state(prompt_names).where("staging_version IS NOT NULL")
     if model is not None:
         contenders = state.selectExpr("prompt_name", "stack(2, staging_version, production_version) AS prompt_version")
         versions = registry.versions().join(contenders, VERSION_KEY, "left_semi")
-        run_versions(schema, versions, model, judge, RELEASE_GUIDELINES)
+        run_versions(schema, corpus, versions, model, judge, RELEASE_GUIDELINES)
     responses = schema.log(RESPONSES)
     if prompt_names is not None:
         responses = responses.where(F.col("prompt_name").isin(list(prompt_names)))
-    scores = version_scores(responses, schema.source("eval_test_corpus"))
+    scores = version_scores(responses, corpus)
     decided = release_decisions(state, scores, min_correctness)
     decisions = materialize(decided.select(F.lit(now).alias("decided_at"), "*"))
 

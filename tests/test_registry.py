@@ -2,6 +2,7 @@
 
 import pytest
 
+from folioguard.jobs import registry_reports
 from folioguard.jobs.registry import (
     REJECTED_SUBMISSIONS,
     load_prompt,
@@ -16,6 +17,7 @@ from folioguard.jobs.releases import AUDIT, ReleaseBlocked, review_releases
 from folioguard.models.offline import scan_reader
 from folioguard.operators.inference import Model
 from folioguard.plans.prompts import queries
+from folioguard.sources.tenant import TenantSchema
 from tests.support import NOW, add_prompts, ago, event, frame, keyed, rows
 
 
@@ -148,6 +150,27 @@ def test_a_review_with_a_model_runs_both_versions_first(tables, schema):
     assert rows(schema.log("eval_responses"), "prompt_version") == [(1,), (2,)]
 
 
+def test_a_tenant_without_a_corpus_reviews_on_the_fallback_and_sees_the_release_in_its_reports(spark):
+    schema = TenantSchema.scratch(spark)
+    for version, (alias, template) in enumerate({"production": "blind", "staging": "{{doc_text}}"}.items(), start=1):
+        register_prompt(schema, "p", template)
+        set_alias(schema, "p", alias, version, "desk")
+    fallback = frame(spark, "eval_test_corpus", [("d", None, "Risk Rating: 4", '["Risk rating is 4"]')])
+    review = {"model": Model(scan_reader), "fallback_corpus": fallback, "actor": "review"}
+
+    with pytest.warns(UserWarning, match="fallback"), pytest.raises(ReleaseBlocked):
+        review_releases(schema, min_correctness=1.5, **review)
+    differences = registry_reports.compare_staging(schema).where("differs")
+    assert rows(differences, "field_name", "production_value", "staging_value") == [("risk_rating", None, "4")]
+
+    with pytest.warns(UserWarning, match="fallback"):
+        review_releases(schema, **review)
+    aliases = keyed(registry_reports.list_prompts(schema), "prompt_version", "aliases")
+    assert aliases == {1: ["production_previous"], 2: ["production", "staging"]}
+    assert rows(registry_reports.release_history(schema), "prompt_version", "actor") == [(1, "desk"), (2, "review")]
+    assert rows(registry_reports.unapproved_releases(schema), "prompt_version", "finding") == [(1, "not_reviewed")]
+
+
 def test_a_uri_is_resolved_as_of_its_call(spark, tables):
     tables.add("prompt_versions", [("p", n, "t", f"v{n}", None, NOW) for n in (1, 2)])
     moves = [(1, 1, ago(hours=2)), (2, 1, NOW), (3, 2, NOW), (4, 9, NOW)]

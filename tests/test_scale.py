@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from folioguard.operators.relational import broadcast_if_small, join_repeated, lookup_join
 from folioguard.operators.sequences import SLICE_ROWS_SETTING, Sequences, as_of_join, ranked
 from folioguard.plans.catalog import named_queries
-from folioguard.session import materialize, session_settings, shared_folder
+from folioguard.session import materialize, run_together, session_settings, shared_folder
 from tests.support import frame, plan_of, rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -95,6 +95,13 @@ def test_copies_of_a_row_are_never_shuffled_into_a_join(spark):
         assert rows(large) == rows(small.distinct()) == [(0,), (1,), (2,)]
 
 
+def test_a_failing_step_does_not_cut_short_the_one_beside_it(spark):
+    counts = []
+    with pytest.raises(ZeroDivisionError):
+        run_together(spark, lambda: 1 / 0, lambda: counts.append(spark.range(5).count()))
+    assert counts == [5]
+
+
 def test_intermediate_results_go_to_the_clusters_shared_folder(spark):
     stored = materialize(spark.range(3))
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
