@@ -51,6 +51,7 @@ def review_releases(
 
     Scores come from the logged responses; given a ``model``, the missing runs are made first. Returns the
     decisions. A block is signalled only after they are logged and the other prompts are promoted.
+    ``fallback_corpus`` takes the place of a test corpus that has no documents yet.
     """
     now, registry, corpus = clock(as_of), PromptRegistry(schema), stored_corpus(schema, fallback_corpus)
     state = registry.state(prompt_names).where("staging_version IS NOT NULL")

@@ -1,4 +1,4 @@
 """Streaming entry points. Each handles what has arrived since its last run and then stops.
 
-None uses a watermark, so no row is ever too late, and a restart neither loses nor repeats a row.
+None of them uses a watermark, so no row is ever too late, and a restart neither loses nor repeats a row.
 """
