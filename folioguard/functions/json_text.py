@@ -1,8 +1,8 @@
 """Strict JSON decoding for text that models and outside services return.
 
-``from_json`` alone accepts single quotes and ignores whatever follows the first value, and
-``try_parse_json`` rejects repeated keys. These functions accept exactly one standard JSON value, and a
-repeated key's last value counts.
+``from_json`` alone accepts single quotes, ignores whatever follows the first value, and takes a very long
+string for malformed. These functions accept exactly one standard JSON value, and a repeated key's last value
+counts.
 """
 
 import json
@@ -21,15 +21,26 @@ from folioguard.functions.text import matches
 # second place proves that the text held one value and nothing else.
 END_MARK = f"end_{secrets.token_hex(6)}"
 
+_UNLIMITED = str(2**31 - 1)
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
+    "maxStringLen": _UNLIMITED,
+    "maxNumLen": _UNLIMITED,
+    "maxNestingDepth": _UNLIMITED,
 }
 _STRING_BODY = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+'
 _SPACE = r"[ \t\r\n]*+"
-# Java writes 0.0001 and numbers from ten million up with an exponent, which no document does.
-_NEEDLESS_EXPONENT = r"-?[1-9]\.[0-9]+E(?:-4|[7-9]|1[0-5])"
+# What Java makes of numbers below 0.001 and from ten million up.
+_JAVA_NUMBER = r'-?[1-9]\.[0-9]+E-?[0-9]+|"-?Infinity"'
+# Python's decoder gets to the bottom of any text up to this length.
+_ALWAYS_DECODED = 1000
+
+
+def decode_json(text: Column, layout: str) -> Column:
+    """``from_json`` for standard syntax, without its limits on strings, numbers and nesting."""
+    return F.from_json(text, layout, _STRICT)
 
 
 def strict_from_json(text: Column, value_type: str) -> Column:
@@ -44,35 +55,38 @@ def strict_from_json(text: Column, value_type: str) -> Column:
         is_whole = F.isnull(parsed["corrupt"]) & F.isnotnull(F.get(values, 1)[END_MARK])
         return F.when(is_whole, F.get(values, 0))
 
-    parsed = F.from_json(wrapped, f"{END_MARK} array<{value_type}>, corrupt string", _STRICT)
+    parsed = decode_json(wrapped, f"{END_MARK} array<{value_type}>, corrupt string")
     # A failed parse costs an exception, so text that plainly is no object is not tried.
     return F.when(F.contains(text, F.lit("}")) & text.rlike(rf"\A{_SPACE}\{{"), let(parsed, sole_value))
 
 
-def strict_variant(text: Column) -> Column:
-    """Decode one JSON value of any shape; null if the text is malformed or holds anything more."""
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
-    return let(
-        wrapped,
-        lambda values: F.when(
-            F.try_variant_get(values, "$[1]", "string") == END_MARK,
-            F.try_variant_get(values, "$[0]", "variant"),
-        ),
-    )
+def is_json(text: Column) -> Column:
+    """Whether the text is exactly one JSON value of any shape. Nothing else fits both an object and an array."""
+
+    def fits(before: str, after: str) -> Column:
+        wrapped = F.concat(F.lit(f'{{"":{before}'), text, F.lit(f'{after},"{END_MARK}":"end"}}'))
+        return F.isnotnull(decode_json(wrapped, f"{END_MARK} string")[END_MARK])
+
+    return fits("", "") & fits("[", "]")
 
 
 def json_object(text: Column) -> Column:
     """The members of one JSON object as a map; null if the text is anything else.
 
     Strings are unchanged, JSON null is null, and other values are their compact JSON text, in which
-    characters beyond U+FFFF are escaped.
+    characters beyond U+FFFF are escaped. A very small or very large number keeps its own spelling.
     """
+    numbers_quoted = F.regexp_replace(text, rf'"({_STRING_BODY})"|(-?[0-9][0-9.eE+-]*+)', '"$1$2"')
+
+    def value(members: Column, key: Column) -> Column:
+        as_written = let(decode_json(numbers_quoted, "map<string,string>"), lambda quoted: _last_value(quoted, key))
+        return let(_last_value(members, key), lambda own: F.when(matches(own, _JAVA_NUMBER), as_written).otherwise(own))
 
     def tidy(members: Column) -> Column:
         keys = F.array_distinct(F.map_keys(members))
-        has_exponent = F.array_join(F.map_values(members), " ").rlike(r"[0-9]E[-0-9]")
-        values = F.transform(keys, lambda key: _without_exponent(_last_value(members, key), text))
-        needs_work = (F.size(keys) < F.size(members)) | has_exponent
+        has_java_number = F.array_join(F.map_values(members), " ").rlike(r'[0-9]E[-0-9]|Infinity"')
+        values = F.transform(keys, lambda key: value(members, key))
+        needs_work = (F.size(keys) < F.size(members)) | has_java_number
         return F.when(needs_work, F.map_from_arrays(keys, values)).otherwise(members)
 
     return let(strict_from_json(text, "map<string,string>"), tidy)
@@ -84,7 +98,7 @@ def holds_string(text: Column, key: Column) -> Column:
     This parses the text again, so ask only about values that read like another JSON type.
     """
     strings_emptied = F.regexp_replace(text, rf'("{_STRING_BODY}"{_SPACE}:)|("){_STRING_BODY}(")', "$1$2$3")
-    members = F.from_json(strings_emptied, "map<string,string>")
+    members = decode_json(strings_emptied, "map<string,string>")
     return let(members, lambda emptied: _last_value(emptied, key).eqNullSafe(""))
 
 
@@ -92,26 +106,27 @@ def json_string_array(text: Column) -> Column:
     """The elements of one JSON array that holds only strings; null if the text is anything else."""
     item = f'"{_STRING_BODY}"{_SPACE}'
     is_string_array = matches(text, rf"{_SPACE}\[{_SPACE}(?:{item}(?:,{_SPACE}{item})*+)?\]{_SPACE}")
-    return F.when(is_string_array, F.from_json(text, "array<string>"))
+    return F.when(is_string_array, decode_json(text, "array<string>"))
 
 
 def indented_json(text: Column) -> Column:
     """One JSON value rewritten in ASCII, one member per line; null if the text is anything else.
 
-    Values nest to any depth, which no built-in function can walk, so this runs on Arrow batches.
+    No built-in function can walk nested values, so this runs on Arrow batches. A value that is too deep even for
+    Python's decoder, where indentation alone would take megabytes, keeps its own layout.
     """
 
     @F.arrow_udf("string")
     def indent(texts: pa.Array) -> pa.Array:
         return pa.array([reindent(value) for value in texts.to_pylist()], pa.string())
 
-    return indent(text)
+    return F.coalesce(indent(text), F.when((F.octet_length(text) > _ALWAYS_DECODED) & is_json(text), text))
 
 
 def reindent(text: str | None) -> str | None:
-    """What ``indented_json`` gives for a single text."""
+    """One JSON value with one member per line, or None if the text cannot be decoded."""
     try:
-        return None if text is None else _render(_decoder().decode(text), "\n")
+        return None if text is None else _render(_decoder().decode(text))
     except (ValueError, RecursionError):
         return None
 
@@ -121,25 +136,16 @@ def _last_value(members: Column, key: Column) -> Column:
     return F.get(F.map_values(members), F.size(members) - from_end)
 
 
-def _without_exponent(value: Column, source: Column) -> Column:
-    def plain(number: Column) -> Column:
-        was_rewritten = matches(number, _NEEDLESS_EXPONENT) & ~F.contains(source, number)
-        digits = F.regexp_replace(number.try_cast("decimal(38,21)").cast("string"), r"(?<=[0-9])0+\z", "")
-        return F.when(was_rewritten, digits).otherwise(number)
+class _Written(str):
+    """A number or punctuation, held as the text to write."""
 
-    return let(value, plain)
 
-
-class _Number(str):
-    """A JSON number, held as the text to write."""
-
-
-def _fraction(literal: str) -> _Number:
+def _fraction(literal: str) -> _Written:
     value = float(literal)
     if not isfinite(value):
-        return _Number(literal)
+        return _Written(literal)
     digits = format(Decimal(repr(value)), "f")
-    return _Number(digits if "." in digits else f"{digits}.0")
+    return _Written(digits if "." in digits else f"{digits}.0")
 
 
 def _reject(constant: str) -> None:
@@ -147,14 +153,20 @@ def _reject(constant: str) -> None:
 
 
 def _decoder() -> json.JSONDecoder:
-    return json.JSONDecoder(parse_int=_Number, parse_float=_fraction, parse_constant=_reject)
-
-
-def _render(value: object, line_start: str) -> str:
-    inner = line_start + "  "
-    if isinstance(value, dict) and value:
-        members = (f"{inner}{json.dumps(key)}: {_render(item, inner)}" for key, item in value.items())
-        return "{" + ",".join(members) + line_start + "}"
-    if isinstance(value, list) and value:
-        return "[" + ",".join(inner + _render(item, inner) for item in value) + line_start + "]"
-    return str(value) if isinstance(value, _Number) else json.dumps(value)
+    return json.JSONDecoder(parse_int=_Written, parse_float=_fraction, parse_constant=_reject)
+
+
+def _render(root: object) -> str:
+    pieces, waiting = [], [(root, "\n")]
+    while waiting:
+        value, line_start = waiting.pop()
+        if not (isinstance(value, dict | list) and value):
+            pieces.append(value if isinstance(value, _Written) else json.dumps(value))
+            continue
+        is_object, inner = isinstance(value, dict), line_start + "  "
+        opening, closing = "{}" if is_object else "[]"
+        waiting.append((_Written(line_start + closing), ""))
+        for place, member in reversed(list(enumerate(value))):
+            label, item = (f"{json.dumps(member)}: ", value[member]) if is_object else ("", member)
+            waiting += [(item, inner), (_Written(("," if place else opening) + inner + label), "")]
+    return "".join(pieces)

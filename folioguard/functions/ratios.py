@@ -14,16 +14,25 @@ from folioguard.functions.columns import record
 
 SCORE_SCALE = 10**9
 _WHOLE = "decimal(38,0)"
+# From here on a double is too coarse to hold a third decimal.
+_WITHOUT_THOUSANDTHS = 1e13
 
 
 def exact_score(score: Column) -> Column:
-    """A score as a whole number of billionths; null if it is null, infinite or not a number."""
-    return _half_up(score * SCORE_SCALE).cast("decimal(20,0)")
+    """A score as a whole number of billionths; null if it is not finite. One beyond ±1e18 counts as that much."""
+    huge = F.when(_is_finite(score), F.signum(score) * F.least(F.abs(score), F.lit(1e18))).cast("decimal(28,9)")
+    billionths = _half_up(score * SCORE_SCALE), huge * F.lit(SCORE_SCALE).cast("decimal(10,0)")
+    return F.coalesce(*(number.cast("decimal(28,0)") for number in billionths))
 
 
 def three_places(score: Column) -> Column:
     """A score rounded half up to three decimals; null if it is not finite."""
-    return _half_up(_half_up(score * SCORE_SCALE) / (SCORE_SCALE // 1000)) / 1000
+    rounded = _half_up(_half_up(score * SCORE_SCALE) / (SCORE_SCALE // 1000)) / 1000
+    return F.coalesce(rounded, F.when(_is_finite(score), F.round(score, 3)))
+
+
+def _is_finite(number: Column) -> Column:
+    return F.abs(number) < float("inf")
 
 
 def _half_up(number: Column) -> Column:
@@ -65,9 +74,11 @@ class Ratio:
         """The ratio rounded half up to three decimals."""
         half_up = F.call_function("div", F.abs(self.numerator) * 2000 + self.denominator, self.denominator * 2)
         thousandths = F.signum(self.numerator).cast("long") * half_up
-        return F.when(self.denominator > 0, thousandths / 1000.0)
+        return F.when(F.abs(self.value()) < _WITHOUT_THOUSANDTHS, thousandths / 1000.0).otherwise(self.value())
 
     def below(self, bound: "Ratio | float") -> Column:
         """Whether the ratio is less than another, or than a threshold as it is written."""
-        other = bound if isinstance(bound, Ratio) else Fraction(str(bound))
-        return self.numerator * other.denominator < self.denominator * other.numerator
+        if not isinstance(bound, Ratio):
+            bound = Ratio(*map(F.lit, Fraction(str(bound)).as_integer_ratio()))
+        exactly = F.try_multiply(self.numerator, bound.denominator) < F.try_multiply(self.denominator, bound.numerator)
+        return F.coalesce(exactly, self.value() < bound.value())

@@ -8,12 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from folioguard.functions.columns import let, record
-from folioguard.functions.json_text import END_MARK, strict_from_json, strict_variant
+from folioguard.functions.json_text import END_MARK, decode_json, is_json, strict_from_json
 
 ELEMENT_SEPARATOR = "\n\n"
 
-_ELEMENTS = "array<struct<content: string>>"
-_DOCUMENT = f"document: struct<elements: {_ELEMENTS}, page_count: int>"
+_DOCUMENT = "document: struct<elements: array<struct<content: string>>, page_count: int>"
 _ERROR = f"error: struct<message: string>, {END_MARK}: string"
 
 
@@ -41,19 +40,19 @@ def read_reply(reply: Column) -> Column:
         )
         return F.when(F.isnotnull(parts), found)
 
-    def from_any_shape(parts: Column) -> Column:
-        pages = F.try_variant_get(parts, "$.document.page_count", "variant")
-        found = record(
-            elements=F.try_variant_get(parts, "$.document.elements", _ELEMENTS),
-            page_count=F.when(F.schema_of_variant(pages) == "BIGINT", pages.try_cast("int")),
-            error=F.try_variant_get(parts, "$.error.message", "string"),
-        )
-        return F.when(F.isnotnull(parts), found)
+    def part(parent: str, name: str, kind: str) -> Column:
+        return decode_json(reply, f"{parent} struct<{name}: {kind}>")[parent][name]
 
-    # Only a reply that is malformed, or has a part of an unexpected type, is parsed a second time.
+    elements = part("document", "elements", "array<string>")
+    from_any_shape = record(
+        elements=F.transform(elements, lambda element: decode_json(element, "content string")),
+        page_count=part("document", "page_count", "int"),
+        error=part("error", "message", "string"),
+    )
+    # Only a reply that is malformed, or has a part of an unexpected type, is parsed again, one part at a time.
     found = F.coalesce(
         let(strict_from_json(reply, f"struct<{_DOCUMENT}, {_ERROR}>"), from_usual_shape),
-        let(strict_variant(reply), from_any_shape),
+        F.when(is_json(reply), from_any_shape),
     )
     return let(
         found,

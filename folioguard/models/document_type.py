@@ -14,15 +14,15 @@ from folioguard.functions.fields import DOCUMENT_TYPES
 CLASSES = tuple(reversed(DOCUMENT_TYPES))
 _FEATURE_COUNT = 1 << 13
 _SMOOTHING = 0.05
-_LINE_OPENING = r"\n[ \t]*+([A-Za-z]++(?: [A-Za-z]++)?)"
+_WORD = r"\p{L}++"
 
 
 @dataclass(frozen=True)
 class DocumentTypeClassifier:
-    """Naive Bayes over the two words that open each line, anywhere in the text.
+    """Naive Bayes over all words of a text, whatever its layout.
 
-    Titles and labels open lines, while prose, which all types share, adds few such features however long
-    it runs. Training is one aggregation of whole counts, so it is repeatable and shrugs off wrong labels.
+    A word counts once per text, so prose, which all types share, cannot drown out titles and labels by repeating
+    itself. Training is one aggregation of whole counts, so it is repeatable and shrugs off wrong labels.
     """
 
     model: NaiveBayesModel
@@ -56,6 +56,6 @@ class DocumentTypeClassifier:
 
 
 def _with_features(documents: DataFrame, text: str) -> DataFrame:
-    lines = F.lower(F.concat_ws("", F.lit("\n"), text))
-    terms = documents.withColumn("terms", F.regexp_extract_all(lines, F.lit(_LINE_OPENING)))
+    lowered = F.lower(F.coalesce(text, F.lit("")))
+    terms = documents.withColumn("terms", F.regexp_extract_all(lowered, F.lit(_WORD), 0))
     return HashingTF(numFeatures=_FEATURE_COUNT, binary=True, inputCol="terms", outputCol="features").transform(terms)

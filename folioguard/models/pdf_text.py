@@ -1,7 +1,7 @@
 """A minimal parser for PDFs with a plain text layer, for use where no full PDF library is installed.
 
-It reads strings shown in single-byte fonts from uncompressed or Flate page streams. Scans, embedded
-glyph encodings and layout analysis need a caller's parser.
+It reads strings shown in single-byte fonts from uncompressed or Flate page streams. A file with anything
+else that may hold text, such as a scan or an embedded glyph encoding, is refused and needs a caller's parser.
 """
 
 import re
@@ -10,9 +10,11 @@ import zlib
 _OBJECT = re.compile(rb"(?s)(?<![0-9])([0-9]+) [0-9]+ obj(.*?)(?:stream\r?\n(.*?)endstream\s*)?endobj")
 _PAGE = re.compile(rb"/Type\s*/Page\b")
 _CONTENTS = re.compile(rb"/Contents\s*(\[[^\]]*\]|[0-9]+ [0-9]+ R)")
-_STRING_OR_NEW_LINE = re.compile(
-    rb"""(?s)\(((?:[^\\()]++|\\.|\((?:[^\\()]++|\\.)*+\))*+)\)\s*(['"]?)|(T\*|T[dDm]|ET)(?![A-Za-z])"""
-)
+_STRING = re.compile(rb"(?s)\(((?:[^\\()]++|\\.|\((?:[^\\()]++|\\.)*+\))*+)\)")
+_STRING_OR_NEW_LINE = re.compile(_STRING.pattern + rb"""\s*(['"]?)|(T\*|T[dDm]|ET)(?![A-Za-z])""")
+# Hex strings, deeply nested parentheses, and the operators that draw images and forms.
+_UNREAD_CONTENT = re.compile(rb"(?<!<)<(?!<)|[()]|(?<![\w/])(?:Do|BI)\b")
+_OWN_ENCODING = re.compile(rb"/(?:Type0|Type3|Differences|ToUnicode)\b")
 _ESCAPE = re.compile(rb"(?s)\\(?:([0-7]{1,3})|\r?\n|(.))")
 _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", None: b""}
 _IMAGE_SIGNATURES = (b"II*\x00", b"MM\x00*", b"\x89PNG", b"\xff\xd8\xff")
@@ -24,11 +26,13 @@ def read_pdf_text(data: bytes) -> tuple[list[str], int]:
         raise ValueError("scanned image needs an OCR parser")
     if not data.startswith(b"%PDF-"):
         raise ValueError("not a PDF")
-    if b"%%EOF" not in data[-1024:]:
+    if data.rfind(b"%%EOF") <= data.rfind(b"obj"):
         raise ValueError("truncated PDF")
     if b"/Encrypt" in data[max(data.rfind(b"trailer"), 0) :]:
         raise ValueError("encrypted PDF")
     objects = {number: (head, stream) for number, head, stream in _OBJECT.findall(data)}
+    if any(_OWN_ENCODING.search(head) for head, _ in objects.values()):
+        raise ValueError("unsupported PDF font encoding")
     pages = [_page_text(head, objects) for head, _ in objects.values() if _PAGE.search(head)]
     if not pages:
         raise ValueError("no readable pages")
@@ -46,6 +50,8 @@ def _page_text(page: bytes, objects: dict[bytes, tuple[bytes, bytes]]) -> str:
             if name != b"Flate":
                 raise ValueError("unsupported PDF filter")
             stream = zlib.decompress(stream)
+        if _UNREAD_CONTENT.search(_STRING.sub(b" ", stream)):
+            raise ValueError("images or encoded text need a full PDF parser")
         for shown, on_new_line, move in _STRING_OR_NEW_LINE.findall(stream):
             if on_new_line or (move and pieces[-1:] != [b"\n"]):
                 pieces.append(b"\n")

@@ -8,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from folioguard.functions.columns import let
 from folioguard.functions.json_text import holds_string, indented_json, json_object, json_string_array, reindent
 from folioguard.functions.replies import read_reply, reply_error
 from folioguard.functions.text import render_prompt, strip_fences
@@ -70,6 +71,12 @@ def test_values_keep_their_meaning_as_text(spark):
     ]
 
 
+def test_very_small_and_very_large_numbers_keep_their_spelling(spark):
+    numbers = ["0.00005", "-0.000000123", "123456789012345678.50", "2e-9", "1e999", "7" * 2000]
+    found = evaluate(spark, json_object, [f'{{"note": "1.0E-5 \\"5", "n": {number}}}' for number in numbers])
+    assert found == [[("note", '1.0E-5 "5'), ("n", number)] for number in numbers]
+
+
 def test_a_string_is_told_from_the_value_it_looks_like(spark):
     texts = ['{"k": "[1]"}', '{"k": [1]}', '{"k": "x", "k": true}', '{"x": "\\"k\\":", "k" : "true"}', "{}"]
     found = evaluate(spark, lambda text: holds_string(text, F.lit("k")), texts)
@@ -100,6 +107,13 @@ def test_reindented_numbers_are_plain_decimals(spark):
     assert evaluate(spark, indented_json, list(cases)) == list(cases.values())
 
 
+def test_deep_json_is_json(spark):
+    deep, bottomless = ("[" * depth + "]" * depth for depth in (600, 200_000))
+    indented, kept = evaluate(spark, indented_json, [deep, bottomless])
+    assert indented.split("\n")[599] == " " * 1198 + "[]" and "".join(indented.split()) == deep
+    assert kept == bottomless
+
+
 def test_a_document_is_inserted_literally_and_not_searched_again(spark):
     document = "it's $1 \\ {{doc_text}}"
     filled = evaluate(
@@ -125,7 +139,11 @@ def test_a_document_is_inserted_literally_and_not_searched_again(spark):
         ('{"document": {"page_count": 3000000000}, "error": {"code": 5}}', True, "", None, None),
         ('{"document": null, "error": {"m\\u0065ssage": "escaped"}}', True, "", None, "escaped"),
         ('{"error": {"message": "first"}, "error": {"message": "last"}}', True, "", None, "last"),
+        ('{"a": 1, "a": 2, "document": {"page_count": "2"}, "error": {"message": "m"}}', True, "", None, "m"),
         ("[]", True, "", None, None),
+        ('1, "more": 2', False, "", None, None),
+        ("1, 2", False, "", None, None),
+        ("", False, "", None, None),
         ('{"error": {"message": "cut"}, "document": {"elements": [{"content": "a"}', False, "", None, None),
         ('{"error": {"message": "extra"}} x', False, "", None, None),
         (None, False, "", None, None),
@@ -136,3 +154,18 @@ def test_parser_replies(spark, reply, well_formed, full_text, page_count, parse_
     parts = [found["whole"][name] for name in ("well_formed", "full_text", "page_count", "parse_error")]
     assert parts == [well_formed, full_text, page_count, parse_error]
     assert found["error"] == parse_error
+
+
+@pytest.mark.parametrize(("odd_element", "page_count"), [("", 2), ("7,", 3)])
+def test_a_reply_with_an_enormous_element_keeps_all_its_parts(spark, odd_element, page_count):
+    opening = f'{{"extra": {"[" * 1500}{"]" * 1500}, "document": {{"elements": [{odd_element} {{"content": "'
+    ending = f'"}}], "page_count": {page_count}}}, "error": {{"message": "m"}}}}'
+
+    def parts(length):
+        reply = F.concat(F.lit(opening), F.repeat(F.lit("x"), length), F.lit(ending))
+        summary = let(read_reply(reply), lambda read: read.withField("full_text", F.length(read["full_text"])))
+        return {"read": summary, "error": reply_error(reply)}
+
+    (found,) = evaluate(spark, parts, [25_000_000], "int")
+    assert [found["read"][name] for name in ("full_text", "page_count")] == [25_000_000, page_count]
+    assert found["read"]["parse_error"] == found["error"] == "m"

@@ -21,9 +21,15 @@ def test_document_types_are_predicted_on_unseen_texts_and_from_the_saved_model(s
     assert sum(recorded == guessed for recorded, guessed in pairs) >= 0.97 * len(pairs) > 0
 
     texts = read_table(spark, sample_folder, "extracted_entities").where("full_text IS NOT NULL")
-    again = DocumentTypeClassifier.load(str(tmp_path / "model")).classify(texts)
+    saved = DocumentTypeClassifier.load(str(tmp_path / "model"))
+    again = saved.classify(texts)
     assert rows(again, "file_path", "predicted_type") == rows(predicted, "file_path", "predicted_type")
 
+    bulleted = r"'- ' || replace(full_text, '\n', '\n- ')"
+    for layout in (bulleted, r"'Page 1 ' || replace(full_text, '\n', ' ')"):
+        laid_out = texts.where(F.col("doc_type").isin(*DOCUMENT_TYPES)).withColumn("full_text", F.expr(layout))
+        assert saved.classify(laid_out).where("predicted_type = doc_type").count() >= 0.97 * len(pairs)
+
 
 @pytest.mark.parametrize(
     ("examples", "expected"),
