@@ -5,19 +5,24 @@ keeps plans short and lets the search survive lost executors. Passes double thei
 """
 
 from collections.abc import Callable
+from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from folioguard.functions.columns import record
+from folioguard.functions.columns import let, record
 from folioguard.operators.audit import flat_events, reads, succeeded
-from folioguard.operators.relational import join_repeated, lookup_join, one_row, union_all
+from folioguard.operators.relational import join_repeated, lookup_join, one_row, sift, union_all
 from folioguard.session import materialize
 
 _DERIVE = "deriveTable"
 _TAG = "setColumnTag"
 _BEFORE_ALL_TIME = -(2**63)
 _MAX_HOPS = 2**31
+# A table keeps shortcuts from at most this many ancestors.
+_SHORTCUTS = 8
+# A pass over all pairs makes about this many paths, at most, for each pair that is known already.
+_PATHS_PER_PAIR = 16
 
 
 def catalog_changes(audit_log: DataFrame) -> DataFrame:
@@ -43,14 +48,15 @@ def upstream_tables(edges: DataFrame) -> DataFrame:
     direct, edge_count = _store(edges.select("source", "target", F.lit(1).alias("depth")).distinct(), F.count("*"))
     layers, reach, longest = [direct], 1, edge_count
     while longest:
-        known = union_all(layers)
-        # Any longer shortest path starts with one of the longest found so far. While those are few they are
-        # extended by all known paths; where they multiply, single edges keep the join small.
-        steps, stride = (known, reach) if longest <= edge_count else (direct, 1)
+        # Any longer shortest path starts with one of the longest found so far. These are extended by all known
+        # paths, unless each table has so many of them that shorter strides are needed to keep the join small.
+        known, stride = union_all(layers), max(1, min(reach, reach * _PATHS_PER_PAIR * edge_count // longest))
         heads = layers[-1].where(F.col("depth") == reach).selectExpr("source", "target AS via")
-        tails = steps.selectExpr("source AS via", "target", f"depth + {reach} AS depth")
+        tails = known.where(F.col("depth") <= stride).selectExpr("source AS via", "target", f"depth + {reach} AS depth")
         longer = lookup_join(heads, tails, ["via"]).where("source != target").drop("via")
-        shortest = longer.unionByName(known).groupBy("source", "target").agg(F.min("depth").alias("depth"))
+        # The pairs of a source whose search has ended stay where they are.
+        contested, _ = sift(known, heads, ["source"])
+        shortest = longer.unionByName(contested).groupBy("source", "target").agg(F.min("depth").alias("depth"))
         layer, longest = _store(shortest.where(F.col("depth") > reach), F.count_if(F.col("depth") == reach + stride))
         layers.append(layer)
         reach += stride
@@ -145,42 +151,46 @@ def _spread_least(
     """Spread the seeds' ``label`` along links until every table holds the least one that can reach it.
 
     ``cross(label, link)`` is a label after a link, and ``chain(first, second)`` is two links as one; either
-    is null where there is no way through. Besides its links, each table keeps one shortcut from an
-    ancestor. It starts as the table's first derivation and is chained to the ancestor's own shortcut in
-    every pass, so labels cross long chains in few passes while the state stays one row per table.
+    is null where there is no way through. In each pass the labels that have just improved cross one link, and
+    all labels cross the shortcuts. These start as links and are chained in pairs after every pass. One that leads to
+    a shallow ancestor, such as a lookup table, cannot be chained and is dropped, so the deepest parents remain and
+    only the ends of long chains stay in the search.
     """
-    links = materialize(links.groupBy("source", "target", "link").agg(F.min("event_time").alias("since")))
-    direct = links.selectExpr("source", "target", "link", "unix_micros(since) AS preference", "false AS is_shortcut")
-    no_shortcut = F.lit(None).cast(links.select(F.struct("source", "link")).schema[0].dataType)
-    state = seeds.groupBy("table_name").agg(F.min("label").alias("label"), no_shortcut.alias("shortcut"))
-    state, changed = _store(state, F.count("*"))
-
-    link, ancestors = F.col("link"), F.col("shortcut")
-    doubled = chain(ancestors["link"], link)
-    next_shortcut = F.when(~F.col("is_shortcut"), F.struct("source", "link")).when(
-        F.isnotnull(doubled), record(source=ancestors["source"], link=doubled)
-    )
-    offer = [
-        F.col("target").alias("table_name"),
-        cross(F.col("label"), link).alias("label"),
-        next_shortcut.alias("shortcut"),
-        "preference",
-    ]
+    age = (-F.unix_micros(F.max("event_time"))).alias("age")
+    links = materialize(links.groupBy("source", "target", "link").agg(age))
+    newest = F.row_number().over(Window.partitionBy("target").orderBy("age", "source", "link"))
+    first = links.withColumn("place", newest).where(F.col("place") <= _SHORTCUTS)
+    offers = [seeds, first.selectExpr("target AS table_name", "array(struct(age, source, link)) AS shortcuts")]
+    state = seeds.limit(0)
+
+    link = F.col("link")
+    crossed = F.col("target").alias("table_name"), cross(F.col("label"), link).alias("label")
+    chained = F.transform("shortcuts", lambda before: before.withField("link", chain(before["link"], link)))
+    doubled = F.filter(chained, lambda shortcut: F.isnotnull(shortcut["link"])).alias("shortcuts")
     best = [
         F.expr("least(min(label), min(held)) AS label"),
-        F.expr("min_by(shortcut, preference) FILTER (WHERE shortcut IS NOT NULL) AS shortcut"),
         F.expr("least(min(label), min(held)) IS DISTINCT FROM min(held) AS improved"),
+        let(F.sort_array(F.flatten(F.collect_list("shortcuts"))), _from_few_sources).alias("shortcuts"),
     ]
-    while changed:
-        shortcuts = state.where("shortcut IS NOT NULL").selectExpr(
-            "shortcut.*", "table_name AS target", f"{_BEFORE_ALL_TIME} AS preference", "true AS is_shortcut"
-        )
-        at_source = state.selectExpr("table_name AS source", "label", "shortcut")
-        offers = lookup_join(direct.unionByName(shortcuts), at_source, ["source"], "left").select(*offer)
+    while True:
         held = state.selectExpr("table_name", "label AS held")
-        merged = offers.unionByName(held, allowMissingColumns=True).groupBy("table_name").agg(*best)
+        merged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), offers, held)
+        merged = merged.groupBy("table_name").agg(*best).where("label IS NOT NULL OR size(shortcuts) > 0")
         state, changed = _store(merged, F.count_if("improved"))
-    return state.where("label IS NOT NULL").select("table_name", "label")
+        if not changed:
+            return state.where("label IS NOT NULL").select("table_name", "label")
+        at_source = state.withColumnRenamed("table_name", "source")
+        shortcuts = state.selectExpr("table_name AS target", "inline(shortcuts)")
+        offers = [
+            lookup_join(links, at_source.where("improved"), ["source"]).select(*crossed),
+            lookup_join(shortcuts, at_source, ["source"]).select(*crossed, doubled),
+        ]
+
+
+def _from_few_sources(shortcuts: Column) -> Column:
+    """The first shortcut from each of the first few sources."""
+    sources = F.slice(F.array_distinct(shortcuts["source"]), 1, _SHORTCUTS)
+    return F.transform(sources, lambda source: F.filter(shortcuts, lambda shortcut: shortcut["source"] == source)[0])
 
 
 def _store(rows: DataFrame, measure: Column) -> tuple[DataFrame, int]:

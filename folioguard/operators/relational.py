@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 32 << 20
+# A sieve is a bitmap of this many 64-bit words, however many keys it stands for.
+SIEVE_WORDS = 1 << 20
 
 
 def one_row(spark: SparkSession) -> DataFrame:
@@ -41,6 +43,21 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return joined.drop("_key_hash")
 
 
+def sift(rows: DataFrame, listed: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without moving them, into those whose key may be among the ``listed`` and those whose key is not.
+
+    Only a bitmap of the listed keys' hashes is broadcast, so its size is bounded. Each million listed keys lets about
+    1.5% of the other rows through as well, so an exact join has to follow.
+    """
+    key_hash = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(SIEVE_WORDS)).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(key_hash, F.lit(64)).cast("int"))
+    bitmap = listed.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "_word", "left")
+    is_suspect = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    return marked.where(is_suspect).drop(*bitmap.columns), marked.where(~is_suspect).drop(*bitmap.columns)
+
+
 def within_span(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The rows of ``history`` that lie within the range that a batch has in a time or id column.
 
@@ -50,9 +67,9 @@ def within_span(history: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     return history.where((F.col(column) >= least) & (F.col(column) <= greatest))
 
 
-def ids_after(log: DataFrame, column: str) -> Column:
+def ids_after(log: DataFrame, column: str, start: int = 0) -> Column:
     """Distinct ids for new rows, higher than any in the log's column. They have gaps, so they need no shuffle."""
-    return log.agg(F.coalesce(F.max(column), F.lit(0)) + 1).scalar() + F.monotonically_increasing_id()
+    return log.agg(F.coalesce(F.max(column), F.lit(start)) + 1).scalar() + F.monotonically_increasing_id()
 
 
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

@@ -17,8 +17,20 @@ def random_graph(seed, tables, edges):
     return [(f"t{source}", f"t{target}", chance.randrange(12)) for source, target in pairs]
 
 
+def layered_graph(width, depth):
+    """Each table derives from two of the layer before."""
+    return [
+        (f"t{layer * width + (place + step) % width}", f"t{(layer + 1) * width + place}", layer)
+        for layer in range(depth)
+        for place in range(width)
+        for step in (0, 1)
+    ]
+
+
 GRAPHS = {
     "chain": CHAIN,
+    "chain with a lookup table": [*CHAIN, *(("lookup", target, -1) for _, target, _ in CHAIN), ("raw", "lookup", -2)],
+    "wide and deep": layered_graph(8, 60),
     "ring": [*CHAIN[:20], ("t20", "t0", 0)],
     "sparse": random_graph(1, 60, 90),
     "dense": random_graph(2, 25, 120),
