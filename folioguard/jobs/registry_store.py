@@ -1,4 +1,4 @@
-"""A tenant's stored copy of the prompt registry. Versions and moves are only ever added."""
+"""A tenant's prompt registry: the supplied versions and moves and those of its own jobs, read as one log."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -8,37 +8,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioguard.functions.times import clock
-from folioguard.operators.prompts import ALIAS_KEY, accepted_moves, load_prompts, mark_accepted, release_state
-from folioguard.operators.relational import ids_after
+from folioguard.operators.prompts import ALIAS_KEY, VERSION_KEY, load_prompts, release_state
+from folioguard.operators.relational import ids_after, lookup_join
 from folioguard.sources.tables import LAYOUTS
 from folioguard.sources.tenant import TenantSchema
 
 VERSIONS = "registry_versions"
 MOVES = "registry_moves"
 DEFAULT_ACTOR = "folioguard"
+# The schema's own moves are numbered from here, far above any supplied one.
+_OWN_MOVE_IDS = 1 << 62
 
 
 @dataclass(frozen=True)
 class PromptRegistry:
-    """The registry of a schema. It reads as the input tables, if any, until its first change copies them.
+    """The registry of a schema. Rows are only ever added, to the input tables or by the jobs.
 
-    A version keeps the ``event_id`` of its submission. A move keeps whether it was ``accepted`` when it was
-    stored, so that a rejected move does not come to life once its version number is given out.
+    A version that a job registers keeps the ``event_id`` of its submission, and its number never changes its meaning:
+    a version that is later supplied under the same number is ignored, and a move that asked for the number before it
+    was given out stays rejected.
     """
 
     schema: TenantSchema
 
     def versions(self) -> DataFrame:
         """All versions."""
-        if self.schema.exists(VERSIONS):
-            return self.schema.read(VERSIONS, f"{LAYOUTS['prompt_versions']}, event_id bigint")
-        return self.schema.optional_source("prompt_versions").selectExpr("*", "bigint(NULL) AS event_id")
+        return self._versions().drop("last_move_before")
 
     def moves(self) -> DataFrame:
         """The accepted alias moves."""
-        if self.schema.exists(MOVES):
-            return self._stored_moves().where("accepted").drop("accepted")
-        return accepted_moves(*map(self.schema.optional_source, ("prompt_aliases", "prompt_versions")))
+        supplied = self.mark_accepted(self._supplied_moves()).where("accepted").drop("accepted")
+        return supplied.unionByName(self.own_moves()) if self.schema.exists(MOVES) else supplied
+
+    def own_moves(self) -> DataFrame:
+        """The moves that the schema's jobs have made."""
+        return self.schema.read(MOVES, LAYOUTS["prompt_aliases"])
+
+    def mark_accepted(self, requested: DataFrame) -> DataFrame:
+        """Add to supplied moves whether they are ``accepted``."""
+        known = self._versions().selectExpr(*VERSION_KEY, "last_move_before", "true AS is_known")
+        return lookup_join(requested, known, VERSION_KEY, "left").selectExpr(
+            *requested.columns, "is_known IS NOT NULL AND (move_id <= last_move_before) IS NOT TRUE AS accepted"
+        )
 
     def state(self, prompt_names: Sequence[str] | None = None) -> DataFrame:
         """The staging, production and previous version of the named prompts, or of all."""
@@ -51,31 +62,34 @@ class PromptRegistry:
 
     def add_versions(self, numbered: DataFrame) -> None:
         """Append versions, as ``number_versions`` gives them."""
-        if not self.schema.exists(VERSIONS):
-            numbered = self.versions().unionByName(numbered)
-        self.schema.append(VERSIONS, numbered)
+        last_move = self._supplied_moves().agg(F.max("move_id")).scalar()
+        self.schema.append(VERSIONS, numbered.withColumn("last_move_before", last_move))
 
     def add_moves(self, wanted: DataFrame, actor: str, as_of: datetime | None = None) -> None:
         """Append moves of ``prompt_name`` and ``alias_name`` to an existing ``prompt_version``, in one write.
 
         A move is dated no earlier than its alias's last one, so it takes effect even if clocks disagree.
         """
-        is_copied = self.schema.exists(MOVES)
-        log = self._stored_moves() if is_copied else self.schema.optional_source("prompt_aliases")
+        log = self._supplied_moves().unionByName(self.own_moves())
         last_moved = log.groupBy(*ALIAS_KEY).agg(F.max("changed_at").alias("last_moved"))
         # A prompt's few new moves go into one file, so a reader sees all of them or none.
         together = wanted.join(last_moved, ALIAS_KEY, "left").repartition("prompt_name")
         moves = together.select(
-            ids_after(log, "move_id").alias("move_id"),
+            ids_after(self.own_moves(), "move_id", _OWN_MOVE_IDS).alias("move_id"),
             *ALIAS_KEY,
             "prompt_version",
             F.greatest("last_moved", F.lit(clock(as_of))).alias("changed_at"),
             F.lit(actor).alias("actor"),
-            F.lit(True).alias("accepted"),
         )
-        if not is_copied:
-            moves = mark_accepted(log, self.schema.optional_source("prompt_versions")).unionByName(moves)
         self.schema.append(MOVES, moves)
 
-    def _stored_moves(self) -> DataFrame:
-        return self.schema.read(MOVES, f"{LAYOUTS['prompt_aliases']}, accepted boolean")
+    def _versions(self) -> DataFrame:
+        supplied = self.schema.optional_source("prompt_versions")
+        supplied = supplied.selectExpr("*", "bigint(NULL) AS event_id", "bigint(NULL) AS last_move_before")
+        if not self.schema.exists(VERSIONS):
+            return supplied
+        own = self.schema.read(VERSIONS, supplied.schema)
+        return own.unionByName(supplied.join(own, VERSION_KEY, "left_anti"))
+
+    def _supplied_moves(self) -> DataFrame:
+        return self.schema.optional_source("prompt_aliases")

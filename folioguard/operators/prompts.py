@@ -29,13 +29,6 @@ def accepted_moves(requested: DataFrame, versions: DataFrame) -> DataFrame:
     return lookup_join(requested, versions.select(*VERSION_KEY), VERSION_KEY, "left_semi")
 
 
-def mark_accepted(requested: DataFrame, versions: DataFrame) -> DataFrame:
-    """All requested alias moves, with ``accepted`` saying whether the target version exists."""
-    known = versions.select(*VERSION_KEY, F.lit(True).alias("accepted"))
-    marked = lookup_join(requested, known, VERSION_KEY, "left")
-    return marked.select(*requested.columns, F.isnotnull("accepted").alias("accepted"))
-
-
 def current_aliases(moves: DataFrame) -> DataFrame:
     """The latest move of each alias."""
     return latest_per_key(moves, ALIAS_KEY, MOVE_ORDER)

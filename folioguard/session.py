@@ -9,6 +9,9 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from folioguard.sources.folders import temporary_folder
+
+_RUN_FOLDER = "spark.folioguard.runFolder"
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -78,8 +81,18 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/folioguard/{uuid.uuid4().hex}"
+    """A new path for an intermediate result, in the folder of the current ``scratch_run`` or of the application."""
+    return f"{_run_folder(spark)}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_run(spark: SparkSession) -> Iterator[None]:
+    """Keep the intermediate results of a ``with`` block in one new folder, which is removed when the block ends.
+
+    Write or collect what you need inside the block. Outside of one, intermediate results stay.
+    """
+    with temporary_folder(spark, _run_folder(spark)) as folder, session_settings(spark, {_RUN_FOLDER: folder}):
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -90,3 +103,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(rows.sparkSession)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _run_folder(spark: SparkSession) -> str:
+    return spark.conf.get(_RUN_FOLDER, None) or f"{shared_folder(spark)}/folioguard/{spark.sparkContext.applicationId}"

@@ -1,6 +1,8 @@
-"""Looking into folders on any file system that Spark can read."""
+"""Folders and short notes on any file system that Spark can read."""
 
+import uuid
 from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +34,44 @@ def has_entries(spark: SparkSession, path: str) -> bool:
     return any(entries(spark, path))
 
 
+def hidden_entries(spark: SparkSession, folder: str) -> list[str]:
+    """The paths at any depth of a folder whose names begin with '_' or '.'. Spark reads none of them."""
+    file_system, level = _resolve(spark, folder)
+    hidden = []
+    while len(file_system.globStatus(level.suffix("/*")) or ()):
+        hidden += [status.getPath().toString() for status in file_system.globStatus(level.suffix("/[_.]*"))]
+        level = level.suffix("/[^_.]*")
+    return sorted(hidden)
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The text of a small file, or None if there is no such file."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Store a short text as a file."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, True)) as stream:
+        stream.write(text.encode())
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder under ``parent``, and remove that folder again when the ``with`` block ends."""
+    folder = f"{parent}/{uuid.uuid4().hex}"
+    file_system, location = _resolve(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

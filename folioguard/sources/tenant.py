@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from folioguard.functions.columns import quoted, sql_text
 from folioguard.operators.relational import broadcast_if_small, within_span
 from folioguard.session import scratch_folder
-from folioguard.sources.folders import entries, has_entries
+from folioguard.sources.folders import entries, has_entries, path_exists
 from folioguard.sources.tables import CATALOG, LAYOUTS, read_table, spread_if_few_files, stream_table, table_path
 
 
@@ -40,9 +40,10 @@ class TenantSchema:
         return read_table(self.spark, self.inputs or self.location, table, spread)
 
     def optional_source(self, table: str) -> DataFrame:
-        """An input table that a new tenant starts without. Where an ``inputs`` folder is named, it must be there."""
-        if self.inputs is None:
-            return self.read(table, LAYOUTS[table])
+        """An input table that a tenant may be without. Where an ``inputs`` folder is named, that must be there."""
+        may_be_absent = self.inputs is None or path_exists(self.spark, self.inputs)
+        if may_be_absent and not has_entries(self.spark, self.source_path(table)):
+            return self.spark.read.schema(LAYOUTS[table]).parquet()
         return self.source(table)
 
     def source_stream(self, table: str, max_files: int | None = None, spread: bool = False) -> DataFrame:
@@ -67,6 +68,10 @@ class TenantSchema:
         stored = {name.removesuffix(".parquet") for name, _ in entries(self.spark, self.location)}
         return sorted(filter(self.exists, stored))
 
+    def partitions(self, table: str) -> list[str]:
+        """The values by which a stored table is partitioned."""
+        return [name.partition("=")[2] for name, _ in entries(self.spark, self.path(table))]
+
     def read(self, table: str, layout: StructType | str | None = None) -> DataFrame:
         """A stored table. Given its layout, no file is opened for it and a missing table reads as empty."""
         if layout is None:
@@ -90,10 +95,10 @@ class TenantSchema:
             stored = broadcast_if_small(stored.join(rows, list(keys), "left_semi"))
         return rows.join(stored, list(keys), "left_anti").select(*rows.columns)
 
-    def log(self, table: str) -> DataFrame:
-        """A log that is an input and that jobs add to: the supplied rows, if any, and the appended ones."""
+    def log(self, table: str, like: str | None = None) -> DataFrame:
+        """A log's supplied rows, if any, and those that jobs appended. It may be laid out ``like`` another table."""
         paths = {path for path in (self.source_path(table), self.path(table)) if has_entries(self.spark, path)}
-        return self.spark.read.schema(LAYOUTS[table]).parquet(*sorted(paths))
+        return self.spark.read.schema(LAYOUTS[like or table]).parquet(*sorted(paths))
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace the table's data and layout, and return it as stored."""
@@ -138,7 +143,12 @@ class TenantSchema:
         """The name under which SQL finds a table or view of this schema."""
         return f"{quoted(self.name)}.{quoted(table)}"
 
+    def publish(self, view: str, query: str) -> None:
+        """Make a SQL query readable under a name of this schema."""
+        self.create()
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.sql_name(view)} AS {query}")
+
     def register(self, table: str) -> None:
-        """Make a stored table readable from SQL. A policy already published under its name stays in force."""
+        """Make a stored table readable from SQL as it is. A policy already published under its name stays in force."""
         files = f"parquet.{quoted(self.path(table))}"
         self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.sql_name(table)} AS SELECT * FROM {files}")

@@ -2,30 +2,37 @@
 
 from pyspark.sql import DataFrame
 
-from folioguard.jobs.registry_store import PromptRegistry
-from folioguard.operators.prompts import ALIAS_KEY, MOVE_ORDER, mark_accepted
+from folioguard.jobs.registry_store import MOVES, PromptRegistry
+from folioguard.operators.prompts import ALIAS_KEY, MOVE_ORDER, current_aliases
+from folioguard.sources.revisions import KeyedTable
 from folioguard.sources.tables import LAYOUTS
 from folioguard.sources.tenant import TenantSchema
-from folioguard.streaming.sinks import Flow, bucket_of
+from folioguard.streaming.sinks import Flow
 
 CURRENT = "current_aliases"
 REJECTED = "rejected_alias_moves"
+_LAYOUT = LAYOUTS["prompt_aliases"]
 
 
 def apply_alias_moves(schema: TenantSchema, max_files: int | None = None) -> DataFrame:
-    """Keep the latest accepted move of each alias, and return that table.
+    """Keep the latest accepted move of each alias, and return that table. It agrees with the schema's registry.
 
-    Moves to a version that does not exist change nothing and go to a reject table.
+    Moves to a version that does not exist change nothing and go to a reject table. They count once that version is
+    supplied, and so do the moves that the schema's own jobs make.
     """
-    flow, versions = Flow.into(schema, CURRENT), PromptRegistry(schema).versions()
+    registry, current = PromptRegistry(schema), KeyedTable(schema, CURRENT, ALIAS_KEY)
+    has_other_moves = schema.exists(REJECTED) or schema.exists(MOVES)
 
-    def apply(requested: DataFrame, batch_id: int) -> None:
-        moves = mark_accepted(requested, versions)
+    def apply(requested: DataFrame, _: int) -> None:
+        moves = registry.mark_accepted(requested)
         rejected = moves.where("NOT accepted").selectExpr(*requested.columns, "'unknown version' AS rejection")
         schema.append_new(REJECTED, rejected, ["move_id"], "move_id")
-        accepted = moves.where("accepted").select(*requested.columns, bucket_of(*ALIAS_KEY).alias("bucket"))
-        flow.upsert(accepted, batch_id, ALIAS_KEY, MOVE_ORDER, "bucket")
-
-    flow.each_batch(schema.source_stream("prompt_aliases", max_files), apply)
-    stored = schema.read(CURRENT, LAYOUTS["prompt_aliases"])
-    return stored.select(*ALIAS_KEY, "prompt_version", *MOVE_ORDER, "actor")
+        current.upsert(moves.where("accepted").drop("accepted"), MOVE_ORDER)
+
+    Flow.into(schema, CURRENT).each_batch(schema.source_stream("prompt_aliases", max_files), apply)
+    if has_other_moves:
+        revived = registry.mark_accepted(schema.read(REJECTED, _LAYOUT)).where("accepted").drop("accepted")
+        stored = schema.read(CURRENT, _LAYOUT).select(*revived.columns)
+        latest = current_aliases(stored.unionByName(revived).unionByName(registry.own_moves()))
+        current.upsert(latest.join(stored, "move_id", "left_anti"), MOVE_ORDER)
+    return schema.read(CURRENT, _LAYOUT).select(*ALIAS_KEY, "prompt_version", *MOVE_ORDER, "actor")

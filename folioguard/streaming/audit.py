@@ -9,15 +9,18 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioguard.functions.times import micros
+from folioguard.functions.times import micros, utc_date
 from folioguard.operators.audit import BURST_GAP, MIN_BURST_EVENTS, bursts, flat_events, refusals
+from folioguard.session import materialize
 from folioguard.sources.folders import has_entries
+from folioguard.sources.revisions import finish_rewrite, rewrite_partitions
 from folioguard.sources.tenant import TenantSchema
-from folioguard.streaming.sinks import Flow, bucket_of
+from folioguard.streaming.sinks import Flow
 
 REFUSALS = "refused_requests"
 BURSTS = "denied_access_bursts"
 EXPORT = "audit_export"
+EXPORT_INDEX = "exported_event_ids"
 
 BURST_LAYOUT = """
     user_email string, burst_start timestamp, burst_end timestamp, denied_count bigint, distinct_tables bigint"""
@@ -35,30 +38,28 @@ def track_denied_bursts(
 ) -> DataFrame:
     """Keep the table of each user's bursts of refused requests, open ones included, and return it.
 
-    A batch recomputes only the bursts around its own times. A late event may join two bursts into one.
+    A batch recomputes only the bursts around its own times, and rewrites only their days. A late event may join two
+    bursts into one.
     """
-    flow = Flow.into(schema, BURSTS)
-
-    def stored() -> DataFrame:
-        return schema.read(BURSTS, BURST_LAYOUT).drop("bucket")
-
-    def in_buckets(found: DataFrame) -> DataFrame:
-        return found.withColumn("bucket", bucket_of("user_email"))
 
     def update(refused: DataFrame, batch_id: int) -> None:
+        finish_rewrite(schema, BURSTS)
         schema.append_new(REFUSALS, refused.distinct(), ["event_id"], "event_time")
         events = schema.read(REFUSALS, refused.schema)
-        if flow.is_new(batch_id):
-            schema.replace_partitions(BURSTS, in_buckets(bursts(events, gap, min_events)), "bucket")
+        if batch_id == 0:
+            schema.replace_partitions(BURSTS, _by_day(bursts(events, gap, min_events)), "burst_day")
         elif not refused.isEmpty():
-            flow.rewrite(lambda: in_buckets(_revised(stored(), events, refused, gap, min_events)), batch_id, "bucket")
+            _revise_bursts(schema, events, refused, gap, min_events)
 
-    flow.each_batch(refusals(schema.source_stream("access_audit", max_files)), update)
-    return stored()
+    Flow.into(schema, BURSTS).each_batch(refusals(schema.source_stream("access_audit", max_files)), update)
+    return schema.read(BURSTS, BURST_LAYOUT).drop("burst_day")
 
 
 def export_audit_trail(schema: TenantSchema, max_files: int | None = None) -> DataFrame:
-    """Add each new event, flattened, to the JSON-lines folder of its day, and return the export as read back."""
+    """Add each new event, flattened, to the JSON-lines folder of its day, and return the export as read back.
+
+    Repeats are found in an index of each batch's ids. Only a batch that is repeated after a stop reads exported lines.
+    """
     folder = export_folder(schema)
     events = flat_events(schema.source_stream("access_audit", max_files))
 
@@ -66,13 +67,18 @@ def export_audit_trail(schema: TenantSchema, max_files: int | None = None) -> Da
         paths = [folder] if has_entries(schema.spark, folder) else []
         return schema.spark.read.schema(EXPORT_LAYOUT).options(**_JSON_LINES).json(paths).select(*events.columns)
 
-    def export(batch: DataFrame, _: int) -> None:
+    def export(batch: DataFrame, batch_id: int) -> None:
+        is_repeated = str(batch_id) in schema.partitions(EXPORT_INDEX)
+        ids = schema.replace_partition(EXPORT_INDEX, "batch_id", batch_id, batch.select("event_id", "event_day"))
         new = batch.distinct()
-        if has_entries(schema.spark, folder):
-            days = [row.event_day for row in batch.select("event_day").distinct().collect()]
+        if batch_id > 0:
+            earlier = schema.read_span(EXPORT_INDEX, ids, "event_day").where(F.col("batch_id") < batch_id)
+            new = new.join(earlier.select("event_id").distinct(), "event_id", "left_anti")
+        if is_repeated:
+            days = [row.event_day for row in ids.select("event_day").distinct().collect()]
             new = new.join(read_back().where(F.col("event_day").isin(days)), "event_id", "left_anti")
-        # A batch spans few days, so each task writes its own share of them and the rows are not shuffled again.
-        new.write.options(**_JSON_LINES).partitionBy("event_day").json(folder, mode="append")
+        writer = new.hint("rebalance", "event_day").write.options(**_JSON_LINES)
+        writer.partitionBy("event_day").json(folder, mode="append")
 
     Flow.into(schema, EXPORT).each_batch(events, export)
     return read_back()
@@ -83,8 +89,13 @@ def export_folder(schema: TenantSchema) -> str:
     return f"{schema.location}/{EXPORT}"
 
 
-def _revised(stored: DataFrame, events: DataFrame, batch: DataFrame, gap: timedelta, min_events: int) -> DataFrame:
-    """All bursts after a batch, given those before it and the events with the batch's own included."""
+def _by_day(found: DataFrame) -> DataFrame:
+    return found.withColumn("burst_day", utc_date(F.col("burst_start")))
+
+
+def _revise_bursts(schema: TenantSchema, events: DataFrame, batch: DataFrame, gap: timedelta, min_events: int) -> None:
+    """Bring the stored bursts up to date with a batch, given the events with the batch's own included."""
+    stored = schema.read(BURSTS, f"{BURST_LAYOUT}, burst_day date")
     time, start, end = (F.unix_micros(name) for name in ("event_time", "burst_start", "burst_end"))
     first, last = batch.agg(F.min(time) - micros(gap), F.max(time) + micros(gap)).first()
     is_in_reach = (end >= first) & (start <= last)
@@ -93,4 +104,7 @@ def _revised(stored: DataFrame, events: DataFrame, batch: DataFrame, gap: timede
     extent = F.least(F.min(start), F.lit(first - short_run)), F.greatest(F.max(end), F.lit(last + short_run))
     since, until = (F.timestamp_micros(F.lit(bound)) for bound in stored.where(is_in_reach).agg(*extent).first())
     nearby = bursts(events.where(F.col("event_time").between(since, until)), gap, min_events)
-    return stored.where(~is_in_reach).unionByName(nearby.where(is_in_reach))
+    found = materialize(_by_day(nearby.where(is_in_reach)))
+    days = [day for (day,) in found.unionByName(stored.where(is_in_reach)).select("burst_day").distinct().collect()]
+    others = stored.where(F.col("burst_day").isin(days) & ~is_in_reach)
+    rewrite_partitions(schema, BURSTS, "burst_day", days, others.unionByName(found))

@@ -9,8 +9,9 @@ from folioguard.functions.fields import GOLD_FIELDS, JURISDICTION_CODES
 from folioguard.functions.masks import ALLOWED_JURISDICTIONS
 from folioguard.functions.text import first_group
 from folioguard.operators.policies import govern_extractions
+from folioguard.sources.revisions import KeyedTable
 from folioguard.sources.tenant import TenantSchema
-from folioguard.streaming.sinks import Flow, bucket_of
+from folioguard.streaming.sinks import Flow
 
 GOVERNED = "governed_extractions"
 CURRENT = "current_extractions"
@@ -37,9 +38,9 @@ def upsert_current_extractions(schema: TenantSchema, max_files: int | None = Non
     usable = (
         schema.source_stream("extracted_entities", max_files)
         .where("extraction_error IS NULL AND file_path IS NOT NULL AND extracted_at IS NOT NULL")
-        .select(*columns, F.coalesce(landing_day, bucket_of("file_path").cast("string")).alias("landing"))
+        .select(*columns)
     )
-    flow = Flow.into(schema, CURRENT)
+    current = KeyedTable(schema, CURRENT, ["file_path"], home=landing_day)
     order = ["extracted_at", *GOLD_FIELDS]
-    flow.each_batch(usable, lambda batch, batch_id: flow.upsert(batch, batch_id, ["file_path"], order, "landing"))
+    Flow.into(schema, CURRENT).each_batch(usable, lambda batch, _: current.upsert(batch, order))
     return schema.read(CURRENT, usable.schema).select(*columns)

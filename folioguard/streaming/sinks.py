@@ -1,24 +1,15 @@
 """Running a stream into a tenant's tables."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from folioguard.operators.relational import latest_per_key
 from folioguard.session import session_settings
-from folioguard.sources.folders import entries, path_exists
+from folioguard.sources.folders import entries
 from folioguard.sources.tenant import TenantSchema
 
-BUCKETS = 16
-
-
-def bucket_of(*keys: str) -> Column:
-    """A partition for tables whose keys have no date in them."""
-    return F.pmod(F.hash(*keys), F.lit(BUCKETS))
-
 
 @dataclass(frozen=True)
 class Flow:
@@ -51,47 +42,6 @@ class Flow:
         """Hand each new batch and its id to ``handle``, which gets the last batch again after a failure."""
         self._run(stream.writeStream.outputMode(mode).foreachBatch(handle))
 
-    def upsert(self, rows: DataFrame, batch_id: int, keys: Sequence[str], order: Sequence[str], partition: str) -> None:
-        """Insert new keys and update known ones, keeping the row that is greatest in ``order``.
-
-        The ``partition`` column follows from the key and has few values. Only partitions that the batch
-        touches are rewritten. Neither the order of batches nor a repeat of one changes the outcome.
-        """
-        changes = latest_per_key(rows, keys, order)
-        if self.is_new(batch_id):
-            self.schema.replace_partitions(self.table, changes, partition)
-            return
-
-        def merged() -> DataFrame:
-            touched = [row[partition] for row in changes.select(partition).distinct().collect()]
-            stored = self.schema.read(self.table, changes.schema).where(F.col(partition).isin(touched))
-            return latest_per_key(changes.unionByName(stored), keys, order)
-
-        try:
-            # A stateful stream commits its state only as a batch is read, so the batch is always read in full.
-            changes.persist().count()
-            self.rewrite(merged, batch_id, partition)
-        finally:
-            changes.unpersist()
-
-    def is_new(self, batch_id: int) -> bool:
-        """Whether nothing has been written before this batch."""
-        return batch_id == 0 and not self.schema.exists(self.table)
-
-    def rewrite(self, compute: Callable[[], DataFrame], batch_id: int, partition: str) -> None:
-        """Replace partitions of the table with rows that are computed from the table itself.
-
-        The rows are staged beside the checkpoint first. If a run dies while it swaps partitions, the repeat
-        of its batch finishes the swap from the staged rows instead of reading a damaged table.
-        """
-        spark, staging = self.schema.spark, f"{self.checkpoint}/staged"
-        batch_folder = f"{staging}/batch_id={batch_id}"
-        if not (path_exists(spark, batch_folder) and path_exists(spark, f"{staging}/_SUCCESS")):
-            writer = compute().withColumn("batch_id", F.lit(batch_id)).write.option("partitionOverwriteMode", "static")
-            writer.parquet(staging, mode="overwrite", partitionBy="batch_id")
-        if path_exists(spark, batch_folder):
-            self.schema.replace_partitions(self.table, spark.read.parquet(batch_folder), partition)
-
     def _run(self, writer: DataStreamWriter) -> None:
         # A stream keeps a copy of the settings that it was started with.
         with session_settings(self.schema.spark, self.settings):

@@ -2,6 +2,7 @@
 
 import random
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from folioguard.operators.relational import broadcast_if_small, join_repeated, lookup_join
 from folioguard.operators.sequences import SLICE_ROWS_SETTING, Sequences, as_of_join, ranked
 from folioguard.plans.catalog import named_queries
-from folioguard.session import materialize, run_together, session_settings, shared_folder
+from folioguard.session import materialize, run_together, scratch_run, session_settings, shared_folder
 from tests.support import frame, plan_of, rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -107,6 +108,17 @@ def test_intermediate_results_go_to_the_clusters_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
+def test_a_run_removes_its_own_intermediate_results_and_no_others(spark):
+    def stored_file():
+        return Path(materialize(spark.range(1)).inputFiles()[0].removeprefix("file://"))
+
+    lasting = stored_file()
+    with scratch_run(spark):
+        first, second = stored_file(), stored_file()
+        assert first.exists() and first.parents[1] == second.parents[1]
+    assert lasting.exists() and not first.parents[1].exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -3,13 +3,16 @@
 import os
 import random
 from datetime import timedelta
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from folioguard.plans.equivalent_sql import equivalent_sql
+from folioguard.session import session_settings
 from folioguard.sources.folders import entries
+from folioguard.sources.revisions import BUCKET_ROWS_SETTING, KeyedTable
 from folioguard.sources.tenant import TenantSchema
 from folioguard.streaming import aliases, audit, gold, monitoring
 from tests.support import NOW, ago, assert_same_rows, event, forget_last_commit, keyed, rows, run_sql
@@ -68,6 +71,19 @@ def test_a_run_that_dies_while_swapping_partitions_loses_nothing(tables, schema,
     assert rows(gold.upsert_current_extractions(schema), "file_path") == [("/t/2025-09-01/a",), ("/t/2025-09-01/b",)]
 
 
+def test_an_upsert_rewrites_a_small_share_of_a_table_that_has_grown(spark, schema):
+    def upsert(first, end, value):
+        with session_settings(spark, {BUCKET_ROWS_SETTING: "50"}):
+            table.upsert(spark.range(first, end).selectExpr("id", f"{value} AS value"), ["value"])
+        return set(Path(schema.path("keyed")).glob("*/part-*"))
+
+    table = KeyedTable(schema, "keyed", ["id"])
+    assert len(upsert(0, 60, 1)) == 2
+    before, after = upsert(30, 2000, 2), upsert(7, 8, 3)
+    assert (len(before), len(after), len(after - before)) == (64, 64, 1)
+    assert rows(schema.read("keyed").groupBy("value").count()) == [(1, 29), (2, 1970), (3, 1)]
+
+
 def test_the_governed_table_takes_its_lookup_from_the_caller_and_holds_no_text(tables, schema):
     places = (" NORWAY ", "Chile", "UK", None)
     tables.add("extracted_entities", [{"jurisdiction": place, "full_text": "private"} for place in places])
@@ -120,3 +136,17 @@ def test_the_export_keeps_odd_text_and_microseconds_in_daily_folders(spark, tabl
     assert exported == [(instant, "", odd_text), (NOW, None, None)]
     folders = sorted(name for name, _ in entries(spark, audit.export_folder(schema)))
     assert folders == ["event_day=2025-09-29", "event_day=2025-09-30"]
+
+
+def test_a_later_export_batch_reads_no_exported_line(tables, schema):
+    tables.add("access_audit", [event(1, NOW)])
+    audit.export_audit_trail(schema)
+    (first,) = Path(audit.export_folder(schema)).glob("*/part-*")
+    lines = first.read_bytes()
+    # Any attempt to read the file now fails on its checksum.
+    first.write_bytes(lines[::-1])
+    tables.add("access_audit", [event(1, NOW), *(event(number, NOW) for number in range(2, 50))])
+    exported = audit.export_audit_trail(schema)
+    first.write_bytes(lines)
+    assert rows(exported, "event_id") == list(zip(range(1, 50)))
+    assert len(list(first.parent.glob("part-*"))) == 2
