@@ -1,6 +1,7 @@
 """The command line: list the named queries, run one, or run a job or a SQL statement on a tenant's schema.
 
-A failed quality gate or a blocked release ends with exit status 1, so that a scheduler skips later tasks.
+A failed quality gate, a blocked release or an incomplete review ends with exit status 1, so that a scheduler skips
+later tasks. A command's intermediate results are removed when it ends.
 """
 
 import argparse
@@ -22,13 +23,15 @@ from folioguard.jobs import (
     evaluation,
     lineage,
     quality_gate,
+    reader_view,
     registry,
     registry_reports,
     releases,
+    tag_policy,
 )
 from folioguard.operators.inference import Model
 from folioguard.plans.catalog import named_queries
-from folioguard.session import build_session
+from folioguard.session import build_session, scratch_run
 from folioguard.sources.tenant import TenantSchema
 from folioguard.streaming import aliases, audit, gold, monitoring
 from folioguard.streaming import documents as document_streams
@@ -37,10 +40,14 @@ JOBS = (
     client_tables.setup_client_tables,
     client_tables.publish_client_views,
     client_tables.copy_table,
+    tag_policy.set_tag_policy,
+    tag_policy.rescan_schema,
+    reader_view.publish_reader_view,
     document_streams.ingest_folder,
     document_streams.process_folder,
     document_streams.process_pdf_documents,
     document_streams.process_text_documents,
+    document_streams.process_then_gate,
     document_streams.persist_parsed_replies,
     documents.write_review_queue,
     documents.extract_replies,
@@ -51,8 +58,12 @@ JOBS = (
     evaluation.score_responses,
     evaluation.judge_logged_responses,
     quality_gate.run_quality_gate,
+    quality_gate.gate_run,
+    quality_gate.gated_gold,
+    quality_gate.gate_live_prompts,
     quality_gate.replay_daily_gates,
     releases.review_releases,
+    releases.review_with_judge,
     releases.gate_then_promote,
     registry.register_prompt,
     registry.register_versions,
@@ -76,7 +87,7 @@ JOBS = (
 
 def _model(name: str) -> Model:
     found = resolve_name(name)
-    return found if isinstance(found, Model) else Model(found)
+    return found if isinstance(found, Model) else Model(found, name=name)
 
 
 def _file_text(path: str) -> str:
@@ -104,8 +115,9 @@ OPTIONS = {
     "parser": {"type": resolve_name, "help": "the parser for PDFs and scans, as module:name"},
     "prompt_name": {"help": "a prompt's full name"},
     "prompt_names": {"nargs": "+", "help": "the prompts' full names; all by default"},
-    "retry_failed": {"action": "store_true", "help": "also try again the files that could not be parsed"},
+    "retry_failed": {"action": "store_true", "help": "also try again the files whose parse or extraction failed"},
     "run_name": {"help": "the name under which verdicts are stored"},
+    "run_number": {"type": int, "help": "a run of the document job"},
     "source": {"help": "the table to copy"},
     "statement": {"help": "a Spark SQL statement"},
     "table": {"help": "a table of the schema"},
@@ -127,32 +139,39 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{name:30} {_summary(query)}")
         return 0
 
-    spark, function = SparkSession.getActiveSession() or build_session(), options["function"]
+    spark = SparkSession.getActiveSession() or build_session()
+    with scratch_run(spark):
+        return _run(spark, options["function"], options)
+
+
+def sql(schema: TenantSchema, statement: str) -> DataFrame:
+    """Run a SQL statement in which the schema's tables, read through their policies, are ``<schema>.<table>``."""
+    tag_policy.serve_schema(schema)
+    if schema.exists(reader_view.GRANTS):
+        reader_view.publish_reader_view(schema)
+    return schema.spark.sql(statement)
+
+
+def _run(spark: SparkSession, function: Callable, options: dict) -> int:
     if options["command"] == "query":
         leading = (spark, options["tables"])
     else:
         leading = (TenantSchema(spark, options["schema"], options["location"], options["inputs"]),)
     try:
         result = function(*leading, **_arguments(function, options))
-    except (quality_gate.QualityGateFailed, releases.ReleaseBlocked) as refusal:
+    except (quality_gate.QualityGateFailed, releases.ReleaseBlocked, releases.ReviewIncomplete) as refusal:
         print(refusal, file=sys.stderr)
         return 1
 
-    if not isinstance(result, DataFrame):
+    if isinstance(result, quality_gate.GateResult):
         print(json.dumps(asdict(result), default=str))
-    elif options["output"]:
+    elif result is not None and options["output"]:
         result.write.parquet(options["output"])
-    else:
+    elif result is not None:
         result.show()
     return 0
 
 
-def sql(schema: TenantSchema, statement: str) -> DataFrame:
-    """Run a SQL statement in which the schema's tables and policy views are ``<schema>.<table>``."""
-    client_tables.open_for_sql(schema)
-    return schema.spark.sql(statement)
-
-
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="folioguard", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)

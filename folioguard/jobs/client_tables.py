@@ -3,12 +3,14 @@
 A published view is a convenience, not a security boundary: whoever can read the files can get round it.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from folioguard.functions.columns import quoted
 from folioguard.jobs.lineage import record_lineage
+from folioguard.jobs.tag_policy import add_table, read_tagged, store_table_policies, store_tag_policy, tag_policy
 from folioguard.operators.policies import FILTERED, GOVERNED, MASKED, Policy, govern
 from folioguard.operators.tags import CLIENT_TAGS, TAG_KEY, column_inventory, tag_columns
 from folioguard.session import run_together
@@ -25,7 +27,8 @@ POLICY_COPIES = {MASKED_VIEW: MASKED, FILTERED_VIEW: FILTERED, GOVERNED_VIEW: GO
 def setup_client_tables(schema: TenantSchema, tag_key: str = TAG_KEY, rows: DataFrame | None = None) -> DataFrame:
     """Create the schema, load the client table with its declared types, and make one copy per policy.
 
-    Earlier tables are replaced, and the copies that will be masked get their personal-data columns tagged.
+    Earlier tables are replaced, and the copies that will be masked get their personal-data columns tagged. The
+    policies are stored, and apply once the schema is served.
     ``rows`` defaults to the input table. Returns the inventory of the four tables as stored.
     """
     schema.create()
@@ -39,6 +42,8 @@ def setup_client_tables(schema: TenantSchema, tag_key: str = TAG_KEY, rows: Data
     tagged = tag_columns(loaded, CLIENT_TAGS, tag_key)
     copies = {table: tagged if policy.masks else loaded for table, policy in POLICY_COPIES.items()}
     run_together(schema.spark, *(partial(schema.replace, table, copy) for table, copy in copies.items()))
+    store_table_policies(schema, POLICY_COPIES)
+    store_tag_policy(schema, replace(tag_policy(schema), tag_key=tag_key))
     tables = [CLIENT_TABLE, *POLICY_COPIES]
     for table in tables:
         schema.register(table)
@@ -46,12 +51,12 @@ def setup_client_tables(schema: TenantSchema, tag_key: str = TAG_KEY, rows: Data
 
 
 def copy_table(schema: TenantSchema, source: str, target: str) -> DataFrame:
-    """Copy a stored table. Its tags go with it, so masks that are bound to tags cover the copy too."""
+    """Copy a stored table. Its tags go with it, so SQL reads the copy through the schema's masks too."""
     if source == target:
         raise ValueError("A table cannot be copied onto itself.")
-    rows = schema.read(source)
+    rows = read_tagged(schema, source)
     record_lineage(schema, {target: source})
-    return schema.replace(target, rows)
+    return add_table(schema, target, rows)
 
 
 def publish_view(schema: TenantSchema, view: str, path: str, policy: Policy) -> DataFrame:
@@ -60,9 +65,7 @@ def publish_view(schema: TenantSchema, view: str, path: str, policy: Policy) ->
     schema.create()
     for function in policy.functions():
         spark.sql(function.definition(quoted(schema.name)))
-    columns = ", ".join(policy.select_list(spark.read.parquet(path).schema))
-    query = f"SELECT {columns} FROM parquet.{quoted(path)} WHERE {policy.condition()}"
-    spark.sql(f"CREATE OR REPLACE VIEW {schema.sql_name(view)} AS {query}")
+    schema.publish(view, policy.query(spark.read.parquet(path).schema, path))
     return spark.table(schema.sql_name(view))
 
 
@@ -77,16 +80,6 @@ def publish_client_views(schema: TenantSchema) -> DataFrame:
     return schema.spark.table(schema.sql_name(GOVERNED_VIEW))
 
 
-def open_for_sql(schema: TenantSchema) -> None:
-    """Make all the schema's stored tables readable from SQL, the policy copies through their policies only."""
-    schema.create()
-    for table in schema.tables():
-        if table in POLICY_COPIES:
-            publish_view(schema, table, schema.path(table), POLICY_COPIES[table])
-        else:
-            schema.register(table)
-
-
 def publish_in_session(rows: DataFrame, view: str, policy: Policy) -> DataFrame:
     """Like ``publish_view``, for any DataFrame and for this session only."""
     spark = rows.sparkSession

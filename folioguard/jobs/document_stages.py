@@ -1,174 +1,101 @@
-"""One batch of the document job: files go through bronze, silver and a durable parsed table to gold.
-
-Each stage of a batch is stored under the batch's id, and the next stage reads it from there. So a file is
-parsed and sent to the model once, and a repeated batch replaces its own earlier output.
-"""
+"""The two costly steps of the document job, parsing and extraction: in Spark, by a caller's services, or as hosted."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from functools import partial
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folioguard.functions.fields import GOLD_FIELDS
-from folioguard.jobs.lineage import record_lineage
-from folioguard.operators.expectations import expect, expectation_counts, gold_rules, silver_rules
-from folioguard.operators.extraction import decode_replies, extract_by_rule, extract_with_model
+from folioguard.jobs.model_calls import answer_prompts
+from folioguard.jobs.registry_store import PromptRegistry
+from folioguard.operators.extraction import decode_answers, decode_replies, extract_by_rule, render_tenant_prompts
 from folioguard.operators.inference import Model
-from folioguard.operators.parsing import (
-    FILE_KEY,
-    Parser,
-    distinct_files,
-    is_extractable,
-    latest_replies,
-    parse_documents,
-    parse_replies,
-)
-from folioguard.operators.relational import broadcast_if_small, within_span
-from folioguard.session import materialize, run_together
-from folioguard.sources.folders import entries
-from folioguard.sources.tables import BRONZE, GOLD, PARSED, SILVER
+from folioguard.operators.parsing import FILE_KEY, Parser, latest_replies, parse_documents, parse_replies, parser_name
+from folioguard.operators.prompts import VERSION_KEY, resolve_uris
+from folioguard.operators.relational import within_span
+from folioguard.session import materialize
 from folioguard.sources.tenant import TenantSchema
 
-EXPECTATION_COUNTS = "expectation_counts"
-
-GOLD_LAYOUT = """
-    file_path string, file_modified_at timestamp, full_text string, doc_type string, fund_name string, isin string,
-    risk_rating int, ongoing_charges string, doc_date string, client_name string, jurisdiction string,
-    compliance_status string, extraction_error string, page_count int, parsed_at timestamp, extracted_at timestamp"""
-GOLD_COLUMNS = (*FILE_KEY, "full_text", *GOLD_FIELDS, "extraction_error", "page_count", "parsed_at", "extracted_at")
+_CALL = ("prompt_uri", "extracted_at")
 
 
 @dataclass(frozen=True)
 class Stages:
-    """The two costly steps of the job.
+    """How the document job parses and extracts.
 
     Attributes:
-        parse: Takes bronze rows and gives parsed documents, with ``parsed_at`` and without the bytes.
-        extract: Takes silver rows and adds the gold fields, the errors and ``extracted_at``.
+        parse: Takes bronze rows and gives parsed documents, with ``parsed_at`` and ``parsed_by`` and without the bytes.
+        extract: Takes silver rows and adds the gold fields, the errors, the prompt's version and ``extracted_at``.
+        parsed_by: Who would parse a file now. A durable parse by the same parser is used again; none is without this.
+        outdated: Picks, from the files' last attempts, those that have been overtaken since.
         extensions: The kinds of file to take in; all if empty.
     """
 
     parse: Callable[[DataFrame], DataFrame]
     extract: Callable[[DataFrame], DataFrame]
+    parsed_by: Column | None = None
+    outdated: Callable[[DataFrame], DataFrame] | None = None
     extensions: Sequence[str] = ()
 
 
 def local_stages(parser: Parser | None = None) -> Stages:
     """Parse text and HTML in Spark and other formats with ``parser``, if given; extract by rule."""
+    parsed_by = parser_name(parser)
 
     def parse(files: DataFrame) -> DataFrame:
-        return parse_documents(files, parser).withColumn("parsed_at", F.current_timestamp())
+        return parse_documents(files, parser).withColumns({"parsed_at": F.now(), "parsed_by": parsed_by})
 
     def extract(documents: DataFrame) -> DataFrame:
+        absent = (f"string(NULL) AS {name}" for name in ("error_message", "extraction_error", "prompt_name"))
         return extract_by_rule(documents).selectExpr(
-            "*", "string(NULL) AS error_message", "string(NULL) AS extraction_error", "now() AS extracted_at"
+            "*", *absent, "bigint(NULL) AS prompt_version", "now() AS extracted_at"
         )
 
-    return Stages(parse, extract)
+    return Stages(parse, extract, parsed_by)
 
 
 def model_stages(
-    model: Model, prompts: DataFrame, parser: Parser | None = None, prompt_name: Column | None = None
+    schema: TenantSchema,
+    model: Model,
+    prompts: DataFrame,
+    parser: Parser | None = None,
+    prompt_name: Column | None = None,
 ) -> Stages:
-    """Parse like ``local_stages``, and extract like ``extract_with_model``."""
+    """Parse like ``local_stages``, and ask a model with the prompts that ``render_tenant_prompts`` gives.
+
+    The answers are stored in the schema, so a repeated batch or a refresh pays for none of them again.
+    """
 
     def extract(documents: DataFrame) -> DataFrame:
-        extracted = extract_with_model(documents, prompts, model, prompt_name)
-        return extracted.withColumn("extracted_at", F.current_timestamp())
+        answered = answer_prompts(schema, render_tenant_prompts(documents, prompts, prompt_name), model)
+        return decode_answers(answered).withColumn("extracted_at", F.now())
 
-    return Stages(local_stages(parser).parse, extract)
+    return replace(local_stages(parser), extract=extract)
 
 
-def hosted_stages(replies: DataFrame) -> Stages:
-    """Take in PDFs only, and let each file's last reply stand for the hosted parser and model.
+def hosted_stages(schema: TenantSchema) -> Stages:
+    """Take in PDFs only, and let each file's last reply in ``service_replies`` stand for parser and model.
 
-    The model's answer is kept beside the text in silver, so texts are shuffled once. A file without a reply
-    stays in silver with an error, and a retry or a full refresh looks for its reply again.
+    The model's answer is kept beside the text in silver, so texts are shuffled once. A file without a reply stays in
+    silver with an error. Any file is outdated as soon as a later reply for it arrives.
     """
+    replies, registry = schema.source("service_replies"), PromptRegistry(schema)
+    parsed_by = F.concat(F.lit("reply "), "reply_id")
 
     def parse(files: DataFrame) -> DataFrame:
-        attempts = within_span(replies.drop("prompt_uri"), files, "file_modified_at")
-        parsed = parse_replies(files.drop("content").join(latest_replies(attempts).hint("merge"), FILE_KEY, "left"))
-        return parsed.withColumn("parse_error", F.expr("IF(reply_id IS NULL, 'no reply from parser', parse_error)"))
+        attempts = within_span(replies, files, "file_modified_at")
+        calls = latest_replies(attempts.select(*FILE_KEY, "reply_id", *_CALL))
+        calls = materialize(files.drop("content").join(calls, FILE_KEY, "left"))
+        calls = resolve_uris(calls, registry.versions(), registry.moves(), *_CALL).select(*calls.columns, *VERSION_KEY)
+        parsed = parse_replies(calls.join(attempts.drop(*_CALL).hint("merge"), [*FILE_KEY, "reply_id"], "left"))
+        error = F.expr("IF(reply_id IS NULL, 'no reply from parser', parse_error)")
+        return parsed.withColumns({"parse_error": error, "parsed_by": parsed_by})
 
     def extract(documents: DataFrame) -> DataFrame:
         return decode_replies(documents.where("extraction_result IS NOT NULL"))
 
-    return Stages(parse, extract, ["pdf"])
-
-
-def process_batch(schema: TenantSchema, stages: Stages, sightings: DataFrame, batch_id: int) -> None:
-    """Take the files that no earlier batch had through all stages. A whole table as batch 0 is the batch job."""
-    files = distinct_files(sightings, *stages.extensions)
-    if batch_id > 0 and schema.exists(BRONZE):
-        earlier = schema.read_span(BRONZE, sightings, "file_modified_at").where(F.col("batch_id") < batch_id)
-        files = files.join(earlier, FILE_KEY, "left_anti")
-    process_new_files(schema, stages, files, batch_id)
+    def outdated(attempts: DataFrame) -> DataFrame:
+        newest = replies.groupBy(*FILE_KEY).agg(F.max("reply_id").alias("reply_id"))
+        return attempts.join(newest, FILE_KEY).where(~parsed_by.eqNullSafe(F.col("parsed_by")))
 
-
-def process_new_files(schema: TenantSchema, stages: Stages, files: DataFrame, batch_id: int) -> None:
-    """Like ``process_batch``, for a source that gives each file once. The bytes are then never shuffled."""
-    if batch_id == 0:
-        record_lineage(schema, {SILVER: BRONZE, PARSED: SILVER, GOLD: SILVER})
-    bronze = _store_batch(schema, batch_id, BRONZE, files.withColumn("ingested_at", F.current_timestamp()))
-    _parse_and_extract(schema, stages, bronze, batch_id)
-
-
-def retry_failed_files(schema: TenantSchema, stages: Stages) -> None:
-    """Give the files whose every parse has failed another attempt, from their stored bytes.
-
-    Retries are batches too, numbered -1, -2 and so on. One that stopped halfway is repeated under its own id.
-    Call this only after a stream has run to its end, when none of its batches can be repeated any more.
-    """
-    # The counts are a batch's last write, so they show which batches were finished.
-    counted = entries(schema.spark, schema.path(EXPECTATION_COUNTS))
-    finished = [int(name.removeprefix("batch_id=")) for name, _ in counted]
-    if not finished:
-        return
-    retry_id = min(0, *finished) - 1
-    attempts = schema.read(SILVER).where(F.col("batch_id") > retry_id)
-    outcomes = attempts.groupBy(*FILE_KEY).agg(
-        F.max("batch_id").alias("batch_id"), F.expr("bool_and(parse_error IS NOT NULL) AS has_failed")
-    )
-    failed = broadcast_if_small(materialize(outcomes.where("has_failed").drop("has_failed")))
-    bronze = schema.read(BRONZE).join(failed, failed.columns, "left_semi").drop("batch_id")
-    _parse_and_extract(schema, stages, bronze, retry_id)
-
-
-def _parse_and_extract(schema: TenantSchema, stages: Stages, bronze: DataFrame, batch_id: int) -> None:
-    store = partial(_store_batch, schema, batch_id)
-    silver = store(SILVER, expect(_parse_or_recall(schema, stages, bronze), "silver", silver_rules()))
-    documents = silver.drop("expectations")
-
-    def keep_parses() -> None:
-        successes = documents.where("parse_error IS NULL")
-        schema.append(PARSED, schema.unstored(PARSED, successes, FILE_KEY, "file_modified_at", wide=True))
-
-    def store_gold() -> DataFrame:
-        extracted = expect(stages.extract(documents.where(is_extractable())), "gold", gold_rules())
-        return store(GOLD, extracted.select(*GOLD_COLUMNS, "expectations"))
-
-    _, gold = run_together(silver.sparkSession, keep_parses, store_gold)
-    store(EXPECTATION_COUNTS, expectation_counts(silver.select("expectations").union(gold.select("expectations"))))
-
-
-def _parse_or_recall(schema: TenantSchema, stages: Stages, bronze: DataFrame) -> DataFrame:
-    files = bronze.drop("file_size_bytes")
-    if not schema.exists(PARSED):
-        return stages.parse(files)
-    stored = schema.read_span(PARSED, files, "file_modified_at")
-    known = stored.select(*FILE_KEY).join(files, FILE_KEY, "left_semi")
-    # Only a refresh or a repeated batch finds any, so an ordinary batch reads no stored text.
-    if known.isEmpty():
-        return stages.parse(files)
-    known = broadcast_if_small(known)
-    parsed = stages.parse(files.join(known, FILE_KEY, "left_anti"))
-    return parsed.unionByName(stored.join(known, FILE_KEY, "left_semi"), allowMissingColumns=True)
-
-
-def _store_batch(schema: TenantSchema, batch_id: int, table: str, rows: DataFrame) -> DataFrame:
-    if batch_id == 0 and schema.exists(table):
-        return schema.replace(table, rows.withColumn("batch_id", F.lit(0)), "batch_id").drop("batch_id")
-    return schema.replace_partition(table, "batch_id", batch_id, rows)
+    return Stages(parse, extract, outdated=outdated, extensions=["pdf"])

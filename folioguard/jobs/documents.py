@@ -9,8 +9,9 @@ from folioguard.functions.masks import ALLOWED_JURISDICTIONS
 from folioguard.jobs.lineage import record_lineage
 from folioguard.jobs.model_calls import answer_prompts
 from folioguard.jobs.registry_store import PromptRegistry
+from folioguard.jobs.tag_policy import add_table
 from folioguard.operators.expectations import review_queue
-from folioguard.operators.extraction import decode_entities, explain_missing_prompts, render_tenant_prompts
+from folioguard.operators.extraction import decode_answers, render_tenant_prompts
 from folioguard.operators.inference import Model
 from folioguard.operators.parsing import FILE_KEY, parse_replies
 from folioguard.operators.policies import govern_extractions
@@ -19,7 +20,6 @@ from folioguard.sources.tables import GOLD
 from folioguard.sources.tenant import TenantSchema
 
 REVIEW_QUEUE = "expectation_review_queue"
-EXTRACTION_RESPONSES = "extraction_responses"
 GOVERNED_GOLD = "gold_governed_entities"
 
 
@@ -31,13 +31,12 @@ def write_review_queue(schema: TenantSchema) -> DataFrame:
 def extract_replies(schema: TenantSchema, model: Model) -> DataFrame:
     """Extract the gold fields of every usable parser reply with a model and its tenant's production prompt.
 
-    The model's raw responses are stored, so a rerun asks only about new replies and failed calls.
+    The model's raw responses are stored, so a rerun asks only about new replies, new prompts and failed calls.
     """
     parsed = parse_replies(schema.source("service_replies", spread=True))
     prompts = render_tenant_prompts(parsed, PromptRegistry(schema).production_prompts())
     requests = prompts.select("reply_id", *FILE_KEY, *VERSION_KEY, "prompt_text")
-    responses = answer_prompts(schema, requests, ["reply_id"], model, EXTRACTION_RESPONSES)
-    return decode_entities(explain_missing_prompts(responses)).drop("response", "error_message", "called_at")
+    return decode_answers(answer_prompts(schema, requests, model)).drop("response", "error_message", "called_at")
 
 
 def publish_gold(
@@ -49,7 +48,4 @@ def publish_gold(
     """
     governed = govern_extractions(schema.read(GOLD), codes, allowed)
     record_lineage(schema, {GOVERNED_GOLD: GOLD})
-    published = schema.replace(GOVERNED_GOLD, governed)
-    schema.create()
-    schema.register(GOVERNED_GOLD)
-    return published
+    return add_table(schema, GOVERNED_GOLD, governed)

@@ -6,12 +6,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioguard.functions.verdicts import CORRECTNESS, GUIDELINES
-from folioguard.jobs.model_calls import answer_prompts
+from folioguard.jobs.model_calls import answer_prompts, judge_runs
 from folioguard.jobs.registry_store import PromptRegistry
-from folioguard.operators.corpus import RUN_KEY, SUMMARY_FIELDS, load_corpus, plan_runs, review_runs, with_documents
+from folioguard.operators.corpus import (
+    RUN_KEY,
+    SUMMARY_FIELDS,
+    cases_to_judge,
+    load_corpus,
+    plan_runs,
+    review_runs,
+    unfinished_runs,
+    with_documents,
+)
 from folioguard.operators.extraction import with_answer
 from folioguard.operators.inference import Model
-from folioguard.operators.judging import judge_responses
 from folioguard.operators.prompts import VERSION_KEY
 from folioguard.operators.relational import ids_after
 from folioguard.operators.scoring import EVALUATION_GUIDELINES, Scorer, evaluate, pass_rates, rule_verdicts
@@ -19,7 +27,6 @@ from folioguard.sources.tables import conform
 from folioguard.sources.tenant import TenantSchema
 
 RESPONSES = "eval_responses"
-RAW_RESPONSES = "eval_model_responses"
 REVIEW = "prompt_eval_review"
 RESULTS = "prompt_eval_results"
 VERDICTS = "rule_verdicts"
@@ -39,24 +46,24 @@ def run_versions(
     model: Model,
     judge: Model | None = None,
     guidelines: Sequence[str] = EVALUATION_GUIDELINES,
+    log: str = RESPONSES,
 ) -> None:
-    """Run prompt versions on the test documents they have not answered yet, and log the judged responses.
+    """Run prompt versions on the test documents they have not answered yet, and add the judged responses to a log.
 
-    Without a ``judge``, the rule-based scorers give the verdicts. Responses are stored before they are
-    judged, so an evaluation that stops while judging resumes without calling the model again.
+    Without a ``judge``, the rule-based scorers give the verdicts. Answers are stored before they are judged, and a
+    logged response on which the judge failed is judged again, so a rerun makes only the missing and failed calls.
     """
-    logged = schema.log(RESPONSES)
+    logged = schema.log(log, RESPONSES)
     wanted = plan_runs(corpus, versions, logged).where("needs_call").select(*RUN_KEY, "prompt_text")
-    stored = answer_prompts(schema, wanted, RUN_KEY, model, RAW_RESPONSES)
-
-    attempt = [*RUN_KEY, "requested_at"]
-    attempts = stored.withColumnRenamed("called_at", "requested_at")
-    runs = with_documents(attempts.join(logged.select(*attempt).distinct(), attempt, "left_anti"), corpus)
+    attempts = answer_prompts(schema, wanted, model).withColumnRenamed("called_at", "requested_at")
+    if schema.exists(log):
+        unjudged = unfinished_runs(logged.join(versions, VERSION_KEY, "left_semi")).where("response IS NOT NULL")
+        attempts = attempts.unionByName(unjudged.select(*attempts.columns))
     if judge is None:
-        judged = rule_verdicts(with_answer(runs, F.col("response")), guidelines)
+        judged = rule_verdicts(with_answer(with_documents(attempts, corpus), F.col("response")), guidelines)
     else:
-        judged = judge_responses(runs, judge, guidelines)
-    schema.append(RESPONSES, conform(judged.withColumn("response_id", ids_after(logged, "response_id")), RESPONSES))
+        judged = judge_runs(schema, cases_to_judge(attempts, corpus), judge, guidelines)
+    schema.append(log, conform(judged.withColumn("response_id", ids_after(logged, "response_id")), RESPONSES))
 
 
 def evaluate_prompt(
@@ -86,7 +93,6 @@ def score_responses(schema: TenantSchema, run_name: str, extra_scorers: Sequence
 def judge_logged_responses(schema: TenantSchema, run_name: str, judge: Model) -> DataFrame:
     """Store a judge model's two verdicts on every response, with reasons, under a run name, and return them."""
     keys = ["response_id", *RUN_KEY]
-    runs = with_documents(schema.log(RESPONSES), stored_corpus(schema))
-    cases = runs.select(*keys, "response", "parsed_text", "facts")
-    verdicts = judge_responses(cases, judge).select(*keys, F.inline("verdicts")).drop("score")
+    cases = cases_to_judge(schema.log(RESPONSES).select(*keys, "response"), stored_corpus(schema))
+    verdicts = judge_runs(schema, cases, judge).select(*keys, F.inline("verdicts")).drop("score")
     return schema.replace_partition(JUDGE_VERDICTS, "run_name", run_name, verdicts)

@@ -1,30 +1,61 @@
-"""Model calls whose results are stored, so that each is paid for once."""
+"""Model and judge calls whose results are stored, so that each is paid for once."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from folioguard.operators.inference import Model, call_model
-from folioguard.operators.relational import latest_per_key
+from folioguard.operators.judging import gives_verdicts, judge_responses
+from folioguard.operators.relational import latest_per_key, lookup_join
+from folioguard.operators.scoring import ALL_GUIDELINES
+from folioguard.session import materialize
 from folioguard.sources.tenant import TenantSchema
 
 RESPONSES = "model_responses"
+JUDGE_RESPONSES = "judge_responses"
+_LAYOUT = "call_id string, response string, error_message string, called_at timestamp"
 
 
 def answer_prompts(
-    schema: TenantSchema, prompts: DataFrame, keys: Sequence[str], model: Model, table: str = RESPONSES
+    schema: TenantSchema,
+    prompts: DataFrame,
+    model: Model,
+    table: str = RESPONSES,
+    is_answer: Callable[[Column], Column] = F.isnotnull,
 ) -> DataFrame:
-    """Send each row's ``prompt_text`` to the model, and append the response or the error to ``table``.
+    """Replace each row's ``prompt_text`` by the model's ``response`` or ``error_message``, and ``called_at``.
 
-    ``prompts`` has one row per key. Keys that were answered in an earlier run, even one that died, make
-    no call, and failed ones are tried again. Returns each key's last stored attempt.
+    Every attempt is appended to ``table`` before it is read. Equal prompts share one call. A prompt whose stored
+    response ``is_answer``, even from a run that died, makes no call, and the others are tried again. The calls are
+    dealt out evenly by their number, not by their bytes.
     """
-    is_rerun = schema.exists(table)
+    counted = Observation()
+    identified = prompts.withColumn("call_id", model.call_id(F.col("prompt_text")))
+    requests = materialize(identified.observe(counted, F.count("*").alias("rows")))
+    pending, is_rerun = requests.select("call_id", "prompt_text"), schema.exists(table)
     if is_rerun:
-        prompts = prompts.join(schema.read(table).where("response IS NOT NULL"), list(keys), "left_anti")
-    attempts = call_model(prompts, F.col("prompt_text"), model).drop("prompt_text")
-    attempts = attempts.withColumn("called_at", F.current_timestamp())
-    schema.append(table, attempts, keep_partial=True)
-    stored = schema.read(table, attempts.schema)
-    return latest_per_key(stored, keys, ["called_at"]) if is_rerun else stored
+        answered = schema.read(table, _LAYOUT).where(is_answer(F.col("response"))).select("call_id")
+        pending = lookup_join(pending, answered, ["call_id"], "left_anti")
+    if calls := pending.count() if is_rerun else counted.get.get("rows", 0):
+        tasks = max(ceil(calls / model.calls_per_task), min(calls, schema.spark.sparkContext.defaultParallelism))
+        attempts = call_model(pending.dropDuplicates(["call_id"]).repartition(tasks), F.col("prompt_text"), model)
+        schema.append(table, attempts.drop("prompt_text").withColumn("called_at", F.now()), keep_partial=True)
+
+    stored = schema.read(table, _LAYOUT)
+    if is_rerun:
+        stored = stored.join(requests.select("call_id").distinct(), "call_id", "left_semi")
+        stored = latest_per_key(stored, ["call_id"], ["called_at"])
+    return lookup_join(requests.drop("prompt_text"), stored.hint("merge"), ["call_id"]).drop("call_id")
+
+
+def judge_runs(
+    schema: TenantSchema, runs: DataFrame, judge: Model, guidelines: Sequence[str] = ALL_GUIDELINES
+) -> DataFrame:
+    """``judge_responses`` with stored calls: only cases on which the judge has not given verdicts yet are sent."""
+
+    def ask(cases: DataFrame) -> DataFrame:
+        return answer_prompts(schema, cases, judge, JUDGE_RESPONSES, gives_verdicts)
+
+    return judge_responses(runs, ask, guidelines)

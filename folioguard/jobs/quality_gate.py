@@ -8,14 +8,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from folioguard.functions.times import DAY, clock
-from folioguard.operators.gates import GATE_ROWS, Thresholds, gate_newest, gate_tenant_days, recent_extractions
+from folioguard.jobs.document_runs import GOLD_LAYOUT
+from folioguard.jobs.model_calls import judge_runs
+from folioguard.operators.gates import (
+    GATE_ROWS,
+    Thresholds,
+    gate_decisions,
+    gate_newest,
+    gate_tenant_days,
+    judge_gold,
+    newest,
+    recent_extractions,
+    score_gold,
+)
 from folioguard.operators.inference import Model
-from folioguard.operators.relational import one_row
-from folioguard.sources.tables import GOLD, LAYOUTS
+from folioguard.operators.parsing import FILE_KEY
+from folioguard.operators.prompts import VERSION_KEY
+from folioguard.operators.relational import lookup_join, one_row
+from folioguard.sources.tables import GOLD, LAYOUTS, conform
 from folioguard.sources.tenant import TenantSchema
 
 HISTORY = "quality_gate_history"
 DAILY_HISTORY = "daily_gate_history"
+RUN_HISTORY = "run_gate_history"
+VERDICTS = "gate_verdicts"
 
 
 @dataclass(frozen=True)
@@ -30,10 +46,18 @@ class GateResult:
     guidelines_threshold: float
     gate_passed: bool
     reason: str | None
+    unjudged_records: int = 0
+
+    def required(self) -> "GateResult":
+        """This result if the gate passed. Otherwise it is raised as ``QualityGateFailed``."""
+        if not self.gate_passed:
+            raise QualityGateFailed(self)
+        return self
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The result as one row: the columns of the gate history, then ``reason``."""
-        layout, values = StructType.fromDDL(f"{LAYOUTS[HISTORY]}, reason string"), asdict(self)
+        """The result as one row: the columns of the gate history, then ``reason`` and ``unjudged_records``."""
+        layout = StructType.fromDDL(f"{LAYOUTS[HISTORY]}, reason string, unjudged_records bigint")
+        values = asdict(self)
         columns = (F.lit(values[field.name]).cast(field.dataType).alias(field.name) for field in layout)
         return one_row(spark).select(*columns)
 
@@ -66,18 +90,45 @@ def run_quality_gate(
     Rows are scored by rule unless a ``judge`` is given. A day without extractions passes and logs nothing.
     """
     now = clock(as_of)
-    decision = gate_newest(recent_extractions(gold_table(schema), now), limit, thresholds, judge).first()
-    result = GateResult(
-        eval_timestamp=now,
-        correctness_threshold=thresholds.correctness,
-        guidelines_threshold=thresholds.guidelines,
-        **decision.asDict(),
-    )
+    result = _gate(schema, recent_extractions(gold_table(schema), now), now, limit, thresholds, judge)
     if result.num_records:
-        schema.append(HISTORY, result.to_frame(schema.spark).drop("reason"))
-    if raise_on_failure and not result.gate_passed:
-        raise QualityGateFailed(result)
-    return result
+        schema.append(HISTORY, conform(result.to_frame(schema.spark), HISTORY))
+    return result.required() if raise_on_failure else result
+
+
+def gate_run(
+    schema: TenantSchema,
+    run_number: int,
+    thresholds: Thresholds = Thresholds(),
+    judge: Model | None = None,
+    raise_on_failure: bool = True,
+) -> GateResult:
+    """Like ``run_quality_gate``, on all the gold rows of one run of the document job. A run has one history row."""
+    added = schema.read(GOLD, GOLD_LAYOUT).where(F.col("run_number") == run_number)
+    result = _gate(schema, added, clock(), None, thresholds, judge)
+    if result.num_records:
+        schema.replace_partition(RUN_HISTORY, "run_number", run_number, result.to_frame(schema.spark))
+    return result.required() if raise_on_failure else result
+
+
+def gated_gold(schema: TenantSchema) -> DataFrame:
+    """Each gold row's run, prompt version and scores by rule, beside the stored gate result of its run."""
+    scored = score_gold(schema.read(GOLD, GOLD_LAYOUT), [*FILE_KEY, "run_number", *VERSION_KEY]).drop("failed_rules")
+    results = schema.read(RUN_HISTORY, f"{LAYOUTS[HISTORY]}, run_number int")
+    return lookup_join(scored, results, ["run_number"], "left").selectExpr(
+        *scored.columns, "num_records AS run_records", "avg_correctness", "avg_guidelines", "gate_passed"
+    )
+
+
+def gate_live_prompts(schema: TenantSchema, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """Gate each prompt version on the gold rows that it made in the schema's document job."""
+    return gate_decisions(score_gold(schema.read(GOLD, GOLD_LAYOUT), VERSION_KEY), VERSION_KEY, thresholds)
+
+
+def judged_gold(schema: TenantSchema, gold: DataFrame, judge: Model, now: datetime) -> DataFrame:
+    """Have a judge rate gold rows, and keep its verdicts and reasons for review under the gate's time."""
+    judged = judge_gold(gold, lambda cases: judge_runs(schema, cases, judge))
+    return schema.replace_partition(VERDICTS, "gated_at", f"{now.astimezone(UTC):%Y%m%dT%H%M%S.%fZ}", judged)
 
 
 def replay_daily_gates(
@@ -96,3 +147,16 @@ def replay_daily_gates(
         results = gate_tenant_days(gold.where((extracted_at >= start) & (extracted_at < start + DAY)), thresholds)
         schema.replace_partition(DAILY_HISTORY, "eval_day", day.isoformat(), results.drop("eval_day"))
     return schema.read(DAILY_HISTORY, results.schema).select(*results.columns)
+
+
+def _gate(
+    schema: TenantSchema, gold: DataFrame, now: datetime, limit: int | None, thresholds: Thresholds, judge: Model | None
+) -> GateResult:
+    if judge is None:
+        decision = gate_newest(gold, limit, thresholds)
+    else:
+        judged = judged_gold(schema, newest(gold, limit), judge, now)
+        unjudged = judged.agg(F.count_if("is_unjudged")).scalar()
+        decision = gate_decisions(judged, [], thresholds).withColumn("unjudged_records", unjudged)
+    limits = {f"{kind}_threshold": value for kind, value in asdict(thresholds).items()}
+    return GateResult(eval_timestamp=now, **limits, **decision.first().asDict())

@@ -4,6 +4,7 @@ Decisions are logged before any alias moves, and one prompt's failure does not h
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,10 +13,19 @@ from pyspark.sql import functions as F
 from folioguard.functions.text import first_group
 from folioguard.functions.times import clock
 from folioguard.jobs.evaluation import RESPONSES, run_versions, stored_corpus
-from folioguard.jobs.quality_gate import gold_table
+from folioguard.jobs.quality_gate import gold_table, judged_gold
 from folioguard.jobs.registry_store import DEFAULT_ACTOR, PromptRegistry
+from folioguard.operators.corpus import unfinished_runs
 from folioguard.operators.extraction import EXTRACTOR_NAME_PATTERN
-from folioguard.operators.gates import GATE_ROWS, NO_DATA, Thresholds, gate_tenants, recent_extractions
+from folioguard.operators.gates import (
+    GATE_ROWS,
+    NO_DATA,
+    Thresholds,
+    gate_tenants,
+    newest,
+    recent_extractions,
+    score_gold,
+)
 from folioguard.operators.inference import Model
 from folioguard.operators.prompts import VERSION_KEY, promotion_moves
 from folioguard.operators.releases import BLOCK, MIN_CORRECTNESS, PROMOTE, release_decisions, version_scores
@@ -24,6 +34,7 @@ from folioguard.session import materialize
 from folioguard.sources.tenant import TenantSchema
 
 AUDIT = "prompt_cicd_audit"
+RELEASE_RESPONSES = "release_responses"
 TENANT_GATES = "tenant_gate_history"
 GATE_ALERTS = "gate_alerts"
 
@@ -36,6 +47,10 @@ class ReleaseBlocked(RuntimeError):
         self.decisions = decisions
 
 
+class ReviewIncomplete(RuntimeError):
+    """Calls for some prompts have failed, so nothing was decided on those. A rerun makes just these calls."""
+
+
 def review_releases(
     schema: TenantSchema,
     prompt_names: Sequence[str] | None = None,
@@ -50,30 +65,36 @@ def review_releases(
     """Score staging against production for the named prompts, or all, and promote or block each.
 
     Scores come from the logged responses; given a ``model``, the missing runs are made first. Returns the
-    decisions. A block is signalled only after they are logged and the other prompts are promoted.
+    decisions. A prompt gets none while a model or judge call that the schema made for it remains failed. That, or
+    a block, is signalled only after the decisions are logged and the other prompts are promoted.
     ``fallback_corpus`` takes the place of a test corpus that has no documents yet.
     """
-    now, registry, corpus = clock(as_of), PromptRegistry(schema), stored_corpus(schema, fallback_corpus)
-    state = registry.state(prompt_names).where("staging_version IS NOT NULL")
+    review = _Review(schema, prompt_names, stored_corpus(schema, fallback_corpus), RESPONSES)
     if model is not None:
-        contenders = state.selectExpr("prompt_name", "stack(2, staging_version, production_version) AS prompt_version")
-        versions = registry.versions().join(contenders, VERSION_KEY, "left_semi")
-        run_versions(schema, corpus, versions, model, judge, RELEASE_GUIDELINES)
-    responses = schema.log(RESPONSES)
-    if prompt_names is not None:
-        responses = responses.where(F.col("prompt_name").isin(list(prompt_names)))
-    scores = version_scores(responses, corpus)
-    decided = release_decisions(state, scores, min_correctness)
-    decisions = materialize(decided.select(F.lit(now).alias("decided_at"), "*"))
-
-    schema.append(AUDIT, decisions)
-    registry.add_moves(promotion_moves(decisions.where(F.col("decision") == PROMOTE)), actor, now)
-    if raise_on_block:
-        blocks = decisions.where(F.col("decision") == BLOCK)
-        blocked_count, example = blocks.selectExpr("count(*)", "min(prompt_name || ': ' || reason)").first()
-        if blocked_count:
-            raise ReleaseBlocked(decisions, blocked_count, example)
-    return decisions
+        review.run(model, judge)
+    return review.decide(min_correctness, actor, clock(as_of), raise_on_block)
+
+
+def review_with_judge(
+    schema: TenantSchema,
+    prompt_name: str,
+    model: Model,
+    judge: Model,
+    min_correctness: float = MIN_CORRECTNESS,
+    actor: str = DEFAULT_ACTOR,
+    as_of: datetime | None = None,
+    raise_on_block: bool = True,
+) -> DataFrame:
+    """Run a prompt's staging and production version on every usable test document, judge them, and decide.
+
+    This is ``review_releases`` on answers and verdicts of its own, kept in ``release_responses``, whatever else was
+    logged. The decision also gives ``num_documents``.
+    """
+    corpus = materialize(stored_corpus(schema).where("status = 'ok'"))
+    review = _Review(schema, [prompt_name], corpus, RELEASE_RESPONSES)
+    review.run(model, judge)
+    decisions = review.decide(min_correctness, actor, clock(as_of), raise_on_block)
+    return decisions.withColumn("num_documents", F.lit(corpus.count()).cast("long"))
 
 
 def gate_then_promote(
@@ -82,14 +103,21 @@ def gate_then_promote(
     limit: int | None = GATE_ROWS,
     thresholds: Thresholds = Thresholds(),
     actor: str = DEFAULT_ACTOR,
+    judge: Model | None = None,
 ) -> DataFrame:
     """Gate each tenant's latest extractions, then promote its staging extractor or write an alert.
 
-    Returns one row per tenant's extractor, with the ``outcome`` and the aliases as stored afterwards.
+    Rows are scored by rule unless a ``judge`` is given. Returns one row per tenant's extractor, with the ``outcome``
+    and the aliases as stored afterwards.
     """
     now, registry = clock(as_of), PromptRegistry(schema)
     extractors = registry.state().withColumn("tenant", first_group(F.col("prompt_name"), EXTRACTOR_NAME_PATTERN))
-    gates = gate_tenants(recent_extractions(gold_table(schema), now), limit, thresholds)
+    recent = recent_extractions(gold_table(schema), now)
+    if judge is None:
+        scored = newest(score_gold(recent).drop("failed_rules"), limit, per_tenant=True)
+    else:
+        scored = judged_gold(schema, newest(recent, limit, per_tenant=True), judge, now)
+    gates = gate_tenants(scored, thresholds)
     gated = extractors.dropna(subset=["tenant", "staging_version"]).join(gates, "tenant", "left")
     results = materialize(
         gated.withColumn("eval_timestamp", F.lit(now)).selectExpr(
@@ -108,3 +136,47 @@ def gate_then_promote(
     schema.append_new(GATE_ALERTS, alerts, ["eval_timestamp", "tenant"], "eval_timestamp")
     registry.add_moves(promotion_moves(results.where("outcome = 'promoted'")), actor, now)
     return results.select("prompt_name", "num_records", "gate_passed", "outcome").join(registry.state(), "prompt_name")
+
+
+@dataclass(frozen=True)
+class _Review:
+    """The review of some prompts, or all, on a corpus, by the responses in one log."""
+
+    schema: TenantSchema
+    prompt_names: Sequence[str] | None
+    corpus: DataFrame
+    log: str
+
+    def run(self, model: Model, judge: Model | None) -> None:
+        versions = self._of_contenders(PromptRegistry(self.schema).versions())
+        run_versions(self.schema, self.corpus, materialize(versions), model, judge, RELEASE_GUIDELINES, self.log)
+
+    def decide(self, min_correctness: float, actor: str, now: datetime, raise_on_block: bool) -> DataFrame:
+        schema, state, failed_calls = self.schema, self._state(), 0
+        responses = schema.log(self.log, RESPONSES)
+        if self.prompt_names is not None:
+            responses = responses.where(F.col("prompt_name").isin(list(self.prompt_names)))
+        if schema.exists(self.log):
+            failed = unfinished_runs(self._of_contenders(schema.read(self.log, responses.schema)))
+            failed = materialize(failed.join(self.corpus, "doc_id", "left_semi").select("prompt_name"))
+            state, failed_calls = state.join(failed.distinct(), "prompt_name", "left_anti"), failed.count()
+        decided = release_decisions(state, version_scores(responses, self.corpus), min_correctness)
+        decisions = materialize(decided.select(F.lit(now).alias("decided_at"), "*"))
+
+        schema.append(AUDIT, decisions)
+        PromptRegistry(schema).add_moves(promotion_moves(decisions.where(F.col("decision") == PROMOTE)), actor, now)
+        if failed_calls:
+            raise ReviewIncomplete(f"{failed_calls} call(s) failed, among them some for {failed.first().prompt_name}")
+        if raise_on_block:
+            blocks = decisions.where(F.col("decision") == BLOCK)
+            blocked_count, example = blocks.selectExpr("count(*)", "min(prompt_name || ': ' || reason)").first()
+            if blocked_count:
+                raise ReleaseBlocked(decisions, blocked_count, example)
+        return decisions
+
+    def _state(self) -> DataFrame:
+        return PromptRegistry(self.schema).state(self.prompt_names).where("staging_version IS NOT NULL")
+
+    def _of_contenders(self, rows: DataFrame) -> DataFrame:
+        both = "stack(2, staging_version, production_version) AS prompt_version"
+        return rows.join(self._state().selectExpr("prompt_name", both), VERSION_KEY, "left_semi")

@@ -6,114 +6,28 @@ Each can be the ``call`` of a ``Model``. They are deterministic and say nothing
 import hashlib
 import json
 import re
-from contextlib import suppress
-from datetime import date, datetime
-from itertools import pairwise
 
-from folioguard.functions.fields import GOLD_FIELDS, ISIN, ISO_DATE
-from folioguard.functions.labels import FIELD_LABELS, TITLE_CUES
 from folioguard.functions.verdicts import CORRECTNESS, GUIDELINES
-from folioguard.operators.scoring import INFERRED_FIELDS, REQUIRED_KEYS
 
 MAX_DIGEST_INPUT = 1000
 
-# The digits that a poor scan puts in place of letters. It also confuses i with l.
-_SCAN_REPAIR = str.maketrans("01345", "oleas")
-_SCAN_FOLD = str.maketrans("01345i", "oleasl")
-_FIELD_OF_LABEL = {
-    label.lower().translate(_SCAN_FOLD): field for field, labels in FIELD_LABELS.items() for label in labels
-}
-_VALUE_FORMS = {
-    "isin": ISIN,
-    "risk_rating": "[1-7](?![0-9])",
-    "ongoing_charges": r"[0-9]+(?:\.[0-9]+)?%",
-    "doc_date": ISO_DATE,
-}
-_ANY_VALUE = "(?s).+"
 
-
-def digest_model(prompt: str, **settings) -> str:
+def digest_model(prompt: str, max_input: int | None = MAX_DIGEST_INPUT, **settings) -> str:
     """Answer with the prompt's length and SHA-256, which shows that it arrived unchanged; refuse long ones."""
-    if len(prompt) > MAX_DIGEST_INPUT:
+    if max_input is not None and len(prompt) > max_input:
         raise ValueError("input too long")
     return f'{{"chars":{len(prompt)},"digest":"{hashlib.sha256(prompt.encode()).hexdigest()}"}}'
 
 
-def scan_reader(prompt: str, **settings) -> str:
-    """Answer with the gold fields of the document in the prompt, reading through the slips of a poor scan."""
-    found = {}
-    lines = [line for line in map(str.strip, prompt.splitlines()) if line]
-    for line, following in pairwise([*lines, ""]):
-        label, colon, value = re.sub(r"(?i)^a[s5] at\s", "Published:", line).partition(":")
-        field = _FIELD_OF_LABEL.get(_folded(label.strip())) if colon else None
-        if field:
-            found[field] = found.get(field) or _read_value(field, value)
-        elif not found and not line.endswith("."):
-            found = _read_title(line, following)
-    found.setdefault("doc_type", "Other")
-    return json.dumps({name: found.get(name) for name in GOLD_FIELDS})
-
-
-def literal_judge(prompt: str, **settings) -> str:
-    """Judge the case on the prompt's last line by comparing texts literally, against all standard guidelines."""
-    case = json.loads(prompt.rpartition("\n")[2])
-    try:
-        answer = {**json.loads(case["response"])}
-        faults = [f"{key} is left out" for key in REQUIRED_KEYS if key not in answer]
-    except (ValueError, TypeError):
-        answer, faults = {}, ["it is not one JSON object"]
-    values = {key: str(value) for key, value in answer.items() if value is not None}
-    document = case.get("document", "").lower()
-    faults += [f"{key} {fault}" for key, value in values.items() if (fault := _fault(key, value, document))]
-
-    facts, stated = case.get("expected_facts", []), {value.strip().lower() for value in values.values()}
-    unsupported = [fact for fact in facts if stated.isdisjoint(re.split(" (?:is|are|or) ", fact.lower())[1:])]
-    no_facts = {CORRECTNESS: None, f"{CORRECTNESS}_rationale": "There are no expected facts."}
-    return json.dumps((_verdict(CORRECTNESS, unsupported) if facts else no_facts) | _verdict(GUIDELINES, faults))
-
-
-def _verdict(scorer: str, faults: list[str]) -> dict[str, str]:
-    rationale = f"Failed: {'; '.join(faults)}." if faults else "Every check holds."
-    return {scorer: "no" if faults else "yes", f"{scorer}_rationale": rationale}
-
-
-def _fault(key: str, value: str, document: str) -> str | None:
-    if not re.fullmatch(_VALUE_FORMS.get(key, _ANY_VALUE), value):
-        return "has the wrong form"
-    day = _read_date(value) if key == "doc_date" else None
-    spellings = [value, f"{day.day} {day:%B %Y}", f"{day:%d/%m/%Y}"] if day else [value]
-    if key not in INFERRED_FIELDS and not any(spelling.lower() in document for spelling in spellings):
-        return "is not in the document"
-    return None
-
-
-def _folded(text: str) -> str:
-    return text.lower().translate(_SCAN_FOLD)
-
-
-def _read_title(line: str, following: str) -> dict:
-    for doc_type, cue in TITLE_CUES.items():
-        if _folded(cue) in _folded(line):
-            fund = {"KIID": following, "Fund Factsheet": line.partition(" - ")[2]}.get(doc_type, "")
-            return {"doc_type": doc_type, "fund_name": _read_value("fund_name", fund)}
-    return {}
-
-
-def _read_value(field: str, text: str) -> str | int | None:
-    if "[" in text:
-        return None
-    # Numbers and codes have no small letters, and keep their digits.
-    value = " ".join(word if word == word.upper() else word.translate(_SCAN_REPAIR) for word in text.split())
-    if field == "doc_date":
-        value = str(_read_date(value))
-    fitting = re.match(_VALUE_FORMS.get(field, _ANY_VALUE), value)
-    if fitting is None:
-        return None
-    return int(fitting[0]) if field == "risk_rating" else fitting[0]
+def echo_model(prompt: str, **settings) -> str:
+    """Answer with the prompt's ``Some Label: value`` lines, as an object with the key ``some_label``."""
+    lines = re.findall(r"(?m)^([A-Za-z ]+): (.*)$", prompt)
+    return json.dumps({label.lower().replace(" ", "_"): value.strip() for label, value in lines})
 
 
-def _read_date(text: str) -> date | None:
-    for form in ("%Y-%m-%d", "%d %B %Y", "%d/%m/%Y"):
-        with suppress(ValueError):
-            return datetime.strptime(text, form).date()
-    return None
+def digest_judge(prompt: str, **settings) -> str:
+    """Give each scorer one hexadecimal digit of the case's SHA-256, and say no to 0 and 1."""
+    reply = {}
+    for scorer, digit in zip((CORRECTNESS, GUIDELINES), hashlib.sha256(prompt.encode()).hexdigest(), strict=False):
+        reply |= {scorer: "no" if digit in "01" else "yes", f"{scorer}_rationale": f"The case's digit is {digit}."}
+    return json.dumps(reply)

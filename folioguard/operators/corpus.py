@@ -11,6 +11,7 @@ from folioguard.functions.json_text import indented_json, json_string_array
 from folioguard.functions.text import render_prompt, strip_fences
 from folioguard.functions.verdicts import CORRECTNESS, GUIDELINES, first_verdict
 from folioguard.operators.extraction import with_answer
+from folioguard.operators.judging import judge_failed
 from folioguard.operators.prompts import VERSION_KEY
 from folioguard.operators.relational import broadcast_if_small, latest_per_key, lookup_join
 from folioguard.session import shuffle_partitions
@@ -86,6 +87,18 @@ def plan_runs(corpus: DataFrame, versions: DataFrame, responses: DataFrame) -> D
     )
 
 
+def cases_to_judge(responses: DataFrame, corpus: DataFrame) -> DataFrame:
+    """Add what a judge is shown beside each response to a known document: ``query``, ``parsed_text`` and ``facts``."""
+    query = F.concat(F.lit("Extract structured data from document "), "doc_id").alias("query")
+    return with_documents(responses, corpus).select(*responses.columns, query, "parsed_text", "facts")
+
+
+def unfinished_runs(responses: DataFrame) -> DataFrame:
+    """The runs whose last attempt has no response, or has one on which the judge failed."""
+    last = responses.groupBy(*RUN_KEY).agg(F.max("response_id").alias("response_id"))
+    return responses.where(F.isnull("response") | judge_failed()).join(last, last.columns, "left_semi")
+
+
 def review_runs(corpus: DataFrame, versions: DataFrame, responses: DataFrame) -> DataFrame:
     """The grid with each run's last response: cleaned, its main fields, and the judges' verdicts and reasons."""
     latest = latest_per_key(

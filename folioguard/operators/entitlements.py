@@ -7,14 +7,16 @@ grant nothing is shown.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioguard.functions.columns import text_array
+from folioguard.functions.columns import quoted, text_array
 from folioguard.functions.masks import PolicyFunction
 from folioguard.operators.policies import CLIENT_MASKS
 from folioguard.operators.relational import broadcast_if_small, lookup_join
 
+_PERSONAS = [f"bool_or(persona <=> '{name}') AS is_{name}" for name in ("compliance", "analyst")]
+
 
 def filter_entitled(documents: DataFrame, grants: DataFrame, user: str | None = None) -> DataFrame:
     """The documents of the jurisdictions granted to a user, by default the session's."""
@@ -36,7 +38,7 @@ def persona_views(
     shown = (
         documents.withColumn("viewer", F.explode(text_array(viewers)))
         # The personas have at most one row per listed viewer.
-        .join(F.broadcast(own_grants.groupBy("viewer").agg(*_personas())), "viewer")
+        .join(F.broadcast(own_grants.groupBy("viewer").agg(*map(F.expr, _PERSONAS))), "viewer")
         .join(broadcast_if_small(regions.withColumn("in_region", F.lit(True))), ["viewer", "jurisdiction"], "left")
         .withColumn("is_masked", F.expr("NOT is_compliance AND in_region IS NULL"))
         .where("is_analyst OR NOT is_masked")
@@ -45,6 +47,25 @@ def persona_views(
     return shown.withColumns(masked).select("viewer", "is_masked", *documents.columns)
 
 
+def reader_query(
+    columns: Sequence[str], documents_path: str, grants_path: str, masks: Mapping[str, PolicyFunction] = CLIENT_MASKS
+) -> str:
+    """The SQL query that shows stored documents by the personas of whoever runs it.
+
+    That user's grants are reduced to one value first, so the documents are filtered and masked where they lie.
+    """
+    held = f"""
+        SELECT struct({", ".join(_PERSONAS)}, collect_set(jurisdiction) FILTER (WHERE persona = 'regional') AS regions)
+        FROM parquet.{quoted(grants_path)} WHERE user_email = current_user()"""
+    is_open = "_held.is_compliance OR array_contains(_held.regions, jurisdiction)"
+    values = {name: quoted(name) for name in columns}
+    values |= {name: f"IF({is_open}, {quoted(name)}, {mask.sql(quoted(name))})" for name, mask in masks.items()}
+    return f"""
+        SELECT {", ".join(f"{value} AS {quoted(name)}" for name, value in values.items())}
+        FROM (SELECT *, ({held}) AS _held FROM parquet.{quoted(documents_path)})
+        WHERE {is_open} OR _held.is_analyst"""
+
+
 def visibility_report(documents: DataFrame, grants: DataFrame) -> DataFrame:
     """Per user, how many documents they see unmasked, masked or not at all.
 
@@ -55,7 +76,7 @@ def visibility_report(documents: DataFrame, grants: DataFrame) -> DataFrame:
     users = (
         lookup_join(distinct_grants.distinct(), per_jurisdiction, ["jurisdiction"], "left")
         .groupBy("user_email")
-        .agg(*_personas(), F.expr("coalesce(sum(count) FILTER (WHERE persona = 'regional'), 0) AS regional"))
+        .agg(*map(F.expr, [*_PERSONAS, "coalesce(sum(count) FILTER (WHERE persona = 'regional'), 0) AS regional"]))
         .withColumn("total", documents.agg(F.count("*")).scalar())
     )
     return users.selectExpr(
@@ -64,7 +85,3 @@ def visibility_report(documents: DataFrame, grants: DataFrame) -> DataFrame:
         "IF(is_analyst, total - unmasked_rows, 0) AS masked_rows",
         "total - unmasked_rows - masked_rows AS hidden_rows",
     )
-
-
-def _personas() -> list[Column]:
-    return [F.expr(f"bool_or(persona <=> '{name}') AS is_{name}") for name in ("compliance", "analyst")]

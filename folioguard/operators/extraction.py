@@ -7,7 +7,6 @@ from folioguard.functions.fields import GOLD_FIELDS
 from folioguard.functions.json_text import holds_string, json_object
 from folioguard.functions.labels import labelled_fields
 from folioguard.functions.text import matches, render_prompt, strip_fences, tenant_of
-from folioguard.operators.inference import Model, call_model
 from folioguard.operators.parsing import FILE_KEY, is_extractable, parse_replies
 from folioguard.operators.relational import lookup_join
 from folioguard.sources.tables import CATALOG
@@ -72,18 +71,10 @@ def render_tenant_prompts(parsed: DataFrame, prompts: DataFrame, prompt_name: Co
     return lookup_join(named, templates, ["prompt_name"], "left").withColumn("prompt_text", filled).drop("template")
 
 
-def extract_with_model(
-    parsed: DataFrame, prompts: DataFrame, model: Model, prompt_name: Column | None = None
-) -> DataFrame:
-    """Ask a model for the gold fields, with the prompts that ``render_tenant_prompts`` gives."""
-    answered = call_model(render_tenant_prompts(parsed, prompts, prompt_name), F.col("prompt_text"), model)
-    return decode_entities(explain_missing_prompts(answered.drop("prompt_text")))
-
-
-def explain_missing_prompts(answered: DataFrame) -> DataFrame:
-    """Name the real cause on rows that made no call because their tenant has no prompt."""
+def decode_answers(answered: DataFrame) -> DataFrame:
+    """``decode_entities`` for a model's answers to ``render_tenant_prompts``. A row without a prompt says so."""
     error = F.when(F.isnull("prompt_version"), "no prompt for tenant").otherwise(F.col("error_message"))
-    return answered.withColumn("error_message", error)
+    return decode_entities(answered.withColumn("error_message", error))
 
 
 def stage_funnel(files: DataFrame, replies: DataFrame) -> DataFrame:

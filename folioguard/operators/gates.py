@@ -1,6 +1,6 @@
 """The quality gate: rule checks on gold rows that need no labels, and the pass or fail decision on them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -22,8 +22,7 @@ from folioguard.functions.text import preview, tenant_of
 from folioguard.functions.times import DAY, utc_date, within_last
 from folioguard.functions.verdicts import CORRECTNESS, GUIDELINES, yes_or_no
 from folioguard.operators.extraction import decode_replies
-from folioguard.operators.inference import Model
-from folioguard.operators.judging import judge_responses
+from folioguard.operators.judging import judge_failed
 from folioguard.operators.parsing import parse_replies
 from folioguard.operators.prompts import VERSION_KEY, resolve_uris
 from folioguard.session import materialize
@@ -81,43 +80,51 @@ def score_gold(gold: DataFrame, keep: Sequence[str] = ("file_path", "extracted_a
     )
 
 
-def judge_gold(gold: DataFrame, judge: Model) -> DataFrame:
-    """Ask a judge model for each row's ``correctness`` and ``guidelines``. A missing verdict counts as no."""
+def judge_gold(gold: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each row's ``verdicts``, ``correctness`` and ``guidelines`` by a judge, and whether it ``is_unjudged``.
+
+    ``judge`` sets the verdicts, as ``judge_responses`` does. A missing verdict counts as no.
+    """
     cases = gate_records(gold).selectExpr(
-        "file_path", "extracted_at", "response", "full_text AS parsed_text", "expected_facts AS facts"
+        "file_path", "extracted_at", "query", "response", "full_text AS parsed_text", "expected_facts AS facts"
     )
-    return judge_responses(cases, judge).select(
+    return judge(cases).select(
         "file_path",
         "extracted_at",
+        "verdicts",
         yes_or_no(CORRECTNESS).eqNullSafe("yes").alias("correctness"),
         yes_or_no(GUIDELINES).eqNullSafe("yes").alias("guidelines"),
+        judge_failed().alias("is_unjudged"),
     )
 
 
-def gate_newest(
-    recent: DataFrame, limit: int | None = GATE_ROWS, thresholds: Thresholds = Thresholds(), judge: Model | None = None
-) -> DataFrame:
-    """One gate decision on the newest ``limit`` rows, or on all if that is None; by rule unless given a judge."""
-    if judge is not None:
-        if limit is not None:
-            recent = recent.orderBy(F.desc("extracted_at"), *map(F.asc_nulls_last, recent.columns)).limit(limit)
-        return gate_decisions(judge_gold(recent, judge), [], thresholds)
+def newest(rows: DataFrame, limit: int | None, per_tenant: bool = False) -> DataFrame:
+    """The ``limit`` rows that were extracted last, or all if that is None.
+
+    A whole batch shares one time, so ties are common. They go by the other columns in their order, ascending.
+    """
     if limit is None:
-        return gate_decisions(score_gold(recent), [], thresholds)
-    # Times alone give the cut-off, so the text of older rows is never scored.
-    times = recent.select("extracted_at").orderBy(F.desc("extracted_at")).limit(limit)
-    candidates = recent.where(F.col("extracted_at") >= times.agg(F.min("extracted_at")).scalar())
-    return gate_decisions(score_gold(candidates).orderBy(*_newest_first()).limit(limit), [], thresholds)
+        return rows
+    order = [F.desc("extracted_at"), *map(F.asc_nulls_last, rows.drop("extracted_at").columns)]
+    if not per_tenant:
+        return rows.orderBy(*order).limit(limit)
+    # Each task keeps only its own newest rows per tenant before the shuffle, so a busy tenant is no burden.
+    position = F.row_number().over(Window.partitionBy(tenant_of(F.col("file_path"))).orderBy(*order))
+    return rows.withColumn("position", position).where(F.col("position") <= limit).drop("position")
 
 
-def gate_tenants(recent: DataFrame, limit: int | None = GATE_ROWS, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    """One gate decision per ``tenant``, on its newest ``limit`` rows or on all of them if that is None."""
-    scored = score_gold(recent).withColumn("tenant", tenant_of(F.col("file_path")))
+def gate_newest(recent: DataFrame, limit: int | None = GATE_ROWS, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """One gate decision by rule on the newest ``limit`` rows, or on all. Among equals the failing rows are taken."""
     if limit is not None:
-        # Each task keeps only its own newest rows per tenant before the shuffle, so a busy tenant is no burden.
-        position = F.row_number().over(Window.partitionBy("tenant").orderBy(*_newest_first()))
-        scored = scored.withColumn("position", position).where(F.col("position") <= limit)
-    return gate_decisions(scored, ["tenant"], thresholds)
+        # Times alone give the cut-off, so the text of older rows is never scored.
+        times = newest(recent.select("extracted_at"), limit)
+        recent = recent.where(F.col("extracted_at") >= times.agg(F.min("extracted_at")).scalar())
+    return gate_decisions(newest(score_gold(recent).drop("failed_rules"), limit), [], thresholds)
+
+
+def gate_tenants(scored: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """One gate decision per ``tenant``, on its scored or judged rows."""
+    return gate_decisions(scored.withColumn("tenant", tenant_of(F.col("file_path"))), ["tenant"], thresholds)
 
 
 def gate_tenant_days(gold: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
@@ -175,11 +182,6 @@ def _shortfall(name: str, share: Ratio, threshold: float) -> Column:
     return F.when(share.below(threshold), F.format_string(f"{name} %.3f < {threshold}", share.rounded()))
 
 
-def _newest_first() -> list[Column]:
-    # A whole batch shares one time, so ties are common. Among equals the failing rows are taken.
-    return [F.desc("extracted_at"), F.asc_nulls_last("file_path"), F.asc("correctness"), F.asc("guidelines")]
-
-
 def _gate_rules() -> dict[str, Column]:
     def unless_null(holds: Column) -> Column:
         return F.coalesce(holds, F.lit(True))

@@ -1,5 +1,6 @@
 """Calling a caller's language model from the executors, one call per row."""
 
+import json
 import random
 import time
 from collections.abc import Callable, Iterator
@@ -25,6 +26,8 @@ class Model:
         retries: How often a call is made again after one of the ``transient`` errors.
         backoff: The longest wait before the first retry, in seconds. It doubles with each further one.
         stop_on_error: Fail the job at the first failed call, instead of recording the error on its row.
+        calls_per_task: How many calls a job gives one task, and so how many are paid again if a task dies.
+        name: Jobs store answers under it. Give another model another name, or it inherits them.
     """
 
     call: Callable[..., str]
@@ -36,6 +39,13 @@ class Model:
     backoff: float = 1.0
     transient: tuple[type[Exception], ...] = (OSError,)
     stop_on_error: bool = False
+    calls_per_task: int = 500
+    name: str = "default"
+
+    def call_id(self, prompt: Column) -> Column:
+        """A digest of all that the answer to a prompt depends on."""
+        settings = json.dumps([self.name, self.system, self.temperature, self.max_tokens])
+        return F.sha2(F.concat_ws("\n", F.lit(settings), prompt), 256)
 
     def answer(self, prompt: str | None) -> tuple[bytes | None, str | None]:
         """The UTF-8 response and the error message for one prompt. Exactly one of them is None."""

@@ -1,15 +1,15 @@
 """Having a judge model rate responses for correctness and for keeping to the guidelines."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folioguard.functions.columns import record, text_array
+from folioguard.functions.columns import is_true, record, text_array
+from folioguard.functions.json_text import json_object
 from folioguard.functions.text import strip_fences
 from folioguard.functions.verdicts import CORRECTNESS, GUIDELINES
 from folioguard.operators.extraction import with_answer
-from folioguard.operators.inference import Model, call_model
 from folioguard.operators.scoring import ALL_GUIDELINES
 
 # Each guideline as the judge is told it.
@@ -31,33 +31,47 @@ JUDGE_INSTRUCTIONS = (
     f'Give one sentence each in "{CORRECTNESS}_rationale" and "{GUIDELINES}_rationale".\n'
     "Answer with one JSON object that has these four keys.\n"
 )
+_FAILURE = "The judge failed: "
+_SOURCE_COLUMNS = ("query", "parsed_text", "facts")
 
 
-def judge_responses(runs: DataFrame, judge: Model, guidelines: Sequence[str] = ALL_GUIDELINES) -> DataFrame:
-    """Set ``verdicts`` from one judge call per row of ``response``, ``parsed_text`` and ``facts``.
+def judge_responses(
+    runs: DataFrame, ask: Callable[[DataFrame], DataFrame], guidelines: Sequence[str] = ALL_GUIDELINES
+) -> DataFrame:
+    """Set ``verdicts`` on each row's ``response``, in place of its ``query``, ``parsed_text`` and ``facts``.
 
-    A guideline is the name of a standard one or a sentence of the caller's. The judge sees the whole
-    document, and rows without a response make no call. Where the judge fails or its reply cannot be read,
-    the verdict is null and the rationale says why.
+    ``ask`` adds the judge's ``response`` and ``error_message`` to rows of ``prompt_text``. A guideline is the name
+    of a standard one or a sentence of the caller's. The judge sees the whole document, and rows without a response
+    make no call. Where the judge fails or its reply cannot be read, the verdict is null and the rationale says why.
     """
     case = record(
         guidelines=text_array(GUIDELINE_WORDING.get(guideline, guideline) for guideline in guidelines),
+        query=F.col("query"),
         expected_facts=F.col("facts"),
         document=F.col("parsed_text"),
         response=strip_fences(F.col("response")),
     )
     prompt = F.when(F.isnotnull("response"), F.concat(F.lit(JUDGE_INSTRUCTIONS), F.to_json(case)))
-    cases = runs.drop("verdicts").select(F.struct("*").alias("run"), prompt.alias("prompt"))
-    replies = with_answer(call_model(cases, F.col("prompt"), judge), F.col("response"))
+    run = F.struct(*runs.drop("verdicts", *_SOURCE_COLUMNS).columns)
+    replies = with_answer(ask(runs.select(run.alias("run"), prompt.alias("prompt_text"))), F.col("response"))
     return replies.select("run.*", F.array(_entry(CORRECTNESS), _entry(GUIDELINES)).alias("verdicts"))
 
 
+def gives_verdicts(reply: Column) -> Column:
+    """Whether a judge's reply can be read."""
+    return F.isnotnull(json_object(strip_fences(reply)))
+
+
+def judge_failed() -> Column:
+    """Whether a row's ``verdicts`` are missing because the judge failed, rather than because of the response."""
+    return is_true(F.exists("verdicts", lambda one: F.isnull(one["verdict"]) & one["rationale"].startswith(_FAILURE)))
+
+
 def _entry(scorer: str) -> Column:
     verdict = F.lower(F.trim(F.col("answer")[scorer]))
     no_verdict = F.expr(
-        """CASE WHEN run.response IS NULL THEN 'There is no response to judge.'
-                WHEN error_message IS NOT NULL THEN 'The judge failed: ' || error_message
-                WHEN answer IS NULL THEN 'The judge did not answer with a JSON object.' END"""
+        f"""CASE WHEN run.response IS NULL THEN 'There is no response to judge.'
+                 WHEN answer IS NULL THEN '{_FAILURE}' || coalesce(error_message, 'its reply is no JSON object') END"""
     )
     return record(
         scorer=F.lit(scorer),

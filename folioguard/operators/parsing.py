@@ -15,7 +15,7 @@ from folioguard.functions.markup import html_elements, text_elements, text_page_
 from folioguard.functions.replies import parsed_document, read_reply, reply_error
 from folioguard.functions.text import has_extension
 from folioguard.operators.inference import error_text
-from folioguard.operators.relational import latest_per_key, lookup_join
+from folioguard.operators.relational import latest_per_key, lookup_join, sift, union_all
 from folioguard.session import materialize
 
 # Path and modification time together identify a file, so a new upload to a path is a new file.
@@ -31,11 +31,27 @@ _BUILT_IN_FORMATS = {
 }
 
 
-def distinct_files(sightings: DataFrame, *extensions: str) -> DataFrame:
-    """One row per file, of the given extensions if any are given."""
-    if extensions:
-        sightings = sightings.where(has_extension(F.col("file_path"), *extensions))
-    return sightings.dropDuplicates(FILE_KEY)
+def of_formats(files: DataFrame, *extensions: str) -> DataFrame:
+    """The files with one of the extensions, or all if none is given."""
+    return files.where(has_extension(F.col("file_path"), *extensions)) if extensions else files
+
+
+def distinct_files(sightings: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """One row per file, apart from the ``known`` ones.
+
+    Repeats are found by their keys alone, and the bytes of the other files are neither sorted nor shuffled.
+    """
+    keys = union_all(files.select(*FILE_KEY) for files in (sightings, known) if files is not None)
+    suspects, single = sift(sightings, keys.groupBy(*FILE_KEY).count().where("count > 1"), FILE_KEY)
+    once = suspects.dropDuplicates(FILE_KEY)
+    return single.unionByName(once if known is None else once.join(known, FILE_KEY, "left_anti"))
+
+
+def parser_name(parser: Parser | None) -> Column:
+    """Who parses a file in ``parse_documents``. A caller's parser goes by its ``name`` attribute or its own name."""
+    named = parser if hasattr(parser, "__qualname__") else type(parser)
+    name = getattr(parser, "name", f"{named.__module__}:{named.__qualname__}") if parser else "no parser"
+    return F.when(has_extension(F.col("file_path"), *_BUILT_IN_FORMATS), "built in").otherwise(name)
 
 
 def parse_documents(

@@ -75,6 +75,10 @@ class Policy:
             for column in layout
         ]
 
+    def query(self, layout: StructType, path: str) -> str:
+        """The SQL query that reads the Parquet table at ``path`` through the policy."""
+        return f"SELECT {', '.join(self.select_list(layout))} FROM parquet.{quoted(path)} WHERE {self.condition()}"
+
 
 MASKED = Policy(masks=CLIENT_MASKS)
 FILTERED = Policy(filters={"jurisdiction": jurisdiction_filter()})

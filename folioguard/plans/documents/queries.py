@@ -10,7 +10,7 @@ from folioguard.jobs.document_stages import model_stages
 from folioguard.jobs.documents import extract_replies, write_review_queue
 from folioguard.jobs.model_calls import answer_prompts
 from folioguard.models.document_type import DocumentTypeClassifier
-from folioguard.models.offline import digest_model, scan_reader
+from folioguard.models.offline import digest_model, echo_model
 from folioguard.models.pdf_text import read_pdf_text
 from folioguard.operators import expectations, extraction, parsing
 from folioguard.operators.inference import Model
@@ -36,11 +36,12 @@ def process_text_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def process_documents_with_model(
-    spark: SparkSession, folder: str, model: Model = Model(scan_reader), parser: Parser = read_pdf_text
+    spark: SparkSession, folder: str, model: Model = Model(echo_model), parser: Parser = read_pdf_text
 ) -> DataFrame:
     """Stream uploads of every format to gold, with a caller's parser and model and the production prompts."""
-    stages = model_stages(model, read_production_prompts(spark, folder), parser)
-    return documents.process_documents(TenantSchema.scratch(spark, folder), stages)
+    schema = TenantSchema.scratch(spark, folder)
+    stages = model_stages(schema, model, read_production_prompts(spark, folder), parser)
+    return documents.process_documents(schema, stages)
 
 
 def persist_parsed_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,7 +73,7 @@ def decode_gold_entities(spark: SparkSession, folder: str) -> DataFrame:
 
 def refresh_unparsed_files(spark: SparkSession, folder: str) -> DataFrame:
     """The PDFs that still need the hosted parser, and why."""
-    return parsing.unparsed_files(_files(spark, folder, "pdf"), read_table(spark, folder, "service_replies"))
+    return parsing.unparsed_files(_pdf_list(spark, folder), read_table(spark, folder, "service_replies"))
 
 
 def expectation_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +96,7 @@ def render_extraction_prompts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_stage_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Per tenant, how many uploaded PDFs reach each stage."""
-    return extraction.stage_funnel(_files(spark, folder, "pdf"), _replies(spark, folder))
+    return extraction.stage_funnel(_pdf_list(spark, folder), _replies(spark, folder))
 
 
 def parse_text_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,11 +134,11 @@ def extract_fund_profile(spark: SparkSession, folder: str) -> DataFrame:
 def batch_model_calls(spark: SparkSession, folder: str, model: Model = Model(digest_model)) -> DataFrame:
     """One stored response or error per test document, by default from an offline stand-in."""
     prompts = read_corpus(spark, folder).selectExpr("doc_id", "'Extract as JSON: ' || parsed_text AS prompt_text")
-    stored = answer_prompts(TenantSchema.scratch(spark, folder), prompts, ["doc_id"], model)
+    stored = answer_prompts(TenantSchema.scratch(spark, folder), prompts, model)
     return stored.select("doc_id", "response", "error_message")
 
 
-def model_field_extraction(spark: SparkSession, folder: str, model: Model = Model(scan_reader)) -> DataFrame:
+def model_field_extraction(spark: SparkSession, folder: str, model: Model = Model(echo_model)) -> DataFrame:
     """The gold fields of each parsed document from a model, by default an offline stand-in."""
     return extract_replies(TenantSchema.scratch(spark, folder), model)
 
@@ -156,4 +157,9 @@ def _replies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, folder: str, *extensions: str) -> DataFrame:
-    return parsing.distinct_files(read_table(spark, folder, "raw_documents"), *extensions)
+    return parsing.distinct_files(parsing.of_formats(read_table(spark, folder, "raw_documents"), *extensions))
+
+
+def _pdf_list(spark: SparkSession, folder: str) -> DataFrame:
+    sightings = read_table(spark, folder, "raw_documents").drop("content")
+    return parsing.of_formats(sightings, "pdf").dropDuplicates(FILE_KEY)

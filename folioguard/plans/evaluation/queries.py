@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from folioguard.functions.verdicts import GUIDELINES, as_verdict, yes_or_no
 from folioguard.jobs.evaluation import evaluate_prompt, judge_logged_responses, score_responses
 from folioguard.models.judge_proxy import JudgeProxy
-from folioguard.models.offline import literal_judge, scan_reader
+from folioguard.models.offline import digest_judge, echo_model
 from folioguard.operators import comparison, corpus, releases, scoring
 from folioguard.operators.corpus import with_documents
 from folioguard.operators.extraction import with_answer
@@ -32,7 +32,7 @@ def complete_prompt_evaluation(
     spark: SparkSession,
     folder: str,
     prompt_name: str = EXTRACTION_PROMPT,
-    model: Model = Model(scan_reader),
+    model: Model = Model(echo_model),
     judge: Model | None = None,
 ) -> DataFrame:
     """The same summary, after a model has made the runs that are missing or failed and they have been judged."""
@@ -93,7 +93,7 @@ def judge_rule_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return scoring.judge_agreement(_answers(spark, folder), "doc_type")
 
 
-def model_judge_scoring(spark: SparkSession, folder: str, judge: Model = Model(literal_judge)) -> DataFrame:
+def model_judge_scoring(spark: SparkSession, folder: str, judge: Model = Model(digest_judge)) -> DataFrame:
     """A judge model's verdict and reason per response and scorer, by default from an offline stand-in."""
     return judge_logged_responses(TenantSchema.scratch(spark, folder), "model_judge_scoring", judge)
 

@@ -5,7 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from folioguard.jobs import quality_gate, releases
+from folioguard.models.offline import digest_judge
 from folioguard.operators import gates, gold_checks
+from folioguard.operators.inference import Model
 from folioguard.plans.defaults import REPORT_TIME
 from folioguard.plans.inputs import read_registry
 from folioguard.sources.tables import read_table
@@ -15,7 +17,15 @@ from folioguard.sources.tenant import TenantSchema
 def run_quality_gate(spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME) -> DataFrame:
     """The gate's result on the newest hundred extractions, as one row, whether it passed or not."""
     result = quality_gate.run_quality_gate(TenantSchema.scratch(spark, folder), as_of, raise_on_failure=False)
-    return result.to_frame(spark)
+    return result.to_frame(spark).drop("unjudged_records")
+
+
+def judged_quality_gate(
+    spark: SparkSession, folder: str, judge: Model = Model(digest_judge), as_of: datetime = REPORT_TIME
+) -> DataFrame:
+    """The gate's result on all of the last day's extractions by a judge model, by default an offline stand-in."""
+    schema = TenantSchema.scratch(spark, folder)
+    return quality_gate.run_quality_gate(schema, as_of, None, judge=judge, raise_on_failure=False).to_frame(spark)
 
 
 def gate_then_promote(spark: SparkSession, folder: str, as_of: datetime = REPORT_TIME) -> DataFrame:

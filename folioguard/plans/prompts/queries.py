@@ -2,14 +2,17 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from folioguard.jobs import registry
-from folioguard.jobs.releases import review_releases
+from folioguard.jobs.releases import review_releases, review_with_judge
+from folioguard.models.offline import digest_judge, digest_model
 from folioguard.operators import prompts
+from folioguard.operators.inference import Model
 from folioguard.operators.releases import unapproved_moves
-from folioguard.plans.defaults import REPORT_TIME
+from folioguard.plans.defaults import EXTRACTION_PROMPT, REPORT_TIME
 from folioguard.plans.inputs import read_registry
 from folioguard.sources.tables import read_table
 from folioguard.sources.tenant import TenantSchema
@@ -21,6 +24,17 @@ def review_prompt_releases(spark: SparkSession, folder: str, prompt_names: Seque
     return review_releases(TenantSchema.scratch(spark, folder), prompt_names, raise_on_block=False)
 
 
+def judged_release_review(
+    spark: SparkSession,
+    folder: str,
+    prompt_name: str = EXTRACTION_PROMPT,
+    model: Model = Model(partial(digest_model, max_input=None)),
+    judge: Model = Model(digest_judge),
+) -> DataFrame:
+    """That decision on one prompt, after a model has run both versions and a judge has rated the answers."""
+    return review_with_judge(TenantSchema.scratch(spark, folder), prompt_name, model, judge, raise_on_block=False)
+
+
 def register_stage_promote(spark: SparkSession, folder: str) -> DataFrame:
     """Register the submitted templates, put each prompt's newest into production, and read the aliases back."""
     return registry.register_and_promote(TenantSchema.scratch(spark, folder))

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folioguard.operators.relational import broadcast_if_small
+from folioguard.session import materialize
+
 FILES_PER_BATCH = 100
 # By default a stream skips a file dated a week before the newest, as a copy that keeps its time may be.
 MAX_FILE_AGE = "36500d"
@@ -12,7 +15,7 @@ _BINARY_FILE_LAYOUT = "path string, modificationTime timestamp, length bigint, c
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """One row per non-empty file under the folder, laid out like ``raw_documents``."""
-    return _as_documents(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
+    return _as_documents(spark.read.load(folder, "binaryFile", recursiveFileLookup=True, ignoreMissingFiles=True))
 
 
 def stream_files(spark: SparkSession, folder: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
@@ -21,6 +24,20 @@ def stream_files(spark: SparkSession, folder: str, max_files: int = FILES_PER_BA
     return _as_documents(reader.load(folder, "binaryFile", _BINARY_FILE_LAYOUT, maxFileAge=MAX_FILE_AGE))
 
 
+def files_not_in(listed: DataFrame, stored: DataFrame) -> DataFrame | None:
+    """The rows of ``read_files`` whose path and time ``stored`` lacks, or None if there are none.
+
+    The comparison opens no file, and the result opens only those within the missing ones' span of time.
+    """
+    key, time = ["file_path", "file_modified_at"], F.col("file_modified_at")
+    missing = materialize(listed.select(*key).join(stored, key, "left_anti"))
+    span = missing.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
+    if None in span:
+        return None
+    in_span = listed.where(time.between(*(F.timestamp_micros(F.lit(bound)) for bound in span)))
+    return in_span.join(broadcast_if_small(missing), key, "left_semi")
+
+
 def small_file_settings(spark: SparkSession) -> dict[str, str]:
     """Settings for a folder of documents. By default Spark takes a task to list each file and one to read 32."""
     return {

@@ -1,29 +1,22 @@
 """The document job on a stream of arriving files, and the durable tables that follow files and parser replies."""
 
-from collections.abc import Callable
-from functools import partial
+import warnings
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioguard.jobs.document_stages import (
-    GOLD_COLUMNS,
-    GOLD_LAYOUT,
-    Stages,
-    hosted_stages,
-    local_stages,
-    model_stages,
-    process_batch,
-    process_new_files,
-    retry_failed_files,
-)
+from folioguard.jobs.document_runs import EXPECTATION_COUNTS, GOLD_COLUMNS, GOLD_LAYOUT, DocumentRun, numbered_run
+from folioguard.jobs.document_stages import Stages, hosted_stages, local_stages, model_stages
+from folioguard.jobs.quality_gate import GateResult, gate_run
 from folioguard.jobs.registry_store import PromptRegistry
 from folioguard.operators.extraction import EXTRACTOR
+from folioguard.operators.gates import Thresholds
 from folioguard.operators.inference import Model
 from folioguard.operators.parsing import FILE_KEY, Parser, parse_replies
 from folioguard.operators.relational import broadcast_if_small
 from folioguard.session import materialize, session_settings
-from folioguard.sources.files import FILES_PER_BATCH, small_file_settings, stream_files
+from folioguard.sources.files import FILES_PER_BATCH, read_files, small_file_settings, stream_files
+from folioguard.sources.folders import hidden_entries
 from folioguard.sources.tables import GOLD
 from folioguard.sources.tenant import TenantSchema
 from folioguard.streaming.sinks import Flow
@@ -38,15 +31,38 @@ def process_documents(
     """Take the new files of the ``raw_documents`` stream through to gold, and return gold.
 
     A full refresh rebuilds bronze, silver and gold from the start of the stream. The durable parsed table
-    outlives it, and files that are in there are not parsed again. With ``retry_failed``, the files that
-    no run could parse then get another attempt. A schema has one document job.
+    outlives it, and files that the same parser put there are not parsed again. With ``retry_failed``, the files
+    whose parse or extraction failed in an earlier run get another attempt. A schema has one document job.
     """
-    return _run(schema, stages, schema.source_stream("raw_documents"), process_batch, full_refresh, retry_failed)
+    with numbered_run(schema) as number:
+        run = DocumentRun(schema, stages, number)
+        return _run(run, schema.source_stream("raw_documents"), full_refresh, retry_failed)
 
 
-def process_pdf_documents(schema: TenantSchema, full_refresh: bool = False, retry_failed: bool = False) -> DataFrame:
-    """The document job for PDFs that a hosted parser and model have answered in ``service_replies``."""
-    return process_documents(schema, hosted_stages(schema.source("service_replies")), full_refresh, retry_failed)
+def process_pdf_documents(schema: TenantSchema, full_refresh: bool = False) -> DataFrame:
+    """The document job for PDFs that a hosted parser and model have answered in ``service_replies``.
+
+    Every run also redoes the earlier files that have got a late or corrected reply.
+    """
+    return process_documents(schema, hosted_stages(schema), full_refresh)
+
+
+def process_then_gate(
+    schema: TenantSchema,
+    thresholds: Thresholds = Thresholds(),
+    judge: Model | None = None,
+    files: DataFrame | None = None,
+    raise_on_failure: bool = True,
+) -> GateResult:
+    """Process the PDFs that have arrived, then gate exactly the gold rows that this run has added.
+
+    ``files`` is a stream to take in place of ``raw_documents``. A failed gate removes no row and stops no later run.
+    """
+    with numbered_run(schema) as number:
+        arriving = schema.source_stream("raw_documents") if files is None else files
+        _run(DocumentRun(schema, hosted_stages(schema), number), arriving)
+        result = gate_run(schema, number, thresholds, judge, raise_on_failure=False)
+    return result.required() if raise_on_failure else result
 
 
 def process_text_documents(schema: TenantSchema, full_refresh: bool = False) -> DataFrame:
@@ -68,15 +84,20 @@ def process_folder(
 
     Without a ``model`` the fields are extracted by rule. With one, it gets the production version of
     ``prompt_name``, by default the extractor of the tenant that the schema is named for.
+
+    A file that was replaced since an earlier run is read again and takes its predecessor's place in gold. Spark
+    cannot read files whose names begin with '_' or '.', so a warning names them.
     """
     if model is None:
         stages = local_stages(parser)
     else:
         name = prompt_name or schema.full_name(EXTRACTOR)
-        stages = model_stages(model, _production_prompt(schema, name), parser, F.lit(name))
-    with session_settings(schema.spark, small_file_settings(schema.spark)):
-        files = stream_files(schema.spark, folder, max_files)
-        return _run(schema, stages, files, process_new_files, full_refresh, retry_failed)
+        stages = model_stages(schema, model, _production_prompt(schema, name), parser, F.lit(name))
+    if hidden := hidden_entries(schema.spark, folder):
+        warnings.warn(f"Rename these to have them read: {', '.join(hidden)}", stacklevel=2)
+    with session_settings(schema.spark, small_file_settings(schema.spark)), numbered_run(schema) as number:
+        run = DocumentRun(schema, stages, number, landed=read_files(schema.spark, folder))
+        return _run(run, stream_files(schema.spark, folder, max_files), full_refresh, retry_failed)
 
 
 def persist_parsed_replies(schema: TenantSchema, full_refresh: bool = False, max_files: int | None = None) -> DataFrame:
@@ -106,12 +127,12 @@ def ingest_folder(schema: TenantSchema, folder: str, max_files: int = FILES_PER_
         return Flow.into(schema, LANDED_FILES).append(files)
 
 
-def _run(
-    schema: TenantSchema, stages: Stages, files: DataFrame, process: Callable, full_refresh: bool, retry_failed: bool
-) -> DataFrame:
-    Flow.into(schema, GOLD, full_refresh).each_batch(files, partial(process, schema, stages))
-    if retry_failed:
-        retry_failed_files(schema, stages)
+def _run(run: DocumentRun, files: DataFrame, full_refresh: bool = False, retry_failed: bool = False) -> DataFrame:
+    schema = run.schema
+    has_earlier_batches = schema.exists(EXPECTATION_COUNTS)
+    Flow.into(schema, GOLD, full_refresh).each_batch(files, run.process_batch)
+    if has_earlier_batches and not full_refresh:
+        run.catch_up(retry_failed)
     return schema.read(GOLD, GOLD_LAYOUT).select(*GOLD_COLUMNS)
 
 

@@ -122,3 +122,16 @@ def labelled_fields(text):
         "jurisdiction": labelled("country of registration", "jurisdiction"),
         "compliance_status": labelled("compliance status"),
     }
+
+
+def literal_judge(prompt: str, **settings) -> str:
+    """A judge that finds a response correct if each expected fact's value is among the response's values."""
+    case = json.loads(prompt.rpartition("\n")[2])
+    try:
+        stated = {str(value).strip().lower() for value in {**json.loads(case["response"])}.values()}
+    except (ValueError, TypeError):
+        stated = set()
+    facts = case.get("expected_facts", [])
+    missing = [fact for fact in facts if stated.isdisjoint(re.split(" (?:is|are|or) ", fact.lower())[1:])]
+    verdicts = {"correctness": ("no" if missing else "yes") if facts else None, "extraction_quality": "yes"}
+    return json.dumps(verdicts | {f"{scorer}_rationale": f"Missing: {missing}" for scorer in verdicts})

@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from folioguard.operators.inference import Model
 from folioguard.plans.catalog import named_queries
 from folioguard.plans.defaults import REPORT_TIME
 from folioguard.session import session_settings
@@ -81,6 +82,30 @@ def add_prompts(tables: Tables, aliases: dict[str, dict[str, int]]) -> None:
     tables.add("prompt_aliases", [(number, *move, NOW, None) for number, move in enumerate(moves)])
 
 
+class CallLog:
+    """Counts calls that are made on the executors, in a file."""
+
+    def __init__(self, folder: Path):
+        self.path = folder / f"calls-{len(list(folder.iterdir()))}"
+        self.path.touch()
+
+    def model(self, call: Callable[..., str], **settings) -> Model:
+        path = self.path
+
+        def logged(prompt: str, **options) -> str:
+            with path.open("a") as log:
+                log.write(".")
+            return call(prompt, **options)
+
+        return Model(logged, **settings)
+
+    def take(self) -> int:
+        """The calls since this was last asked."""
+        count = len(self.path.read_text())
+        self.path.write_text("")
+        return count
+
+
 def forget_last_commit(schema: TenantSchema) -> None:
     """Leave the schema's stream as if it had stopped after writing its last batch but before recording it."""
     last = max(Path(schema.location).glob("checkpoints/*/*/commits/[0-9]*"), key=lambda path: int(path.name))
@@ -162,6 +187,21 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(result: DataFrame) -> int:
+    """Compute a result, and add up what its exchanges wrote."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(n)) for n in range(node.children().size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan())
+
+
 def _comparable(value):
     if isinstance(value, dict):
         return tuple((name, _comparable(part)) for name, part in value.items())

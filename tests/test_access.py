@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from folioguard.functions.masks import jurisdiction_filter, mask_email, mask_phone, mask_reference
+from folioguard.functions.masks import PolicyFunction, jurisdiction_filter, mask_email, mask_phone, mask_reference
 from folioguard.jobs.client_tables import (
     GOVERNED_VIEW,
     MASKED_VIEW,
@@ -14,6 +14,8 @@ from folioguard.jobs.client_tables import (
     publish_client_views,
     setup_client_tables,
 )
+from folioguard.jobs.reader_view import READER_VIEW, publish_reader_view, set_grants
+from folioguard.jobs.tag_policy import add_table, rescan_schema, serve_schema, set_tag_policy
 from folioguard.operators.entitlements import filter_entitled, persona_views, visibility_report
 from folioguard.operators.policies import MASKED, MASKED_BY_TAG, STRICTLY_MASKED, Policy, govern, mask_leaks
 from folioguard.operators.tags import CLIENT_TAGS, column_tags, tag_columns
@@ -130,6 +132,56 @@ def test_the_sessions_user_sees_a_new_grant_on_the_next_read(spark, tables, sche
     assert visible() == [("2",)]
 
 
+def test_a_copy_of_a_governed_table_is_served_masked_under_the_schemas_tag_key(spark, tables, schema):
+    tables.add("client_documents", [{"client_email": "ada@example.com", "jurisdiction": "US"}])
+    setup_client_tables(schema, tag_key="own_key")
+    copy_table(schema, GOVERNED_VIEW, "cp")
+    reopened = TenantSchema(spark, f"{schema.name}_reopened", schema.location)
+    serve_schema(reopened)
+    for served in (schema, reopened):
+        assert rows(spark.table(served.sql_name("cp")), "client_email") == [("a***@***.com",)]
+        assert spark.table(served.sql_name(GOVERNED_VIEW)).count() == 0
+
+
+def test_a_rescan_tags_what_lost_its_tags_and_leaves_values_and_other_tags_alone(spark, schema):
+    def served(table, condition="true"):
+        return rows(spark.sql(f"SELECT * FROM {schema.sql_name(table)} WHERE {condition}"))
+
+    set_tag_policy(schema, "key", {"pii_email": mask_email, "secret": PolicyFunction("hide", "'hidden'")})
+    contacts = frame(spark, "one string, two string, note string", [("ada@example.com", "bo@example.com", "hi")])
+    add_table(schema, "contacts", tag_columns(contacts, {"one": "secret"}, "key"))
+    assert served("contacts") == [("hidden", "bo@example.com", "hi")]
+    assert rows(rescan_schema(schema)) == [("contacts", "two", "pii_email")]
+    copy_table(schema, "contacts", "later")
+    assert served("contacts") == served("later") == [("hidden", "b***@***.com", "hi")]
+    assert served("contacts", "two = 'bo@example.com'") == rows(rescan_schema(schema)) == []
+    assert rows(schema.read("contacts")) == rows(contacts)
+
+
+def test_one_published_view_follows_its_reader_and_their_grants(spark, tables, schema):
+    def read(*grants, condition="true"):
+        if grants:
+            set_grants(schema, user, frame(spark, "persona string, jurisdiction string", grants))
+        return rows(spark.sql(f"SELECT client_email FROM {schema.sql_name(READER_VIEW)} WHERE {condition}"))
+
+    (user,) = spark.sql("SELECT current_user()").first()
+    places = {"uk@example.com": "UK", "us@example.com": "US", "no@example.com": None}
+    tables.add("client_documents", [{"client_email": email, "jurisdiction": code} for email, code in places.items()])
+    tables.add("entitlements", [("other", "regional", "US")])
+    assert publish_reader_view(schema).count() == 0
+    assert read(("regional", "UK"), ("regional", "UK"), ("regional", None), ("boss", "US")) == [("uk@example.com",)]
+    assert read(("analyst", None), ("regional", "UK")) == [("n***@***.com",), ("u***@***.com",), ("uk@example.com",)]
+    assert read(condition="client_email = 'us@example.com'") == []
+    assert read(("compliance", None)) == sorted(zip(places))
+
+    session_user = spark._jvm.org.apache.spark.sql.catalyst.CurrentUserContext.CURRENT_USER()
+    session_user.set("other")
+    try:
+        assert spark.table(schema.sql_name(READER_VIEW)).select("client_email").collect() == [("us@example.com",)]
+    finally:
+        session_user.remove()
+
+
 def test_personas_and_the_visibility_report_agree(spark):
     clients = frame(spark, "client_documents", CLIENTS)
     held = [

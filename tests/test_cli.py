@@ -23,10 +23,10 @@ def test_every_job_explains_itself(job, capsys):
 
 def test_a_query_takes_a_model_by_name_and_writes_its_result(spark, tables, tmp_path):
     tables.add("eval_test_corpus", [("d", None, "\nRisk Rating: 3", None)])
-    output, model = str(tmp_path / "out"), "folioguard.models.offline:scan_reader"
+    output, model = str(tmp_path / "out"), "folioguard.models.offline:echo_model"
     assert main(["query", "batch_model_calls", "--tables", tables.folder, "--model", model, "--output", output]) == 0
     ((response,),) = rows(spark.read.parquet(output), "response")
-    assert json.loads(response)["risk_rating"] == 3
+    assert json.loads(response)["risk_rating"] == "3"
 
 
 def test_the_gate_hands_on_its_result_and_fails_the_task_on_poor_quality(tables, schema, capsys):
@@ -43,7 +43,7 @@ def test_a_new_tenant_goes_from_an_empty_schema_to_published_extractions(spark,
     landing = tmp_path / "landing"
     landing.mkdir()
     for country in ("Ireland", "Japan"):
-        text = f"Trade Confirmation\nClient Name: Alder\nJurisdiction: {country}\nContact: alder@example.com"
+        text = f"Doc Type: Trade Confirmation\nClient Name: Alder\nJurisdiction: {country}\nContact: alder@example.com"
         (landing / f"{country}.txt").write_text(text)
 
     def run(job, *options):
@@ -52,7 +52,7 @@ def test_a_new_tenant_goes_from_an_empty_schema_to_published_extractions(spark,
     prompt = ["--prompt-name", f"main.{schema.name}.doc_extractor"]
     run("register_prompt", *prompt, "--tags", '{"use_case": "trades"}')
     run("set_alias", *prompt, "--alias", "production", "--version", "1")
-    run("process_folder", "--folder", str(landing), "--model", "folioguard.models.offline:scan_reader")
+    run("process_folder", "--folder", str(landing), "--model", "folioguard.models.offline:echo_model")
     run("run_quality_gate")
     run("publish_gold")
     run("trace_table", "--table", "gold_extracted_entities", "--output", str(tmp_path / "lineage"))

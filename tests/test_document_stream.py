@@ -7,9 +7,12 @@ from dataclasses import replace
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from folioguard.jobs.document_stages import EXPECTATION_COUNTS, hosted_stages, local_stages, process_batch
-from folioguard.models.offline import scan_reader
+from folioguard.jobs.document_runs import EXPECTATION_COUNTS, DocumentRun
+from folioguard.jobs.document_stages import hosted_stages, local_stages, model_stages
+from folioguard.jobs.quality_gate import RUN_HISTORY, QualityGateFailed, gate_live_prompts, gated_gold
+from folioguard.models.offline import echo_model
 from folioguard.operators.inference import Model
 from folioguard.plans.documents import queries
 from folioguard.sources.files import read_files
@@ -22,9 +25,22 @@ from folioguard.streaming.documents import (
     process_folder,
     process_pdf_documents,
     process_text_documents,
+    process_then_gate,
 )
 from tests import plain
-from tests.support import NOW, ago, assert_same_rows, forget_last_commit, keyed, records, rows, run_sql
+from tests.support import (
+    NOW,
+    CallLog,
+    add_prompts,
+    ago,
+    assert_same_rows,
+    forget_last_commit,
+    frame,
+    keyed,
+    records,
+    rows,
+    run_sql,
+)
 
 REPORT = "Compliance Report\nClient Name: {}\nThis line makes the text long enough to extract from."
 
@@ -34,10 +50,10 @@ def upload(path, client="Alder", at=NOW):
     return path, at, len(content), content
 
 
-def reply(number, path, text=REPORT, error=None, response='{"client_name": "Alder"}'):
+def reply(number, path, text=REPORT, error=None, response='{"client_name": "Alder"}', uri=None):
     parsed = {"document": {"elements": [{"content": text}], "page_count": 1}, "error": {"message": error}}
     result = {"response": response, "error_message": None} if response else None
-    return number, path, NOW, NOW, json.dumps(parsed), None, NOW, result
+    return number, path, NOW, NOW, json.dumps(parsed), uri, NOW, result
 
 
 def crash(documents):
@@ -90,7 +106,7 @@ def test_repeats_across_runs_count_once_and_a_new_upload_is_a_new_file(spark, ta
     ]
 
     at_once = TenantSchema.scratch(spark)
-    process_batch(at_once, local_stages(), schema.source("raw_documents"), 0)
+    DocumentRun(at_once, local_stages(), 1).process_batch(schema.source("raw_documents"), 0)
     content = gold.drop("parsed_at", "extracted_at")
     assert_same_rows(at_once.read(GOLD).select(*content.columns), content)
 
@@ -139,23 +155,92 @@ def test_a_pdf_takes_its_last_reply_and_a_refresh_finds_a_late_one(tables, schem
     assert keyed(refreshed, "file_path", "client_name") == {"retried.PDF": None, "late.pdf": "Alder"}
 
 
-def test_a_retry_takes_up_late_replies_once_even_if_it_stops_halfway(tables, schema):
+def test_late_replies_are_taken_up_once_even_if_a_run_stops_halfway(tables, schema):
     tables.add("raw_documents", [upload(name) for name in ("prompt.pdf", "late.pdf", "busy.pdf", "never.pdf")])
     tables.add("service_replies", [reply(1, "prompt.pdf"), reply(2, "busy.pdf", error="busy")])
     assert rows(process_pdf_documents(schema), "file_path") == [("prompt.pdf",)]
 
     tables.add("service_replies", [reply(3, "late.pdf"), reply(4, "busy.pdf")])
     with pytest.raises(ConnectionError, match="stopped before gold"):
-        stages = replace(hosted_stages(schema.source("service_replies")), extract=crash)
-        process_documents(schema, stages, retry_failed=True)
+        process_documents(schema, replace(hosted_stages(schema), extract=crash))
     for _ in range(2):
-        gold = process_pdf_documents(schema, retry_failed=True)
-        assert rows(gold, "file_path") == [("busy.pdf",), ("late.pdf",), ("prompt.pdf",)]
+        assert rows(process_pdf_documents(schema), "file_path") == [("busy.pdf",), ("late.pdf",), ("prompt.pdf",)]
     attempts = keyed(schema.read(SILVER).groupBy("file_path").count(), "file_path", "count")
-    assert attempts == {"prompt.pdf": 1, "late.pdf": 2, "busy.pdf": 2, "never.pdf": 3}
+    assert attempts == {"prompt.pdf": 1, "late.pdf": 2, "busy.pdf": 2, "never.pdf": 1}
     assert schema.read(PARSED).count() == 3
 
 
+def test_files_and_replies_over_three_runs_give_the_gold_of_one_run(spark, tables, schema):
+    tables.add("raw_documents", [upload(name) for name in ("a.pdf", "b.pdf", "late.pdf", "withdrawn.pdf")])
+    first = [reply(1, "a.pdf", response="not json"), reply(2, "b.pdf", response=None), reply(3, "withdrawn.pdf")]
+    tables.add("service_replies", [*first, reply(4, "early.pdf")])
+    process_pdf_documents(schema)
+    tables.add("service_replies", [reply(5, "a.pdf"), reply(6, "b.pdf"), reply(7, "withdrawn.pdf", error="locked")])
+    process_pdf_documents(schema)
+    tables.add("raw_documents", [upload("early.pdf"), upload("a.pdf")])
+    corrected = reply(9, "b.pdf", text=REPORT + " Corrected.", response='{"client_name": "Birch"}')
+    tables.add("service_replies", [reply(8, "late.pdf"), corrected, reply(0, "a.pdf", error="stale")])
+
+    gold = process_pdf_documents(schema)
+    clients = {"a.pdf": "Alder", "b.pdf": "Birch", "early.pdf": "Alder", "late.pdf": "Alder"}
+    assert keyed(gold, "file_path", "client_name") == clients
+    assert_same_rows(gold, process_pdf_documents(TenantSchema.scratch(spark, tables.folder)))
+    assert "extraction_result" not in schema.read(PARSED).columns
+
+
+def test_a_refresh_with_another_parser_parses_again(tables, schema):
+    def blind(data):
+        return [], 1
+
+    def seeing(data):
+        return [data.decode()], 1
+
+    tables.add("raw_documents", [upload("a.pdf")])
+    assert process_documents(schema, local_stages(blind)).count() == 0
+    assert rows(process_documents(schema, local_stages(seeing), full_refresh=True), "client_name") == [("Alder",)]
+
+
+def test_neither_a_repeated_batch_nor_a_retry_pays_for_an_answer_again(spark, tables, schema, tmp_path):
+    def flaky(prompt, **settings):
+        if "Birch" in prompt:
+            raise TimeoutError("too slow")
+        return echo_model(prompt)
+
+    def run(call, **options):
+        prompts = frame(spark, "prompt_versions", [("p", 7, "{{doc_text}}", None, None, NOW)])
+        stages = model_stages(schema, log.model(call), prompts, prompt_name=F.lit("p"))
+        return rows(process_documents(schema, stages, **options), "client_name", "extraction_error"), log.take()
+
+    log = CallLog(tmp_path)
+    tables.add("raw_documents", [upload("a.txt"), upload("b.txt", "Birch")])
+    assert run(flaky) == ([(None, "too slow"), ("Alder", None)], 2)
+    forget_last_commit(schema)
+    assert run(flaky) == ([(None, "too slow"), ("Alder", None)], 1)
+    assert run(echo_model, retry_failed=True) == ([("Alder", None), ("Birch", None)], 1)
+    assert rows(schema.read(GOLD), "run_number", "prompt_name", "prompt_version") == [(2, "p", 7), (3, "p", 7)]
+
+
+def test_each_run_is_gated_on_the_rows_that_it_added(tables, schema):
+    add_prompts(tables, {"p": {"production": 2}})
+    tables.add("raw_documents", [upload("a.pdf")])
+    good = reply(2, "b.pdf", response='{"doc_type": "Other"}', uri="prompts:/p@production")
+    tables.add("service_replies", [reply(1, "a.pdf", response="not json", uri="prompts:/p/1"), good])
+    with pytest.raises(QualityGateFailed, match="Correctness 0.000"):
+        process_then_gate(schema)
+    assert process_then_gate(schema).reason == "no_data"
+
+    tables.add("raw_documents", [upload("b.pdf")])
+    with pytest.raises(Exception, match="stopped before gold"):
+        process_then_gate(schema, judge=Model(lambda prompt, **settings: crash(prompt), stop_on_error=True))
+    assert process_then_gate(schema).num_records == 1
+    assert rows(schema.read(RUN_HISTORY), "run_number", "gate_passed") == [(1, False), (3, True)]
+    assert rows(gated_gold(schema).drop("file_modified_at")) == [
+        ("a.pdf", 1, "p", 1, False, True, 1, 0.0, 1.0, False),
+        ("b.pdf", 3, "p", 2, True, True, 1, 1.0, 1.0, True),
+    ]
+    assert keyed(gate_live_prompts(schema), "prompt_version", "gate_passed") == {1: False, 2: True}
+
+
 def test_a_worker_that_dies_in_the_middle_of_a_stage_neither_loses_nor_repeats_a_file(tables, schema):
     def parser(data):
         if b"Birch" in data and TaskContext.get().attemptNumber() == 0:
@@ -195,11 +280,28 @@ def test_a_folder_is_ingested_byte_for_byte_and_each_file_once(spark, schema, tm
 
 def test_a_landing_folder_goes_to_gold_with_the_schemas_production_prompt(tables, schema, tmp_path):
     (tmp_path / "landing").mkdir()
-    (tmp_path / "landing" / "scan.txt").write_text(REPORT.format("A1d3r").replace("Client", "C1i3nt"))
+    (tmp_path / "landing" / "scan.txt").write_text(REPORT.format("Alder"))
     name = f"main.{schema.name}.doc_extractor"
-    tables.add("prompt_versions", [(name, 1, "Read this.\n{{doc_text}}", None, None, NOW)])
+    tables.add("prompt_versions", [(name, 1, "Doc Type: Compliance Report\n{{doc_text}}", None, None, NOW)])
     with pytest.raises(LookupError, match="no production version"):
-        process_folder(schema, str(tmp_path / "landing"), model=Model(scan_reader))
+        process_folder(schema, str(tmp_path / "landing"), model=Model(echo_model))
     tables.add("prompt_aliases", [(1, name, "production", 1, NOW, None)])
-    gold = process_folder(schema, str(tmp_path / "landing"), model=Model(scan_reader))
+    gold = process_folder(schema, str(tmp_path / "landing"), model=Model(echo_model))
     assert rows(gold, "doc_type", "client_name") == [("Compliance Report", "Alder")]
+
+
+def test_a_replaced_file_takes_its_predecessors_place_and_hidden_files_are_named(spark, schema, tmp_path):
+    landing = tmp_path / "landing"
+    (landing / "deep").mkdir(parents=True)
+    for name, text in {"a b.txt": REPORT.format("Old"), "kept.txt": REPORT.format("Kept"), "filled.txt": ""}.items():
+        (landing / name).write_text(text)
+    process_folder(schema, str(landing))
+    (landing / "a b.txt").write_text(REPORT.format("New"))
+    os.utime(landing / "a b.txt", (0, ago(days=900).timestamp()))
+    (landing / "filled.txt").write_text(REPORT.format("Filled"))
+    assert rows(process_folder(schema, str(landing)), "client_name") == [("Filled",), ("Kept",), ("New",)]
+
+    (landing / "deep" / "_b.txt").write_text(REPORT.format("Hidden"))
+    with pytest.warns(UserWarning, match="deep/_b.txt"):
+        assert rows(process_folder(schema, str(landing)), "client_name") == [("Filled",), ("Kept",), ("New",)]
+    assert schema.read(BRONZE).count() == 4

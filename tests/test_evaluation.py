@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from folioguard.jobs.evaluation import RESPONSES, RESULTS, REVIEW, VERDICTS, evaluate_prompt, score_responses
-from folioguard.models.offline import literal_judge, scan_reader
+from folioguard.jobs.model_calls import judge_runs
+from folioguard.models.offline import echo_model
 from folioguard.operators.comparison import chance_no_worse
 from folioguard.operators.corpus import load_corpus, prepare_documents
 from folioguard.operators.extraction import with_answer
 from folioguard.operators.inference import Model
-from folioguard.operators.judging import judge_responses
 from folioguard.operators.scoring import Scorer, score_facts, score_format, score_grounding
 from folioguard.plans.equivalent_sql import equivalent_sql
 from folioguard.plans.evaluation import queries
@@ -108,19 +108,19 @@ def test_verdicts_are_stored_per_run_with_the_callers_scorers(tables, schema):
     assert (reasons["brief"], reasons["grounded"]) == ("too long", "not in the document: isin")
 
 
-@pytest.mark.parametrize("judge", [None, Model(literal_judge)])
+@pytest.mark.parametrize("judge", [None, Model(plain.literal_judge)])
 def test_an_evaluation_with_a_model_makes_only_the_missing_runs(tables, schema, judge):
-    templates = {1: "No placeholder", 2: "Read:\n{{doc_text}}"}
+    templates = {1: "ISIN: one", 2: "ISIN: two\n{{doc_text}}"}
     tables.add("prompt_versions", [("p", version, text, None, None, NOW) for version, text in templates.items()])
     tables.add(
         "eval_test_corpus", [("a", None, "Client Name: Alder", '["Client name is Alder"]'), ("b", None, None, None)]
     )
     schema.replace(RESULTS, schema.spark.range(1))
     for _ in range(2):
-        summary = evaluate_prompt(schema, "p", Model(scan_reader), judge)
+        summary = evaluate_prompt(schema, "p", Model(echo_model), judge)
         assert rows(summary, "doc_id", "prompt_version", "isin", "correctness") == [
-            ("a", 1, None, "no"),
-            ("a", 2, None, "yes"),
+            ("a", 1, "one", "no"),
+            ("a", 2, "two", "yes"),
             ("b", 1, "N/A", None),
             ("b", 2, "N/A", None),
         ]
@@ -139,7 +139,7 @@ def test_completing_an_evaluation_changes_only_the_runs_that_needed_a_call(spark
     assert made.count() == missing.count() > 0
 
 
-def test_a_judge_that_fails_or_rambles_gives_no_verdict(spark):
+def test_a_judge_that_fails_or_rambles_gives_no_verdict(spark, schema):
     def judge(prompt, **settings):
         response = json.loads(prompt.rpartition("\n")[2])["response"]
         if response == "fail":
@@ -148,20 +148,20 @@ def test_a_judge_that_fails_or_rambles_gives_no_verdict(spark):
 
     runs = frame(
         spark,
-        "response string, parsed_text string, facts array<string>",
+        "response string, query string, parsed_text string, facts array<string>",
         [{"response": text} for text in ("good", "fail", "odd", None)],
     )
-    verdicts = judge_responses(runs, Model(judge)).select("response", F.inline("verdicts"))
+    verdicts = judge_runs(schema, runs, Model(judge)).select("response", F.inline("verdicts"))
     assert rows(verdicts.where("scorer = 'correctness'"), "response", "verdict", "rationale") == [
         (None, None, "There is no response to judge."),
         ("fail", None, "The judge failed: overloaded"),
         ("good", "yes", "Fine."),
-        ("odd", None, "The judge did not answer with a JSON object."),
+        ("odd", None, "The judge failed: its reply is no JSON object"),
     ]
 
 
-def test_the_offline_judge_agrees_with_the_fact_check(spark, sample_folder):
-    verdicts = queries.model_judge_scoring(spark, sample_folder)
+def test_a_literal_judge_agrees_with_the_fact_check(spark, sample_folder):
+    verdicts = queries.model_judge_scoring(spark, sample_folder, Model(plain.literal_judge))
     by_rule = {
         row["response_id"]: row["verdict"]
         for row in records(run_sql(sample_folder, equivalent_sql("score_expected_facts")))

@@ -5,12 +5,15 @@ import time
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from folioguard.functions.fields import GOLD_FIELDS
 from folioguard.functions.labels import asset_class, labelled_fields
+from folioguard.jobs.documents import extract_replies
 from folioguard.jobs.model_calls import answer_prompts
+from folioguard.models.offline import echo_model
 from folioguard.operators.expectations import expect, expectation_counts, failed_rules
 from folioguard.operators.extraction import decode_entities
 from folioguard.operators.inference import Model, call_model
@@ -18,7 +21,7 @@ from folioguard.operators.parsing import is_extractable
 from folioguard.plans.documents import queries
 from folioguard.plans.equivalent_sql import equivalent_sql
 from tests import plain
-from tests.support import assert_same_rows, evaluate, frame, keyed, random_texts, records, rows, run_sql
+from tests.support import NOW, CallLog, assert_same_rows, evaluate, frame, keyed, random_texts, records, rows, run_sql
 
 LINES = [
     "", " \t", "KEY INVESTOR INFORMATION", " Fund Factsheet - Alder - Birch Fund ", "Fund Factsheet - ", "Page 1",
@@ -146,7 +149,7 @@ def test_a_rerun_calls_only_for_what_is_unanswered(spark, schema, tmp_path):
 
     def run(letters, refused):
         prompts = frame(spark, "doc_id string, prompt_text string", [(letter, letter) for letter in letters])
-        stored = answer_prompts(schema, prompts, ["doc_id"], model_that_fails_on(refused))
+        stored = answer_prompts(schema, prompts, model_that_fails_on(refused))
         return rows(stored, "doc_id", "response", "error_message")
 
     assert run("ab", "b") == [("a", "A", None), ("b", None, "busy")]
@@ -155,7 +158,7 @@ def test_a_rerun_calls_only_for_what_is_unanswered(spark, schema, tmp_path):
 
 
 def test_the_answers_of_finished_tasks_outlive_a_failed_run(spark, schema):
-    prompts = spark.range(0, 2, 1, 2).selectExpr("id", "string(id) AS prompt_text")
+    prompts = spark.range(2).selectExpr("id", "string(id) AS prompt_text")
     folder = Path(schema.path("answers"))
 
     def dying(prompt, **settings):
@@ -167,22 +170,42 @@ def test_the_answers_of_finished_tasks_outlive_a_failed_run(spark, schema):
         raise ConnectionError("endpoint gone")
 
     with pytest.raises(Exception, match="endpoint gone"):
-        answer_prompts(schema, prompts, ["id"], Model(dying, stop_on_error=True), "answers")
-    resumed = answer_prompts(schema, prompts, ["id"], Model(lambda prompt, **settings: "second run"), "answers")
+        answer_prompts(schema, prompts, Model(dying, stop_on_error=True), "answers")
+    resumed = answer_prompts(schema, prompts, Model(lambda prompt, **settings: "second run"), "answers")
     assert rows(resumed, "id", "response") == [(0, "first run"), (1, "second run")]
 
 
-def test_model_extraction_recovers_the_labelled_values(spark, sample_folder):
+def test_calls_are_dealt_out_by_their_number(spark, schema):
+    prompts = spark.range(0, 300, 1, 1).selectExpr("string(id) AS prompt_text")
+    model = Model(lambda prompt, **settings: str(TaskContext.get().partitionId()), calls_per_task=10)
+    calls = keyed(answer_prompts(schema, prompts, model).groupBy("response").count(), "response", "count")
+    assert len(calls) >= 30 and max(calls.values()) <= 12
+
+
+def test_equal_prompts_share_a_call_and_another_model_is_asked_anew(spark, schema, tmp_path):
+    log, prompts = CallLog(tmp_path), frame(spark, "prompt_text string", zip(["a", "a", "", None]))
+    for name, calls in (("small", 2), ("small", 0), ("large", 2)):
+        answers = answer_prompts(schema, prompts, log.model(lambda prompt, **settings: prompt, name=name))
+        assert rows(answers, "response", "error_message") == [(None, "no text"), ("", None), ("a", None), ("a", None)]
+        assert log.take() == calls
+
+
+def test_a_new_production_prompt_is_used_for_replies_that_were_answered_before(tables, schema):
+    parsed = json.dumps({"document": {"elements": [{"content": "x" * 51}]}})
+    tables.add("service_replies", [{"reply_id": 1, "file_path": "/landing/t/a.pdf", "parsed_result": parsed}])
+    for version in (1, 2):
+        tables.add("prompt_versions", [("main.t.doc_extractor", version, f"ISIN: v{version}", None, None, NOW)])
+        tables.add("prompt_aliases", [(version, "main.t.doc_extractor", "production", version, NOW, None)])
+        assert rows(extract_replies(schema, Model(echo_model)), "prompt_version", "isin") == [(version, f"v{version}")]
+
+
+def test_model_extraction_sends_each_whole_prompt_and_decodes_its_answer(spark, sample_folder):
     extracted = keyed(queries.model_field_extraction(spark, sample_folder), "reply_id")
     prompts = records(run_sql(sample_folder, equivalent_sql("render_extraction_prompts")))
     versions_used = {key: row["prompt_version"] for key, row in extracted.items()}
     assert versions_used == {row["reply_id"]: row["prompt_version"] for row in prompts}
     assert all((row["extraction_error"] is None) == (row["prompt_version"] is not None) for row in extracted.values())
-    agreements = [
-        extracted[reply["reply_id"]][name] == value
-        for reply in records(run_sql(sample_folder, equivalent_sql("silver_parsed_documents")))
-        if extracted.get(reply["reply_id"], {}).get("prompt_version")
-        for name, value in plain.labelled_fields(reply["full_text"]).items()
-        if value is not None
-    ]
-    assert sum(agreements) >= 0.95 * len(agreements) > 0
+    for prompt in prompts:
+        answer = json.loads(echo_model(prompt["prompt_text"] or ""))
+        assert all(extracted[prompt["reply_id"]][name] == answer.get(name) for name in ("isin", "client_name"))
+    assert any(row["isin"] for row in extracted.values())

@@ -4,13 +4,13 @@ import json
 
 import pytest
 
-from folioguard.jobs.quality_gate import HISTORY, QualityGateFailed, replay_daily_gates, run_quality_gate
+from folioguard.jobs.quality_gate import HISTORY, VERDICTS, QualityGateFailed, replay_daily_gates, run_quality_gate
 from folioguard.jobs.registry_store import MOVES
 from folioguard.jobs.releases import GATE_ALERTS, TENANT_GATES, gate_then_promote
 from folioguard.operators.gates import Thresholds, score_gold
 from folioguard.operators.inference import Model
 from folioguard.streaming.documents import process_text_documents
-from tests.support import NOW, add_prompts, ago, frame, keyed, rows
+from tests.support import NOW, CallLog, add_prompts, ago, frame, keyed, rows
 
 
 def extractions(good=0, wrong=0, sloppy=0, tenant="t", at=NOW):
@@ -82,6 +82,30 @@ def test_a_judge_model_is_asked_once_about_each_of_the_newest_rows(tables, schem
     assert sorted(log.read_text()) == ["0", "1"]
 
 
+def test_a_judged_gate_counts_failed_calls_as_no_and_repeats_only_those(tables, schema, tmp_path):
+    def judge(prompt, **settings):
+        if "tail of a long text" in prompt:
+            raise TimeoutError("too slow")
+        return '{"correctness": "yes", "extraction_quality": "yes"}'
+
+    log, texts = CallLog(tmp_path), ["copy", "copy", None, "x" * 5000 + "tail of a long text"]
+    tables.add("extracted_entities", [{"full_text": text, "extracted_at": NOW} for text in texts])
+    for calls in (3, 1):
+        with pytest.raises(QualityGateFailed, match=r"failed: Guidelines 0.750 < 0.8$") as failure:
+            run_quality_gate(schema, NOW, limit=None, judge=log.model(judge))
+        assert (failure.value.result.num_records, failure.value.result.unjudged_records, log.take()) == (4, 1, calls)
+    reasons = schema.read(VERDICTS).selectExpr("verdicts[0].rationale")
+    assert rows(reasons) == [(None,)] * 3 + [("The judge failed: too slow",)]
+    assert rows(schema.read(HISTORY), "avg_correctness", "gate_passed") == [(0.75, False)] * 2
+
+
+def test_tenants_can_be_gated_by_a_judge(tables, schema):
+    add_prompts(tables, {"main.t.doc_extractor": {"staging": 1}})
+    tables.add("extracted_entities", extractions(good=3))
+    strict = Model(lambda prompt, **settings: '{"correctness": "no"}')
+    assert rows(gate_then_promote(schema, NOW, limit=2, judge=strict), "num_records", "outcome") == [(2, "blocked")]
+
+
 def test_the_gate_reads_the_schemas_own_gold_table(tables, schema):
     tables.add("raw_documents", [("a.txt", NOW, 60, b"Compliance Report\n" + b"x" * 42)])
     process_text_documents(schema)

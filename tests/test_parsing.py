@@ -7,11 +7,23 @@ import pytest
 
 from folioguard.functions.markup import html_elements, text_elements
 from folioguard.models.pdf_text import read_pdf_text
-from folioguard.operators.parsing import parse_documents, parse_replies, unparsed_files
+from folioguard.operators.parsing import distinct_files, parse_documents, parse_replies, unparsed_files
 from folioguard.plans.documents import queries
 from folioguard.plans.equivalent_sql import equivalent_sql
 from tests import plain
-from tests.support import NOW, ago, assert_same_rows, evaluate, frame, keyed, random_texts, records, rows, run_sql
+from tests.support import (
+    NOW,
+    ago,
+    assert_same_rows,
+    evaluate,
+    frame,
+    keyed,
+    random_texts,
+    records,
+    rows,
+    run_sql,
+    shuffled_bytes,
+)
 
 HTML_PIECES = [
     "a", "b c", " ", "\n", "\t\f", "1 < 2", "> ", "é\N{NO-BREAK SPACE}", "<p>", "</P>", "<div id=x>", "<h2\n>",
@@ -110,6 +122,10 @@ def test_pdf_text_layers(compress):
         (pdf(b"BT (x)' ET")[:-20], "truncated"),
         (b"%PDF-1.4\ntrailer\n<</Encrypt 9 0 R>>\n%%EOF", "encrypted"),
         (pdf(), "no readable pages"),
+        (pdf(b"q /Im1 Do Q"), "full PDF parser"),
+        (pdf(b"BT (ISIN: ) Tj <4C55> Tj ET"), "full PDF parser"),
+        (pdf(b"BT (a (b (c)))' ET"), "full PDF parser"),
+        (pdf(b"BT (x)' ET").replace(b"/Page", b"/Page /Differences [1 /a]", 1), "font encoding"),
     ],
 )
 def test_unreadable_pdfs_say_why(content, message):
@@ -117,6 +133,19 @@ def test_unreadable_pdfs_say_why(content, message):
         read_pdf_text(content)
 
 
+def test_a_pdf_may_be_padded_and_its_text_may_look_like_operators():
+    assert read_pdf_text(pdf(b"BT (Do <not> BI)' ET") + b"\0" * 5000) == (["Do <not> BI"], 1)
+
+
+def test_only_the_bytes_of_repeated_files_are_shuffled(spark):
+    sightings = [(name, NOW, 1, name.encode() * 100_000) for name in "abcdefghij"]
+    files = frame(spark, "raw_documents", [*sightings, ("twice", NOW, 1, b"x"), ("twice", NOW, 1, b"x")])
+    assert distinct_files(files).count() == 11
+    assert shuffled_bytes(distinct_files(files)) < 10_000
+    known = frame(spark, "raw_documents", [sightings[0], ("twice", NOW, 1, b"x"), ("b", ago(days=1), 1, b"")])
+    assert rows(distinct_files(files, known), "file_path") == list(zip("bcdefghij"))
+
+
 def test_decoded_pdfs_agree_with_the_hosted_parser(spark, sample_folder):
     decoded = {
         (row["file_path"], row["file_modified_at"]): row

@@ -12,13 +12,22 @@ from folioguard.jobs.registry import (
     roll_back,
     set_alias,
 )
-from folioguard.jobs.registry_store import MOVES, VERSIONS, PromptRegistry
-from folioguard.jobs.releases import AUDIT, ReleaseBlocked, review_releases
-from folioguard.models.offline import scan_reader
+from folioguard.jobs.registry_store import MOVES, PromptRegistry
+from folioguard.jobs.releases import (
+    AUDIT,
+    RELEASE_RESPONSES,
+    ReleaseBlocked,
+    ReviewIncomplete,
+    review_releases,
+    review_with_judge,
+)
+from folioguard.models.offline import echo_model
 from folioguard.operators.inference import Model
 from folioguard.plans.prompts import queries
 from folioguard.sources.tenant import TenantSchema
-from tests.support import NOW, add_prompts, ago, event, frame, keyed, rows
+from folioguard.streaming.aliases import apply_alias_moves
+from tests import plain
+from tests.support import NOW, CallLog, add_prompts, ago, event, frame, keyed, rows
 
 
 def submission(number, name, template="t", at=NOW, status=200):
@@ -50,7 +59,7 @@ def test_submissions_are_numbered_in_order_and_registered_once(tables, schema):
 
     tables.add("access_audit", [submission(1, "old"), submission(8, "old", at=ago(days=3))])
     assert rows(register_versions(schema), "prompt_name", "prompt_version", "event_id") == [*expected, ("old", 6, 8)]
-    assert schema.read(VERSIONS).count() == 7
+    assert PromptRegistry(schema).versions().count() == 7
     reasons = keyed(schema.read(REJECTED_SUBMISSIONS), "event_id", "rejection")
     assert reasons == {4: "no prompt name", 5: "no template", 6: "template too long"}
 
@@ -64,12 +73,12 @@ def test_promotion_and_rollback_can_both_be_rerun(tables, schema):
         assert rows(register_and_promote(schema, "desk", NOW)) == [("p", 2, 3, 3, 3, 1, "newest...")]
 
     assert rows(roll_back(schema, ["p"], "desk", NOW)) == [("p", 3, 1, "rolled_back")]
-    moves = rows(schema.read(MOVES))
+    moves = rows(PromptRegistry(schema).moves(), "move_id", "actor")
     assert rows(roll_back(schema)) == [("p", 1, 1, "unchanged")]
     assert rows(register_and_promote(schema), "production_version") == [(1,)]
-    assert rows(schema.read(MOVES)) == moves
-    assert len({move[0] for move in moves}) == len(moves) == 6
-    assert [move[5] for move in moves[2:]] == ["desk"] * 4
+    assert rows(PromptRegistry(schema).moves(), "move_id", "actor") == moves
+    assert len({move[0] for move in moves}) == len(moves)
+    assert [actor for _, actor in moves] == [None, *["desk"] * 4]
 
 
 def test_an_alias_moves_only_to_a_version_that_exists(spark, tables, schema):
@@ -144,8 +153,8 @@ def test_a_review_with_a_model_runs_both_versions_first(tables, schema):
     templates = ["nothing to read", "{{doc_text}}", "never staged"]
     tables.add("prompt_versions", [("p", n, text, None, None, NOW) for n, text in enumerate(templates, start=1)])
     tables.add("prompt_aliases", [(1, "p", "production", 1, NOW, None), (2, "p", "staging", 2, NOW, None)])
-    tables.add("eval_test_corpus", [("d", None, "Risk Rating: 4 out of 7", '["Risk rating is 4"]')])
-    decisions = review_releases(schema, model=Model(scan_reader))
+    tables.add("eval_test_corpus", [("d", None, "Risk Rating: 4", '["Risk rating is 4"]')])
+    decisions = review_releases(schema, model=Model(echo_model))
     assert rows(decisions, "reason") == [("Staging v2 (1.000) >= Production v1 (0.000)",)]
     assert rows(schema.log("eval_responses"), "prompt_version") == [(1,), (2,)]
 
@@ -156,12 +165,12 @@ def test_a_tenant_without_a_corpus_reviews_on_the_fallback_and_sees_the_release_
         register_prompt(schema, "p", template)
         set_alias(schema, "p", alias, version, "desk")
     fallback = frame(spark, "eval_test_corpus", [("d", None, "Risk Rating: 4", '["Risk rating is 4"]')])
-    review = {"model": Model(scan_reader), "fallback_corpus": fallback, "actor": "review"}
+    review = {"model": Model(echo_model), "fallback_corpus": fallback, "actor": "review"}
 
     with pytest.warns(UserWarning, match="fallback"), pytest.raises(ReleaseBlocked):
         review_releases(schema, min_correctness=1.5, **review)
     differences = registry_reports.compare_staging(schema).where("differs")
-    assert rows(differences, "field_name", "production_value", "staging_value") == [("risk_rating", None, "4")]
+    assert rows(differences, "field_name", "production_value", "staging_value") == [("risk_rating", "N/A", "4")]
 
     with pytest.warns(UserWarning, match="fallback"):
         review_releases(schema, **review)
@@ -171,6 +180,73 @@ def test_a_tenant_without_a_corpus_reviews_on_the_fallback_and_sees_the_release_
     assert rows(registry_reports.unapproved_releases(schema), "prompt_version", "finding") == [(1, "not_reviewed")]
 
 
+def test_what_arrives_after_a_change_by_hand_reaches_every_reader_of_the_registry(tables, schema):
+    add_prompts(tables, {"p": {"production": 1, "dev": 2}})
+    tables.add("prompt_aliases", [(2, "p", "staging", 3, NOW, None)])
+    assert keyed(apply_alias_moves(schema), "alias_name", "prompt_version") == {"production": 1, "dev": 2}
+    set_alias(schema, "p", "production", 2)
+    tables.add("prompt_versions", [("p", 3, "late", None, None, NOW)])
+    tables.add("prompt_aliases", [(3, "p", "dev", 3, NOW, None)])
+
+    followed = keyed(apply_alias_moves(schema), "alias_name", "prompt_version")
+    assert followed == {"production": 2, "staging": 3, "dev": 3}
+    assert followed == {alias: load_prompt(schema, f"prompts:/p@{alias}").first().prompt_version for alias in followed}
+    assert rows(review_releases(schema, raise_on_block=False), "staging_version", "production_version") == [(3, 2)]
+
+
+def test_a_version_number_that_was_given_out_keeps_its_template(tables, schema):
+    register_prompt(schema, "p", "own")
+    tables.add("prompt_versions", [("p", 1, "supplied", None, None, NOW)])
+    assert rows(PromptRegistry(schema).versions(), "prompt_version", "template") == [(1, "own")]
+
+
+@pytest.mark.parametrize("on_own_answers", [False, True])
+def test_nothing_is_decided_during_an_outage_and_a_rerun_makes_only_the_failed_calls(
+    tables, schema, tmp_path, on_own_answers
+):
+    def failing_on(word, call):
+        def flaky(prompt, **settings):
+            if word and word in prompt:
+                raise ConnectionError("down")
+            return call(prompt)
+
+        return flaky
+
+    def review(model_fails_on=None, judge_fails_on=None):
+        model = models.model(failing_on(model_fails_on, echo_model))
+        judge = judges.model(failing_on(judge_fails_on, plain.literal_judge))
+        if on_own_answers:
+            return review_with_judge(schema, "p", model, judge)
+        return review_releases(schema, model=model, judge=judge)
+
+    models, judges = CallLog(tmp_path), CallLog(tmp_path)
+    templates = {1: "Old: {{doc_text}}", 2: "{{doc_text}}"}
+    tables.add("prompt_versions", [("p", number, text, None, None, NOW) for number, text in templates.items()])
+    tables.add("prompt_aliases", [(1, "p", "production", 1, NOW, None), (2, "p", "staging", 2, NOW, None)])
+    codes = ("XA1", "XB2", "XC3")
+    tables.add("eval_test_corpus", [(code, None, f"ISIN: {code}", f'["ISIN is {code}"]') for code in codes])
+
+    with pytest.raises(ReviewIncomplete, match="4 call"):
+        review("XA1", "XB2")
+    assert (models.take(), judges.take(), schema.log(AUDIT).count()) == (6, 4, 0)
+    assert rows(review(), "reason") == [("Staging v2 (1.000) >= Production v1 (0.000)",)]
+    assert (models.take(), judges.take(), schema.log(AUDIT).count()) == (2, 4, 1)
+    assert rows(PromptRegistry(schema).state()) == [("p", 2, 2, 1)]
+    assert schema.exists(RELEASE_RESPONSES) == on_own_answers
+
+
+def test_a_judged_review_counts_usable_documents_only_and_ignores_logged_responses(spark, tables):
+    tables.add("prompt_versions", [("p", 1, "{{doc_text}}", None, None, NOW)])
+    tables.add("prompt_aliases", [(1, "p", "staging", 1, NOW, None)])
+    documents = [("right", "ISIN: A", '["ISIN is A"]'), ("wrong", "ISIN: B", '["ISIN is A"]'), ("bare", "x", "[]")]
+    tables.add("eval_test_corpus", [(name, None, text, facts) for name, text, facts in documents * 2])
+    tables.add("eval_responses", [(1, "p", 1, "wrong", NOW, "{}", None, [{"scorer": "correctness", "verdict": "yes"}])])
+    decision = queries.judged_release_review(spark, tables.folder, "p", Model(echo_model), Model(plain.literal_judge))
+    assert rows(decision.drop("decided_at")) == [
+        ("p", 1, None, 0.5, 1.0, None, "BLOCK", "Staging v1 correctness (0.500) below threshold (0.7)", 2)
+    ]
+
+
 def test_a_uri_is_resolved_as_of_its_call(spark, tables):
     tables.add("prompt_versions", [("p", n, "t", f"v{n}", None, NOW) for n in (1, 2)])
     moves = [(1, 1, ago(hours=2)), (2, 1, NOW), (3, 2, NOW), (4, 9, NOW)]
