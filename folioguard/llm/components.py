@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioguard.llm.steps import attach, store
+from folioguard.llm.steps import attach, store_counting
 
 
 def union_find(links: DataFrame) -> DataFrame:
-    """Join the nodes that ``links`` (``node``, ``parent``) connect, in either direction, into trees.
+    """Join the nodes that stored ``links`` (``node``, ``parent``) connect, in either direction, into trees.
 
     Returns ``node`` and ``parent`` for every linked node but the smallest of its component, which is the parent.
     Nodes may be of any ordered type. Repeated links, loops and links with a null end change nothing.
@@ -15,28 +15,22 @@ def union_find(links: DataFrame) -> DataFrame:
     In each pass every node takes its smallest neighbour as parent, jumps to its grandparent, and hands its other
     links up to the parents. Links never multiply, chains halve, and each pass is stored in the shared folder.
     """
-    links = store(_downward(links))
-    while not _is_flat(links):
+    is_to_least = F.col("parent") == F.col("least")
+    while True:
+        links = links.where("node != parent").select(F.greatest("node", "parent"), F.least("node", "parent"))
+        links = links.toDF("node", "parent")
         parents = links.groupBy("node").agg(F.min("parent").alias("least"))
-        above = parents.select(F.col("node").alias("parent"), F.col("least").alias("above"))
-        known = attach(attach(links, parents, "node"), above, "parent", "left")
-        lower_end = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("least"))
-        links = store(_downward(known.select(lower_end.alias("node"), F.coalesce("above", "parent").alias("parent"))))
-    return links
+        known = attach(attach(links, parents, "node"), parents.toDF("parent", "above"), "parent", "left")
+        lifted = known.select(
+            F.when(is_to_least, F.col("node")).otherwise(F.col("least")).alias("node"),
+            F.coalesce("above", "parent").alias("parent"),
+            (~is_to_least | F.isnotnull("above")).alias("has_moved"),
+        )
+        links, moved = store_counting(lifted, "has_moved")
+        if not moved:
+            return links.select("node", "parent").distinct()
 
 
 def with_component(rows: DataFrame, forest: DataFrame) -> DataFrame:
     """Set ``component`` to the root that each row's ``node`` has in the result of ``union_find``."""
     return attach(rows, forest, "node", "left").withColumn("component", F.coalesce("parent", "node")).drop("parent")
-
-
-def _downward(links: DataFrame) -> DataFrame:
-    ends = F.greatest("node", "parent").alias("node"), F.least("node", "parent").alias("parent")
-    return links.where(F.col("node") != F.col("parent")).select(*ends).distinct()
-
-
-def _is_flat(links: DataFrame) -> bool:
-    """Whether every node that has a parent has no other link."""
-    ends = links.selectExpr("stack(2, node, true, parent, false) AS (node, has_parent)")
-    uses = ends.groupBy("node").agg(F.max("has_parent").alias("has_parent"), F.count("*").alias("links"))
-    return uses.where("has_parent AND links > 1").count() == 0

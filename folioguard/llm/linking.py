@@ -1,30 +1,38 @@
-"""From buckets of candidates to classes of similar sets, without listing the pairs of a bucket.
+"""From buckets of candidates to classes of similar sets, without listing the pairs of a large bucket.
 
 Two nodes are linked if they share a bucket and their sets reach a Jaccard threshold. Only the classes that these
-links form are wanted, so nodes that are already in one class need no comparison. Each pass compares a few pivots
-of every bucket with its members of other classes, merges what matches, and retires the pivots. A bucket is done
-when one class is left in it. So a bucket of near copies costs about one comparison per member, however large it
-is, and no link is lost.
+links form are wanted, so nodes that are already in one class need no comparison:
 
-A bucket that is still crowded after the first pass holds sets that have something in common, such as a licence text,
-without being similar. Its members are dealt into new buckets by their rarest items, which loses no link either.
+1. Every member of a bucket is compared with its centre, the member that has the most company over all its buckets.
+   That merges a group of near copies at one comparison per member, however large it is.
+2. A bucket's largest class is now its host, and the other members are guests. Where guests are few, each is compared
+   with the members of the other classes.
+3. Many guests have something in common, such as a licence text, without being similar. The members of such a crowded
+   bucket are dealt into new buckets by their rarest items, where only sets that can still be similar meet.
+
+No step loses a link.
 """
 
 from collections.abc import Callable
 from fractions import Fraction
-from itertools import count
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioguard.llm.components import union_find, with_component
-from folioguard.llm.steps import attach, store
+from folioguard.llm.steps import attach, attach_few, store, store_counting
 from folioguard.operators.relational import lookup_join
-
-# Each pass takes this many times the pivots of the pass before.
-PIVOT_GROWTH = 16
-_MEMBER = ("bucket", "node", "component")
+from folioguard.session import session_settings, shuffle_partitions
+
+# A bucket with more guests than this is crowded.
+FEW_GUESTS = 16
+# Of the guests of a rare item's bucket this many are compared at first, and this many times more in each further pass.
+FIRST_PIVOTS, PIVOT_GROWTH = 512, 8
+# The members of a bucket are compared in cells of about this many, which spread a large bucket over many tasks.
+CELL_NODES = 128
 _DRAWS = 1 << 53
+_JOIN_WITHIN_CELLS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 def exact_share(threshold: float) -> Fraction:
@@ -53,47 +61,48 @@ def link_buckets(
 
     Args:
         members: ``bucket`` and ``node``, one row per node and bucket.
-        fetch: Adds ``content`` to a table of ``node``. It is called once, with the nodes that have a candidate.
+        fetch: Gives ``node`` and ``content`` for the nodes of a stored table, in which they may be repeated. It is
+            called once, with the nodes that have a candidate.
         items: Turns a content into its array of distinct items.
     """
-    shared = members.groupBy("bucket").count().where("count > 1").select("bucket")
-    members = store(attach(members, shared, "bucket", "left_semi"))
-    if members.isEmpty():
-        return members.select("node", F.col("node").alias("parent"))
-    contents = store(fetch(members.select("node").distinct()).select("node", "content"))
-
-    firsts = members.groupBy("bucket").agg(F.min("node").alias("pivot"))
-    waiting = store(attach(members, firsts, "bucket").where(F.col("node") != F.col("pivot")))
-    forest = union_find(_confirmed(waiting, contents, threshold, items))
-    for passes in count(1):
-        pivots = PIVOT_GROWTH**passes
-        seats = _seat(with_component(waiting.select("bucket", "node"), forest), pivots)
-        if passes == 1 and not seats.where("is_crowded").isEmpty():
-            crowd = attach(contents, seats.where("is_crowded").select("node", "component").distinct(), "node")
-            sets = store(crowd.select("node", "component", items(F.col("content")).alias("items")))
-            dealt = rare_item_buckets(sets, threshold)
-            others = seats.where("NOT is_crowded")
-            seats = _seat(store(dealt.select(*_MEMBER).union(others.select(*_MEMBER))), pivots)
-        if seats.isEmpty():
-            break
-        forest = union_find(forest.unionByName(_confirmed(_pivot_pairs(seats), contents, threshold, items)))
-        waiting = seats.where("is_crowded AND NOT is_pivot")
-        if waiting.isEmpty():
-            break
-    return forest
-
-
-def document_classes(summaries: DataFrame, link: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Add ``component_id`` and ``kept`` to stored rows of ``doc_id`` and ``digest``.
-
-    Rows with the same digest are copies; a null digest or id is linked with nothing. ``link`` gets the first row of
-    each digest, with its id as ``node``, and returns the forest of the similar ones.
+    shared, shared_count = store_counting(members.groupBy("bucket").count().where("count > 1"), "true")
+    if not shared_count:
+        return members.limit(0).select("node", F.col("node").alias("parent"))
+    company = F.sum("count").over(Window.partitionBy("node"))
+    members = store(attach_few(members, shared, "bucket").withColumn("company", company))
+    contents = store(fetch(members.select("node")).select("node", "content"))
+    confirm = partial(_confirm, contents=contents, threshold=threshold, items=items)
+
+    around_centres = store(_around_centres(members))
+    forest = union_find(confirm(around_centres))
+    of_any_size = around_centres.selectExpr("bucket", "node", "cell", "0L AS size", "0L AS room")
+    seats, seated, crowded = _seat(with_component(of_any_size, forest), FEW_GUESTS)
+    if not seated:
+        return forest
+    pivots = FIRST_PIVOTS
+    if crowded:
+        crowd = seats.where("is_crowded").groupBy("node", "component").agg(F.min("cell").alias("cell"))
+        sets = attach(contents, crowd, "node").select(*crowd.columns, items(F.col("content")).alias("items"))
+        dealt, _, crowded = _seat(store(rare_item_buckets(store(sets), threshold)), pivots)
+        seats = seats.where("NOT is_crowded").unionByName(dealt)
+    while True:
+        forest = union_find(forest.unionByName(confirm(_pivot_pairs(seats))))
+        if not crowded:
+            return forest
+        pivots *= PIVOT_GROWTH
+        seats, _, crowded = _seat(with_component(seats.where("NOT is_pivot AND is_crowded"), forest), pivots)
+
+
+def document_classes(summaries: DataFrame, sketch: str, link: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Add ``component_id`` and ``kept`` to stored rows of ``doc_id``, ``digest`` and a ``sketch`` column.
+
+    Rows with the same digest are copies; a null digest or id is linked with nothing. ``link`` gets one stored row per
+    digest, with the sketch and the first id as ``node``, and returns the forest of the similar ones.
     """
     takes_part = F.col("digest").isNotNull() & F.col("doc_id").isNotNull()
     taking_part = summaries.where(takes_part)
-    firsts = store(taking_part.groupBy("digest").agg(F.min("doc_id").alias("node")))
-    forest = link(attach(taking_part.withColumnRenamed("doc_id", "node"), firsts.select("node"), "node", "left_semi"))
-    classes = with_component(firsts, forest).select("digest", F.col("component").alias("component_id"))
+    firsts = store(taking_part.groupBy("digest").agg(F.min("doc_id").alias("node"), F.first(sketch).alias(sketch)))
+    classes = with_component(firsts, link(firsts.select("node", sketch))).selectExpr("digest", "component component_id")
     alone = summaries.where(~takes_part).withColumn("component_id", F.col("doc_id"))
     classed = attach(taking_part, classes, "digest").unionByName(alone)
     return classed.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
@@ -102,62 +111,75 @@ def document_classes(summaries: DataFrame, link: Callable[[DataFrame], DataFrame
 def rare_item_buckets(sets: DataFrame, threshold: float) -> DataFrame:
     """Deal sets (``node``, ``component``, ``items``) into buckets so that similar sets of different components meet.
 
-    A similar set lacks at most the share ``1 - threshold`` of a set's items. With all items in one order, rarest
-    first, the two therefore have an item in common among that many and one more. Those items are the buckets.
-    Returns ``bucket``, ``node``, ``component`` and the set's ``size``.
+    With all items in one order, rarest first, two sets meet at the first item that they have in common. They can
+    share no more than the items from there on, which leaves a set ``room`` for partners up to a certain size only. So
+    it joins the buckets of its first few items, and not even these if all who hold the item are too large.
+
+    Returns one row per set and ``bucket``, with the set's ``size`` and ``room`` in place of its items.
     """
     share = exact_share(threshold)
-    sized = sets.select("node", "component", F.size("items").cast("long").alias("size"), "items")
-    postings = sized.select("node", "component", "size", F.explode_outer("items").alias("item"))
+    postings = sets.selectExpr("* EXCEPT (items)", "bigint(size(items)) AS size", "explode_outer(items) AS bucket")
     is_shared = F.min(F.xxhash64("component")) < F.max(F.xxhash64("component"))
-    shared = postings.groupBy("item").agg(F.count("*").alias("uses"), is_shared.alias("is_shared")).where("is_shared")
-    rarest_first = F.sort_array(F.collect_list(F.struct("uses", "item")))["item"]
-    common = attach(postings, shared, "item").groupBy("node", "component", "size").agg(rarest_first.alias("common"))
-    # The items that no other component has come first in the order, and need no bucket.
-    needed = F.expr(f"(size * {share.numerator} + {share.denominator - 1}) div {share.denominator}")
-    prefix = F.slice("common", 1, F.greatest(F.size("common") - needed + 1, F.lit(0)).cast("int"))
-    return common.select(F.explode(prefix).alias("bucket"), "node", "component", "size")
+    holders = postings.groupBy("bucket").agg(F.count("*"), F.min("size"), is_shared)
+    common = attach(postings, holders.toDF("bucket", "uses", "smallest", "is_shared").where("is_shared"), "bucket")
+    commonest_first = Window.partitionBy("node", "size").orderBy(F.desc("uses"), "bucket")
+    common = common.withColumn("remaining", F.row_number().over(commonest_first).cast("long"))
+    room = F.expr(f"remaining * {share.numerator + share.denominator} div {share.numerator} - size")
+    can_match = f"room >= smallest AND room * {share.denominator} >= size * {share.numerator}"
+    return common.withColumn("room", room).where(can_match).select(*postings.columns, "room")
+
+
+def _around_centres(members: DataFrame) -> DataFrame:
+    """The members apart from each bucket's centre, with that as ``pivot``, and with their ``cell``."""
+    centres = members.groupBy("bucket").agg(F.min(F.struct(-F.col("company"), "node"))["node"].alias("pivot"))
+    cell = F.xxhash64("pivot", F.pmod(F.xxhash64("node"), F.ceil(F.col("count") / CELL_NODES))).alias("cell")
+    return attach(members, centres, "bucket").where("node != pivot").select("bucket", "node", "pivot", cell)
 
 
-def _seat(members: DataFrame, pivots: int) -> DataFrame:
-    """The members of the buckets that hold several components, and who of them ``is_pivot`` in the next pass.
+def _seat(members: DataFrame, pivots: int) -> tuple[DataFrame, int, int]:
+    """The members of the buckets that have guests, how many they are, and how many are in crowded buckets.
 
-    A bucket is renamed after its host, its largest component. Buckets with the same host thereby become one, so a
-    pair is not met again in every band. The other members are guests. All guests are pivots, unless there are more
-    than ``pivots``: the bucket then ``is_crowded``, and about that many are drawn.
+    Every guest ``is_pivot``, unless there are more than ``pivots``: the bucket then ``is_crowded``, and about that many
+    are drawn.
     """
     sizes = members.groupBy("bucket", "component").count()
-    largest = F.max(F.struct("count", "component"))["component"]
-    hosts = sizes.groupBy("bucket").agg(largest.alias("host"), F.count("*").alias("components"))
-    hosted = attach(members, hosts.where("components > 1"), "bucket")
-    seats = hosted.select(F.col("host").alias("bucket"), "node", "component").distinct()
-
-    is_guest = F.col("component") != F.col("bucket")
-    guests = seats.groupBy("bucket").agg(F.count_if(is_guest).alias("guests"))
+    host, guests = F.max(F.struct("count", "component"))["component"], F.sum("count") - F.max("count")
+    hosts = sizes.groupBy("bucket").agg(host.alias("host"), guests.alias("guests")).where("guests > 0")
     draw = F.pmod(F.xxhash64("node", F.lit(str(pivots))), F.lit(_DRAWS)) / _DRAWS
-    return attach(seats, guests, "bucket").select(
-        *_MEMBER,
-        (is_guest & (draw * F.col("guests") <= float(pivots))).alias("is_pivot"),
+    seats = attach(members, hosts, "bucket").select(
+        *("bucket", "node", "component", "cell", "size", "room"),
+        ((F.col("component") != F.col("host")) & (draw * F.col("guests") <= float(pivots))).alias("is_pivot"),
         (F.col("guests") > float(pivots)).alias("is_crowded"),
     )
+    return store_counting(seats, "true", "is_crowded")
 
 
 def _pivot_pairs(seats: DataFrame) -> DataFrame:
-    pivots = seats.where("is_pivot").select("bucket", F.col("node").alias("pivot"), F.col("component").alias("own"))
-    is_first_meeting = ~F.col("is_pivot") | (F.col("pivot") < F.col("node"))
-    return lookup_join(seats, pivots, ["bucket"]).where((F.col("component") != F.col("own")) & is_first_meeting)
+    pivots = seats.where("is_pivot").select("bucket", F.struct("node", "component", "size", "room").alias("other"))
+    met = lookup_join(seats, pivots, ["bucket"]).where(
+        """component != other.component AND size <= other.room AND other.size <= room
+           AND (NOT is_pivot OR other.node < node)"""
+    )
+    return met.selectExpr("node", "other.node AS pivot", "cell")
 
 
-def _confirmed(
-    pairs: DataFrame, contents: DataFrame, threshold: float, items: Callable[[Column], Column]
-) -> DataFrame:
-    """The pairs of ``node`` and ``pivot`` whose whole sets are similar, as links.
+def _confirm(pairs: DataFrame, contents: DataFrame, threshold: float, items: Callable[[Column], Column]) -> DataFrame:
+    """The pairs of ``node`` and ``pivot`` whose whole sets are similar, as stored links.
 
-    The pivot is joined last. By then the rows are wide, so Spark sees and splits the work of a busy pivot.
+    A content travels to the ``cell`` of its pairs and is turned into its set there, once for all of them.
     """
-    with_content = attach(pairs.select("node", "pivot").distinct(), contents, "node")
-    with_both = attach(with_content, contents.toDF("pivot", "pivot_content"), "pivot")
-    sets = with_both.withColumns({name: items(F.col(name)) for name in ("content", "pivot_content")})
-    # A filter would be pushed below the projection and would build each set anew wherever it is mentioned.
-    if_similar = F.when(is_similar(F.col("content"), F.col("pivot_content"), threshold), F.array("pivot"))
-    return sets.select("node", F.explode(if_similar).alias("parent"))
+
+    def with_sets(places: DataFrame) -> DataFrame:
+        placed = attach(contents, places, "node").repartition(shuffle_partitions(pairs.sparkSession), "cell")
+        return placed.withColumn("content", items(F.col("content")))
+
+    asking = pairs.repartition("node").groupBy("node").agg(F.min("cell"), F.collect_set("pivot"))
+    asking = store(asking.toDF("node", "cell", "pivots"))
+    asked = asking.select(F.explode("pivots").alias("node"), "cell").distinct()
+    nodes = with_sets(asking).select("cell", F.explode("pivots").alias("pivot"), "node", "content")
+    pivots = with_sets(asked).selectExpr("cell", "node AS pivot", "content AS other")
+    # A filter would make Spark build each set a second time, to rule out null.
+    if_similar = F.when(is_similar(F.col("content"), F.col("other"), threshold), F.array("pivot"))
+    met = nodes.join(pivots.hint("shuffle_hash"), ["cell", "pivot"])
+    with session_settings(pairs.sparkSession, _JOIN_WITHIN_CELLS):
+        return store(met.select("node", F.explode(if_similar).alias("parent")))

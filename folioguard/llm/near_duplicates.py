@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioguard.llm.linking import document_classes, link_buckets
-from folioguard.llm.steps import attach, store
+from folioguard.llm.steps import attach, attach_few, store
 from folioguard.llm.words import distinct, hash_strings, list_array, map_texts, per_text, scramble, split_words
+from folioguard.operators.relational import sift
 
 UNFILLED = np.iinfo(np.uint64).max
 
@@ -40,7 +41,7 @@ def find_near_duplicates(
         return pa.StructArray.from_arrays(fields, ["n_shingles", "digest", "buckets"])
 
     def fetch_sets(nodes: DataFrame) -> DataFrame:
-        texts = attach(documents.select(F.col("doc_id").alias("node"), "text"), nodes, "node", "left_semi")
+        texts = attach_few(documents.select(F.col("doc_id").alias("node"), "text"), nodes, "node", "left_semi")
         sets = map_texts(F.col("text"), lambda batch: list_array(shingle_sets(batch, shingle_words)), "array<bigint>")
         return texts.withColumn("content", sets)
 
@@ -49,14 +50,25 @@ def find_near_duplicates(
 
     summary = map_texts(F.col("text"), summarise, "struct<n_shingles bigint, digest binary, buckets array<bigint>>")
     summaries = store(documents.select("doc_id", summary.alias("summary")).select("doc_id", "summary.*"))
-    return document_classes(summaries, link).select("doc_id", "n_shingles", "component_id", "kept")
+    return document_classes(summaries, "buckets", link).select("doc_id", "n_shingles", "component_id", "kept")
 
 
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The rows, with all their columns, that ``find_near_duplicates`` keeps: the first document of each group."""
-    copies = find_near_duplicates(documents, shingle_words, threshold).where("NOT kept").select("doc_id")
+    """One row, with all its columns, of each group that ``find_near_duplicates`` finds: one with the smallest id.
+
+    Rows without an id all stay.
+    """
+    groups = find_near_duplicates(documents, shingle_words, threshold)
+    per_id = groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
     rows = documents.select("doc_id", F.struct("*").alias("row"))
-    return attach(rows, copies, "doc_id", "left_anti").select("row.*")
+    exceptions = store(per_id.where("NOT kept OR rows > 1").drop("rows"))
+    suspects, single = sift(rows, exceptions, ["doc_id"])
+    marked = attach(suspects, exceptions, "doc_id", "left")
+    kept = single.select("row").union(marked.where("kept IS NULL").select("row"))
+    if not exceptions.where("kept").isEmpty():
+        once = marked.where("kept").groupBy("doc_id").agg(F.min_by("row", F.struct("row.text")))
+        kept = kept.union(once.drop("doc_id"))
+    return kept.select("row.*")
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:

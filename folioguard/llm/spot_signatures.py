@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from folioguard.functions.columns import let
 from folioguard.llm.linking import document_classes, exact_share, is_similar, link_buckets, rare_item_buckets
-from folioguard.llm.steps import attach, store
+from folioguard.llm.steps import attach_few, store
 
 # Articles, forms of "to be" and the commonest linking words of English, German, French and Spanish.
 ANCHORS = """
@@ -139,16 +139,15 @@ def match_documents(documents: DataFrame, threshold: float = 0.8, spots: Spots =
     Rows that share an id count as one document and each get a row. Other columns are ignored.
     """
 
-    def link(originals: DataFrame) -> DataFrame:
-        sets = store(originals.select("node", "items"))
-        indexed = rare_item_buckets(sets.withColumn("component", F.col("node")), threshold)
+    def link(sets: DataFrame) -> DataFrame:
+        indexed = store(rare_item_buckets(sets.withColumn("component", F.col("node")), threshold))
         own = length_partition(F.col("size"), threshold)
         buckets = F.explode(F.array(F.xxhash64("bucket", own), F.xxhash64("bucket", own + 1)))
-        members = indexed.select(buckets.alias("bucket"), "node")
-        return link_buckets(members, lambda nodes: attach(sets.toDF("node", "content"), nodes, "node"), threshold)
+        members, contents = indexed.select(buckets.alias("bucket"), "node"), sets.toDF("node", "content")
+        return link_buckets(members, lambda nodes: attach_few(contents, nodes, "node", "left_semi"), threshold)
 
     signed = documents.select("doc_id", spots.signatures(F.col("text")).alias("items"))
     halves = F.xxhash64("items").alias("high"), F.xxhash64(F.lit(1), "items").alias("low")
     size = F.size("items").cast("long")
     summaries = store(signed.withColumns({"n_signatures": size, "digest": F.when(size > 0, F.struct(*halves))}))
-    return document_classes(summaries, link).select("doc_id", "n_signatures", "component_id", "kept")
+    return document_classes(summaries, "items", link).select("doc_id", "n_signatures", "component_id", "kept")

@@ -2,10 +2,10 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from folioguard.operators.relational import lookup_join
+from folioguard.operators.relational import lookup_join, sift
 from folioguard.session import materialize, session_settings
 
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -17,11 +17,25 @@ def store(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def store_counting(rows: DataFrame, *conditions: str) -> tuple[DataFrame, *tuple[int, ...]]:
+    """``store``, followed by how many rows meet each of the SQL conditions. The same job counts them."""
+    observation = Observation()
+    counts = [F.count_if(F.expr(condition)).alias(condition) for condition in conditions]
+    stored = store(rows.observe(observation, *counts))
+    return stored, *(observation.get.get(condition, 0) for condition in conditions)
+
+
 def attach(wide: DataFrame, narrow: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join many or wide rows to a table with a few short rows per key. The former stream past, unsorted."""
     return lookup_join(wide, narrow.hint("shuffle_hash"), [key], how)
 
 
+def attach_few(wide: DataFrame, narrow: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An inner or semi ``attach`` to a stored table that has few of the keys. Most other rows are never shuffled."""
+    suspects, _ = sift(wide, narrow, [key])
+    return attach(suspects, narrow, key, how)
+
+
 def with_totals_before(
     rows: DataFrame, order: Sequence[str | Column], amounts: Mapping[str, Column], by: str | None = None
 ) -> DataFrame:
