@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from folioguard.functions.columns import is_true, let
 from folioguard.llm.linking import link_buckets
-from folioguard.llm.steps import attach, store
+from folioguard.llm.steps import attach, attach_few, store
 
 _BLANKS = " \t\v\f\r"
 # A row of the signature step holds this many shingles, which share one look-up of their line's running minima.
@@ -58,44 +58,39 @@ def shingle_set(line: Column, width: int) -> Column:
 
 def _rewritten(documents: DataFrame, width: int, threshold: float, bands: int, band_rows: int) -> DataFrame:
     texts = documents.select("doc_id", "text").dropna()
-    originals = store(_first_of_each_line(texts, width, bands, band_rows))
-    members = originals.select(F.explode("buckets").alias("bucket"), "node")
+    lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
+    lines = lines.where(~_is_blank(F.col("content"))).select(F.struct("doc_id", "line_no").alias("node"), "content")
+    originals = store(_first_of_each_line(lines, width, bands, band_rows))
     near_copies = link_buckets(
-        members, lambda nodes: _fetch_lines(texts, nodes), threshold, lambda line: shingle_set(line, width)
+        originals.select(F.explode("buckets").alias("bucket"), "node"),
+        lambda nodes: attach_few(lines, nodes, "node", "left_semi"),
+        threshold,
+        lambda line: shingle_set(line, width),
     )
     places = originals.select("node.*", F.lit(True).alias("is_first")).union(near_copies.select("node.*", F.lit(False)))
     firsts, copies = (F.collect_list(F.when(F.col("is_first") == flag, F.col("line_no"))) for flag in (True, False))
-    return _keep_lines(documents, store(places.groupBy("doc_id").agg(F.array_except(firsts, copies).alias("kept"))))
+    kept = places.repartition("doc_id").groupBy("doc_id").agg(F.array_except(firsts, copies).alias("kept"))
+    return _keep_lines(documents, kept)
 
 
-def _first_of_each_line(texts: DataFrame, width: int, bands: int, band_rows: int) -> DataFrame:
+def _first_of_each_line(lines: DataFrame, width: int, bands: int, band_rows: int) -> DataFrame:
     """One row per distinct line: its first place as ``node``, and the ``buckets`` of its signature's bands.
 
-    The shingles become rows and the signature is an aggregate, so that all of it runs as generated code. The texts are
-    dealt out by id first, and these rows therefore never leave their task.
+    The shingles become rows and the signature is an aggregate, so that all of it runs as generated code. These rows
+    never leave the task in which their line's copies have met.
     """
-    lines = texts.repartition("doc_id").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    keys = ["doc_id", "line_no", "digest_high", "digest_low"]
-    lines = lines.where(~_is_blank(F.col("line"))).select(
-        "doc_id",
-        "line_no",
-        F.xxhash64("line").alias("digest_high"),
-        F.xxhash64(F.lit(1), "line").alias("digest_low"),
-        _code_units(F.col("line")).alias("units"),
-    )
+    digest = {"digest_high": F.xxhash64("content"), "digest_low": F.xxhash64(F.lit(1), "content")}
+    firsts = lines.withColumns(digest).groupBy(*digest).agg(F.min("node"), _code_units(F.first("content")))
     units, last = F.col("units"), F.col("last")
-    lines = lines.withColumn("last", _last_start(units, width))
-    blocks = lines.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(2 * _BLOCK))))
+    firsts = firsts.toDF(*digest, "node", "units").select("*", "node.*", _last_start(units, width).alias("last"))
+    blocks = firsts.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(2 * _BLOCK))))
     # The last block is filled up with the last shingle, which changes no minimum.
     hashes = {f"hash_{n}": _shingle(units, F.least(F.col("start") + 2 * n, last), width) for n in range(_BLOCK)}
-    minima = [_min_hash(list(hashes), n).alias(f"min_{n}") for n in range(bands * band_rows)]
-    signatures = blocks.withColumns(hashes).groupBy(*keys).agg(*minima)
-
-    names = signatures.columns[len(keys) :]
+    names = [f"min_{n}" for n in range(bands * band_rows)]
+    minima = (_min_hash(list(hashes), n).alias(name) for n, name in enumerate(names))
+    signatures = blocks.withColumns(hashes).groupBy(*digest, "doc_id", "line_no").agg(*minima)
     buckets = F.array(*(F.xxhash64(F.lit(band), *names[band::bands]) for band in range(bands)))
-    placed = signatures.select(*keys[2:], F.struct(*keys[:2]).alias("node"), buckets.alias("buckets"))
-    firsts = placed.groupBy(*keys[2:]).agg(F.min("node").alias("node"), F.first("buckets").alias("buckets"))
-    return firsts.select("node", "buckets")
+    return signatures.select(F.struct("doc_id", "line_no").alias("node"), buckets.alias("buckets"))
 
 
 def _min_hash(hashes: list[str], number: int) -> Column:
@@ -105,13 +100,6 @@ def _min_hash(hashes: list[str], number: int) -> Column:
     return F.expr(f"min(least({reordered}))")
 
 
-def _fetch_lines(texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    wanted = nodes.select("node.*").groupBy("doc_id").agg(F.collect_list("line_no").alias("wanted"))
-    lines = attach(texts, wanted, "doc_id").select("doc_id", "wanted", F.split("text", "\n").alias("lines"))
-    places = lines.withColumn("line_no", F.explode("wanted"))
-    return places.select(F.struct("doc_id", "line_no").alias("node"), F.get("lines", "line_no").alias("content"))
-
-
 def _keep_lines(documents: DataFrame, kept: DataFrame) -> DataFrame:
     """Each input ``row``, with the text rebuilt from its blank lines and those whose numbers ``kept`` lists."""
     rows = attach(documents.select("doc_id", F.struct("*").alias("row")), kept, "doc_id", "left")
