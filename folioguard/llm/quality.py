@@ -39,11 +39,15 @@ class QualityModel:
         projection = directions[:, -dimensions:].copy()
         return cls(projection, _embed(terms, projection), labels.astype(np.float64), min(neighbours, len(labels)))
 
+    def embed(self, terms: np.ndarray) -> np.ndarray:
+        """The unit vectors of term vectors in the latent space."""
+        return _embed(terms, self.projection)
+
     def score(self, texts: pa.Array) -> np.ndarray:
         """The share of good labels among each text's nearest examples, weighted by cosine similarity."""
         if not self.neighbours:
             return np.full(len(texts), 0.5)
-        places = _embed(term_vectors(texts), self.projection)
+        places = self.embed(term_vectors(texts))
         return np.concatenate([self._vote(places[at : at + BLOCK_ROWS]) for at in range(0, len(places), BLOCK_ROWS)])
 
     def _vote(self, places: np.ndarray) -> np.ndarray:

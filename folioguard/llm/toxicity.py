@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +19,8 @@ from folioguard.llm.words import bare, distinct, hash_strings, map_texts, per_te
 
 # A feature is a word together with the words at these distances after it: a unigram, a bigram and two skip-grams.
 GRAMS = ((), (1,), (2,), (3,))
+# A word is also a unigram of its stem, taken as this many letters, so that what is learnt of one form holds for others.
+STEM_LETTERS = 5
 # One task learns from about this much of the sample at most.
 SHARD_EXAMPLES = 8192
 SHARD_BYTES = 12 << 20
@@ -37,12 +40,12 @@ class Ftrl:
         min_examples: A feature that fewer examples of a shard have is not learnt.
     """
 
-    alpha: float = 4.0
+    alpha: float = 1.5
     beta: float = 1.0
     l1: float = 2.0
     l1_growth: float = 2.5
     l2: float = 0.1
-    epochs: int = 4
+    epochs: int = 8
     toxic_weight: float = 3.0
     min_examples: int = 2
 
@@ -128,7 +131,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of feature, the hash of every occurrence and the number of its text."""
     words = split_words(texts)
-    hashes, following = hash_strings(bare(words.vocabulary))[words.codes], words.following()
+    spellings = bare(words.vocabulary)
+    yield ~hash_strings(pc.utf8_slice_codeunits(spellings, 0, STEM_LETTERS))[words.codes], words.owners
+    hashes, following = hash_strings(spellings)[words.codes], words.following()
     for distances in GRAMS:
         grams = hashes
         for distance in distances:
