@@ -1,19 +1,23 @@
 """Removing repeated and nearly repeated lines from a corpus, with DataFrame functions only."""
 
+import math
 import random
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from folioguard.functions.columns import is_true, let
+from folioguard.functions.columns import is_true, let, record
 from folioguard.llm.linking import link_buckets
-from folioguard.llm.steps import attach, attach_few, store
+from folioguard.llm.steps import attach, attach_few, store, store_counting
 
-_BLANKS = " \t\v\f\r"
+_BLANKS = " \t\n\v\f\r"
 # A row of the signature step holds this many shingles, which share one look-up of their line's running minima.
 _BLOCK = 16
 # A hash that is shifted by less than this still has 24 bits to tell shingles apart.
 _SHIFTS = 40
+# A line's minima are first sought below a ceiling that about this many of its shingles stay under.
+_UNDER_CEILING = 12
 
 
 def dedup_lines(
@@ -60,64 +64,87 @@ def _rewritten(documents: DataFrame, width: int, threshold: float, bands: int, b
     texts = documents.select("doc_id", "text").dropna()
     lines = texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "content"))
     lines = lines.where(~_is_blank(F.col("content"))).select(F.struct("doc_id", "line_no").alias("node"), "content")
-    originals = store(_first_of_each_line(lines, width, bands, band_rows))
-    near_copies = link_buckets(
-        originals.select(F.explode("buckets").alias("bucket"), "node"),
-        lambda nodes: attach_few(lines, nodes, "node", "left_semi"),
-        threshold,
-        lambda line: shingle_set(line, width),
-    )
+    fetch, sign = partial(_fetch_lines, texts), partial(_band_lines, width=width, bands=bands, band_rows=band_rows)
+    originals, unsigned = store_counting(sign(lines, _UNDER_CEILING), "buckets IS NULL")
+    signed = originals
+    if unsigned:
+        signed = signed.union(store(sign(store(fetch(originals.where("buckets IS NULL"))), math.inf)))
+    members = signed.select(F.explode("buckets").alias("bucket"), "node")
+    near_copies = link_buckets(members, fetch, threshold, lambda line: shingle_set(line, width))
+
     places = originals.select("node.*", F.lit(True).alias("is_first")).union(near_copies.select("node.*", F.lit(False)))
     firsts, copies = (F.collect_list(F.when(F.col("is_first") == flag, F.col("line_no"))) for flag in (True, False))
     kept = places.repartition("doc_id").groupBy("doc_id").agg(F.array_except(firsts, copies).alias("kept"))
     return _keep_lines(documents, kept)
 
 
-def _first_of_each_line(lines: DataFrame, width: int, bands: int, band_rows: int) -> DataFrame:
-    """One row per distinct line: its first place as ``node``, and the ``buckets`` of its signature's bands.
+def _fetch_lines(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``content`` of each distinct ``node``. Only the texts that hold one are split."""
+    wanted = nodes.select("node.*").distinct().groupBy("doc_id").agg(F.collect_list("line_no").alias("wanted"))
+    lines = attach_few(texts, store(wanted), "doc_id").select("doc_id", "wanted", F.split("text", "\n").alias("lines"))
+    places = lines.withColumn("line_no", F.explode("wanted"))
+    return places.select(F.struct("doc_id", "line_no").alias("node"), F.get("lines", "line_no").alias("content"))
+
+
+def _band_lines(lines: DataFrame, under_ceiling: float, width: int, bands: int, band_rows: int) -> DataFrame:
+    """One row per distinct line: its first ``node``, and the ``buckets`` of its signature's bands.
 
-    The shingles become rows and the signature is an aggregate, so that all of it runs as generated code. These rows
-    never leave the task in which their line's copies have met.
+    The shingles become rows and the signature is an aggregate, so that all of it runs as generated code, in the task
+    where the line's copies have met. Minima are found faster from a low ceiling. A line that repeats itself so much
+    that one of its minima is not below the ceiling gets null, and has to be signed again without one.
     """
     digest = {"digest_high": F.xxhash64("content"), "digest_low": F.xxhash64(F.lit(1), "content")}
-    firsts = lines.withColumns(digest).groupBy(*digest).agg(F.min("node"), _code_units(F.first("content")))
-    units, last = F.col("units"), F.col("last")
-    firsts = firsts.toDF(*digest, "node", "units").select("*", "node.*", _last_start(units, width).alias("last"))
-    blocks = firsts.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(2 * _BLOCK))))
+    first = F.min("node"), _code_units(F.first("content")), F.first(F.lit(float(under_ceiling)))
+    lines = lines.withColumns(digest).groupBy(*digest).agg(*first).toDF(*digest, "node", "units", "under_ceiling")
+    keys, units, last = [*digest, "doc_id", "line_no"], F.col("units"), F.col("last")
+    lines = lines.select("*", "node.*", _last_start(units, width).alias("last"))
+    share = F.col("under_ceiling") / (last / 2)
+    lines = lines.withColumn("ceiling", F.coalesce(((share - 0.5) * 2.0**64).try_cast("long"), F.lit(2**63 - 1)))
+
+    blocks = lines.withColumn("start", F.explode(F.sequence(F.lit(1), last, F.lit(2 * _BLOCK))))
     # The last block is filled up with the last shingle, which changes no minimum.
     hashes = {f"hash_{n}": _shingle(units, F.least(F.col("start") + 2 * n, last), width) for n in range(_BLOCK)}
     names = [f"min_{n}" for n in range(bands * band_rows)]
     minima = (_min_hash(list(hashes), n).alias(name) for n, name in enumerate(names))
-    signatures = blocks.withColumns(hashes).groupBy(*digest, "doc_id", "line_no").agg(*minima)
+    signatures = blocks.withColumns(hashes).groupBy(*keys, "ceiling").agg(*minima)
+
     buckets = F.array(*(F.xxhash64(F.lit(band), *names[band::bands]) for band in range(bands)))
-    return signatures.select(F.struct("doc_id", "line_no").alias("node"), buckets.alias("buckets"))
+    is_exact = F.greatest(*names, F.lit(-(2**63))) < F.col("ceiling")
+    return signatures.select(F.struct("doc_id", "line_no").alias("node"), F.when(is_exact, buckets).alias("buckets"))
 
 
 def _min_hash(hashes: list[str], number: int) -> Column:
     """The aggregate for one value of the signature. Each orders the hashes anew, by other bits under another mask."""
     mask = random.Random(number).getrandbits(64) - (1 << 63)
     reordered = ", ".join(f"shiftleft({name}, {number % _SHIFTS}) ^ {mask}L" for name in hashes)
-    return F.expr(f"min(least({reordered}))")
+    return F.expr(f"min(least(ceiling, {reordered}))")
 
 
 def _keep_lines(documents: DataFrame, kept: DataFrame) -> DataFrame:
     """Each input ``row``, with the text rebuilt from its blank lines and those whose numbers ``kept`` lists."""
+
+    def rebuilt(lines: Column) -> Column:
+        blanks = F.array_compact(F.transform(lines, lambda line, number: F.when(_is_blank(line), number)))
+        numbers = F.sort_array(F.array_union(blanks, F.coalesce("kept", F.array())))
+        left = F.array_compact(F.transform(numbers, lambda number: F.get(lines, number)))
+        return let(left, lambda own: record(text=F.array_join(own, "\n"), lines=F.size(own)))
+
+    text, n_lines, n_kept = F.col("row.text"), F.col("n_lines"), F.zeroifnull(F.array_size("kept"))
     rows = attach(documents.select("doc_id", F.struct("*").alias("row")), kept, "doc_id", "left")
-    rows, lines = rows.withColumn("lines", F.split("row.text", "\n")), F.col("lines")
-    exempt = F.transform(lines, lambda line, number: F.when(_is_blank(line) | F.col("doc_id").isNull(), number))
-    numbers = F.sort_array(F.array_union(F.array_compact(exempt), F.coalesce("kept", F.array())))
-    rows = rows.withColumn("left", F.array_compact(F.transform(numbers, lambda number: F.get(lines, number))))
-    took_part = is_true(F.col("doc_id").isNotNull() & (F.btrim("row.text", F.lit(_BLANKS + "\n")) != ""))
+    line_feeds = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n")))
+    is_whole = F.isnull("doc_id") | F.isnull(text) | (n_kept == n_lines)
+    left = F.when(is_whole, record(text=text, lines=n_lines)).otherwise(let(F.split(text, "\n"), rebuilt))
+    rows = rows.withColumn("n_lines", F.zeroifnull(line_feeds + 1)).withColumn("left", left)
     return rows.select(
-        F.col("row").withField("text", F.array_join("left", "\n")).alias("row"),
-        F.zeroifnull(F.array_size(lines)).alias("n_lines"),
-        F.zeroifnull(F.array_size(lines) - F.array_size("left")).alias("removed_lines"),
-        ((F.zeroifnull(F.array_size("kept")) == 0) & took_part).alias("is_emptied"),
+        F.col("row").withField("text", F.col("left.text")).alias("row"),
+        n_lines,
+        (n_lines - F.col("left.lines")).alias("removed_lines"),
+        is_true((n_kept == 0) & F.isnotnull("doc_id") & ~_is_blank(text)).alias("is_emptied"),
     )
 
 
-def _is_blank(line: Column) -> Column:
-    return F.btrim(line, F.lit(_BLANKS)) == ""
+def _is_blank(text: Column) -> Column:
+    return F.ltrim(text, F.lit(_BLANKS)) == ""
 
 
 def _code_units(line: Column) -> Column:

@@ -1,21 +1,19 @@
 """From buckets of candidates to classes of similar sets, without listing the pairs of a large bucket.
 
-Two nodes are linked if they share a bucket and their sets reach a Jaccard threshold. Only the classes that these
-links form are wanted, so nodes that are already in one class need no comparison:
+Nodes that share a bucket are linked if their sets reach a Jaccard threshold. Only the classes that these links form
+are wanted, so nodes that are already in one class need no comparison:
 
 1. Every member of a bucket is compared with its centre, the member that has the most company over all its buckets.
    That merges a group of near copies at one comparison per member, however large it is.
-2. A bucket's largest class is now its host, and the other members are guests. Where guests are few, each is compared
-   with the members of the other classes.
-3. Many guests have something in common, such as a licence text, without being similar. The members of such a crowded
-   bucket are dealt into new buckets by their rarest items, where only sets that can still be similar meet.
+2. The members around a centre may also be similar to one another. They are dealt into new buckets by the rarest of
+   the items that the centre lacks. Sets that merely have something in common, such as a licence text, meet in none.
+3. In each new bucket, the members outside its largest class are compared with those that they may still match.
 
 No step loses a link.
 """
 
 from collections.abc import Callable
 from fractions import Fraction
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,12 +23,12 @@ from folioguard.llm.steps import attach, attach_few, store, store_counting
 from folioguard.operators.relational import lookup_join
 from folioguard.session import session_settings, shuffle_partitions
 
-# A bucket with more guests than this is crowded.
-FEW_GUESTS = 16
-# Of the guests of a rare item's bucket this many are compared at first, and this many times more in each further pass.
+# A bucket of up to this many members borrows the best centre that its own centre has, so that centres are few.
+SMALL_BUCKET = 16
+# The last step compares this many members of a bucket at first, and this many times more in each further pass.
 FIRST_PIVOTS, PIVOT_GROWTH = 512, 8
 # The members of a bucket are compared in cells of about this many, which spread a large bucket over many tasks.
-CELL_NODES = 128
+CELL_NODES = 64
 _DRAWS = 1 << 53
 _JOIN_WITHIN_CELLS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
@@ -46,7 +44,7 @@ def is_similar(left: Column, right: Column, threshold: float) -> Column:
     """Whether two arrays of distinct items reach a Jaccard threshold. Sizes that rule it out spare the comparison."""
     share = exact_share(threshold)
     sizes = F.size(left).cast("long"), F.size(right).cast("long")
-    may_reach = F.least(*sizes) * share.denominator >= F.greatest(*sizes) * share.numerator
+    may_reach = _reaches(F.least(*sizes), F.greatest(*sizes), threshold)
     common = F.size(F.array_intersect(left, right)).cast("long")
     return may_reach & (common * (share.denominator + share.numerator) >= (sizes[0] + sizes[1]) * share.numerator)
 
@@ -65,32 +63,14 @@ def link_buckets(
             called once, with the nodes that have a candidate.
         items: Turns a content into its array of distinct items.
     """
-    shared, shared_count = store_counting(members.groupBy("bucket").count().where("count > 1"), "true")
+    shared, shared_count = store_counting(_shared_buckets(members), "true")
     if not shared_count:
         return members.limit(0).select("node", F.col("node").alias("parent"))
-    company = F.sum("count").over(Window.partitionBy("node"))
+    company = F.sum("company").over(Window.partitionBy("node"))
     members = store(attach_few(members, shared, "bucket").withColumn("company", company))
     contents = store(fetch(members.select("node")).select("node", "content"))
-    confirm = partial(_confirm, contents=contents, threshold=threshold, items=items)
-
-    around_centres = store(_around_centres(members))
-    forest = union_find(confirm(around_centres))
-    of_any_size = around_centres.selectExpr("bucket", "node", "cell", "0L AS size", "0L AS room")
-    seats, seated, crowded = _seat(with_component(of_any_size, forest), FEW_GUESTS)
-    if not seated:
-        return forest
-    pivots = FIRST_PIVOTS
-    if crowded:
-        crowd = seats.where("is_crowded").groupBy("node", "component").agg(F.min("cell").alias("cell"))
-        sets = attach(contents, crowd, "node").select(*crowd.columns, items(F.col("content")).alias("items"))
-        dealt, _, crowded = _seat(store(rare_item_buckets(store(sets), threshold)), pivots)
-        seats = seats.where("NOT is_crowded").unionByName(dealt)
-    while True:
-        forest = union_find(forest.unionByName(confirm(_pivot_pairs(seats))))
-        if not crowded:
-            return forest
-        pivots *= PIVOT_GROWTH
-        seats, _, crowded = _seat(with_component(seats.where("NOT is_pivot AND is_crowded"), forest), pivots)
+    with session_settings(members.sparkSession, _JOIN_WITHIN_CELLS):
+        return _link(members, lambda pairs: _compare(pairs, contents, threshold, items), threshold)
 
 
 def document_classes(summaries: DataFrame, sketch: str, link: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -109,49 +89,83 @@ def document_classes(summaries: DataFrame, sketch: str, link: Callable[[DataFram
 
 
 def rare_item_buckets(sets: DataFrame, threshold: float) -> DataFrame:
-    """Deal sets (``node``, ``component``, ``items``) into buckets so that similar sets of different components meet.
+    """Deal stored sets into buckets so that any two similar sets of one ``scope`` meet.
 
-    With all items in one order, rarest first, two sets meet at the first item that they have in common. They can
-    share no more than the items from there on, which leaves a set ``room`` for partners up to a certain size only. So
-    it joins the buckets of its first few items, and not even these if all who hold the item are too large.
+    A set has a ``node``, a ``size`` and ``items``. Those of its items that are not listed are taken to be common to
+    the whole scope. With the items in one order, rarest first, two sets meet at the first that they have in common.
+    They can share no more than the items from there on, which leaves a set ``room`` for partners up to a certain size
+    only. So it joins the buckets of its first few items, and not even these if all who hold the item are too large.
 
-    Returns one row per set and ``bucket``, with the set's ``size`` and ``room`` in place of its items.
+    Returns the sets' other columns, once for each ``bucket``, with the ``room`` there.
     """
-    share = exact_share(threshold)
-    postings = sets.selectExpr("* EXCEPT (items)", "bigint(size(items)) AS size", "explode_outer(items) AS bucket")
-    is_shared = F.min(F.xxhash64("component")) < F.max(F.xxhash64("component"))
-    holders = postings.groupBy("bucket").agg(F.count("*"), F.min("size"), is_shared)
-    common = attach(postings, holders.toDF("bucket", "uses", "smallest", "is_shared").where("is_shared"), "bucket")
-    commonest_first = Window.partitionBy("node", "size").orderBy(F.desc("uses"), "bucket")
-    common = common.withColumn("remaining", F.row_number().over(commonest_first).cast("long"))
+    share, unlisted = exact_share(threshold), F.col("size") - F.size("items")
+    # A null item stands for all the unlisted ones.
+    item = F.explode(F.when(unlisted > 0, F.array_append("items", F.lit(None).cast("long"))).otherwise(F.col("items")))
+    postings = sets.select(*sets.drop("items").columns, unlisted.alias("unlisted"), item.alias("item"))
+    postings = postings.withColumn("bucket", F.xxhash64("scope", "item"))
+    holders = postings.groupBy("bucket").agg(F.count("*").alias("uses"), F.min("size").alias("smallest"))
+    shared = attach_few(postings, store(holders.where("uses > 1")), "bucket")
+
+    commonest_first = Window.partitionBy("node", "scope", "size").orderBy(F.isnotnull("item"), F.desc("uses"), "item")
+    shared = shared.withColumn("remaining", F.col("unlisted") + F.count("item").over(commonest_first))
     room = F.expr(f"remaining * {share.numerator + share.denominator} div {share.numerator} - size")
     can_match = f"room >= smallest AND room * {share.denominator} >= size * {share.numerator}"
-    return common.withColumn("room", room).where(can_match).select(*postings.columns, "room")
+    return shared.withColumn("room", room).where(can_match).select(*sets.drop("items").columns, "bucket", "room")
 
 
-def _around_centres(members: DataFrame) -> DataFrame:
-    """The members apart from each bucket's centre, with that as ``pivot``, and with their ``cell``."""
-    centres = members.groupBy("bucket").agg(F.min(F.struct(-F.col("company"), "node"))["node"].alias("pivot"))
-    cell = F.xxhash64("pivot", F.pmod(F.xxhash64("node"), F.ceil(F.col("count") / CELL_NODES))).alias("cell")
-    return attach(members, centres, "bucket").where("node != pivot").select("bucket", "node", "pivot", cell)
+def _link(members: DataFrame, compare: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
+    around = store(compare(_pairs_with_centres(members)))
+    forest = union_find(around.where("is_similar").select("node", "parent"))
+
+    differences = around.where("has_rivals").selectExpr("node", "cell", "size", "items", "xxhash64(parent) AS scope")
+    waiting, pivots = store(rare_item_buckets(differences, threshold)), FIRST_PIVOTS
+    while True:
+        seats, seated, crowded = store_counting(_seat(with_component(waiting, forest), pivots), "true", "is_crowded")
+        if seated:
+            compared = compare(_pivot_pairs(seats)).select("node", "parent", "is_similar")
+            compared, found = store_counting(compared, "is_similar")
+            forest = union_find(forest.union(compared.where("is_similar").drop("is_similar"))) if found else forest
+        if not crowded:
+            return forest
+        waiting, pivots = seats.where("is_crowded AND NOT is_pivot"), pivots * PIVOT_GROWTH
 
 
-def _seat(members: DataFrame, pivots: int) -> tuple[DataFrame, int, int]:
-    """The members of the buckets that have guests, how many they are, and how many are in crowded buckets.
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    """The buckets whose ``count`` of members is above one. Of those with the same members, one stands for all."""
+    roll = F.bit_xor(F.xxhash64("node")).alias("roll")
+    shared = members.groupBy("bucket").agg(F.count("*").alias("count"), roll).where("count > 1")
+    standing = shared.groupBy("count", "roll").agg(F.min("bucket").alias("bucket"), F.sum("count").alias("company"))
+    return standing.drop("roll")
+
+
+def _pairs_with_centres(members: DataFrame) -> DataFrame:
+    """Each member with its bucket's centre as ``pivot``, their ``cell``, and whether a third node is involved."""
+    centres = members.groupBy("bucket").agg(F.min(F.struct(-F.col("company"), "node")).alias("centre"))
+    centred = attach(members, centres, "bucket").withColumn("best", F.min("centre").over(Window.partitionBy("node")))
+    is_small = F.col("count") <= SMALL_BUCKET
+    small_bucket = Window.partitionBy("bucket", F.when(~is_small, F.col("node")))
+    borrowed = F.min(F.when(F.col("node") == F.col("centre.node"), F.col("best"))).over(small_bucket)
+    pairs = centred.withColumn("pivot", F.when(is_small, borrowed).otherwise(F.col("centre"))["node"])
+    cell = F.xxhash64("centre.node", F.pmod(F.xxhash64("node"), F.ceil(F.col("count") / CELL_NODES)))
+    has_rivals = F.expr("count > 2 OR pivot != centre.node AS has_rivals")
+    return pairs.where("node != pivot").select("node", "pivot", cell.alias("cell"), has_rivals)
+
+
+def _seat(members: DataFrame, pivots: int) -> DataFrame:
+    """The members of the buckets that hold several classes. Those outside a bucket's largest class are its guests.
 
     Every guest ``is_pivot``, unless there are more than ``pivots``: the bucket then ``is_crowded``, and about that many
     are drawn.
     """
-    sizes = members.groupBy("bucket", "component").count()
-    host, guests = F.max(F.struct("count", "component"))["component"], F.sum("count") - F.max("count")
-    hosts = sizes.groupBy("bucket").agg(host.alias("host"), guests.alias("guests")).where("guests > 0")
+    sizes = members.groupBy("bucket", F.xxhash64("component").alias("host")).count()
+    guests = (F.sum("count") - F.max("count")).alias("guests")
+    hosts = sizes.groupBy("bucket").agg(F.max(F.struct("count", "host"))["host"].alias("host"), guests)
     draw = F.pmod(F.xxhash64("node", F.lit(str(pivots))), F.lit(_DRAWS)) / _DRAWS
-    seats = attach(members, hosts, "bucket").select(
+    return attach(members, hosts.where("guests > 0"), "bucket").select(
         *("bucket", "node", "component", "cell", "size", "room"),
-        ((F.col("component") != F.col("host")) & (draw * F.col("guests") <= float(pivots))).alias("is_pivot"),
+        ((F.xxhash64("component") != F.col("host")) & (draw * F.col("guests") <= float(pivots))).alias("is_pivot"),
         (F.col("guests") > float(pivots)).alias("is_crowded"),
     )
-    return store_counting(seats, "true", "is_crowded")
 
 
 def _pivot_pairs(seats: DataFrame) -> DataFrame:
@@ -160,26 +174,31 @@ def _pivot_pairs(seats: DataFrame) -> DataFrame:
         """component != other.component AND size <= other.room AND other.size <= room
            AND (NOT is_pivot OR other.node < node)"""
     )
-    return met.selectExpr("node", "other.node AS pivot", "cell")
+    return met.selectExpr("node", "other.node AS pivot", "cell", "false AS has_rivals")
 
 
-def _confirm(pairs: DataFrame, contents: DataFrame, threshold: float, items: Callable[[Column], Column]) -> DataFrame:
-    """The pairs of ``node`` and ``pivot`` whose whole sets are similar, as stored links.
+def _compare(pairs: DataFrame, contents: DataFrame, threshold: float, items: Callable[[Column], Column]) -> DataFrame:
+    """Compare the whole sets of each distinct pair of ``node`` and ``pivot``.
 
-    A content travels to the ``cell`` of its pairs and is turned into its set there, once for all of them.
+    Returns the pivot as ``parent``, whether it ``is_similar``, and the node's ``size`` and the ``items`` that the pivot
+    lacks. A content travels to the ``cell`` of its pairs and is turned into its set there, once for all of them.
     """
 
     def with_sets(places: DataFrame) -> DataFrame:
         placed = attach(contents, places, "node").repartition(shuffle_partitions(pairs.sparkSession), "cell")
         return placed.withColumn("content", items(F.col("content")))
 
-    asking = pairs.repartition("node").groupBy("node").agg(F.min("cell"), F.collect_set("pivot"))
-    asking = store(asking.toDF("node", "cell", "pivots"))
+    per_node = "min(cell) AS cell", "bool_or(has_rivals) AS has_rivals", "collect_set(pivot) AS pivots"
+    asking = store(pairs.repartition("node").groupBy("node").agg(*map(F.expr, per_node)))
     asked = asking.select(F.explode("pivots").alias("node"), "cell").distinct()
-    nodes = with_sets(asking).select("cell", F.explode("pivots").alias("pivot"), "node", "content")
-    pivots = with_sets(asked).selectExpr("cell", "node AS pivot", "content AS other")
-    # A filter would make Spark build each set a second time, to rule out null.
-    if_similar = F.when(is_similar(F.col("content"), F.col("other"), threshold), F.array("pivot"))
-    met = nodes.join(pivots.hint("shuffle_hash"), ["cell", "pivot"])
-    with session_settings(pairs.sparkSession, _JOIN_WITHIN_CELLS):
-        return store(met.select("node", F.explode(if_similar).alias("parent")))
+    nodes = with_sets(asking).withColumn("parent", F.explode("pivots")).drop("pivots")
+    pivots = with_sets(asked).selectExpr("cell", "node AS parent", "content AS other")
+    met = nodes.join(pivots.hint("shuffle_hash"), ["cell", "parent"])
+    met = met.withColumns({"size": F.size("content").cast("long"), "items": F.array_except("content", "other")})
+    common, united = F.col("size") - F.size("items"), F.size("other").cast("long") + F.size("items")
+    return met.withColumn("is_similar", _reaches(common, united, threshold)).drop("content", "other")
+
+
+def _reaches(common: Column, united: Column, threshold: float) -> Column:
+    share = exact_share(threshold)
+    return common * share.denominator >= united * share.numerator

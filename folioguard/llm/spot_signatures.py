@@ -140,7 +140,8 @@ def match_documents(documents: DataFrame, threshold: float = 0.8, spots: Spots =
     """
 
     def link(sets: DataFrame) -> DataFrame:
-        indexed = store(rare_item_buckets(sets.withColumn("component", F.col("node")), threshold))
+        whole = sets.selectExpr("*", "0 AS scope", "bigint(size(items)) AS size")
+        indexed = store(rare_item_buckets(whole, threshold))
         own = length_partition(F.col("size"), threshold)
         buckets = F.explode(F.array(F.xxhash64("bucket", own), F.xxhash64("bucket", own + 1)))
         members, contents = indexed.select(buckets.alias("bucket"), "node"), sets.toDF("node", "content")

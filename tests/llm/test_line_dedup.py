@@ -23,7 +23,7 @@ def test_equal_and_similar_lines_within_and_across_documents(spark):
     texts = [f"{prose(100 + n, 12)}\n\n{footer}\nMenu\n" for n, footer in enumerate(footers)]
     long = prose(2, 20_000)
     texts += [*ODD_TEXTS, *ODD_TEXTS, f"{prose(3)}\n{prose(3)}!\n \n{prose(3)}"]
-    texts += [long, edited(long, 1, 9), long[:70_000]]
+    texts += [long, edited(long, 1, 9), long[:70_000], "-" * 12, "-" * 900, "buy now " * 3, "buy now " * 400]
     found = dedup_lines(corpus(spark, texts))
     assert rows(found, "doc_id", "text", "n_lines", "removed_lines") == by_all_pairs(texts)
 

@@ -39,8 +39,8 @@ def test_a_crowded_bucket_loses_no_link(spark, monkeypatch, first_pivots):
 
 
 def test_neither_near_copies_nor_a_shared_passage_make_many_pairs(spark, monkeypatch):
-    pairs, confirm = [], linking._confirm
-    monkeypatch.setattr(linking, "_confirm", lambda met, **rest: pairs.append(met.count()) or confirm(met, **rest))
+    pairs, compare = [], linking._compare
+    monkeypatch.setattr(linking, "_compare", lambda met, *rest: pairs.append(met.count()) or compare(met, *rest))
     copies = {node: {*range(50), 1000 + node} for node in range(600)}
     quoting = {node: {*range(40), *range(node * 100, node * 100 + 12)} for node in range(600, 1200)}
     assert link_in_one_bucket(spark, copies | quoting) == dict.fromkeys(copies, 0) | {node: node for node in quoting}
