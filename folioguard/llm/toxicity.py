@@ -4,7 +4,7 @@ The update is that of McMahan and others, "Ad Click Prediction: a View from the
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,12 +19,15 @@ from folioguard.llm.words import bare, distinct, hash_strings, map_texts, per_te
 
 # A feature is a word together with the words at these distances after it: a unigram, a bigram and two skip-grams.
 GRAMS = ((), (1,), (2,), (3,))
-# A word is also a unigram of its stem, taken as this many letters, so that what is learnt of one form holds for others.
-STEM_LETTERS = 5
+# A word is also a unigram of its stem, so that what is learnt of one form holds for others. Endings of all these
+# lengths are cut off, and the learner keeps the stems that tell.
+ENDING_LETTERS, MIN_STEM_LETTERS = (1, 2, 3, 4), 3
 # One task learns from about this much of the sample at most.
 SHARD_EXAMPLES = 8192
 SHARD_BYTES = 12 << 20
-_BIAS = 0
+_BIAS, _AGAIN = 0, 1
+# Few features have a weight, and a table of their leading bits spares nearly all others the search.
+_SIEVE_BITS = 18
 
 
 @dataclass(frozen=True)
@@ -81,15 +84,11 @@ class ToxicityModel:
     bias: float
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        """The probability that each text is toxic. A feature counts once per text."""
-        size = max(len(self.features), 1)
-        found = []
-        for hashes, owners in _grams(texts):
-            places = np.searchsorted(self.features, hashes)
-            is_known = places < np.searchsorted(self.features, hashes, side="right")
-            found.append(owners[is_known] * size + places[is_known])
-        owners, places = np.divmod(distinct(np.concatenate(found)), size)
-        return _logistic(self.bias + np.bincount(owners, self.weights[places], len(texts)))
+        """The probability that each text is toxic."""
+        sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        sieve[_sieve_slots(self.features)] = True
+        sets = _feature_sets(texts, lambda hashes: np.flatnonzero(sieve[_sieve_slots(hashes)]))
+        return _logistic(self.bias + np.array([self.weights[_places(self.features, own)].sum() for own in sets]))
 
 
 def fit_toxicity(
@@ -129,10 +128,14 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature, the hash of every occurrence and the number of its text."""
+    """For each kind of gram, the hash of every occurrence and the number of its text."""
     words = split_words(texts)
     spellings = bare(words.vocabulary)
-    yield ~hash_strings(pc.utf8_slice_codeunits(spellings, 0, STEM_LETTERS))[words.codes], words.owners
+    letters = pc.utf8_length(spellings).to_numpy()[words.codes]
+    for ending in ENDING_LETTERS:
+        has_stem = letters >= ending + MIN_STEM_LETTERS
+        stems = hash_strings(pc.utf8_slice_codeunits(spellings, 0, -ending))
+        yield stems[words.codes[has_stem]], words.owners[has_stem]
     hashes, following = hash_strings(spellings)[words.codes], words.following()
     for distances in GRAMS:
         grams = hashes
@@ -142,19 +145,37 @@ def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield grams[is_whole], words.owners[is_whole]
 
 
+def _feature_sets(texts: pa.Array, pick: Callable = lambda hashes: slice(None)) -> list[np.ndarray]:
+    """Each text's sorted features: one for each of the picked grams, and a second if the text repeats it."""
+    kinds = []
+    for hashes, owners in _grams(texts):
+        picked = pick(hashes)
+        kinds.append(per_text(hashes[picked], owners[picked], len(texts)))
+    ordered = (np.sort(np.concatenate(parts)) for parts in zip(*kinds, strict=True))
+    # The second differs in the last bit only, and so passes the sieve together with the first.
+    return [distinct(np.append(grams, grams[1:][grams[1:] == grams[:-1]] ^ np.uint64(_AGAIN))) for grams in ordered]
+
+
 def _numbered_features(texts: pa.Array, min_examples: int) -> tuple[np.ndarray, list[np.ndarray]]:
     """The sorted hashes of the bias and the features that enough texts have, and each text's places among them."""
-    sets = []
-    for start in range(0, len(texts), 256):
-        some = texts[start : start + 256]
-        kinds = [per_text(hashes, owners, len(some)) for hashes, owners in _grams(some)]
-        sets += [distinct(np.concatenate([np.uint64([_BIAS]), *parts])) for parts in zip(*kinds, strict=True)]
+    batches = (_feature_sets(texts[start : start + 256]) for start in range(0, len(texts), 256))
+    sets = [np.append(np.uint64(_BIAS), own) for batch in batches for own in batch]
     uses = np.concatenate(sets)
     uses.sort()
     later = uses[min_examples - 1 :]
     features = distinct(np.append(later[later == uses[: len(later)]], np.uint64(_BIAS)))
-    places = (np.searchsorted(features, own, side="right") - 1 for own in sets)
-    return features, [found[features[found] == own] for found, own in zip(places, sets, strict=True)]
+    return features, [_places(features, own) for own in sets]
+
+
+def _places(features: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Where those of the hashes stand that are among the sorted features."""
+    places = np.searchsorted(features, hashes)
+    is_inside = places < len(features)
+    return places[is_inside][features[places[is_inside]] == hashes[is_inside]]
+
+
+def _sieve_slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> (64 - _SIEVE_BITS)).view(np.int64)
 
 
 def _logistic(value):

@@ -49,6 +49,16 @@ def test_a_skip_gram_is_learnt_and_found_at_the_end_of_a_long_text(spark):
     assert len(model.features) < 10
 
 
+def test_a_stem_that_is_toxic_only_when_repeated_is_found_under_new_endings(spark):
+    def example(number):
+        forms = (f"grumbl{ending}" for ending in (prose(number, 1)[:2], prose(-number - 1, 1)[:3]))
+        return " ".join([prose(number, 20), *list(forms)[: number % 3]])
+
+    labels = frame(spark, LABELS, [(number, int(number % 3 == 2)) for number in range(600)])
+    model = fit_toxicity(corpus(spark, map(example, range(600))), labels)
+    assert list(model.score(pa.array(["grumblyx and grumblwz", "grumblyx alone", "neither"])) >= 0.5) == [1, 0, 0]
+
+
 def test_a_vote_is_that_of_the_nearest_examples_by_plain_cosine():
     texts = [prose(seed, 5 + seed % 90) + " !!" * (seed % 7) for seed in range(500)]
     terms, labels = term_vectors(pa.array(texts)), np.arange(200) % 2
