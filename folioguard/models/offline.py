@@ -7,6 +7,7 @@ import hashlib
 import json
 import re
 
+from folioguard.functions.fields import GOLD_FIELDS
 from folioguard.functions.verdicts import CORRECTNESS, GUIDELINES
 
 MAX_DIGEST_INPUT = 1000
@@ -20,9 +21,10 @@ def digest_model(prompt: str, max_input: int | None = MAX_DIGEST_INPUT, **settin
 
 
 def echo_model(prompt: str, **settings) -> str:
-    """Answer with the prompt's ``Some Label: value`` lines, as an object with the key ``some_label``."""
+    """Answer with a blank gold entity, and each ``Some Label: value`` line of the prompt under ``some_label``."""
+    blank = dict.fromkeys(GOLD_FIELDS) | {"doc_type": "Other"}
     lines = re.findall(r"(?m)^([A-Za-z ]+): (.*)$", prompt)
-    return json.dumps({label.lower().replace(" ", "_"): value.strip() for label, value in lines})
+    return json.dumps(blank | {label.lower().replace(" ", "_"): value.strip() for label, value in lines})
 
 
 def digest_judge(prompt: str, **settings) -> str:

@@ -12,6 +12,7 @@ FIXED_ROW_COUNTS = {
     "stored_table_detail": 3,
     "classify_pii_columns": 16,
     "run_quality_gate": 1,
+    "judged_quality_gate": 1,
     "monitoring_alerts": 4,
     "parse_failure_rate": 1,
     "blocked_promotions": 1,
