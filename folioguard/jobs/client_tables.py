@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame
 
 from folioguard.functions.columns import quoted
 from folioguard.jobs.lineage import record_lineage
-from folioguard.jobs.tag_policy import add_table, read_tagged, store_table_policies, store_tag_policy, tag_policy
+from folioguard.jobs.tag_policy import (
+    add_table,
+    read_tagged,
+    serve_table,
+    store_table_policies,
+    store_tag_policy,
+    tag_policy,
+)
 from folioguard.operators.policies import FILTERED, GOVERNED, MASKED, Policy, govern
 from folioguard.operators.tags import CLIENT_TAGS, TAG_KEY, column_inventory, tag_columns
 from folioguard.session import run_together
@@ -51,11 +58,12 @@ def setup_client_tables(schema: TenantSchema, tag_key: str = TAG_KEY, rows: Data
 
 
 def copy_table(schema: TenantSchema, source: str, target: str) -> DataFrame:
-    """Copy a stored table. Its tags go with it, so SQL reads the copy through the schema's masks too."""
+    """Copy a stored table. Its tags go with it, and from then on SQL reads both through their policies."""
     if source == target:
         raise ValueError("A table cannot be copied onto itself.")
     rows = read_tagged(schema, source)
     record_lineage(schema, {target: source})
+    serve_table(schema, source)
     return add_table(schema, target, rows)
 
 
