@@ -30,6 +30,7 @@ FIRST_PIVOTS, PIVOT_GROWTH = 512, 8
 # The members of a bucket are compared in cells of about this many, which spread a large bucket over many tasks.
 CELL_NODES = 64
 _DRAWS = 1 << 53
+# Lets a join use the cells as they lie. Around any other join it would keep Spark from splitting a large bucket.
 _JOIN_WITHIN_CELLS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
@@ -69,8 +70,7 @@ def link_buckets(
     company = F.sum("company").over(Window.partitionBy("node"))
     members = store(attach_few(members, shared, "bucket").withColumn("company", company))
     contents = store(fetch(members.select("node")).select("node", "content"))
-    with session_settings(members.sparkSession, _JOIN_WITHIN_CELLS):
-        return _link(members, lambda pairs: _compare(pairs, contents, threshold, items), threshold)
+    return _link(members, lambda pairs: _compare(pairs, contents, threshold, items), threshold)
 
 
 def document_classes(summaries: DataFrame, sketch: str, link: Callable[[DataFrame], DataFrame]) -> DataFrame:
@@ -113,8 +113,8 @@ def rare_item_buckets(sets: DataFrame, threshold: float) -> DataFrame:
     return shared.withColumn("room", room).where(can_match).select(*sets.drop("items").columns, "bucket", "room")
 
 
-def _link(members: DataFrame, compare: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
-    around = store(compare(_pairs_with_centres(members)))
+def _link(members: DataFrame, compare: Callable[[DataFrame], tuple[DataFrame, int]], threshold: float) -> DataFrame:
+    around, _ = compare(_pairs_with_centres(members))
     forest = union_find(around.where("is_similar").select("node", "parent"))
 
     differences = around.where("has_rivals").selectExpr("node", "cell", "size", "items", "xxhash64(parent) AS scope")
@@ -122,9 +122,9 @@ def _link(members: DataFrame, compare: Callable[[DataFrame], DataFrame], thresho
     while True:
         seats, seated, crowded = store_counting(_seat(with_component(waiting, forest), pivots), "true", "is_crowded")
         if seated:
-            compared = compare(_pivot_pairs(seats)).select("node", "parent", "is_similar")
-            compared, found = store_counting(compared, "is_similar")
-            forest = union_find(forest.union(compared.where("is_similar").drop("is_similar"))) if found else forest
+            compared, found = compare(_pivot_pairs(seats))
+            if found:
+                forest = union_find(forest.union(compared.where("is_similar").select("node", "parent")))
         if not crowded:
             return forest
         waiting, pivots = seats.where("is_crowded AND NOT is_pivot"), pivots * PIVOT_GROWTH
@@ -177,11 +177,14 @@ def _pivot_pairs(seats: DataFrame) -> DataFrame:
     return met.selectExpr("node", "other.node AS pivot", "cell", "false AS has_rivals")
 
 
-def _compare(pairs: DataFrame, contents: DataFrame, threshold: float, items: Callable[[Column], Column]) -> DataFrame:
-    """Compare the whole sets of each distinct pair of ``node`` and ``pivot``.
+def _compare(
+    pairs: DataFrame, contents: DataFrame, threshold: float, items: Callable[[Column], Column]
+) -> tuple[DataFrame, int]:
+    """Compare the whole sets of each distinct pair of ``node`` and ``pivot``, and count the similar pairs.
 
-    Returns the pivot as ``parent``, whether it ``is_similar``, and the node's ``size`` and the ``items`` that the pivot
-    lacks. A content travels to the ``cell`` of its pairs and is turned into its set there, once for all of them.
+    The stored rows have the pivot as ``parent``, whether it ``is_similar``, the node's ``size``, and for a node that
+    ``has_rivals`` the ``items`` that the pivot lacks. A content travels to the ``cell`` of its pairs and is turned into
+    its set there, once for all of them.
     """
 
     def with_sets(places: DataFrame) -> DataFrame:
@@ -196,7 +199,9 @@ def _compare(pairs: DataFrame, contents: DataFrame, threshold: float, items: Cal
     met = nodes.join(pivots.hint("shuffle_hash"), ["cell", "parent"])
     met = met.withColumns({"size": F.size("content").cast("long"), "items": F.array_except("content", "other")})
     common, united = F.col("size") - F.size("items"), F.size("other").cast("long") + F.size("items")
-    return met.withColumn("is_similar", _reaches(common, united, threshold)).drop("content", "other")
+    outcome = {"is_similar": _reaches(common, united, threshold), "items": F.when(F.col("has_rivals"), F.col("items"))}
+    with session_settings(pairs.sparkSession, _JOIN_WITHIN_CELLS):
+        return store_counting(met.withColumns(outcome).drop("content", "other"), "is_similar")
 
 
 def _reaches(common: Column, united: Column, threshold: float) -> Column:
