@@ -5,7 +5,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -43,8 +44,9 @@ def pack_documents(
     Args:
         tokenizer_path: A file of the ``tokenizers`` library. The executors get a copy and need not see it.
     """
-    definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    id_type = np.dtype("<u2" if max(end_id, *Tokenizer.from_str(definition).get_vocab().values()) < 1 << 16 else "<u4")
+    spark = documents.sparkSession
+    definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_bytes())
+    id_type = np.dtype("<u2" if max(end_id, _highest_id(spark, definition)) < 1 << 16 else "<u4")
     pieces = store(_cut_pieces(documents, definition, end_id, sequence_length, id_type))
     places = place_pieces(pieces.select("piece", "length"), sequence_length, max_padding)
 
@@ -99,12 +101,21 @@ def place_pieces(pieces: DataFrame, sequence_length: int, max_padding: float) ->
     return parts.withColumn("offset", F.zeroifnull(F.sum("length").over(earlier)))
 
 
-def _cut_pieces(documents: DataFrame, definition: str, end_id: int, longest: int, id_type: np.dtype) -> DataFrame:
-    shared, loaded = documents.sparkSession.sparkContext.broadcast(definition), []
+def _highest_id(spark: SparkSession, definition: Broadcast) -> int:
+    """Found in a task, because a process that has loaded a vocabulary does not give the memory back."""
+
+    def look_up(rows: pa.Array) -> pa.Array:
+        return pa.repeat(max(Tokenizer.from_buffer(definition.value).get_vocab().values()), len(rows))
+
+    return spark.range(0, 1, 1, 1).select(F.arrow_udf(look_up, "bigint")("id")).first()[0]
+
+
+def _cut_pieces(documents: DataFrame, definition: Broadcast, end_id: int, longest: int, id_type: np.dtype) -> DataFrame:
+    loaded = []
 
     def cut(texts: pa.Array) -> pa.Array:
         if not loaded:
-            loaded.append(BatchTokenizer(shared.value))
+            loaded.append(BatchTokenizer(definition.value.decode()))
         documents_ids = [np.append(ids.values, end_id).astype(id_type) for ids in loaded[0].encode(texts)]
         parts = [[ids[at : at + longest].tobytes() for at in range(0, len(ids), longest)] for ids in documents_ids]
         fields = [pa.array(map(len, documents_ids), pa.int64()), pa.array(parts, pa.list_(pa.binary()))]

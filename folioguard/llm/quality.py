@@ -20,6 +20,7 @@ BLOCK_ROWS = 256
 # Unit vectors are rounded to whole multiples of one over this. Their products then add up without rounding, so a
 # score does not depend on the block that its document is in.
 _GRID = 2048
+_MODEL_LAYOUT = "projection array<array<double>>, examples array<array<double>>, labels array<double>"
 _SHAPE_RULES = ((r"[\p{Ll}\p{Lo}\pM]+", "a"), (r"\p{Lu}+", "A"), (r"\pN+", "0"))
 
 
@@ -63,14 +64,25 @@ def fit_quality(
 ) -> QualityModel:
     """Learn the space from the whole texts of a ``labelled_sample`` of at most ``max_examples`` documents.
 
-    The model's size is bounded by ``max_examples`` times ``dimensions``. Examples that tie with the last of the
-    ``neighbours`` all vote. Without any example, every text scores 0.5.
+    One task gets the sample's term vectors, and only the model comes back. Its size is bounded by ``max_examples``
+    times ``dimensions``. Examples that tie with the last of the ``neighbours`` all vote. Without any example, every
+    text scores 0.5.
     """
+
+    def learn(examples: pa.Table) -> pa.Table:
+        ordered = examples.sort_by("doc_id")
+        model = QualityModel.from_terms(_matrix(ordered["terms"]), ordered["label"].to_numpy(), dimensions, neighbours)
+        parts = {"projection": model.projection, "examples": model.examples, "labels": model.labels}
+        return pa.table({name: [part.tolist()] for name, part in parts.items()})
+
     terms = map_texts(F.col("text"), lambda texts: list_array(term_vectors(texts), np.float32), "array<float>")
     sample = labelled_sample(documents, labels, max_examples).select("doc_id", "label", terms.alias("terms"))
-    examples = sample.toArrow().sort_by("doc_id")
-    matrix = pc.list_flatten(examples["terms"]).to_numpy().reshape(-1, term_vectors(pa.array([""])).shape[1])
-    return QualityModel.from_terms(matrix, examples["label"].to_numpy(), dimensions, neighbours)
+    learnt = sample.groupBy().applyInArrow(learn, _MODEL_LAYOUT).toArrow()
+    if not len(learnt):
+        return QualityModel(np.zeros((0, dimensions)), np.zeros((0, dimensions)), np.zeros(0), neighbours=0)
+    projection, places, votes = (column[0].values for column in learnt.columns)
+    voters = min(neighbours, len(votes))
+    return QualityModel(_matrix(projection), _matrix(places).astype(np.float32), votes.to_numpy(), voters)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -127,6 +139,10 @@ def _distinct_trigrams(words: Words) -> np.ndarray:
     return np.array([len(distinct(part)) for part in np.split(runs, np.cumsum(words.counts)[:-1])])
 
 
+def _matrix(rows: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(rows).to_numpy().reshape(len(rows), -1)
+
+
 def _embed(terms: np.ndarray, projection: np.ndarray) -> np.ndarray:
     latent = terms @ projection
     lengths = np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
