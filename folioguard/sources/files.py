@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from folioguard.operators.relational import broadcast_if_small
 from folioguard.session import materialize
+from folioguard.sources.arrivals import ARRIVAL_LAYOUT, note_arrivals, read_arrivals
+from folioguard.sources.folders import is_folder, mounted_path, path_exists
 
 FILES_PER_BATCH = 100
 # By default a stream skips a file dated a week before the newest, as a copy that keeps its time may be.
@@ -20,8 +22,24 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_files(spark: SparkSession, folder: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Like ``read_files``, as a stream of the files already there and those that arrive later."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files)
-    return _as_documents(reader.load(folder, "binaryFile", _BINARY_FILE_LAYOUT, maxFileAge=MAX_FILE_AGE))
+    return _as_documents(_stream(spark, folder, "binaryFile", _BINARY_FILE_LAYOUT, max_files))
+
+
+def stream_landed_files(
+    spark: SparkSession, folder: str, checkpoint: str, max_files: int = FILES_PER_BATCH
+) -> DataFrame:
+    """Like ``stream_files``, for one run from ``checkpoint`` that takes the files that have landed by now.
+
+    Spark's file source keeps every file's status on the driver. So tasks list a mounted folder into a ledger in the
+    checkpoint, and the source follows that ledger, one list of paths to a batch. Other stores, patterns, another
+    stream's output and checkpoints that began without a ledger are left to ``stream_files``.
+    """
+    ledger, mounted = f"{checkpoint}/arrivals", mounted_path(spark, folder)
+    has_log = path_exists(spark, f"{checkpoint}/sources") or path_exists(spark, f"{folder}/_spark_metadata")
+    if mounted and (path_exists(spark, ledger) or (is_folder(spark, folder) and not has_log)):
+        note_arrivals(spark, mounted, ledger, max_files)
+        return _as_documents(read_arrivals(_stream(spark, ledger, "parquet", ARRIVAL_LAYOUT, 1)))
+    return stream_files(spark, folder, max_files)
 
 
 def files_not_in(listed: DataFrame, stored: DataFrame) -> DataFrame | None:
@@ -46,6 +64,11 @@ def small_file_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
+def _stream(spark: SparkSession, folder: str, file_format: str, layout: str, max_files: int) -> DataFrame:
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=max_files)
+    return reader.load(folder, file_format, layout, maxFileAge=MAX_FILE_AGE)
+
+
 def _as_documents(files: DataFrame) -> DataFrame:
     return files.select(
         F.col("path").alias("file_path"),

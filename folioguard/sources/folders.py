@@ -13,6 +13,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there."""
+    file_system, location = _resolve(spark, path)
+    return file_system.isDirectory(location)
+
+
+def mounted_path(spark: SparkSession, path: str) -> str | None:
+    """The path as the operating system knows it, or None if it lies in another store."""
+    file_system, location = _resolve(spark, path)
+    uri = file_system.makeQualified(location).toUri()
+    return uri.getPath() if uri.getScheme() == "file" else None
+
+
 def entries(spark: SparkSession, path: str) -> Iterator[tuple[str, int | None]]:
     """Name and size of each entry of a folder, or of a single file. Folders have no size.
 

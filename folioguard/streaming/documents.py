@@ -15,7 +15,7 @@ from folioguard.operators.inference import Model
 from folioguard.operators.parsing import FILE_KEY, Parser, parse_replies
 from folioguard.operators.relational import broadcast_if_small
 from folioguard.session import materialize, session_settings
-from folioguard.sources.files import FILES_PER_BATCH, read_files, small_file_settings, stream_files
+from folioguard.sources.files import FILES_PER_BATCH, read_files, small_file_settings, stream_landed_files
 from folioguard.sources.folders import hidden_entries
 from folioguard.sources.tables import GOLD
 from folioguard.sources.tenant import TenantSchema
@@ -97,7 +97,9 @@ def process_folder(
         warnings.warn(f"Rename these to have them read: {', '.join(hidden)}", stacklevel=2)
     with session_settings(schema.spark, small_file_settings(schema.spark)), numbered_run(schema) as number:
         run = DocumentRun(schema, stages, number, landed=read_files(schema.spark, folder))
-        return _run(run, stream_files(schema.spark, folder, max_files), full_refresh, retry_failed)
+        flow = Flow.into(schema, GOLD, full_refresh)
+        files = stream_landed_files(schema.spark, folder, flow.checkpoint, max_files)
+        return _run(run, files, full_refresh, retry_failed, flow)
 
 
 def persist_parsed_replies(schema: TenantSchema, full_refresh: bool = False, max_files: int | None = None) -> DataFrame:
@@ -122,15 +124,18 @@ def persist_parsed_replies(schema: TenantSchema, full_refresh: bool = False, max
 
 def ingest_folder(schema: TenantSchema, folder: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Load the folder's files that are new since the last run, whole and undecoded, and return the table."""
-    files = stream_files(schema.spark, folder, max_files).withColumn("ingested_at", F.current_timestamp())
+    flow = Flow.into(schema, LANDED_FILES)
     with session_settings(schema.spark, small_file_settings(schema.spark)):
-        return Flow.into(schema, LANDED_FILES).append(files)
+        files = stream_landed_files(schema.spark, folder, flow.checkpoint, max_files)
+        return flow.append(files.withColumn("ingested_at", F.current_timestamp()))
 
 
-def _run(run: DocumentRun, files: DataFrame, full_refresh: bool = False, retry_failed: bool = False) -> DataFrame:
+def _run(
+    run: DocumentRun, files: DataFrame, full_refresh: bool = False, retry_failed: bool = False, flow: Flow | None = None
+) -> DataFrame:
     schema = run.schema
     has_earlier_batches = schema.exists(EXPECTATION_COUNTS)
-    Flow.into(schema, GOLD, full_refresh).each_batch(files, run.process_batch)
+    (flow or Flow.into(schema, GOLD, full_refresh)).each_batch(files, run.process_batch)
     if has_earlier_batches and not full_refresh:
         run.catch_up(retry_failed)
     return schema.read(GOLD, GOLD_LAYOUT).select(*GOLD_COLUMNS)
