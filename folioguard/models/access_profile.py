@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from folioguard.operators.audit import STATUS_REFUSED, flat_events
 from folioguard.operators.sequences import ranked
+from folioguard.session import bounded_task_settings, session_settings
 
 SIGNALS = ("volume", "hour", "table", "denied")
+# An event is a few bytes in a file or a shuffle, but several hundred in a task's hash tables.
+EVENTS_PER_TASK = 250_000
 _HABITS = ("hour", "table")
 _USER_DAY = ["user_email", "access_day"]
 
@@ -23,7 +26,8 @@ _USER_DAY = ["user_email", "access_day"]
 def anomaly_scores(audit_log: DataFrame) -> DataFrame:
     """One row per user and active day, with the signals, their length ``anomaly_score`` and its rank.
 
-    A user's only active day has nothing to be compared with, and scores 0.
+    A user's only active day has nothing to be compared with, and scores 0. A longer log takes more tasks, not
+    larger ones.
     """
     signals = _user_days(audit_log).select(
         *_USER_DAY,
@@ -39,7 +43,8 @@ def anomaly_scores(audit_log: DataFrame) -> DataFrame:
         f"round(sqrt({' + '.join(f'pow({name}_signal, 2)' for name in SIGNALS)}), 4) AS anomaly_score",
         f"IF(anomaly_score > 0, greatest({strongest}).name, NULL) AS top_signal",
     )
-    return ranked(scored, [F.desc("anomaly_score"), *_USER_DAY], "anomaly_rank")
+    with session_settings(audit_log.sparkSession, bounded_task_settings(audit_log, EVENTS_PER_TASK)):
+        return ranked(scored, [F.desc("anomaly_score"), *_USER_DAY], "anomaly_rank")
 
 
 def _user_days(audit_log: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """The Spark session, its settings and the shared folder for intermediate results."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -65,6 +66,22 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bounded_task_settings(rows: DataFrame, rows_per_task: int) -> dict[str, str]:
+    """Count the rows now, and return settings that give every scan and shuffle a task for each so many of them.
+
+    By itself Spark adds no shuffle partitions as a table grows, and sizes tasks by compressed bytes.
+    """
+    spark, tasks = rows.sparkSession, math.ceil(rows.count() / rows_per_task)
+    if tasks <= min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)):
+        return {}
+    tasks = max(tasks, spark.sparkContext.defaultParallelism)
+    return {
+        "spark.sql.files.minPartitionNum": str(tasks),
+        "spark.sql.shuffle.partitions": str(tasks),
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor reaches and that outlives each of them: ``spark.checkpoint.dir``.
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from folioguard.functions.fields import DOCUMENT_TYPES
+from folioguard.models import access_profile
 from folioguard.models.access_profile import anomaly_scores
 from folioguard.models.document_type import DocumentTypeClassifier
 from folioguard.models.judge_proxy import JudgeProxy
@@ -87,6 +88,19 @@ def test_planted_odd_days_rank_first_and_name_their_signal(spark):
     assert ranked[4]["anomaly_score"] > 5 * ranked[5]["anomaly_score"]
 
 
+def test_a_longer_log_is_scored_in_more_tasks_with_the_same_result(spark, monkeypatch):
+    tasks = spark.sparkContext.defaultParallelism + 8
+    events = [event(n, ago(days=n % 5, hours=n % 3), user=f"user{n // 10}") for n in range(20 * tasks)]
+    log, settings = frame(spark, "access_audit", events), spark.conf.getAll
+    expected = rows(anomaly_scores(log))
+
+    monkeypatch.setattr(access_profile, "EVENTS_PER_TASK", 20)
+    scored = anomaly_scores(log)
+    assert len(scored.inputFiles()) == tasks
+    assert rows(scored) == expected
+    assert spark.conf.getAll == settings
+
+
 def test_every_active_user_day_of_the_sample_tables_is_scored(spark, sample_folder):
     user_days = """
         SELECT user_identity.email, CAST(event_time AS DATE), count(DISTINCT event_id) FROM access_audit
